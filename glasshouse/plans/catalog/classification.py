@@ -90,6 +90,7 @@ def catalog_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("fallbacks").alias("fallback_count"),
         )
         .join(descriptions, "code", "left")
+        .withColumn("description", F.when(F.col("level") != "total", F.col("description")))
         .select("level", "code", "description", "product_count", "brick_count", "fallback_count")
     )
 

@@ -1,6 +1,7 @@
 """Loads the DuckDB statements that lie beside the jobs and state, in plain SQL, what each returns.
 
-A file can use other files as tables by naming them in a line `-- uses: name, name`.
+A file can use other files as tables by naming them in a line `-- uses: name, name`, and can write
+`$white_space` for the characters that stripping removes.
 """
 
 from __future__ import annotations
@@ -8,6 +9,8 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+from glasshouse.functions.text import WHITE_SPACE
+
 _PACKAGE = Path(__file__).parent
 
 
@@ -16,7 +19,8 @@ def load_sql(name: str) -> str:
     statements: dict[str, str] = {}
     _gather(name, statements)
     tables = ",\n".join(f"{table} AS (\n{statement})" for table, statement in statements.items())
-    return f"WITH {tables}\nSELECT * FROM {name}"
+    white_space = " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE)
+    return f"WITH {tables}\nSELECT * FROM {name}".replace("$white_space", white_space)
 
 
 def _gather(name: str, statements: dict[str, str]) -> None:
