@@ -26,7 +26,9 @@ def as_column(value: ColumnOrName) -> Column:
 
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming on the right walks the whole text, so it is skipped when that ends in visible ASCII.
+    ends_visibly = F.ascii(F.substring(text, -1, 1)).between(ord("!"), ord("~"))
+    return F.when(ends_visibly, F.ltrim(text, F.lit(WHITE_SPACE))).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: ColumnOrName) -> Column:

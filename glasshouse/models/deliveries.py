@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from glasshouse.functions.text import is_blank
 from glasshouse.layouts import REGISTRY_CELLS
 from glasshouse.operators.ordered import with_position
-from glasshouse.plans.registry.cleaning import LOCATION_RULES, checked_cells
+from glasshouse.plans.registry.cleaning import REGISTRY_RULES, of_known_feeds
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table
@@ -43,7 +43,7 @@ def delivery_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str
 def delivery_measures(rows: DataFrame) -> DataFrame:
     """One row per delivery and measure: its size, and its shares of rows with findings and with each cell blank."""
     blanks = {f"blank_{cell}": is_blank(cell) for cell in REGISTRY_CELLS}
-    flagged = LOCATION_RULES.with_counts_by_rule(checked_cells(rows.withColumns(blanks)))
+    flagged = REGISTRY_RULES.with_counts_by_rule(of_known_feeds(rows)).withColumns(blanks)
     shares = (
         *(f"avg(int({name})) AS {name}" for name in blanks),
         *(f"avg(sign({name})) AS rows_with_{name}" for name in ("length_findings", "type_findings")),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.identifiers import KVK_LENGTH, has_valid_check_digit, without_float_suffix
-from glasshouse.functions.text import folded, matches, none_if_blank, none_if_empty, strip
+from glasshouse.functions.text import folded, matches, none_if_empty, strip
 from glasshouse.operators.cleansing import PLACEHOLDER
 from glasshouse.operators.shapes import union_all
 from glasshouse.plans.certificates.register import listings
@@ -15,7 +17,7 @@ from glasshouse.plans.mail.mutations import MASTER_CELLS, merge_files
 from glasshouse.plans.registry.cleaning import ADDRESS_CELLS, GLN, KVK
 from glasshouse.sources.mail import GLN_FEED, MUTATION_FEED, accepted_messages
 from glasshouse.sources.mutation_files import mutation_rows
-from glasshouse.sources.tables import read_tables
+from glasshouse.sources.tables import on_all_cores, read_tables
 
 DESCRIPTION = ("company_name", *ADDRESS_CELLS)
 
@@ -30,8 +32,12 @@ _ACCENTED, _UNACCENTED = "àáâäåçèéêëìíîïñòóôöøùúûü", "aa
 
 
 def read_firm_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """source, record_id, seen_at, the three identifiers and the name and address of each record, as they were sent."""
+    """source, record_id, seen_at, the three identifiers and the name and address of each record, as they were sent.
+
+    `is_seat` marks the registry's company records; the others may describe any location of a firm.
+    """
     rows, messages, pages = read_tables(spark, data_dir, "registry_rows", "mail_messages", "fetched_pages")
+    registry = on_all_cores(rows).withColumn("is_seat", F.col("feed") == "company")
     lines = cleaned_lines(feed_files(accepted_messages(messages, GLN_FEED)))
     mutations = merge_files(mutation_rows(accepted_messages(messages, MUTATION_FEED)))
     certificates = listings(pages).withColumns(
@@ -45,22 +51,17 @@ def read_firm_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return union_all(
         [
-            labelled("registry", rows, "delivered_at", "row_id"),
+            labelled("registry", registry, "delivered_at", "row_id"),
             labelled("gln_feed", lines, "received_at", "message_id", "line_no"),
             labelled("mutation", mutations, "received_at", "message_id", "position", "row_no"),
             labelled("certificate", certificates, "fetched_at", "page_id", "row_no"),
         ]
-    ).select("source", "record_id", "seen_at", *_REGISTRY_NAMES.values(), *DESCRIPTION)
+    ).select("source", "record_id", "seen_at", "is_seat", *_REGISTRY_NAMES.values(), *DESCRIPTION)
 
 
 def comparable(records: DataFrame) -> DataFrame:
     """Repair the identifiers, or null them where that is impossible, and add name, postcode and address keys."""
-    tidied = records.withColumns(
-        {
-            **{name: _plain_digits(name) for name in _REGISTRY_NAMES.values()},
-            **{cell: F.nullif(none_if_blank(strip(cell)), F.lit(PLACEHOLDER)) for cell in DESCRIPTION},
-        }
-    )
+    tidied = _each(_each(records, list(_REGISTRY_NAMES.values()), _plain_digits), DESCRIPTION, _meaningful)
     postcode = none_if_empty(F.regexp_extract(folded("postal_identification_code"), "[0-9].*", 0))
     house_number = none_if_empty(F.regexp_extract("street_number", "[0-9]+", 0))
     return tidied.withColumns(
@@ -75,5 +76,15 @@ def comparable(records: DataFrame) -> DataFrame:
     )
 
 
-def _plain_digits(identifier: str) -> Column:
+def _each(records: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+    """Change several columns alike. Going through an array keeps the generated code small enough to be compiled."""
+    changed = records.withColumn("_changed", F.transform(F.array(*columns), change))
+    return changed.withColumns({name: F.get("_changed", index) for index, name in enumerate(columns)}).drop("_changed")
+
+
+def _plain_digits(identifier: Column) -> Column:
     return F.translate(without_float_suffix(strip(identifier)), "０１２３４５６７８９", "0123456789")
+
+
+def _meaningful(cell: Column) -> Column:
+    return F.when(~strip(cell).isin("", PLACEHOLDER), strip(cell))

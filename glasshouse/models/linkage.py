@@ -14,6 +14,7 @@ from glasshouse.operators.lookup import join_lookup
 from glasshouse.plans.registry.cleaning import ADDRESS_CELLS
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
+from glasshouse.sources.tables import on_all_cores
 
 COMPARED = ("gln", "kvk", "plant_health_nr", "name", "address")
 SOURCES = ("registry", "gln_feed", "mutation", "certificate")
@@ -51,7 +52,7 @@ def link_records(records: DataFrame, threshold: float) -> Linkage:
     tidied = materialize(comparable(records))
     profiled = _in_usual_spelling(tidied).withColumn("profile", _profile())
     profiles = materialize(profiled.groupBy("profile").agg(F.min("record_id").alias("node")))
-    fields = profiles.select("node", "profile.*")
+    fields = on_all_cores(profiles).select("node", "profile.*")
 
     pairs = pairs_per_pattern(fields, COMPARED)
     probabilities = match_probabilities(pairs)
@@ -70,10 +71,13 @@ def link_records(records: DataFrame, threshold: float) -> Linkage:
 
 
 def merge_firms(linked: DataFrame) -> DataFrame:
-    """One row per firm, with the newest known value of each field. The address is taken whole, from one record."""
+    """One row per firm, with the newest known value of each field, from a company record if one has it.
+
+    The address is taken whole, from one record.
+    """
 
     def newest(value: Column, known: Column) -> Column:
-        return F.max_by(value, F.when(known.isNotNull(), F.struct("seen_at", "record_id")))
+        return F.max_by(value, F.when(known.isNotNull(), F.struct("is_seat", "seen_at", "record_id")))
 
     values = ("company_name", "gln", "kvk", "plant_health_nr")
     counts = {f"{source}_records": F.count_if(F.col("source") == source) for source in SOURCES}

@@ -18,12 +18,19 @@ PLACEHOLDER = "0"
 
 
 def default_if_all_empty(
-    rows: DataFrame, scope: Sequence[str], columns: Sequence[str], default: str, *, spread_by: Sequence[str]
+    rows: DataFrame,
+    scope: Sequence[str],
+    columns: Sequence[str],
+    default: str,
+    *,
+    spread_by: Sequence[str],
+    among: Column | str = "true",
 ) -> DataFrame:
-    """Set each column to `default` in those scopes where it is null or '' in every row."""
+    """Set each column to `default` in the scopes where it is null or '' in every row, `among` those chosen."""
     unused = {name: f"_no_{name}" for name in columns}
     scopes = (
-        rows.groupBy(*scope)
+        rows.where(among)
+        .groupBy(*scope)
         .agg(*(F.expr(f"bool_and(coalesce(`{name}`, '') = '') AS `{flag}`") for name, flag in unused.items()))
         .where(F.array_contains(F.array(*unused.values()), True))
     )

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.operators.lookup import join_lookup
+from glasshouse.operators.lookup import fits_broadcast, join_lookup
 from glasshouse.operators.shapes import union_all
-from glasshouse.scratch import materialize
+from glasshouse.scratch import materialize, materialize_all
+
+# While the known walks can be broadcast, further hops in a pass cost far less than further passes.
+_HOPS_WITHOUT_SHUFFLE = 3
 
 
 def climb(nodes: DataFrame) -> DataFrame:
@@ -21,7 +24,7 @@ def climb(nodes: DataFrame) -> DataFrame:
     - parent: the missing parent of a dangling walk;
     - path, if the input has a `path` column: its texts from the top down, joined with '/'.
 
-    Each pass doubles the distance that every open walk has covered and writes only those walks.
+    Each pass at least doubles the distance that every open walk has covered and writes only those walks.
     """
     walks = materialize(
         nodes.withColumns({"top": F.col("node"), "depth": F.lit(0), "outcome": F.when(F.isnull("parent"), "root")})
@@ -30,7 +33,10 @@ def climb(nodes: DataFrame) -> DataFrame:
     ended = [walks.where(has_ended)]
     while True:
         still_open = walks.where(~has_ended)
-        walks = materialize(_extended(still_open, union_all([*ended, still_open])))
+        known = union_all([*ended, still_open])
+        for _ in range(_HOPS_WITHOUT_SHUFFLE if fits_broadcast(known) else 1):
+            still_open = _extended(still_open, known)
+        walks = materialize(still_open)
         ended.append(walks.where(has_ended))
         newly_ended, left = walks.agg(F.count_if(has_ended), F.count_if(~has_ended)).first()
         # While any finite walk is open, the one nearest its top ends in the next pass.
@@ -39,22 +45,17 @@ def climb(nodes: DataFrame) -> DataFrame:
 
 
 def _extended(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Continue each walk with the known walk of the node it points at."""
+    """Continue each open walk with the known walk of the node it points at."""
     onward = known.select(F.col("node").alias("parent"), F.struct(*known.columns).alias("onward"))
     continued = {
-        "parent": F.col("onward.parent"),
-        "top": F.col("onward.top"),
-        "depth": F.col("depth") + F.col("onward.depth") + 1,
+        "parent": "if(onward IS NULL, parent, onward.parent)",
+        "top": "coalesce(onward.top, top)",
+        "depth": "depth + coalesce(onward.depth + 1, 0)",
+        "outcome": "coalesce(outcome, if(onward IS NULL, 'dangling', onward.outcome))",
+        "path": "concat_ws('/', onward.path, path)",
     }
-    if "path" in walks.columns:
-        continued["path"] = F.concat("onward.path", F.lit("/"), "path")
-    found = F.isnotnull("onward")
-    changes = {name: F.when(found, value).otherwise(F.col(name)) for name, value in continued.items()}
-    return (
-        join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True)
-        .withColumns({**changes, "outcome": F.when(found, F.col("onward.outcome")).otherwise("dangling")})
-        .select(walks.columns)
-    )
+    joined = join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True)
+    return joined.selectExpr(*(f"{continued.get(name, name)} AS {name}" for name in walks.columns))
 
 
 def link_to_lowest(members: DataFrame) -> DataFrame:
@@ -74,11 +75,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contracts the trees that this forms; two passes at least halve the number of linked nodes.
     """
     labels = edges.select("node", F.col("other").alias("component")).where(F.lit(False))
-    while not (edges := materialize(_downward(edges))).isEmpty():
+    edges = materialize(_downward(edges))
+    while not edges.isEmpty():
         hooks = edges.groupBy("node").agg(F.min("other").alias("parent"))
         merged = climb(hooks).select("node", F.col("parent").alias("component"))
-        labels = materialize(_relabelled(labels, "component", merged).unionByName(merged))
-        edges = _relabelled(_relabelled(edges, "node", merged), "other", merged)
+        labels, edges = materialize_all(
+            _relabelled(labels, "component", merged).unionByName(merged),
+            _downward(_relabelled(_relabelled(edges, "node", merged), "other", merged)),
+        )
     return labels
 
 

@@ -8,7 +8,7 @@ the plain window, and the rows are still shuffled only once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import or_zero
 from glasshouse.functions.text import ColumnOrName, as_column
+from glasshouse.operators.lookup import estimated_bytes
+from glasshouse.scratch import materialize
 
 ROWS_PER_SLICE = 20_000
 
-# There are fewer than 2**CUT_BITS cut points, which bounds both broadcasts. With more data, slices grow instead.
-CUT_BITS = 15
+# Roughly what a stored row takes. An input that would fill only one slice is not searched for large groups.
+_BYTES_PER_ROW = 50
+
+# This bounds both broadcasts. With more data, the slices grow instead.
+MAX_CUTS = 30_000
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -94,22 +99,19 @@ def over_ordered_groups(
     """Add window `columns`, computed per group of `keys` in ascending `order`.
 
     `order` must tell the rows of a group apart; negate a number to sort it downward. The input is
-    scanned three times, so materialize it first if it is costly to compute.
+    scanned up to three times, so materialize it first if it is costly to compute.
     """
     sort_key = F.struct(*(as_column(term).alias(f"term_{place}") for place, term in enumerate(order)))
-    sliced = _in_slices(rows.withColumns({"_group": F.struct(*keys), "_order": sort_key}))
-
-    across = Window.partitionBy("_group").orderBy("_slice")
-    carried = (
-        sliced.where("_is_cut")
-        .groupBy("_group", "_slice")
-        .agg(*(column.summary.alias(f"_{name}") for name, column in columns.items()))
-        .withColumns({f"_{name}": column.carry(F.col(f"_{name}"), across) for name, column in columns.items()})
-    )
-    inside = Window.partitionBy("_group", "_slice").orderBy("_order")
-    return sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").select(
-        *rows.columns, *(column.finish(F.col(f"_{name}"), inside).alias(name) for name, column in columns.items())
-    )
+    keyed = rows.withColumns({"_group": F.struct(*keys), "_order": sort_key})
+    cuts = _cut_points(keyed) if estimated_bytes(rows) > ROWS_PER_SLICE * _BYTES_PER_ROW else None
+    if cuts is not None:
+        sliced = _in_slices(keyed, cuts)
+        keyed = sliced.join(F.broadcast(_carried(sliced, columns)), ["_group", "_slice"], "left")
+    else:
+        keyed = keyed.withColumns({"_slice": F.lit(0), **{f"_{name}": F.lit(None) for name in columns}})
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    finished = (column.finish(F.col(f"_{name}"), inside).alias(name) for name, column in columns.items())
+    return keyed.select(*rows.columns, *finished)
 
 
 def with_position(
@@ -119,18 +121,37 @@ def with_position(
     return over_ordered_groups(rows, keys, order, **{name: position()}).withColumn(name, F.col(name).cast("int"))
 
 
-def _in_slices(rows: DataFrame) -> DataFrame:
-    """Add `_slice`, the number of the group's cut points at or before the row, found by binary search."""
+def _cut_points(rows: DataFrame) -> DataFrame | None:
+    """The sorted cut points of each group that is large enough to be drawn more than once; None if no group is."""
     lowest_draws = -(2**63) + (2**64 - 1) // ROWS_PER_SLICE
-    cuts = (
+    cuts = materialize(
         rows.select(F.xxhash64("_group", "_order").alias("_draw"), "_group", "_order")
         .where(F.col("_draw") <= lowest_draws)
-        .orderBy("_draw", "_group", "_order")
-        .limit(2**CUT_BITS - 1)
+        .orderBy("_draw")
+        .limit(MAX_CUTS)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
+        .where(F.size("_cuts") > 1)
     )
+    return None if cuts.isEmpty() else cuts
+
+
+def _in_slices(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add `_slice`, the number of the group's cut points at or before the row, found by binary search."""
+    [most_cuts] = cuts.agg(F.max(F.size("_cuts"))).first()
     sliced = rows.join(F.broadcast(cuts), "_group", "left").withColumn("_slice", F.lit(0))
-    for step in (2**bit for bit in reversed(range(CUT_BITS))):
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if(get(_cuts, _slice + {step - 1}) <= _order, {step}, 0)"))
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_passed = F.get("_cuts", F.col("_slice") + (step - 1)) <= F.col("_order")
+        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(is_passed, step).otherwise(0))
     return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
+
+
+def _carried(sliced: DataFrame, columns: Mapping[str, WindowColumn]) -> DataFrame:
+    """What each slice of a cut group needs to know about the group's other slices."""
+    across = Window.partitionBy("_group").orderBy("_slice")
+    return (
+        sliced.where("_is_cut")
+        .groupBy("_group", "_slice")
+        .agg(*(column.summary.alias(f"_{name}") for name, column in columns.items()))
+        .withColumns({f"_{name}": column.carry(F.col(f"_{name}"), across) for name, column in columns.items()})
+    )

@@ -1,21 +1,22 @@
-"""Type and length checks of text cells. They take one scan and no shuffle."""
+"""Type and length checks of text cells. They take one scan and no shuffle.
+
+A quick test clears the usual, flawless row as a whole; only the others are checked cell by cell.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from glasshouse.functions.identifiers import without_float_suffix
+from glasshouse.functions.numbers import or_zero
+from glasshouse.functions.text import text_array
 from glasshouse.layouts import FieldFormat
 
-# SQL that tells whether a value is of the wrong type, per kind. Kind AN allows everything.
-# Trimming clears the usual case several times faster than the pattern would.
-_WRONG_TYPE = {
-    "N": r"trim(LEADING '0123456789' FROM {value}) != '' AND {value} RLIKE r'\P{{Nd}}'",
-    "A": "{value} RLIKE '[^A-Za-z]'",
-}
+RULES = ("length", "type")
 
 
 @dataclass(frozen=True)
@@ -24,63 +25,72 @@ class FormatRules:
 
     Null and '' pass every rule, and formats of columns that a table lacks are skipped. With
     `drops_float_suffix`, the '.0' that a spreadsheet appends to numbers is not held against a cell.
+    `only_where` gives, per column, an SQL condition for the rows in which it is checked.
     """
 
     formats: Mapping[str, FieldFormat]
     drops_float_suffix: bool = False
-
-    def without(self, *fields: str) -> FormatRules:
-        return replace(self, formats={field: rule for field, rule in self.formats.items() if field not in fields})
+    only_where: Mapping[str, str] = field(default_factory=dict)
 
     def with_counts_by_rule(self, rows: DataFrame) -> DataFrame:
         """Add length_findings and type_findings: how many of a row's cells break each rule."""
-        too_long, wrong_type = [], []
-        for field, (kind, max_length) in self._applicable(rows).items():
-            value = self._value(field)
-            too_long.append(f"octet_length(`{field}`) > {max_length} AND length({value}) > {max_length}")
-            if kind in _WRONG_TYPE:
-                wrong_type.append(_WRONG_TYPE[kind].format(value=value))
-        return rows.selectExpr("*", f"{_count(too_long)} AS length_findings", f"{_count(wrong_type)} AS type_findings")
+
+        def broken_rules(cell: Column) -> Column:
+            return F.struct(self._is_too_long(cell).alias("length"), self._is_wrong_type(cell).alias("type"))
+
+        counts = {f"{rule}_findings": F.size(F.filter(f"_broken.{rule}", lambda is_broken: is_broken)) for rule in RULES}
+        return rows.withColumn("_broken", F.transform(self._doubtful_cells(rows), broken_rules)).withColumns(counts).drop("_broken")
 
     def with_count(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the number of findings of each row."""
-        total = F.col("length_findings") + F.col("type_findings")
-        return self.with_counts_by_rule(rows).withColumn(name, total).drop("length_findings", "type_findings")
+
+        def add(count: Column, cell: Column) -> Column:
+            return count + or_zero(self._is_too_long(cell).cast("int") + self._is_wrong_type(cell).cast("int"))
+
+        return rows.withColumn(name, F.aggregate(self._doubtful_cells(rows), F.lit(0), add))
 
     def findings(self, rows: DataFrame, keep: Sequence[str], row_label: str) -> DataFrame:
         """One row per cell and broken rule: `keep`, field, rule ('length' or 'type'), value and message.
 
         The message names the row by its column `row_label`.
         """
-        formats = self._applicable(rows)
-        stacked = ", ".join(f"'{field}', '{kind}', {length}, `{field}`" for field, (kind, length) in formats.items())
-        cells = rows.selectExpr(
-            *keep, f"`{row_label}` AS _row", f"stack({len(formats)}, {stacked}) AS (field, kind, max_length, cell)"
-        ).withColumn("value", F.expr(self._value("cell")))
-        too_long = F.expr("octet_length(cell) > max_length AND length(value) > max_length")
-        wrong_type = F.expr(
-            " OR ".join(f"kind = '{kind}' AND {test.format(value='value')}" for kind, test in _WRONG_TYPE.items())
-        )
+        cell = F.col("_cell")
+        too_long, wrong_type = self._is_too_long(cell), self._is_wrong_type(cell)
         complaint = F.when(
-            F.col("rule") == "length", F.format_string("length %s > %s", F.length("value"), "max_length")
-        ).otherwise(F.format_string("invalid (%s): '%s'", "kind", "value"))
+            F.col("rule") == "length", F.format_string("length %s > %s", F.length("value"), cell["max_length"])
+        ).otherwise(F.format_string("invalid (%s): '%s'", cell["kind"], "value"))
         return (
-            cells.where(too_long | wrong_type)
+            rows.select(*keep, F.col(row_label).alias("_row"), F.explode(self._doubtful_cells(rows)).alias("_cell"))
+            .where(too_long | wrong_type)
             .withColumn("rule", F.explode(F.array(F.when(too_long, "length"), F.when(wrong_type, "type"))))
             .where(F.isnotnull("rule"))
+            .withColumns({"field": cell["field"], "value": self._value(cell)})
             .withColumn("message", F.format_string("%s[row %s]: %s", "field", "_row", complaint))
             .select(*keep, "field", "rule", "value", "message")
         )
 
-    def _value(self, cell: str) -> str:
-        if self.drops_float_suffix:
-            return f"if(endswith(`{cell}`, '.0'), left(`{cell}`, length(`{cell}`) - 2), `{cell}`)"
-        return f"`{cell}`"
+    def _doubtful_cells(self, rows: DataFrame) -> Column:
+        """The row's cells with their formats, or none if all plainly fit: few enough bytes, and ASCII of their kind."""
+        formats = {name: self.formats[name] for name in rows.columns if name in self.formats}
+        texts = {name: f"if({self.only_where.get(name, 'true')}, `{name}`, NULL)" for name in formats}
+        doubts = [f"octet_length({texts[name]}) > {rule.max_length}" for name, rule in formats.items()]
+        for kind, plain in (("N", "0-9"), ("A", "A-Za-z")):
+            of_kind = "".join(f", {texts[name]}" for name, rule in formats.items() if rule.kind == kind)
+            doubts.append(rf"concat_ws(''{of_kind}) NOT RLIKE r'\A[{plain}]*+\z'")
+        cells = F.arrays_zip(
+            F.expr(f"array({', '.join(texts.values())}) AS text"),
+            text_array(formats).alias("field"),
+            text_array(rule.kind for rule in formats.values()).alias("kind"),
+            F.lit([rule.max_length for rule in formats.values()]).alias("max_length"),
+        )
+        return F.when(F.expr(" OR ".join(doubts)), cells).otherwise(F.array())
 
-    def _applicable(self, rows: DataFrame) -> dict[str, FieldFormat]:
-        present = set(rows.columns)
-        return {field: rule for field, rule in self.formats.items() if field in present}
+    def _value(self, cell: Column) -> Column:
+        return without_float_suffix(cell["text"]) if self.drops_float_suffix else cell["text"]
 
+    def _is_too_long(self, cell: Column) -> Column:
+        return F.length(self._value(cell)) > cell["max_length"]
 
-def _count(conditions: Sequence[str]) -> str:
-    return " + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0"
+    def _is_wrong_type(self, cell: Column) -> Column:
+        kind, value = cell["kind"], self._value(cell)
+        return ((kind == "N") & value.rlike(r"\P{Nd}")) | ((kind == "A") & value.rlike("[^A-Za-z]"))

@@ -15,8 +15,6 @@ house plant, garden plant) of the product's group. The lowest code of the first
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,8 @@ from glasshouse.functions.text import or_empty
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
 from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, taxonomy, with_name_keys
-from glasshouse.scratch import materialize
-from glasshouse.session import concurrently
-from glasshouse.sources.tables import read_tables
+from glasshouse.scratch import materialize, materialize_all
+from glasshouse.sources.tables import on_all_cores, read_tables
 
 LOOKUP_TABLES = (*TAXONOMY_TABLES, "product_groups", "bricks")
 FALLBACK_RULE = 8
@@ -47,10 +44,10 @@ class BrickRules:
 
     def __init__(self, plants: DataFrame, genera: DataFrame, species: DataFrame, groups: DataFrame, bricks: DataFrame):
         groups = groups.fillna("")
-        by_name = _by_name(groups, bricks.fillna(""))
-        by_plant = _by_plant(taxonomy(plants, genera, species, keep_repeats=False), by_name)
-        self._by_name, self._by_plant, self._by_group = concurrently(
-            plants.sparkSession, *(partial(materialize, rows) for rows in (by_name, by_plant, _by_group(groups, by_name)))
+        self._by_name = materialize(_by_name(groups, bricks.fillna("")))
+        self._by_plant, self._by_group = materialize_all(
+            _by_plant(taxonomy(plants, genera, species, keep_repeats=False), self._by_name),
+            _by_group(groups, self._by_name),
         )
 
     @classmethod
@@ -63,33 +60,36 @@ class BrickRules:
 
     def explain(self, products: DataFrame) -> DataFrame:
         """Like `classify`, and add `offers`: for each rule, the codes it would give on its own."""
-        has_plant = F.isnotnull("plant_species_bricks")
+        has_plant = F.isnotnull("plant_species_codes")
         name_is_a_group = F.arrays_overlap("applications", "name_applications")
-        offers = F.array(
-            _codes_for("plant_species_bricks", F.col("applications")),
-            F.when(has_plant, F.col("group_species_codes")),
-            _codes_for("plant_genus_bricks", F.col("applications")),
-            F.when(has_plant, F.col("group_genus_codes")),
-            _codes_for("species_bricks", F.col("applications")),
-            F.when(name_is_a_group, F.array_distinct(F.col("genus_bricks.brick_code"))),
-            F.col("default_codes"),
-            F.array(_fallback_code(F.col("group_code"))),
-        )
+        offers = {
+            "offer_1": _for_applications("plant_species_codes"),
+            "offer_2": F.when(has_plant, F.col("group_species_codes")),
+            "offer_3": _for_applications("plant_genus_codes"),
+            "offer_4": F.when(has_plant, F.col("group_genus_codes")),
+            "offer_5": _for_applications("species_codes"),
+            "offer_6": F.when(name_is_a_group, F.col("genus_codes")),
+            "offer_7": F.col("default_codes"),
+            "offer_8": F.array(_fallback_code(F.col("group_code"))),
+        }
+        rules_with_offer = (F.when(F.size(offer) > 0, rule) for rule, offer in enumerate(offers, start=1))
         return (
-            self._with_lookups(products)
-            .select(*products.columns, offers.alias("offers"))
-            .withColumn("lowest_offers", F.transform("offers", F.array_min))
-            .withColumn("brick_code", F.get(F.array_compact("lowest_offers"), 0))
-            .withColumn("matched_rule", F.array_position("lowest_offers", F.col("brick_code")).cast("int"))
-            .drop("lowest_offers")
+            self._with_lookups(on_all_cores(products))
+            .withColumns(offers)
+            .select(
+                *products.columns,
+                F.array(*offers).alias("offers"),
+                F.coalesce(*map(F.array_min, offers)).alias("brick_code"),
+                F.coalesce(*rules_with_offer).alias("matched_rule"),
+            )
         )
 
     def _with_lookups(self, products: DataFrame) -> DataFrame:
         lookups = {
             "plant": self._by_plant,
             "group_code": self._by_group,
-            "genus_species": _named(self._by_name, "genus_species", "species_bricks", "name_applications"),
-            "genus": _named(self._by_name, "genus", "genus_bricks"),
+            "genus_species": _named(self._by_name, "genus_species", "species_codes", "name_applications"),
+            "genus": _named(self._by_name, "genus", "genus_codes"),
         }
         rows = with_name_keys(products).withColumn("plant", or_empty(PLANT))
         for key, lookup in lookups.items():
@@ -106,10 +106,15 @@ def _by_name(groups: DataFrame, bricks: DataFrame) -> DataFrame:
         ]
     )
     brick = F.struct("gpc_application", "brick_code")
-    return named.groupBy("name").agg(
-        F.collect_set(F.when(F.col("match_on_x") == "GS", brick)).alias("species_bricks"),
-        F.collect_set(F.when(F.col("match_on_x") == "G", brick)).alias("genus_bricks"),
-        F.collect_set("of_group").alias("name_applications"),
+    return (
+        named.groupBy("name")
+        .agg(
+            F.collect_set(F.when(F.col("match_on_x") == "GS", brick)).alias("species_bricks"),
+            F.collect_set(F.when(F.col("match_on_x") == "G", brick)).alias("genus_bricks"),
+            F.collect_set("of_group").alias("name_applications"),
+        )
+        .withColumn("species_codes", _by_application("species_bricks"))
+        .withColumn("genus_codes", F.array_distinct("genus_bricks.brick_code"))
     )
 
 
@@ -117,15 +122,17 @@ def _by_plant(plant_names: DataFrame, by_name: DataFrame) -> DataFrame:
     return (
         _with_bricks(plant_names, by_name, "genus_species", "latin_genus_name")
         .groupBy(F.col(PLANT).alias("plant"))
-        .agg(
-            _united(F.col("species_bricks")).alias("plant_species_bricks"),
-            _united(F.col("genus_bricks")).alias("plant_genus_bricks"),
+        .agg(*(_united(F.col(bricks)).alias(bricks) for bricks in ("species_bricks", "genus_bricks")))
+        .select(
+            "plant",
+            _by_application("species_bricks").alias("plant_species_codes"),
+            _by_application("genus_bricks").alias("plant_genus_codes"),
         )
     )
 
 
 def _by_group(groups: DataFrame, by_name: DataFrame) -> DataFrame:
-    own_application = F.array("gpc_application")
+    own_application = F.col("gpc_application")
     return (
         _with_bricks(groups, by_name, "genusspecies_name", "genus_name")
         .groupBy("group_code")
@@ -153,9 +160,23 @@ def _united(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
-def _codes_for(bricks: str, applications: Column) -> Column:
-    fitting = F.filter(bricks, lambda brick: F.array_contains(applications, brick["gpc_application"]))
-    return F.array_distinct(fitting["brick_code"])
+def _codes_for(bricks: str, application: Column) -> Column:
+    return F.filter(bricks, lambda brick: brick["gpc_application"] == application)["brick_code"]
+
+
+def _by_application(bricks: str) -> Column:
+    """A map from each application to the codes of its bricks."""
+    applications = F.array_distinct(F.array_compact(F.col(bricks)["gpc_application"]))
+    codes = F.map_from_arrays(applications, F.transform(applications, lambda each: _codes_for(bricks, each)))
+    return F.when(F.size(bricks) > 0, codes).otherwise(F.create_map())
+
+
+def _for_applications(codes: str) -> Column:
+    """What such a map holds for the applications of the product's group. Nearly every group has just one."""
+    lists = F.transform("applications", lambda application: F.try_element_at(codes, application))
+    return F.when(F.size("applications") > 1, F.array_distinct(F.flatten(F.array_compact(lists)))).otherwise(
+        F.try_element_at(codes, F.get("applications", 0))
+    )
 
 
 def _fallback_code(group_code: Column) -> Column:

@@ -40,13 +40,13 @@ def product_api_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored, records = concurrently(
         spark, lambda: store.publish_if_absent(CURRENT_PRODUCTS, products), lambda: materialize(product_records(pages))
     )
-    merged = apply_records(stored, records)
+    changes = materialize(newer_products(stored, records))
     concurrently(
         spark,
-        lambda: store.upsert(CURRENT_PRODUCTS, merged.where(F.col("action") != "kept").drop("action"), ["product_id"]),
+        lambda: store.upsert(CURRENT_PRODUCTS, changes.drop("action"), ["product_id"]),
         lambda: store.publish("quarantine/product_records", records.where(F.isnotnull("reason"))),
     )
-    return merged
+    return changes.unionByName(stored.join(changes, "product_id", "left_anti").withColumn("action", F.lit("kept")))
 
 
 def product_reclassification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,7 @@ def product_reclassification(spark: SparkSession, data_dir: str, output_dir: str
     rules, touched = concurrently(
         spark,
         lambda: BrickRules.read(spark, data_dir),
-        lambda: materialize(apply_records(products, product_records(pages), "right").where(F.col("action") != "kept")),
+        lambda: materialize(newer_products(products, materialize(product_records(pages)))),
     )
     after = rules.classify(touched.drop("action"))
     before = rules.classify(products.join(touched, "product_id", "left_semi")).select(
@@ -106,16 +106,13 @@ def product_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def apply_records(products: DataFrame, records: DataFrame, how: str = "full") -> DataFrame:
-    """Overwrite each product with its newest record, if that is newer. how='right' omits products without records."""
-    newest = latest_per_key(records.where(F.isnull("reason")), ["product_id"], ["change_date_time", "page_id", "record_no"])
-    values = F.struct(*PRODUCT_PATHS)
-    stored_time = F.col("stored.change_date_time")
-    is_newer = F.isnotnull("fetched") & (stored_time.isNull() | (stored_time < F.col("fetched.change_date_time")))
+def newer_products(products: DataFrame, records: DataFrame) -> DataFrame:
+    """Each product's newest record, with the action 'inserted' or 'updated', unless the table is as new already."""
+    usable = records.where(F.isnull("reason"))
+    stored = products.selectExpr("product_id", "true AS is_known", "change_date_time AS stored_time")
     return (
-        products.select("product_id", values.alias("stored"))
-        .join(newest.select("product_id", values.alias("fetched")), "product_id", how)
-        .withColumn("action", first_that_applies({"inserted": F.isnull("stored"), "updated": is_newer}, "kept"))
-        .withColumn("current", F.when(F.col("action") == "kept", F.col("stored")).otherwise(F.col("fetched")))
-        .select("product_id", "action", "current.*")
+        latest_per_key(usable, ["product_id"], ["change_date_time", "page_id", "record_no"])
+        .join(stored, "product_id", "left")
+        .where(F.isnull("stored_time") | (F.col("stored_time") < F.col("change_date_time")))
+        .select("product_id", F.when(F.col("is_known"), "updated").otherwise("inserted").alias("action"), *PRODUCT_PATHS)
     )

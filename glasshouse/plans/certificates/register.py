@@ -14,8 +14,7 @@ from glasshouse.operators.latest import latest_per_key
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.plans.certificates.extraction import parsed_pages, table_rows, with_operator_parts
 from glasshouse.plans.registry.identity import read_companies
-from glasshouse.scratch import materialize
-from glasshouse.session import concurrently
+from glasshouse.scratch import materialize, materialize_all
 from glasshouse.sinks.merge import load_then_merge
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table
@@ -75,7 +74,7 @@ def certificate_company_match(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(folded("company_name").alias("name"), folded("postal_identification_code").alias("postcode"))
         .agg(F.min("gln").alias("gln"), F.count("*").alias("candidates"))
     )
-    operators, companies = concurrently(spark, lambda: materialize(operators), lambda: materialize(companies))
+    operators, companies = materialize_all(operators, companies)
     companies = companies.where(F.col("name") != "")
 
     summary = F.struct(F.min("gln").alias("gln"), F.sum("candidates").alias("candidates"))

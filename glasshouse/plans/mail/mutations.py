@@ -19,7 +19,7 @@ from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
 from glasshouse.sinks.files import export_csv
 from glasshouse.sinks.store import Store
-from glasshouse.sources.headers import column_places, named_cells
+from glasshouse.sources.headers import column_places
 from glasshouse.sources.mail import MUTATION_FEED, MailFeed, once_each, selected_messages
 from glasshouse.sources.mutation_files import FILE_KEY, below_header, header_rows, mutation_rows, unreadable_files
 from glasshouse.sources.tables import read_table
@@ -125,12 +125,16 @@ def merge_files(rows: DataFrame) -> DataFrame:
     places = header_rows(rows).select(*FILE_KEY, column_places("header", MUTATION_COLUMNS).alias("places"))
     columns = list(MUTATION_COLUMNS.values())
     row_key = [*FILE_KEY, "row_no"]
-    laid_out = below_header(rows, places).select(
-        *row_key,
-        "mailbox_id",
-        "received_at",
-        *(none_if_empty(cell).alias(name) for name, cell in named_cells(columns).items()),
-        named_cells(columns, cells="kinds")["bedrijfsnaam"].alias("name_kind"),
+    laid_out = (
+        below_header(rows, places)
+        .withColumn("in_order", F.transform("places", lambda place: none_if_empty(F.get("cells", place))))
+        .selectExpr(
+            *row_key,
+            "mailbox_id",
+            "received_at",
+            *(f"get(in_order, {index}) AS {name}" for index, name in enumerate(columns)),
+            f"get(kinds, places[{columns.index('bedrijfsnaam')}]) AS name_kind",
+        )
     )
     named = (
         default_if_all_empty(laid_out, ["mailbox_id"], columns, "", spread_by=row_key)

@@ -13,7 +13,7 @@ from glasshouse.operators.cleansing import PLACEHOLDER, default_if_all_empty, wi
 from glasshouse.operators.shapes import require_columns, union_all, with_text_columns
 from glasshouse.operators.validation import FormatRules
 from glasshouse.sinks.store import Store
-from glasshouse.sources.tables import read_table
+from glasshouse.sources.tables import on_all_cores, read_table
 
 GLN = "gln_company_address_code"
 KVK = "chamber_registration_number"
@@ -35,8 +35,11 @@ _UNCHECKED_FOR_COMPANIES = (
     "sector_code",
     "expiry_date",
 )
-LOCATION_RULES = FormatRules(REGISTRY_FORMATS, drops_float_suffix=True).without(GLN)
-COMPANY_RULES = LOCATION_RULES.without(*_UNCHECKED_FOR_COMPANIES)
+REGISTRY_RULES = FormatRules(
+    {cell: cell_format for cell, cell_format in REGISTRY_FORMATS.items() if cell != GLN},
+    drops_float_suffix=True,
+    only_where=dict.fromkeys(_UNCHECKED_FOR_COMPANIES, "feed = 'location'"),
+)
 
 _ROW_COLUMNS = ("row_id", "delivery_id", "source_row", "feed")
 _REGISTRATION = ("delivery_id", "fh_registration_nr")
@@ -48,13 +51,15 @@ def company_registry_clean(spark: SparkSession, data_dir: str, output_dir: str |
     Publishes companies, with all 25 cells, and company_findings.
     """
     rows = _feed_rows(spark, data_dir, "company")
-    duplicates = with_duplicates(rows, _REGISTRATION, "row_id").withColumn("is_duplicate", F.isnotnull("group_size"))
+    duplicates = with_duplicates(on_all_cores(rows), _REGISTRATION, "row_id")
+    is_duplicate = F.isnotnull("group_size")
     cleaned = (
-        duplicates.drop("group_size", "first_row_id")
+        duplicates.select(*rows.columns, is_duplicate.alias("is_duplicate"))
         .withColumn("raw_findings", count_true(_raw_checks().values()))
-        .transform(clean_companies)
+        .transform(_with_company_changes)
+        .transform(REGISTRY_RULES.with_count, "field_findings")
     )
-    duplicate_findings = duplicates.where("is_duplicate").selectExpr(
+    duplicate_findings = duplicates.where(is_duplicate).selectExpr(
         "row_id", "'fh_registration_nr' AS field", "'duplicate' AS rule", "delivery_id", "fh_registration_nr AS value"
     )
     findings = union_all([raw_findings(rows), duplicate_findings, field_findings(rows).drop("feed")])
@@ -79,8 +84,9 @@ def location_registry_split(spark: SparkSession, data_dir: str, output_dir: str
     Publishes locations, with all 25 cells and a folder per status, and location_findings.
     """
     rows = _feed_rows(spark, data_dir, "location")
+    checked = REGISTRY_RULES.with_count(on_all_cores(rows).transform(_with_location_defaults), "field_findings")
     locations, _ = Store(spark, output_dir).publish_all(
-        {"locations": clean_locations(rows), "location_findings": field_findings(rows)},
+        {"locations": checked.withColumn("status", _location_status()), "location_findings": field_findings(rows)},
         partition_by={"locations": ["status"]},
     )
     return locations.select(
@@ -112,41 +118,20 @@ def company_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataF
     return with_duplicates(rows, _REGISTRATION, "row_id", how="inner")
 
 
-def clean_companies(rows: DataFrame) -> DataFrame:
-    """Any expiry date at all, even junk, ends the registration. Adds the count field_findings."""
-    changes = {
-        "sector_code": F.lit(SECTOR),
-        "fh_registration_nr": F.when(F.isnull("expiry_date"), F.col("fh_registration_nr")),
-        "expiry_date": F.lit(None).cast("string"),
-    }
-    return COMPANY_RULES.with_count(rows.withColumns(changes), "field_findings")
-
-
-def clean_locations(rows: DataFrame) -> DataFrame:
-    """Fill the address cells that a whole delivery leaves empty. Adds field_findings and status."""
-    defaulted = default_if_all_empty(rows, ["delivery_id"], DEFAULTED_CELLS, PLACEHOLDER, spread_by=["row_id"])
-    status = F.when(F.isnull("expiry_date"), "in").otherwise("uit")
-    return LOCATION_RULES.with_count(defaulted, "field_findings").withColumn("status", status)
-
-
 def clean_deliveries(rows: DataFrame) -> DataFrame:
-    """Clean the rows of both feeds, and name the `dataset` they are published in: company, in or uit."""
-    companies = clean_companies(rows.where(F.col("feed") == "company")).withColumn("dataset", F.lit("company"))
-    locations = clean_locations(rows.where(F.col("feed") == "location")).withColumnRenamed("status", "dataset")
-    return companies.unionByName(locations)
+    """Clean the rows of both feeds in one pass. Adds field_findings and the `dataset`: company, in or uit."""
+    cleaned = _with_company_changes(_with_location_defaults(of_known_feeds(rows)))
+    dataset = F.when(F.col("feed") == "company", "company").otherwise(_location_status())
+    return REGISTRY_RULES.with_count(cleaned, "field_findings").withColumn("dataset", dataset)
 
 
-def checked_cells(rows: DataFrame) -> DataFrame:
-    """The rows of both feeds, with null in the cells that a feed is not held to. `LOCATION_RULES` then fit both."""
-    is_location = F.col("feed") == "location"
-    return rows.where(F.col("feed").isin(*REGISTRY_FEEDS)).withColumns(
-        {cell: F.when(is_location, F.col(cell)) for cell in _UNCHECKED_FOR_COMPANIES if cell in rows.columns}
-    )
+def of_known_feeds(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("feed").isin(*REGISTRY_FEEDS))
 
 
 def field_findings(rows: DataFrame, *keep: str) -> DataFrame:
-    """The format findings of delivered rows, with the further columns in `keep`."""
-    findings = LOCATION_RULES.findings(checked_cells(rows), ["row_id", "delivery_id", "feed", *keep], "source_row")
+    """The format findings of rows, which are the same before and after cleaning, with the columns in `keep`."""
+    findings = REGISTRY_RULES.findings(of_known_feeds(rows), ["row_id", "delivery_id", "feed", *keep], "source_row")
     return findings.select("row_id", "field", "rule", "delivery_id", "feed", "value", "message", *keep)
 
 
@@ -174,6 +159,29 @@ def _raw_checks() -> dict[tuple[str, str], Column]:
     }
 
 
+def _with_company_changes(rows: DataFrame) -> DataFrame:
+    """Any expiry date at all, even junk or a future one, ends a company's auction registration."""
+    is_location = F.col("feed") == "location"
+    return rows.withColumns(
+        {
+            "sector_code": F.when(is_location, F.col("sector_code")).otherwise(SECTOR),
+            "fh_registration_nr": F.when(is_location | F.isnull("expiry_date"), F.col("fh_registration_nr")),
+            "expiry_date": F.when(is_location, F.col("expiry_date")),
+        }
+    )
+
+
+def _with_location_defaults(rows: DataFrame) -> DataFrame:
+    """Fill the address cells that a whole location delivery leaves empty."""
+    return default_if_all_empty(
+        rows, ["delivery_id", "feed"], DEFAULTED_CELLS, PLACEHOLDER, spread_by=["row_id"], among="feed = 'location'"
+    )
+
+
+def _location_status() -> Column:
+    return F.when(F.isnull("expiry_date"), "in").otherwise("uit")
+
+
 def _feed_rows(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     rows = read_table(spark, data_dir, "registry_rows")
     require_columns(rows, [*_ROW_COLUMNS, *NEEDED_CELLS[feed]], "registry_rows")

@@ -12,7 +12,7 @@ from glasshouse.functions.identifiers import gln_check_digit, has_valid_check_di
 from glasshouse.functions.numbers import or_zero, sum_or_zero
 from glasshouse.functions.text import is_blank
 from glasshouse.layouts import REGISTRY_CELLS
-from glasshouse.plans.registry.cleaning import GLN, LOCATION_RULES, checked_cells
+from glasshouse.plans.registry.cleaning import GLN, REGISTRY_RULES, of_known_feeds
 from glasshouse.plans.registry.master import ORGANISATION
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table
@@ -45,7 +45,7 @@ def gln_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track findings and the share of clean rows by feed and month, with subtotals and a grand total as 'all'."""
-    checked = LOCATION_RULES.with_counts_by_rule(checked_cells(read_table(spark, data_dir, "registry_rows")))
+    checked = REGISTRY_RULES.with_counts_by_rule(of_known_feeds(read_table(spark, data_dir, "registry_rows")))
     per_delivery = checked.groupBy("feed", F.to_date("delivered_at").alias("day"), "delivery_id").agg(
         F.count("*").alias("row_count"),
         F.sum("length_findings").alias("length_findings"),

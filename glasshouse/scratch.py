@@ -9,10 +9,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glasshouse.filesystem import Location
+from glasshouse.session import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +43,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder.create_temporary_folder()
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))

@@ -13,6 +13,8 @@ from glasshouse.sinks.store import Store
 # A list in a JSON record covers at most this many places; the rest follows in records with a higher `part`.
 ENTRIES_PER_PART = 20_000
 
+_SPECIAL = r'[;"\\\r\n]'
+
 
 def export_csv(store: Store, name: str, rows: DataFrame, separator: str = ",", max_rows_per_file: int = 0) -> str:
     """Write CSV with a header in every file. Cells keep their white space, and quotes are doubled."""
@@ -37,8 +39,9 @@ def export_json(store: Store, name: str, records: DataFrame) -> str:
 
 def escaped_line(columns: Sequence[str]) -> Column:
     """Cells joined with ';', unquoted, with a backslash before each separator, quote, backslash and line break."""
-    cells = (or_empty(F.col(name).cast("string")) for name in columns)
-    return F.concat_ws(";", *(F.regexp_replace(cell, r'[;"\\\r\n]', r"\\$0") for cell in cells))
+    cells = [or_empty(F.col(name).cast("string")) for name in columns]
+    escaped = F.concat_ws(";", *(F.regexp_replace(cell, _SPECIAL, r"\\$0") for cell in cells))
+    return F.when(F.concat(*cells).rlike(_SPECIAL), escaped).otherwise(F.concat_ws(";", *cells))
 
 
 def part_of(place: ColumnOrName) -> Column:

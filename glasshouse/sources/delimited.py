@@ -30,9 +30,13 @@ def split_cells(record: ColumnOrName, separator: str) -> Column:
     return F.when(has_quotes, F.transform(raw_cells, _unquoted)).otherwise(F.split(record, f"\\{separator}"))
 
 
-def record_rows(files: DataFrame, records: Column, separator: str) -> DataFrame:
-    """One row per raw record in the array `records`: the file's columns, record_no from 1, and cells."""
-    return files.select("*", F.posexplode(records).alias("_index", "_record")).select(
+def record_rows(files: DataFrame, records: Column, separator: str, keep_empty: bool = False) -> DataFrame:
+    """One row per raw record in the array `records`: the file's columns, record_no from 1, and cells.
+
+    With `keep_empty`, a file without records keeps one row, in which both are null.
+    """
+    numbered = F.posexplode_outer(records) if keep_empty else F.posexplode(records)
+    return files.select("*", numbered.alias("_index", "_record")).select(
         *files.columns, (F.col("_index") + 1).alias("record_no"), split_cells("_record", separator).alias("cells")
     )
 

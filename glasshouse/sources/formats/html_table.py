@@ -1,10 +1,21 @@
-"""The body cells of one table in an HTML page."""
+"""The body cells of one table in an HTML page.
+
+Only the tags that shape a table are visited, which is several times faster than parsing the page.
+As in HTML, `tbody` and the ends of rows and cells may be left out, and tables may be nested.
+"""
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from collections.abc import Iterator
+from html import unescape
 
-_SECTIONS = ("thead", "tbody", "tfoot")
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.IGNORECASE | re.DOTALL)
+_ANY_TAG = re.compile(rf"<[/!?]?[a-z\[]{_ATTRIBUTES}>", re.IGNORECASE)
+_TABLE_TAG = re.compile(rf"<(/?t(?:able|head|body|foot|[rdh]))(?=[\s/>])({_ATTRIBUTES})>", re.IGNORECASE)
+_SPAN_TAG = re.compile(rf"<(/?)span(?=[\s/>]){_ATTRIBUTES}>", re.IGNORECASE)
 
 
 def table_body(html: str | None, table_id: str) -> list[tuple]:
@@ -12,71 +23,48 @@ def table_body(html: str | None, table_id: str) -> list[tuple]:
 
     A body is a list of the rows that have a `td`; a cell is its text and the texts of its spans.
     """
-    reader = _TableReader(table_id)
-    if html and table_id in html:
-        # Browsers read '<![...>' as a comment; the standard parser raises on it.
-        reader.feed(html.replace("<![", "<! ["))
-        reader.close()
-    return [(reader.body() if reader.found else None,)]
+    pieces = _TABLE_TAG.split(_HIDDEN.sub("", html or ""))
+    tags = zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3])
+    if not any(name == "table" and _id_of(attributes) == table_id for name, attributes, _ in tags):
+        return [(None,)]
+    return [([[(_text(cell), _span_texts(cell)) for cell in row] for row in _body_rows(tags) if row],)]
 
 
-class _TableReader(HTMLParser):
-    """Follows HTML in allowing the tags for `tbody` and the ends of rows and cells to be left out."""
+def _id_of(attributes: str) -> str | None:
+    return next(("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "id"), None)
 
-    def __init__(self, table_id: str):
-        super().__init__()
-        self.found = False
-        self._table_id = table_id
-        self._open_tables = 0
-        self._section = None
-        self._bodies_seen = 0
-        self._rows = []
-        self._row = None
-        self._spans = []
-        self._open_texts = []
 
-    def body(self) -> list[list[tuple[str, list[str]]]]:
-        return [[("".join(text), list(map("".join, spans))) for text, spans in row] for row in self._rows if row]
+def _body_rows(tags: Iterator[tuple[str, str, str]]) -> list[list[str]]:
+    """The markup of each body cell, from the tags that follow a table's start, each with the markup after it."""
+    rows, in_body, in_cell, inner_tables = [], True, False, 0
+    for name, _, markup in tags:
+        if inner_tables or name == "table":
+            inner_tables += (name == "table") - (name == "/table")
+            if in_cell:
+                rows[-1][-1] += markup
+            continue
+        in_cell = name == "td" and in_body and bool(rows)
+        if in_cell:
+            rows[-1].append(markup)
+        elif name == "tr":
+            rows.append([])
+        elif name in ("/tbody", "/table"):
+            break
+        elif name in ("thead", "tfoot", "/thead", "/tfoot", "tbody"):
+            in_body = name not in ("thead", "tfoot")
+    return rows
 
-    def handle_starttag(self, tag, attrs):
-        if tag == "table":
-            if self._open_tables or (not self.found and ("id", self._table_id) in attrs):
-                self.found = True
-                self._open_tables += 1
-        elif tag == "span" and self._open_texts:
-            self._spans.append([])
-            self._open_texts.append(self._spans[-1])
-        elif self._open_tables == 1:
-            self._start_table_part(tag)
 
-    def handle_endtag(self, tag):
-        if tag == "span" and len(self._open_texts) > 1:
-            self._open_texts.pop()
-        elif self._open_tables == 1 and tag in ("td", "tr", "table", *_SECTIONS):
-            self._open_texts = []
-            if tag != "td":
-                self._row = None
-            if tag in _SECTIONS:
-                self._section = None
-        if tag == "table" and self._open_tables:
-            self._open_tables -= 1
+def _text(markup: str) -> str:
+    return unescape(_ANY_TAG.sub("", markup) if "<" in markup else markup)
 
-    def handle_data(self, data):
-        for text in self._open_texts:
-            text.append(data)
 
-    def _start_table_part(self, tag: str) -> None:
-        if tag in ("td", "th", "tr", *_SECTIONS):
-            self._open_texts = []
-        if tag in _SECTIONS:
-            self._section, self._row = tag, None
-            self._bodies_seen += tag == "tbody"
-        elif tag == "tr":
-            if self._section is None:
-                self._start_table_part("tbody")
-            self._row = []
-            if self._section == "tbody" and self._bodies_seen == 1:
-                self._rows.append(self._row)
-        elif tag == "td" and self._row is not None:
-            self._open_texts, self._spans = [[]], []
-            self._row.append((self._open_texts[0], self._spans))
+def _span_texts(markup: str) -> list[str]:
+    extents, still_open = [], []
+    for tag in _SPAN_TAG.finditer(markup):
+        if not tag[1]:
+            extents.append([tag.end(), len(markup)])
+            still_open.append(extents[-1])
+        elif still_open:
+            still_open.pop()[1] = tag.start()
+    return [_text(markup[start:end]) for start, end in extents]

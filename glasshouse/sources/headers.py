@@ -19,9 +19,9 @@ def column_places(header: ColumnOrName, names: Iterable[str]) -> Column:
     return F.transform(text_array(names), lambda name: F.array_position(header, name).cast("int") - 1)
 
 
-def named_cells(names: Iterable[str], cells: str = "cells", places: str = "places") -> dict[str, Column]:
-    """By name, the cell at each of the `column_places`; null where the column or the cell is missing."""
-    return {name: F.expr(f"get({cells}, get({places}, {index}))") for index, name in enumerate(names)}
+def named_cells(names: Iterable[str]) -> dict[str, Column]:
+    """By name, what the array `cells` holds at each of the `places`; null where the column or the cell is missing."""
+    return {name: F.expr(f"get(cells, get(places, {index}))") for index, name in enumerate(names)}
 
 
 def lacking_columns(header: ColumnOrName, needed: Column) -> Column:

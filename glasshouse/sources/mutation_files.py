@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.encoding import is_utf8, strict_utf8, without_byte_order_mark
 from glasshouse.operators.lookup import join_lookup
-from glasshouse.operators.shapes import union_all
+from glasshouse.operators.shapes import with_computed
 from glasshouse.scratch import materialize
 from glasshouse.sources.delimited import record_rows, split_records
 from glasshouse.sources.mail import MESSAGE_COLUMNS, attachments
@@ -22,36 +22,26 @@ _FILE_COLUMNS = (*MESSAGE_COLUMNS, "position", "name")
 def mutation_rows(messages: DataFrame) -> DataFrame:
     """The rows of all spreadsheets in the messages, read once: row_no, and the arrays cells and kinds.
 
-    Each file also has a row without row_no, which carries its `problem` if it is known by then.
+    A file that cannot be read has a single row, with its `problem`.
     """
     files = attachments(messages).where("is_table")
-    decoded = files.where(F.isnotnull("content")).select(*_FILE_COLUMNS, "content")
     is_csv = F.col("name").rlike(r"(?i)\.csv\z")
-    records = split_records(without_byte_order_mark(strict_utf8("content")), ",")
-    csv_rows = record_rows(decoded.where(is_csv), records, ",").select(
+    texts = with_computed(files.where(is_csv), text=strict_utf8("content"))
+    csv_rows = record_rows(texts, split_records(without_byte_order_mark("text"), ","), ",", keep_empty=True).select(
         *_FILE_COLUMNS,
         F.col("record_no").alias("row_no"),
         "cells",
         F.array_repeat(F.lit("text"), F.size("cells")).alias("kinds"),
+        F.coalesce("problem", F.when(F.isnull("text"), "invalid UTF-8")).alias("problem"),
     )
-    workbook_rows = sheet_rows(decoded.where(~is_csv), [SHEET]).drop("sheet_no")
-    received = files.select(
-        *_FILE_COLUMNS,
-        F.when(is_csv, SHEET).alias("sheet"),
-        F.coalesce("problem", F.when(is_csv & ~is_utf8("content"), "invalid UTF-8")).alias("problem"),
-    )
-    return materialize(union_all([received, csv_rows, workbook_rows]))
+    workbooks = files.where(~is_csv).select(*_FILE_COLUMNS, F.col("problem").alias("mail_problem"), "content")
+    workbook_rows = sheet_rows(workbooks, [SHEET]).withColumn("problem", F.coalesce("mail_problem", "problem"))
+    return materialize(workbook_rows.select(csv_rows.columns).unionByName(csv_rows))
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
     """The files among `mutation_rows` that could not be read, with the reason."""
-    lacks_sheet = F.when(F.count("sheet") == 0, f"no sheet '{SHEET}'")
-    return (
-        rows.where(F.isnull("row_no"))
-        .groupBy(*_FILE_COLUMNS)
-        .agg(F.coalesce(F.max("problem"), lacks_sheet).alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    return rows.where(F.isnotnull("problem")).select(*_FILE_COLUMNS, F.col("problem").alias("reason"))
 
 
 def header_rows(rows: DataFrame) -> DataFrame:

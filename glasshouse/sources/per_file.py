@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from glasshouse.sources.tables import on_all_cores
+from glasshouse.sources.tables import MEGABYTE, on_all_cores
 
 _ROWS_PER_BATCH = 2_000
 
@@ -48,4 +48,4 @@ def parse_files(
             if rows:
                 yield as_batch(batch, origins, rows)
 
-    return on_all_cores(files).mapInArrow(parse, StructType([*carried, *parsed]))
+    return on_all_cores(files, 8 * MEGABYTE).mapInArrow(parse, StructType([*carried, *parsed]))

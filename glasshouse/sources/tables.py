@@ -46,8 +46,7 @@ SCHEMAS = {
         duur struct<kind: string, value: string>, booked_at timestamp_ntz""",
 }
 
-# Below this many stored bytes per core, a table has too few Parquet row groups to keep all cores busy.
-_BYTES_PER_CORE = 32 * 1024 * 1024
+MEGABYTE = 1024 * 1024
 
 
 def column_names(table: str) -> list[str]:
@@ -73,7 +72,7 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a small input ahead of costly per-row work. A large one has splits enough and is not shuffled."""
+def on_all_cores(rows: DataFrame, bytes_per_core: int = MEGABYTE) -> DataFrame:
+    """Spread an input that is too small to be split, ahead of costly per-row work. A larger one is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * _BYTES_PER_CORE else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows

@@ -18,6 +18,9 @@ from glasshouse.sources.drive import only_files
 from glasshouse.sources.tables import stream_table
 from glasshouse.streaming.runner import drain, keep_current
 
+# Cleaning may overwrite these, so the stream also stores them as they were delivered.
+_SUMMARISED_CELLS = ("fh_registration_nr", "expiry_date", "postal_identification_code")
+
 
 def stream_registry_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
@@ -30,12 +33,14 @@ def stream_registry_deliveries(
     store = Store(spark, output_dir)
 
     def process(rows: DataFrame, batch_id: int) -> None:
-        findings, _ = concurrently(
+        as_delivered = {f"delivered_{cell}": F.col(cell) for cell in _SUMMARISED_CELLS}
+        cleaned = clean_deliveries(rows.withColumns(as_delivered))
+        stored = store.append("cleaned_deliveries", cleaned, batch_id, partition_by=["dataset"])
+        concurrently(
             spark,
-            lambda: store.append("delivery_findings", field_findings(rows), batch_id),
-            lambda: store.append("cleaned_deliveries", clean_deliveries(rows), batch_id, partition_by=["dataset"]),
+            lambda: store.append("delivery_findings", field_findings(stored.where("field_findings > 0")), batch_id),
+            lambda: store.append("delivery_summaries", _summaries(stored), batch_id),
         )
-        store.append("delivery_summaries", delivery_summaries(rows, findings), batch_id)
 
     return drain(stream_table(spark, data_dir, "registry_rows", files_per_batch), store, "delivery_summaries", process)
 
@@ -87,26 +92,21 @@ def stream_delivery_pairing(
     return keep_current(ready, Store(spark, output_dir), "ready_days", DAY)
 
 
-def delivery_summaries(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    delivery = ["delivery_id", "feed"]
-    per_registration = (
-        rows.where(F.col("feed").isin(*REGISTRY_FEEDS))
-        .groupBy(*delivery, "fh_registration_nr")
+def _summaries(cleaned: DataFrame) -> DataFrame:
+    is_company = F.col("feed") == "company"
+    return (
+        cleaned.groupBy("delivery_id", "feed", F.when(is_company, F.col("delivered_fh_registration_nr")))
         .agg(
             F.count("*").alias("rows"),
-            F.count("expiry_date").alias("expired"),
-            F.bool_and(is_empty("postal_identification_code")).alias("no_postcode"),
+            F.count("delivered_expiry_date").alias("expired"),
+            F.sum("field_findings").alias("findings"),
+            F.bool_and(is_empty("delivered_postal_identification_code")).alias("no_postcode"),
         )
-    )
-    is_company = F.col("feed") == "company"
-    found = findings.groupBy(*delivery).agg(F.count("*").alias("findings"))
-    return (
-        per_registration.unionByName(found, allowMissingColumns=True)
-        .groupBy(*delivery)
+        .groupBy("delivery_id", "feed")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum("expired").alias("expired_rows"),
-            sum_or_zero("findings").alias("field_findings"),
+            F.sum("findings").alias("field_findings"),
             sum_or_zero(F.when(is_company & (F.col("rows") > 1), F.col("rows"))).alias("duplicate_rows"),
             (~is_company & F.bool_and("no_postcode")).alias("postcode_defaulted"),
         )
