@@ -9,17 +9,20 @@ from tests.support import DataFolder
 
 
 def pytest_addoption(parser):
-    parser.addoption("--data-set", default="sf0.01", help="the folder under TEST_DATA_DIR that whole jobs are checked on")
+    parser.addoption("--data-set", default="sf0.01", help="the folder under TEST_DATA_DIR to check whole jobs on")
+    parser.addoption("--as-if-large", action="store_true", help="check whole jobs on their paths for large data")
+    parser.addoption("--conf", action="append", default=[], metavar="KEY=VALUE", help="a further Spark setting")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **dict(setting.split("=", 1) for setting in request.config.getoption("--conf")),
     }
     session = build_session("glasshouse-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -33,7 +36,7 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def data(tmp_path) -> DataFolder:
+def data(spark, tmp_path) -> DataFolder:
     """An input folder for the rows that a test builds."""
     return DataFolder(tmp_path / "input")
 
@@ -52,3 +55,11 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep small shuffle partitions apart, so that a test can see how rows are spread over tasks."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

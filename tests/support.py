@@ -10,6 +10,7 @@ import math
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -97,6 +98,12 @@ def _comparable(value: object) -> object:
     return value
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue()
+
+
 def run_sql(data_dir: str, name: str) -> list[dict]:
     """What DuckDB makes of one of the library's SQL files."""
     with duckdb.connect() as database:

@@ -26,6 +26,12 @@ INEXACT = {
 }
 
 
+@pytest.fixture(autouse=True)
+def chosen_paths(request):
+    if request.config.getoption("--as-if-large"):
+        request.getfixturevalue("as_if_large")
+
+
 def test_no_job_goes_unchecked():
     assert {*WITH_SQL, *BRUTE_FORCE, *INEXACT, "back_office_run"} == set(JOB_NAMED)
 
