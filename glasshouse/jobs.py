@@ -13,7 +13,7 @@ from glasshouse.plans.catalog.classification import (
 )
 from glasshouse.plans.catalog.exports import catalog_code_list_export, color_code_list, hierarchy_code_lists
 from glasshouse.plans.catalog.loading import catalog_header_map, catalog_lookup_load, catalog_workbook_load
-from glasshouse.plans.catalog.quality import catalog_reference_check, genus_spelling_suggestions
+from glasshouse.plans.catalog.quality import brick_lookup_gaps, catalog_reference_check, genus_spelling_suggestions
 from glasshouse.plans.catalog.taxonomy import plant_taxonomy, product_name_keys
 from glasshouse.plans.catalog.updates import product_api_upsert, product_reclassification
 from glasshouse.plans.certificates.extraction import certificate_extract, certificate_page_audit
@@ -25,6 +25,7 @@ from glasshouse.plans.certificates.register import (
 from glasshouse.plans.code_lists.service import api_code_list_import, api_fetch_completeness
 from glasshouse.plans.code_lists.snapshots import code_list_snapshot_diff, code_list_snapshot_load
 from glasshouse.plans.drives.files import drive_tabular_files, text_file_decode, workbook_cells
+from glasshouse.plans.findings import findings_summary
 from glasshouse.plans.mail.gln_feed import (
     gln_feed_backfill,
     gln_feed_clean,
@@ -67,8 +68,13 @@ from glasshouse.plans.revenue.prices import (
     service_price_lists,
 )
 from glasshouse.plans.revenue.report import revenue_report
-from glasshouse.plans.revenue.totals import revenue_cube, revenue_monthly_growth
-from glasshouse.plans.timesheets.hours import duration_hours, hours_per_person, hours_per_task
+from glasshouse.plans.revenue.totals import revenue_cube, revenue_monthly_growth, subscription_double_exports
+from glasshouse.plans.timesheets.hours import (
+    duration_hours,
+    hours_per_person,
+    hours_per_task,
+    timesheet_double_bookings,
+)
 from glasshouse.plans.timesheets.report import timesheet_report
 from glasshouse.plans.timesheets.sickness import sickness_monthly_trend, sickness_spells
 from glasshouse.plans.timesheets.workbooks import timesheet_workbook_report, timesheet_workbook_rows
@@ -92,6 +98,7 @@ JOBS = (
     catalog_lookup_load,
     catalog_reference_check,
     genus_spelling_suggestions,
+    brick_lookup_gaps,
     plant_taxonomy,
     product_name_keys,
     product_api_upsert,
@@ -108,6 +115,7 @@ JOBS = (
     text_file_decode,
     workbook_cells,
     drive_tabular_files,
+    findings_summary,
     gln_feed_clean,
     gln_feed_findings,
     gln_feed_report,
@@ -151,9 +159,11 @@ JOBS = (
     revenue_report,
     revenue_cube,
     revenue_monthly_growth,
+    subscription_double_exports,
     duration_hours,
     hours_per_task,
     hours_per_person,
+    timesheet_double_bookings,
     timesheet_report,
     sickness_spells,
     sickness_monthly_trend,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.operators.lookup import join_lookup
@@ -55,3 +55,8 @@ def with_duplicates(rows: DataFrame, keys: Sequence[str], row_key: str, how: str
         .select(shared, "group_size", "first_row_id")
     )
     return join_lookup(rows.select("*", shared), groups, ["_shared"], how, spread_by=[row_key]).drop("_shared")
+
+
+def repeats(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:
+    """The rows whose `keys` an earlier row has too, with the first_row_id of those."""
+    return with_duplicates(rows, keys, row_key, how="inner").where(F.col(row_key) != F.col("first_row_id"))

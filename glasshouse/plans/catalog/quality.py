@@ -10,6 +10,8 @@ from glasshouse.functions.text import is_empty, strip
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
 from glasshouse.operators.spelling import within_edit_distance
+from glasshouse.plans.catalog.classification import read_classified
+from glasshouse.plans.catalog.rules import FALLBACK_RULE
 from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, taxonomy
 from glasshouse.sources.tables import read_tables
 
@@ -66,3 +68,18 @@ def genus_spelling_suggestions(spark: SparkSession, data_dir: str, *, max_distan
     return unknown.join(nearest, "word", "left").select(
         "word", "product_count", F.col("nearest.term").alias("suggestion"), "nearest.distance"
     )
+
+
+def brick_lookup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the hand-kept lookups fall short: per group and genus, how many products only got the fallback."""
+    is_fallback = F.col("matched_rule") == FALLBACK_RULE
+    return (
+        read_classified(spark, data_dir)
+        .groupBy("group_code", genus_key("combined_product").alias("genus"))
+        .agg(
+            F.count("*").alias("product_count"),
+            F.count_if(is_fallback).alias("fallback_count"),
+            F.min(F.when(is_fallback, F.col("product_id"))).alias("first_product_id"),
+        )
+        .where(F.col("fallback_count") > 0)
+    )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glasshouse.functions.dates import month_label, month_start
-from glasshouse.functions.numbers import MONEY, money_sum
-from glasshouse.functions.text import normalized, text_array
+from glasshouse.functions.numbers import MONEY, money_sum, to_money
+from glasshouse.functions.text import is_blank, normalized, text_array
 from glasshouse.layouts import NO_DATE, UNKNOWN
+from glasshouse.operators.cleansing import repeats
 from glasshouse.sources.tables import read_table
 
 # The customer types that are reported on, in order: growers, traders and software suppliers.
@@ -65,3 +66,19 @@ def revenue_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("year_earlier_revenue", F.lag("new_revenue", 12).over(by_month))
         .withColumn("month", month_label("month"))
     )
+
+
+def subscription_double_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the contracts that repeat an earlier one under a new id, with the revenue that each adds twice.
+
+    All reports count such rows. Only contracts with a customer and a start date can be recognised.
+    """
+    contracts = read_table(spark, data_dir, "subscriptions").where(~is_blank("relatie_gln") & F.isnotnull("startdatum"))
+    terms = ["relatie_gln", "landcode", "naam_dienst", "netto_prijs", "startdatum", "relatietype"]
+    return repeats(contracts, terms, "subscription_id").select(
+        "subscription_id",
+        F.col("first_row_id").alias("first_subscription_id"),
+        "relatie_gln",
+        "naam_dienst",
+        to_money("netto_prijs").alias("surplus_revenue"),
+    )

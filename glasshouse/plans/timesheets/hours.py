@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glasshouse.functions.durations import entry_nanos, rounded_hours, to_hours
 from glasshouse.functions.numbers import sum_or_zero
 from glasshouse.functions.text import as_column, or_empty
+from glasshouse.operators.cleansing import repeats
 from glasshouse.operators.ordered import with_position
 from glasshouse.scratch import materialize
 from glasshouse.sources.tables import read_table
@@ -40,6 +41,24 @@ def hours_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timesheet_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the entries that repeat an earlier one of the same person, day, task and length, in any report.
+
+    Lengths are compared after conversion, so '90min' repeats '01:30:00'. All reports count such entries.
+    """
+    booking = ["persoon", "datum", "taak", "nanos"]
+    entries = materialize(read_entries(spark, data_dir).select("entry_id", "report_id", *booking)).dropna()
+    return repeats(entries, booking, "entry_id").select(
+        "entry_id",
+        F.col("first_row_id").alias("first_entry_id"),
+        "report_id",
+        "persoon",
+        "datum",
+        "taak",
+        to_hours("nanos").alias("hours"),
+    )
+
+
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed(read_table(spark, data_dir, "time_entries"))
 

@@ -114,6 +114,18 @@ def gln_feed_report(data_dir):
             yield {**only(file, "message_id mailbox_id"), **counts, "removed": ", ".join(removed)}
 
 
+def findings_summary(data_dir):
+    counts = [
+        (row["feed"], row["row_count"], row["field_findings"], row["expired_rows"])
+        for row in run_sql(data_dir, "stream_registry_deliveries")
+    ]
+    for row in gln_feed_report(data_dir):
+        counts.append(("gln_feed", row["line_count"], row["count_errors"], row["count_removed"]))
+    for feed in ("company", "location", "gln_feed", "all"):
+        totals = (sum(row[place] for row in counts if feed in (row[0], "all")) for place in (1, 2, 3))
+        yield dict(zip(("row_count", "findings", "expired_rows"), totals), feed=feed)
+
+
 def stream_gln_feed(data_dir):
     files = {file["message_id"]: lines for file, lines in _feed_files(data_dir, "accepted")}
     for message in run_sql(data_dir, "mail_triage"):
