@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glasshouse.functions.text import is_blank
 from glasshouse.layouts import REGISTRY_CELLS
 from glasshouse.operators.ordered import with_position
+from glasshouse.operators.validation import count_findings
 from glasshouse.plans.registry.cleaning import REGISTRY_RULES, of_known_feeds
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
@@ -42,16 +43,21 @@ def delivery_anomaly_scores(spark: SparkSession, data_dir: str, output_dir: str
 
 def delivery_measures(rows: DataFrame) -> DataFrame:
     """One row per delivery and measure: its size, and its shares of rows with findings and with each cell blank."""
-    blanks = {f"blank_{cell}": is_blank(cell) for cell in REGISTRY_CELLS}
-    flagged = REGISTRY_RULES.with_counts_by_rule(of_known_feeds(rows)).withColumns(blanks)
-    shares = (
-        *(f"avg(int({name})) AS {name}" for name in blanks),
-        *(f"avg(sign({name})) AS rows_with_{name}" for name in ("length_findings", "type_findings")),
-    )
+    flags = {
+        **{f"blank_{cell}": F.get("blanks", index) for index, cell in enumerate(REGISTRY_CELLS)},
+        **{f"rows_with_{rule}_findings": count_findings(rule) > 0 for rule in ("length", "type")},
+    }
+    per_delivery = ["delivery_id", "feed"]
     return (
-        flagged.groupBy("delivery_id", "feed")
-        .agg(F.count("*").alias("row_count"), F.log(F.count("*")).alias(_SIZE), *map(F.expr, shares))
-        .unpivot(["delivery_id", "feed", "row_count"], None, "measure", "observed")
+        REGISTRY_RULES.with_findings(of_known_feeds(rows))
+        .withColumn("blanks", F.array(*map(is_blank, REGISTRY_CELLS)))
+        .groupBy(per_delivery)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.log(F.count("*")).alias(_SIZE),
+            *((F.count_if(flag) / F.count("*")).alias(name) for name, flag in flags.items()),
+        )
+        .unpivot([*per_delivery, "row_count"], None, "measure", "observed")
     )
 
 

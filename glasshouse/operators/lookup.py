@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from glasshouse.scratch import materialize
 
-# A key with more rows than this is spread over several tasks.
+# A key with more rows than this is spread over several tasks, up to more than any cluster runs at once.
 ROWS_PER_SALT = 100_000
+MAX_SALTS = 20_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
@@ -40,16 +41,18 @@ def join_lookup(
 
     A small lookup is broadcast, so `rows` are not shuffled at all. Estimates for aggregates are far
     too high, so a lookup that seems large is first written and measured, unless it is `stored`
-    already. If it really is large, the join shuffles, with hot keys salted by the `spread_by`
-    columns. `how` is inner, left, left_semi or left_anti.
+    already. One that really is large is cut down to the wanted keys if `rows` are few. Otherwise the
+    join shuffles, with hot keys salted by the `spread_by` columns. `how` is inner, left, left_semi or
+    left_anti.
     """
-    small = fits_broadcast(lookup)
-    if not small and not stored:
+    keys = list(keys)
+    if not stored and not fits_broadcast(lookup):
         lookup = materialize(lookup)
-        small = fits_broadcast(lookup)
-    if small:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how, spread_by)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup.join(rows.select(keys).distinct(), keys, "left_semi"), keys, how)
+    return _salted_join(rows, lookup, keys, how, spread_by)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -57,7 +60,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     packed_key = F.struct(*keys)
     hot_keys = materialize(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)

@@ -5,92 +5,107 @@ A quick test clears the usual, flawless row as a whole; only the others are chec
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.functions.identifiers import without_float_suffix
-from glasshouse.functions.numbers import or_zero
 from glasshouse.functions.text import text_array
 from glasshouse.layouts import FieldFormat
-
-RULES = ("length", "type")
+from glasshouse.operators.shapes import with_computed
 
 
 @dataclass(frozen=True)
 class FormatRules:
     """The formats of a table's cells.
 
-    Null and '' pass every rule, and formats of columns that a table lacks are skipped. With
-    `drops_float_suffix`, the '.0' that a spreadsheet appends to numbers is not held against a cell.
-    `only_where` gives, per column, an SQL condition for the rows in which it is checked.
+    Null and '' pass every rule, and formats of columns that a table lacks are skipped. Messages name a
+    row by its column `row_label`. With `drops_float_suffix`, the '.0' that a spreadsheet appends to
+    numbers is not held against a cell. `only_where` gives, per column, an SQL condition for the rows in
+    which it is checked.
     """
 
     formats: Mapping[str, FieldFormat]
+    row_label: str
     drops_float_suffix: bool = False
     only_where: Mapping[str, str] = field(default_factory=dict)
 
-    def with_counts_by_rule(self, rows: DataFrame) -> DataFrame:
-        """Add length_findings and type_findings: how many of a row's cells break each rule."""
-
-        def broken_rules(cell: Column) -> Column:
-            return F.struct(self._is_too_long(cell).alias("length"), self._is_wrong_type(cell).alias("type"))
-
-        counts = {f"{rule}_findings": F.size(F.filter(f"_broken.{rule}", lambda is_broken: is_broken)) for rule in RULES}
-        return rows.withColumn("_broken", F.transform(self._doubtful_cells(rows), broken_rules)).withColumns(counts).drop("_broken")
-
-    def with_count(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of findings of each row."""
-
-        def add(count: Column, cell: Column) -> Column:
-            return count + or_zero(self._is_too_long(cell).cast("int") + self._is_wrong_type(cell).cast("int"))
-
-        return rows.withColumn(name, F.aggregate(self._doubtful_cells(rows), F.lit(0), add))
-
-    def findings(self, rows: DataFrame, keep: Sequence[str], row_label: str) -> DataFrame:
-        """One row per cell and broken rule: `keep`, field, rule ('length' or 'type'), value and message.
-
-        The message names the row by its column `row_label`.
-        """
-        cell = F.col("_cell")
-        too_long, wrong_type = self._is_too_long(cell), self._is_wrong_type(cell)
-        complaint = F.when(
-            F.col("rule") == "length", F.format_string("length %s > %s", F.length("value"), cell["max_length"])
-        ).otherwise(F.format_string("invalid (%s): '%s'", cell["kind"], "value"))
-        return (
-            rows.select(*keep, F.col(row_label).alias("_row"), F.explode(self._doubtful_cells(rows)).alias("_cell"))
-            .where(too_long | wrong_type)
-            .withColumn("rule", F.explode(F.array(F.when(too_long, "length"), F.when(wrong_type, "type"))))
-            .where(F.isnotnull("rule"))
-            .withColumns({"field": cell["field"], "value": self._value(cell)})
-            .withColumn("message", F.format_string("%s[row %s]: %s", "field", "_row", complaint))
-            .select(*keep, "field", "rule", "value", "message")
+    def with_findings(self, rows: DataFrame) -> DataFrame:
+        """Add the array `findings`: field, rule ('length' or 'type'), value and message of every broken rule."""
+        flawed = F.filter(self._cells(rows), lambda cell: self._is_too_long(cell) | self._is_wrong_type(cell))
+        findings = F.flatten(F.transform(flawed, self._findings_of))
+        return rows.withColumn("findings", F.when(self._is_doubtful(rows), findings).otherwise(F.array()))
+
+    def findings(self, rows: DataFrame, *keep: str) -> DataFrame:
+        """One row per finding, after the columns in `keep`."""
+        # Pushed down as a plain filter, a test of this many computed columns takes exponential time to plan.
+        doubtful = with_computed(rows, _doubtful=self._is_doubtful(rows)).where("_doubtful")
+        return finding_rows(self.with_findings(doubtful), *keep)
+
+    def _findings_of(self, cell: Column) -> Column:
+        value = self._value(cell)
+
+        def finding(rule: str, complaint: str, *details: Column) -> Column:
+            message = F.format_string(f"%s[row %s]: {complaint}", cell["field"], self.row_label, *details)
+            return as_finding(cell["field"], rule, value, message)
+
+        too_long = finding("length", "length %s > %s", F.length(value), cell["max_length"])
+        wrong_type = finding("type", "invalid (%s): '%s'", cell["kind"], value)
+        return F.array_compact(
+            F.array(F.when(self._is_too_long(cell), too_long), F.when(self._is_wrong_type(cell), wrong_type))
         )
 
-    def _doubtful_cells(self, rows: DataFrame) -> Column:
-        """The row's cells with their formats, or none if all plainly fit: few enough bytes, and ASCII of their kind."""
-        formats = {name: self.formats[name] for name in rows.columns if name in self.formats}
-        texts = {name: f"if({self.only_where.get(name, 'true')}, `{name}`, NULL)" for name in formats}
-        doubts = [f"octet_length({texts[name]}) > {rule.max_length}" for name, rule in formats.items()]
+    def _texts(self, rows: DataFrame) -> dict[str, str]:
+        """SQL for each cell that is checked."""
+        names = (name for name in rows.columns if name in self.formats)
+        return {name: f"if({self.only_where.get(name, 'true')}, `{name}`, NULL)" for name in names}
+
+    def _is_doubtful(self, rows: DataFrame) -> Column:
+        """True unless all cells plainly fit: few enough bytes, and only ASCII of their kind."""
+        texts = self._texts(rows)
+        doubts = [f"octet_length({text}) > {self.formats[name].max_length}" for name, text in texts.items()]
         for kind, plain in (("N", "0-9"), ("A", "A-Za-z")):
-            of_kind = "".join(f", {texts[name]}" for name, rule in formats.items() if rule.kind == kind)
+            of_kind = "".join(f", {text}" for name, text in texts.items() if self.formats[name].kind == kind)
             doubts.append(rf"concat_ws(''{of_kind}) NOT RLIKE r'\A[{plain}]*+\z'")
-        cells = F.arrays_zip(
+        return F.expr(" OR ".join(doubts))
+
+    def _cells(self, rows: DataFrame) -> Column:
+        texts = self._texts(rows)
+        return F.arrays_zip(
             F.expr(f"array({', '.join(texts.values())}) AS text"),
-            text_array(formats).alias("field"),
-            text_array(rule.kind for rule in formats.values()).alias("kind"),
-            F.lit([rule.max_length for rule in formats.values()]).alias("max_length"),
+            text_array(texts).alias("field"),
+            text_array(self.formats[name].kind for name in texts).alias("kind"),
+            F.lit([self.formats[name].max_length for name in texts]).alias("max_length"),
         )
-        return F.when(F.expr(" OR ".join(doubts)), cells).otherwise(F.array())
 
     def _value(self, cell: Column) -> Column:
         return without_float_suffix(cell["text"]) if self.drops_float_suffix else cell["text"]
 
     def _is_too_long(self, cell: Column) -> Column:
-        return F.length(self._value(cell)) > cell["max_length"]
+        limit = cell["max_length"]
+        return (F.octet_length(cell["text"]) > limit) & (F.length(self._value(cell)) > limit)
 
     def _is_wrong_type(self, cell: Column) -> Column:
         kind, value = cell["kind"], self._value(cell)
         return ((kind == "N") & value.rlike(r"\P{Nd}")) | ((kind == "A") & value.rlike("[^A-Za-z]"))
+
+
+def as_finding(field_name: Column, rule: str, value: Column, message: Column) -> Column:
+    return F.struct(
+        field_name.alias("field"), F.lit(rule).alias("rule"), value.alias("value"), message.alias("message")
+    )
+
+
+def count_findings(*rules: str) -> Column:
+    """How many `findings` a row has: of the given rules, or of any."""
+    others = reduce(F.array_remove, rules, F.col("findings.rule")) if rules else F.array()
+    return F.size("findings") - F.size(others)
+
+
+def finding_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row for each of the `findings`, after the columns in `keep`."""
+    # For the inner form, Catalyst would add a filter that computes the findings a second time.
+    return rows.select(*keep, F.inline_outer("findings")).where(F.isnotnull("rule"))

@@ -33,12 +33,8 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     pages = read_table(spark, data_dir, "fetched_pages")
     fetch_dates = api_pages(pages).groupBy("fetch_id").agg(F.date_format(F.min("fetched_at"), "yyyyMMdd").alias("fetch_date"))
-    parsed = materialize(
-        record_leaves(counting_pages(pages, list(PREFIX_OF_LIST)))
-        .withColumn("prefix", mapped("list_name", PREFIX_OF_LIST))
-        .hint("rebalance", "prefix"),
-        partition_by=["prefix"],
-    )
+    leaves = record_leaves(counting_pages(pages, list(PREFIX_OF_LIST)))
+    parsed = materialize(leaves.withColumn("prefix", mapped("list_name", PREFIX_OF_LIST)), partition_by=["prefix"])
     readable = F.isnull("problem")
     records = parsed.where(readable)
     dated = join_lookup(records, fetch_dates, ["fetch_id"], spread_by=["page_id"])

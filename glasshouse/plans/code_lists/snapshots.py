@@ -37,8 +37,7 @@ def code_list_snapshot_load(
     records = materialize(
         _records(newest_snapshots(files, 1))
         .withColumn("file_date", or_empty(F.date_format("date", "dd-MM-yyyy")))
-        .select(*PROVENANCE, "cells", "prefix")
-        .hint("rebalance", "prefix"),
+        .select(*PROVENANCE, "cells", "prefix"),
         partition_by=["prefix"],
     )
     tables = {

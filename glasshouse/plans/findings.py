@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from glasshouse.functions.numbers import sum_or_zero
 from glasshouse.layouts import REGISTRY_FEEDS
 from glasshouse.operators.shapes import constant_column, union_all
+from glasshouse.operators.validation import count_findings
 from glasshouse.plans.mail.gln_cleaning import FEED_RULES, cleaned_lines, feed_files
 from glasshouse.plans.registry.cleaning import REGISTRY_RULES, of_known_feeds
 from glasshouse.sources.mail import GLN_FEED, MailFeed, selected_messages
@@ -19,11 +20,12 @@ _GLN_FEED = "gln_feed"
 def findings_summary(spark: SparkSession, data_dir: str, *, feed: MailFeed = GLN_FEED) -> DataFrame:
     """Count rows, format findings and expired rows of the company, location and GLN feeds, and of 'all' together."""
     rows, messages = read_tables(spark, data_dir, "registry_rows", "mail_messages")
-    delivered = REGISTRY_RULES.with_count(of_known_feeds(rows), "findings")
-    mailed = FEED_RULES.with_count(cleaned_lines(feed_files(selected_messages(messages, feed))), "findings")
+    delivered = REGISTRY_RULES.with_findings(of_known_feeds(rows))
+    mailed = FEED_RULES.with_findings(cleaned_lines(feed_files(selected_messages(messages, feed))))
+    findings = count_findings().alias("findings")
     feeds = [
-        delivered.select("feed", "findings", F.isnotnull("expiry_date").alias("expired")),
-        mailed.select(F.lit(_GLN_FEED).alias("feed"), "findings", "expired"),
+        delivered.select("feed", findings, F.isnotnull("expiry_date").alias("expired")),
+        mailed.select(F.lit(_GLN_FEED).alias("feed"), findings, "expired"),
         constant_column(spark, "feed", [*REGISTRY_FEEDS, _GLN_FEED]),
     ]
     return (

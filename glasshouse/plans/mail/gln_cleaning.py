@@ -24,7 +24,7 @@ NEEDED_CELLS = ("gln_code_requester", "street_number", KVK, "auction_registratio
 # The long numbers that the sender's spreadsheet turns into exponent notation.
 DAMAGED_CELLS = ("gln_code_requester", "change_date_time", "request_date_time")
 
-FEED_RULES = FormatRules(GLN_FEED_FORMATS)
+FEED_RULES = FormatRules(GLN_FEED_FORMATS, row_label="line_no")
 
 
 def feed_files(messages: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def cleaned_lines(files: DataFrame) -> DataFrame:
 
 
 def line_findings(lines: DataFrame) -> DataFrame:
-    return FEED_RULES.findings(lines, ["message_id", "line_no"], row_label="line_no")
+    return FEED_RULES.findings(lines, "message_id", "line_no")
 
 
 def removed_registrations() -> Column:

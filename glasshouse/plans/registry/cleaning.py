@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.identifiers import KVK_LENGTH
-from glasshouse.functions.numbers import count_true
-from glasshouse.functions.text import matches, strip
+from glasshouse.functions.text import is_digits, matches, strip, text_array
 from glasshouse.layouts import REGISTRY_CELLS, REGISTRY_FEEDS, REGISTRY_FORMATS
 from glasshouse.operators.cleansing import PLACEHOLDER, default_if_all_empty, with_duplicates
-from glasshouse.operators.shapes import require_columns, union_all, with_text_columns
-from glasshouse.operators.validation import FormatRules
+from glasshouse.operators.shapes import require_columns, with_text_columns
+from glasshouse.operators.validation import FormatRules, as_finding, count_findings, finding_rows
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import on_all_cores, read_table
 
@@ -37,10 +38,20 @@ _UNCHECKED_FOR_COMPANIES = (
 )
 REGISTRY_RULES = FormatRules(
     {cell: cell_format for cell, cell_format in REGISTRY_FORMATS.items() if cell != GLN},
+    row_label="source_row",
     drops_float_suffix=True,
     only_where=dict.fromkeys(_UNCHECKED_FOR_COMPANIES, "feed = 'location'"),
 )
 
+# The rules that company rows are held to before cleaning.
+_RAW_COMPLAINTS = {
+    "delimiter": "contains ';'",
+    "required": "is missing although there is a GLN",
+    "kvk": "is not eight digits",
+    "duplicate": "occurs more than once in the delivery",
+}
+
+_SHOWN_COLUMNS = ("row_id", "delivery_id", GLN, "company_name")
 _ROW_COLUMNS = ("row_id", "delivery_id", "source_row", "feed")
 _REGISTRATION = ("delivery_id", "fh_registration_nr")
 
@@ -50,31 +61,29 @@ def company_registry_clean(spark: SparkSession, data_dir: str, output_dir: str |
 
     Publishes companies, with all 25 cells, and company_findings.
     """
+    store = Store(spark, output_dir)
     rows = _feed_rows(spark, data_dir, "company")
-    duplicates = with_duplicates(on_all_cores(rows), _REGISTRATION, "row_id")
-    is_duplicate = F.isnotnull("group_size")
+    duplicate = F.array(_raw_finding(F.lit("fh_registration_nr"), "duplicate", F.col("fh_registration_nr")))
+    as_delivered = F.concat(_raw_findings(), F.when(F.isnotnull("group_size"), duplicate).otherwise(F.array()))
     cleaned = (
-        duplicates.select(*rows.columns, is_duplicate.alias("is_duplicate"))
-        .withColumn("raw_findings", count_true(_raw_checks().values()))
+        with_duplicates(rows, _REGISTRATION, "row_id")
+        .transform(on_all_cores, like=rows)
+        .select(*rows.columns, as_delivered.alias("as_delivered"))
         .transform(_with_company_changes)
-        .transform(REGISTRY_RULES.with_count, "field_findings")
+        .transform(REGISTRY_RULES.with_findings)
+        .withColumn("findings", F.concat("as_delivered", "findings"))
+        .drop("as_delivered")
     )
-    duplicate_findings = duplicates.where(is_duplicate).selectExpr(
-        "row_id", "'fh_registration_nr' AS field", "'duplicate' AS rule", "delivery_id", "fh_registration_nr AS value"
-    )
-    findings = union_all([raw_findings(rows), duplicate_findings, field_findings(rows).drop("feed")])
-    companies, _ = Store(spark, output_dir).publish_all({"companies": cleaned, "company_findings": findings})
+    companies = store.publish("companies", cleaned)
+    store.publish("company_findings", finding_rows(companies, "row_id", "delivery_id"))
     return companies.select(
-        "row_id",
-        "delivery_id",
-        GLN,
-        "company_name",
+        *_SHOWN_COLUMNS,
         "sector_code",
         "fh_registration_nr",
         "expiry_date",
-        "raw_findings",
-        "is_duplicate",
-        "field_findings",
+        count_findings("delimiter", "required", "kvk").alias("raw_findings"),
+        (count_findings("duplicate") > 0).alias("is_duplicate"),
+        count_findings("length", "type").alias("field_findings"),
     )
 
 
@@ -83,33 +92,33 @@ def location_registry_split(spark: SparkSession, data_dir: str, output_dir: str
 
     Publishes locations, with all 25 cells and a folder per status, and location_findings.
     """
+    store = Store(spark, output_dir)
     rows = _feed_rows(spark, data_dir, "location")
-    checked = REGISTRY_RULES.with_count(on_all_cores(rows).transform(_with_location_defaults), "field_findings")
-    locations, _ = Store(spark, output_dir).publish_all(
-        {"locations": checked.withColumn("status", _location_status()), "location_findings": field_findings(rows)},
-        partition_by={"locations": ["status"]},
-    )
+    checked = REGISTRY_RULES.with_findings(on_all_cores(_with_location_defaults(rows), like=rows))
+    locations = store.publish("locations", checked.withColumn("status", _location_status()), partition_by=["status"])
+    store.publish("location_findings", finding_rows(locations, "row_id", "delivery_id"))
     return locations.select(
-        "row_id",
-        "delivery_id",
-        GLN,
-        "company_name",
+        *_SHOWN_COLUMNS,
         "street_number",
         "postal_identification_code",
         "expiry_date",
         "status",
-        "field_findings",
+        count_findings().alias("field_findings"),
     )
 
 
 def registry_field_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every company and location cell that breaks its field's type or maximum length."""
-    return field_findings(read_table(spark, data_dir, "registry_rows"))
+    rows = of_known_feeds(read_table(spark, data_dir, "registry_rows"))
+    return REGISTRY_RULES.findings(rows, "row_id", "delivery_id", "feed").select(
+        "row_id", "field", "rule", "delivery_id", "feed", "value", "message"
+    )
 
 
 def company_raw_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List semicolons, missing address cells and malformed KvK numbers in company rows as they were delivered."""
-    return raw_findings(_feed_rows(spark, data_dir, "company"))
+    findings = _feed_rows(spark, data_dir, "company").select("row_id", "delivery_id", F.inline(_raw_findings()))
+    return findings.select("row_id", "field", "rule", "delivery_id", "value")
 
 
 def company_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,44 +128,41 @@ def company_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataF
 
 
 def clean_deliveries(rows: DataFrame) -> DataFrame:
-    """Clean the rows of both feeds in one pass. Adds field_findings and the `dataset`: company, in or uit."""
+    """Clean the rows of both feeds in one pass. Adds their `findings` and their `dataset`: company, in or uit."""
     cleaned = _with_company_changes(_with_location_defaults(of_known_feeds(rows)))
     dataset = F.when(F.col("feed") == "company", "company").otherwise(_location_status())
-    return REGISTRY_RULES.with_count(cleaned, "field_findings").withColumn("dataset", dataset)
+    return REGISTRY_RULES.with_findings(cleaned).withColumn("dataset", dataset)
 
 
 def of_known_feeds(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("feed").isin(*REGISTRY_FEEDS))
 
 
-def field_findings(rows: DataFrame, *keep: str) -> DataFrame:
-    """The format findings of rows, which are the same before and after cleaning, with the columns in `keep`."""
-    findings = REGISTRY_RULES.findings(of_known_feeds(rows), ["row_id", "delivery_id", "feed", *keep], "source_row")
-    return findings.select("row_id", "field", "rule", "delivery_id", "feed", "value", "message", *keep)
+def _raw_findings() -> Column:
+    """The findings of a company row as it was delivered."""
 
+    def cells_where(rule: str, cells: Sequence[str], is_broken: Callable[[Column], Column], only: Column) -> Column:
+        def checked(name: Column, value: Column) -> Column:
+            return F.when(is_broken(value), _raw_finding(name, rule, value))
 
-def raw_findings(rows: DataFrame) -> DataFrame:
-    checks = _raw_checks()
-    outcomes = (
-        F.when(broken, F.expr(f"named_struct('field', '{field}', 'rule', '{rule}', 'value', {field})"))
-        for (field, rule), broken in checks.items()
-    )
-    return (
-        rows.where(count_true(checks.values()) > 0)
-        .select("row_id", "delivery_id", F.inline(F.array(*outcomes)))
-        .where(F.isnotnull("rule"))
-        .select("row_id", "field", "rule", "delivery_id", "value")
+        found = F.array_compact(F.zip_with(text_array(cells), F.array(*cells), checked))
+        return F.when(only, found).otherwise(F.array())
+
+    def has_separator(value: Column) -> Column:
+        return value.contains(";")
+
+    def is_no_kvk(value: Column) -> Column:
+        return ~matches(strip(value), rf"\p{{Nd}}{{{KVK_LENGTH}}}")
+
+    return F.concat(
+        cells_where("delimiter", REGISTRY_CELLS, has_separator, only=has_separator(F.concat_ws("", *REGISTRY_CELLS))),
+        cells_where("required", ADDRESS_CELLS, F.isnull, only=F.isnotnull(GLN) & F.concat(*ADDRESS_CELLS).isNull()),
+        cells_where("kvk", [KVK], is_no_kvk, only=~is_digits(KVK, KVK_LENGTH)),
     )
 
 
-def _raw_checks() -> dict[tuple[str, str], Column]:
-    """When a company row breaks each (field, rule)."""
-    separator, has_gln = F.lit(";"), F.isnotnull(GLN)
-    return {
-        **{(cell, "delimiter"): F.contains(cell, separator) for cell in REGISTRY_CELLS},
-        **{(cell, "required"): has_gln & F.isnull(cell) for cell in ADDRESS_CELLS},
-        (KVK, "kvk"): ~matches(strip(KVK), rf"\p{{Nd}}{{{KVK_LENGTH}}}"),
-    }
+def _raw_finding(field: Column, rule: str, value: Column) -> Column:
+    return as_finding(field, rule, value, F.format_string(f"%s[row %s]: {_RAW_COMPLAINTS[rule]}", field, "source_row"))
 
 
 def _with_company_changes(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from glasshouse.functions.identifiers import gln_check_digit, has_valid_check_di
 from glasshouse.functions.numbers import or_zero, sum_or_zero
 from glasshouse.functions.text import is_blank
 from glasshouse.layouts import REGISTRY_CELLS
+from glasshouse.operators.validation import count_findings
 from glasshouse.plans.registry.cleaning import GLN, REGISTRY_RULES, of_known_feeds
 from glasshouse.plans.registry.master import ORGANISATION
 from glasshouse.sinks.store import Store
@@ -45,12 +46,16 @@ def gln_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track findings and the share of clean rows by feed and month, with subtotals and a grand total as 'all'."""
-    checked = REGISTRY_RULES.with_counts_by_rule(of_known_feeds(read_table(spark, data_dir, "registry_rows")))
-    per_delivery = checked.groupBy("feed", F.to_date("delivered_at").alias("day"), "delivery_id").agg(
-        F.count("*").alias("row_count"),
-        F.sum("length_findings").alias("length_findings"),
-        F.sum("type_findings").alias("type_findings"),
-        F.count_if(F.col("length_findings") + F.col("type_findings") > 0).alias("flawed_rows"),
+    rows = of_known_feeds(read_table(spark, data_dir, "registry_rows"))
+    per_delivery = (
+        REGISTRY_RULES.with_findings(rows)
+        .groupBy("feed", F.to_date("delivered_at").alias("day"), "delivery_id")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum(count_findings("length")).alias("length_findings"),
+            F.sum(count_findings("type")).alias("type_findings"),
+            F.count_if(count_findings() > 0).alias("flawed_rows"),
+        )
     )
     counts = ("row_count", "length_findings", "type_findings", "flawed_rows")
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.functions.encoding import is_utf8, strict_utf8, without_byte_order_mark
+from glasshouse.functions.encoding import strict_utf8, without_byte_order_mark
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import with_computed
 from glasshouse.scratch import materialize

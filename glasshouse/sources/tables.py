@@ -72,7 +72,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
-def on_all_cores(rows: DataFrame, bytes_per_core: int = MEGABYTE) -> DataFrame:
-    """Spread an input that is too small to be split, ahead of costly per-row work. A larger one is not shuffled."""
+def on_all_cores(rows: DataFrame, bytes_per_core: int = MEGABYTE, like: DataFrame | None = None) -> DataFrame:
+    """Spread an input that is too small to be split, ahead of costly per-row work. A larger one is not shuffled.
+
+    The size of a join is unknown, so name the table that it is `like`.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * bytes_per_core else rows
+    return rows.repartition(cores) if estimated_bytes(like or rows) < cores * bytes_per_core else rows

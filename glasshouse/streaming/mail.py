@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import sum_or_zero
 from glasshouse.functions.text import first_that_applies
+from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
+from glasshouse.operators.validation import count_findings
 from glasshouse.plans.mail.gln_cleaning import FEED_RULES, cleaned_lines, feed_files, unusable_files
 from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
 from glasshouse.sinks.store import Store
 from glasshouse.sources.mail import GLN_FEED, MailFeed, accepted_messages
-from glasshouse.sources.tables import stream_table
+from glasshouse.sources.tables import on_all_cores, stream_table
 from glasshouse.streaming.runner import drain
 
+MAIL_LOG = "gln_mail_log"
+
 
 def stream_gln_feed(
     spark: SparkSession,
@@ -28,15 +32,15 @@ def stream_gln_feed(
     """Process every accepted GLN mail exactly once, however often it is polled, and log it in gln_mail_log.
 
     Cleaned lines are appended to gln_lines, in the folders 'kept' and 'removed'. Unusable files go to
-    quarantine/streamed_gln_files. The only state is the ids of the messages seen.
+    quarantine/streamed_gln_files. The log is written last, and is all the state there is.
     """
     store = Store(spark, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        messages = materialize(batch)
-        files = feed_files(messages)
+        messages = materialize(_not_yet_logged(accepted_messages(batch, feed), store))
+        files = feed_files(on_all_cores(messages))
         cleaned = (
-            FEED_RULES.with_count(cleaned_lines(files), "findings")
+            FEED_RULES.with_findings(cleaned_lines(files))
             .withColumn("fate", F.when(F.col("expired"), "removed").otherwise("kept"))
             .drop("expired")
         )
@@ -45,17 +49,29 @@ def stream_gln_feed(
             lambda: store.append("gln_lines", cleaned, batch_id, partition_by=["fate"]),
             lambda: store.append("quarantine/streamed_gln_files", unusable_files(files), batch_id),
         )
-        store.append("gln_mail_log", _log_entries(messages, lines, unusable), batch_id)
+        store.append(MAIL_LOG, _log_entries(messages, lines, unusable), batch_id)
+
+    return drain(stream_table(spark, data_dir, "mail_messages", files_per_batch), store, MAIL_LOG, process)
+
 
-    arriving = stream_table(spark, data_dir, "mail_messages", files_per_batch)
-    return drain(accepted_messages(arriving, feed), store, "gln_mail_log", process)
+def _not_yet_logged(messages: DataFrame, store: Store) -> DataFrame:
+    """A streaming `dropDuplicates` would send every copy of a message, attachments and all, to one task."""
+    if not store.exists(MAIL_LOG):
+        return messages
+    logged = store.read(MAIL_LOG).select("message_id")
+    return join_lookup(messages, logged, ["message_id"], "left_anti", spread_by=["message_id"], stored=True)
 
 
 def _log_entries(messages: DataFrame, lines: DataFrame, unusable: DataFrame) -> DataFrame:
     message = ["message_id", "mailbox_id"]
     status = first_that_applies({"processed": F.count("fate") > 0, "unusable": F.count("reason") > 0}, "no_file")
+    evidence = [
+        messages.select(message),
+        lines.select(*message, "fate", count_findings().alias("findings")),
+        unusable.select(*message, "reason"),
+    ]
     return (
-        union_all([messages.select(message), lines.select(*message, "fate", "findings"), unusable.select(*message, "reason")])
+        union_all(evidence)
         .groupBy(message)
         .agg(
             status.alias("status"),

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from glasshouse.functions.numbers import sum_or_zero
 from glasshouse.functions.text import is_empty
 from glasshouse.layouts import REGISTRY_FEEDS
-from glasshouse.plans.registry.cleaning import clean_deliveries, field_findings
+from glasshouse.operators.validation import count_findings, finding_rows
+from glasshouse.plans.registry.cleaning import clean_deliveries
 from glasshouse.plans.registry.files import DAY, registry_files
 from glasshouse.plans.registry.master import master_records, unusable_rows
 from glasshouse.session import concurrently
 from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.drive import only_files
-from glasshouse.sources.tables import stream_table
+from glasshouse.sources.tables import on_all_cores, stream_table
 from glasshouse.streaming.runner import drain, keep_current
 
 # Cleaning may overwrite these, so the stream also stores them as they were delivered.
@@ -34,11 +35,11 @@ def stream_registry_deliveries(
 
     def process(rows: DataFrame, batch_id: int) -> None:
         as_delivered = {f"delivered_{cell}": F.col(cell) for cell in _SUMMARISED_CELLS}
-        cleaned = clean_deliveries(rows.withColumns(as_delivered))
+        cleaned = clean_deliveries(on_all_cores(rows).withColumns(as_delivered))
         stored = store.append("cleaned_deliveries", cleaned, batch_id, partition_by=["dataset"])
         concurrently(
             spark,
-            lambda: store.append("delivery_findings", field_findings(stored.where("field_findings > 0")), batch_id),
+            lambda: store.append("delivery_findings", finding_rows(stored, "row_id", "delivery_id", "feed"), batch_id),
             lambda: store.append("delivery_summaries", _summaries(stored), batch_id),
         )
 
@@ -99,7 +100,7 @@ def _summaries(cleaned: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("rows"),
             F.count("delivered_expiry_date").alias("expired"),
-            F.sum("field_findings").alias("findings"),
+            F.sum(count_findings()).alias("findings"),
             F.bool_and(is_empty("delivered_postal_identification_code")).alias("no_postcode"),
         )
         .groupBy("delivery_id", "feed")
