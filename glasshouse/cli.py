@@ -15,6 +15,7 @@ from glasshouse.jobs import JOBS
 from glasshouse.plans.back_office import back_office_run
 from glasshouse.session import build_session
 from glasshouse.sinks.store import Store
+from glasshouse.streaming.runner import Pace
 
 _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "the day to run for, as yyyy-mm-dd"},
@@ -23,7 +24,6 @@ _OPTIONS = {
     "generated_at": {"type": datetime.fromisoformat, "help": "the time to put on the report"},
     "jobs": {"nargs": "+", "metavar": "JOB", "help": "run only these"},
     "loose_files": {"action": "store_true", "help": "the input is a folder of files, not of tables"},
-    "files_per_batch": {"type": int, "help": "the most input files to take at a time"},
     "threshold": {"type": float, "help": "the least similarity or probability that makes a match"},
     "max_distance": {"type": int, "help": "the most edits between a word and its suggestion"},
     "bins": {"type": int, "help": "the number of bins"},
@@ -40,6 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         options["output_dir"] = output_dir
     if senders := options.pop("senders", None):
         options["feed"] = replace(parameters["feed"].default, senders=senders)
+    if "pace" in parameters:
+        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("glasshouse").setLevel(logging.INFO)
@@ -54,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(job.__name__, help=description.partition("\n")[0], description=description), job)
+        summary = description.partition("\n")[0]
+        _add_options(commands.add_parser(job.__name__, help=summary, description=description), job)
     return parser
 
 
@@ -62,8 +65,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     command.set_defaults(job=job)
     command.add_argument("--input", required=True, help="the folder with the input tables")
     command.add_argument("--output", required=True, help="the folder to publish in")
+    # The jobs never read the clock, so that they can be repeated. A run from the command line is for today.
+    now = {"run_date": date.today(), "generated_at": datetime.now()}
     for name, parameter in inspect.signature(job).parameters.items():
         if name in _OPTIONS:
-            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_OPTIONS[name])
+            default = parameter.default and now.get(name, parameter.default)
+            command.add_argument(f"--{name.replace('_', '-')}", default=default, **_OPTIONS[name])
         elif name == "feed":
             command.add_argument("--senders", nargs="+", metavar="ADDRESS", help="the trusted sender addresses")
+        elif name == "pace":
+            command.add_argument("--files-per-batch", type=int, help="the most input files to take at a time")
+            command.add_argument("--interval", help="keep running, and look for new files this often: '5 minutes'")

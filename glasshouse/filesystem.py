@@ -21,7 +21,11 @@ class Location:
         """Names directly inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path)]
+        # Joined inside the JVM, the paths come over in one call instead of several each.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._hadoop_path))
+        listing = jvm.org.apache.hadoop.util.StringUtils.join("\n", jvm.java.util.Arrays.asList(paths))
+        return [path.rpartition("/")[2] for path in listing.splitlines()]
 
     def matching_files(self) -> list[tuple[str, int]]:
         """Full path and modification time (epoch milliseconds) of the files that this glob matches."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,12 +61,15 @@ def repaired_strictly(text: ColumnOrName) -> Column:
 
 def _as_integer(numeral: Column, half_even: bool) -> Column:
     """Plain digits of a decimal numeral, or null. The point is moved in the text, so no length loses digits."""
-    sign, before, after, exponent = (F.regexp_extract(numeral, _DECIMAL, group) for group in range(1, 5))
-    parts = F.struct(
-        sign.alias("sign"),
-        F.ltrim(F.concat(before, after), F.lit("0")).alias("digits"),
-        (F.coalesce(exponent.try_cast("double"), F.lit(0.0)) - F.length(after)).alias("shift"),
-    )
+
+    def parts(text: Column) -> Column:
+        sign, before, after, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in range(1, 5))
+        number = F.struct(
+            sign.alias("sign"),
+            F.ltrim(F.concat(before, after), F.lit("0")).alias("digits"),
+            (F.coalesce(exponent.try_cast("double"), F.lit(0.0)) - F.length(after)).alias("shift"),
+        )
+        return F.when(text.rlike(_DECIMAL), number)
 
     def integer(number: Column) -> Column:
         digits = number["digits"]
@@ -79,9 +80,5 @@ def _as_integer(numeral: Column, half_even: bool) -> Column:
             whole = whole + ((rest > "5") | ((rest == "5") & (whole % 2 == 1))).cast("int")
         return F.concat(number["sign"], whole.cast("string")).try_cast("bigint").cast("string")
 
-    return F.when(F.rlike(numeral, F.lit(_DECIMAL)), _evaluated_once(parts, integer))
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing `value` a single time however often `use` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
+    # As the element of an array, each step's result is computed once however often the next step uses it.
+    return F.get(F.transform(F.transform(F.array(numeral), parts), integer), 0)

@@ -17,7 +17,7 @@ _EM_STEPS = 200
 
 
 def pattern_keys(records: DataFrame, fields: Sequence[str], patterns: Sequence[int]) -> DataFrame:
-    """One row per record and pattern whose fields it has, with a `key` shared by exactly the records that agree on them."""
+    """One row per record and pattern whose fields it has, with a `key` made of its values in those fields."""
     present = sum(F.isnotnull(field).cast("int") * 2**bit for bit, field in enumerate(fields))
     pattern = F.col("pattern")
     values = (F.when(pattern.bitwiseAND(2**bit) > 0, F.col(field)).alias(field) for bit, field in enumerate(fields))

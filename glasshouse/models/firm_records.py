@@ -64,12 +64,13 @@ def comparable(records: DataFrame) -> DataFrame:
     tidied = _each(_each(records, list(_REGISTRY_NAMES.values()), _plain_digits), DESCRIPTION, _meaningful)
     postcode = none_if_empty(F.regexp_extract(folded("postal_identification_code"), "[0-9].*", 0))
     house_number = none_if_empty(F.regexp_extract("street_number", "[0-9]+", 0))
+    bare_name = folded(F.regexp_replace("company_name", _LEGAL_FORM, ""))
     return tidied.withColumns(
         {
             "gln": F.when(has_valid_check_digit("gln"), F.col("gln")),
             "kvk": F.when(matches("kvk", "(?=.{5,8}$)0*[1-9][0-9]{4,}"), F.lpad("kvk", KVK_LENGTH, "0")),
             "plant_health_nr": F.when(matches("plant_health_nr", "(?!0+$)[0-9]{10}"), F.col("plant_health_nr")),
-            "name": none_if_empty(F.translate(folded(F.regexp_replace("company_name", _LEGAL_FORM, "")), _ACCENTED, _UNACCENTED)),
+            "name": none_if_empty(F.translate(bare_name, _ACCENTED, _UNACCENTED)),
             "postcode": postcode,
             "address": F.concat(postcode, F.lit(" "), house_number),
         }

@@ -38,6 +38,7 @@ class Job(NamedTuple):
 
 
 def daily_jobs(run_date: date) -> dict[str, Job]:
+    midnight = datetime.combine(run_date, time.min)
     return {
         "catalog_code_list_export": Job(
             partial(catalog_code_list_export, run_date=run_date), ["products", *LOOKUP_TABLES, "fetched_pages"]
@@ -47,7 +48,7 @@ def daily_jobs(run_date: date) -> dict[str, Job]:
         "gln_feed_clean": Job(gln_feed_clean, ["mail_messages"]),
         "mutation_merge": Job(partial(mutation_merge, run_date=run_date), ["mail_messages"]),
         "certificate_extract": Job(certificate_extract, ["fetched_pages"]),
-        "revenue_report": Job(partial(revenue_report, generated_at=datetime.combine(run_date, time.min)), ["subscriptions"]),
+        "revenue_report": Job(partial(revenue_report, generated_at=midnight), ["subscriptions"]),
         "timesheet_report": Job(timesheet_report, ["time_entries"]),
     }
 
@@ -74,7 +75,8 @@ def back_office_run(
     pending = {name: known[name] for name in jobs or known if name not in finished}
 
     tables = sorted({table for job in pending.values() for table in job.tables})
-    faults = dict(zip(tables, concurrently(spark, *(partial(_input_fault, spark, data_dir, table) for table in tables))))
+    checks = (partial(_input_fault, spark, data_dir, table) for table in tables)
+    faults = dict(zip(tables, concurrently(spark, *checks)))
     one_writer = threading.Lock()
 
     def run_and_record(name: str, job: Job) -> None:

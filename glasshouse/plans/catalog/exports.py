@@ -19,7 +19,7 @@ from glasshouse.session import concurrently
 from glasshouse.sinks.files import escaped_line
 from glasshouse.sinks.store import Store
 from glasshouse.sources.api_pages import counting_pages, record_fields
-from glasshouse.sources.tables import read_table, read_tables
+from glasshouse.sources.tables import has_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,7 @@ LIST_NUMBERS = {
 COLOR_PLACEHOLDERS = ("sub_color_name", "rgb", "red", "green", "blue", "upov_color_group", "upov_color_name")
 COLOR_KEYWORD = "kleur"
 
-_NOT_EXPORTED = ("code_list_id", "matched_rule", *PROVENANCE)
+_NOT_EXPORTED = ("code_list_id", "matched_rule", "item_id", "row_no", *PROVENANCE)
 
 
 def hierarchy_code_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +62,10 @@ def hierarchy_code_lists(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
 
     def stored_list(name: str) -> DataFrame:
-        entries = sources[name].toDF("code", "description").withColumn("description", or_empty("description")).distinct()
+        entries = sources[name].toDF("code", "description").fillna("").distinct()
+        number = F.lit(LIST_NUMBERS[name]).alias("code_list_id")
         no_dates = (F.lit(None).cast("date").alias(column) for column in ("entry_date", "expiry_date", "change_date"))
-        return store.publish_if_absent(name, entries.select(F.lit(LIST_NUMBERS[name]).alias("code_list_id"), "*", *no_dates))
+        return store.publish_if_absent(name, entries.select(number, "*", *no_dates))
 
     lists = concurrently(spark, *(partial(stored_list, name) for name in sources))
     return union_all(lists).select("code_list_id", "code", "description")
@@ -107,7 +108,9 @@ def catalog_code_list_export(
     in skipped_code_lists. Returns the exported lines.
     """
     store = Store(spark, output_dir)
-    steps = (catalog_classify_products, hierarchy_code_lists, color_code_list)
+    steps = [catalog_classify_products, hierarchy_code_lists]
+    if has_table(spark, data_dir, "fetched_pages"):
+        steps.append(color_code_list)
     concurrently(spark, *(partial(step, spark, data_dir, store.root) for step in steps))
     return export_code_lists(store, run_date)
 

@@ -74,13 +74,14 @@ def api_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start, size, records = F.col("skip_rows").cast("bigint"), F.col("page_size"), F.col("records")
     is_full = (records == size) & (size > 0)
+    all_full_but_one = (F.count_if(records < size) == 1) & (F.count_if(is_full) == F.count("*") - 1)
     per_list = ["fetch_id", "list_name"]
     counts = answers.groupBy(*per_list).agg(
         F.count("*").alias("pages"),
         F.sum(F.col("answers") - 1).alias("refetched"),
         F.count_if(records.isNull()).alias("failed"),
         F.sum(records).alias("records"),
-        ((F.min(start) == 0) & (F.count_if(records < size) == 1) & (F.count_if(is_full) == F.count("*") - 1)).alias("whole"),
+        ((F.min(start) == 0) & all_full_but_one).alias("whole"),
     )
     seams = F.array(F.when(start > 0, start), F.when(is_full, start + size))
     with_gaps = (

@@ -141,9 +141,9 @@ def merge_files(rows: DataFrame) -> DataFrame:
         .where((F.col("name_kind") == "text") & ~is_blank("bedrijfsnaam"))
         .drop("name_kind")
     )
-    return default_if_all_empty(named, ["mailbox_id"], ["postcode", "straat"], PLACEHOLDER, spread_by=row_key).withColumns(
-        {**{name: F.lit(code) for name, code in FIXED_CODES.items()}, "kvk": padded_kvk("kvk")}
-    )
+    addressed = default_if_all_empty(named, ["mailbox_id"], ["postcode", "straat"], PLACEHOLDER, spread_by=row_key)
+    fixed_codes = {name: F.lit(code) for name, code in FIXED_CODES.items()}
+    return addressed.withColumns({**fixed_codes, "kvk": padded_kvk("kvk")})
 
 
 def apply_mutations(master: DataFrame, mutations: DataFrame) -> DataFrame:

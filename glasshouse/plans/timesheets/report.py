@@ -85,6 +85,7 @@ def status_documents(status: DataFrame, bookings: DataFrame, report: str) -> Dat
         .groupBy(report, part_of("position").alias("part"))
         .agg(*(ranking(panel, to_hours("nanos")) for panel in PERSON_PANELS), ranking(TASK_PANEL, rounded_hours("nanos")))
     )
+    panels = F.array(*(_panel(*panel) for panel in PANELS))
     booked = bookings.select(report, F.lit(True).alias("has_bookings")).distinct()
     return (
         status.join(booked, report, "left")
@@ -96,7 +97,7 @@ def status_documents(status: DataFrame, bookings: DataFrame, report: str) -> Dat
             F.map_from_entries(F.coalesce(TASK_PANEL, F.array())).alias("per_task"),
             "sick_hours",
             "sick_pct",
-            F.when(F.col("has_bookings"), F.array(*(_panel(*panel) for panel in PANELS))).otherwise(F.array()).alias("panels"),
+            F.when(F.col("has_bookings"), panels).otherwise(F.array()).alias("panels"),
         )
     )
 

@@ -1,4 +1,8 @@
-"""The input tables. Each is a Parquet file or folder named `<table>.parquet` in one data folder."""
+"""The input tables.
+
+Each is a Parquet file or folder named `<table>.parquet` in one data folder, or a table that a loading
+job has published there, so the output folder of one job can be the input of the next.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from glasshouse.filesystem import Location
 from glasshouse.layouts import REGISTRY_CELLS
 from glasshouse.operators.lookup import estimated_bytes
 from glasshouse.session import concurrently
+from glasshouse.sinks.store import Store
 
 SCHEMAS = {
     "products": """
@@ -53,9 +59,14 @@ def column_names(table: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[table]).names
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Location(spark, f"{data_dir}/{table}.parquet").exists() or Store(spark, data_dir).exists(table)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table with the columns it really has, so that a missing one is an error and not a column of nulls."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    loaded = Store(spark, data_dir)
+    return loaded.read(table) if loaded.exists(table) else spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:

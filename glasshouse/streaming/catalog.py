@@ -9,11 +9,11 @@ from glasshouse.plans.catalog.rules import BrickRules
 from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import stream_table
-from glasshouse.streaming.runner import drain
+from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
 
 
 def stream_product_classification(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Classify arriving products into arrived_products, and keep their number per brick and rule in brick_counts.
 
@@ -35,4 +35,5 @@ def stream_product_classification(
         )
         merge_totals(store, "brick_counts", counted, keys, combine, batch_id)
 
-    return drain(stream_table(spark, data_dir, "products", files_per_batch), store, "brick_counts", process)
+    arriving = stream_table(spark, data_dir, "products", pace.files_per_batch)
+    return run_batches(arriving, store, "brick_counts", process, pace)

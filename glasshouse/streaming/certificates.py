@@ -12,11 +12,11 @@ from glasshouse.session import concurrently
 from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import stream_table
-from glasshouse.streaming.runner import drain
+from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
 
 
 def stream_certificate_watch(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each certificate's first and last listing in certificate_watch, and tell whether its expiry has changed.
 
@@ -39,8 +39,8 @@ def stream_certificate_watch(
             lambda: store.append("quarantine/streamed_certificate_pages", rejects(pages), batch_id),
         )
 
-    arriving = stream_table(spark, data_dir, "fetched_pages", files_per_batch)
-    return drain(arriving, store, "certificate_watch", process).selectExpr(
+    arriving = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
+    return run_batches(arriving, store, "certificate_watch", process, pace).selectExpr(
         "reference",
         "first.fetched_at AS first_seen",
         "last.fetched_at AS last_seen",

@@ -16,7 +16,7 @@ from glasshouse.session import concurrently
 from glasshouse.sinks.store import Store
 from glasshouse.sources.mail import GLN_FEED, MailFeed, accepted_messages
 from glasshouse.sources.tables import on_all_cores, stream_table
-from glasshouse.streaming.runner import drain
+from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
 
 MAIL_LOG = "gln_mail_log"
 
@@ -27,7 +27,7 @@ def stream_gln_feed(
     output_dir: str | None = None,
     *,
     feed: MailFeed = GLN_FEED,
-    files_per_batch: int | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Process every accepted GLN mail exactly once, however often it is polled, and log it in gln_mail_log.
 
@@ -51,7 +51,8 @@ def stream_gln_feed(
         )
         store.append(MAIL_LOG, _log_entries(messages, lines, unusable), batch_id)
 
-    return drain(stream_table(spark, data_dir, "mail_messages", files_per_batch), store, MAIL_LOG, process)
+    arriving = stream_table(spark, data_dir, "mail_messages", pace.files_per_batch)
+    return run_batches(arriving, store, MAIL_LOG, process, pace)
 
 
 def _not_yet_logged(messages: DataFrame, store: Store) -> DataFrame:

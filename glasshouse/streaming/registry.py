@@ -17,14 +17,14 @@ from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.drive import only_files
 from glasshouse.sources.tables import on_all_cores, stream_table
-from glasshouse.streaming.runner import drain, keep_current
+from glasshouse.streaming.runner import CATCH_UP, Pace, keep_current, run_batches
 
 # Cleaning may overwrite these, so the stream also stores them as they were delivered.
 _SUMMARISED_CELLS = ("fh_registration_nr", "expiry_date", "postal_identification_code")
 
 
 def stream_registry_deliveries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Clean, check and publish deliveries as they arrive, and sum up each in delivery_summaries.
 
@@ -43,11 +43,12 @@ def stream_registry_deliveries(
             lambda: store.append("delivery_summaries", _summaries(stored), batch_id),
         )
 
-    return drain(stream_table(spark, data_dir, "registry_rows", files_per_batch), store, "delivery_summaries", process)
+    arriving = stream_table(spark, data_dir, "registry_rows", pace.files_per_batch)
+    return run_batches(arriving, store, "delivery_summaries", process, pace)
 
 
 def stream_registry_master(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the current name, town and status of every GLN in gln_status, with the span and number of its changes.
 
@@ -71,26 +72,26 @@ def stream_registry_master(
             lambda: store.append("quarantine/streamed_registry_rows", unusable_rows(rows), batch_id),
         )
 
-    arriving = stream_table(spark, data_dir, "registry_rows", files_per_batch)
-    return drain(arriving, store, "gln_status", process).drop("delivered_at")
+    arriving = stream_table(spark, data_dir, "registry_rows", pace.files_per_batch)
+    return run_batches(arriving, store, "gln_status", process, pace).drop("delivered_at")
 
 
 def stream_delivery_pairing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Enter a day in ready_days once both of its files are on the drive, with how long the first one waited."""
     first_of_feed = (
         F.min(F.when(F.col("feed") == feed, F.col("modified_at"))).alias(f"{feed}_at") for feed in REGISTRY_FEEDS
     )
     ready = (
-        registry_files(only_files(stream_table(spark, data_dir, "drive_items", files_per_batch)))
+        registry_files(only_files(stream_table(spark, data_dir, "drive_items", pace.files_per_batch)))
         .groupBy(*DAY)
         .agg(*first_of_feed)
         .dropna()
         .withColumn("ready_at", F.greatest("company_at", "location_at"))
         .withColumn("waited_seconds", F.timestamp_diff("SECOND", F.least("company_at", "location_at"), "ready_at"))
     )
-    return keep_current(ready, Store(spark, output_dir), "ready_days", DAY)
+    return keep_current(ready, Store(spark, output_dir), "ready_days", DAY, pace)
 
 
 def _summaries(cleaned: DataFrame) -> DataFrame:

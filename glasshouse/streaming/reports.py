@@ -14,7 +14,7 @@ from glasshouse.plans.revenue.totals import RELATIONS
 from glasshouse.plans.timesheets.hours import timed, total_nanos
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import stream_table
-from glasshouse.streaming.runner import keep_current
+from glasshouse.streaming.runner import CATCH_UP, Pace, keep_current
 
 # An entry is late if it is booked more than this many days after the day worked.
 BOOKING_GRACE_DAYS = 14
@@ -22,11 +22,11 @@ OTHER_RELATION = "overig"
 
 
 def stream_weekly_hours(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each person's total, sick and overtime hours per week in weekly_hours. Late entries count in their own week."""
+    """Keep each person's total, sick and overtime hours per week in weekly_hours, late entries included."""
     weeks = (
-        timed(stream_table(spark, data_dir, "time_entries", files_per_batch))
+        timed(stream_table(spark, data_dir, "time_entries", pace.files_per_batch))
         .dropna(subset=["persoon", "datum"])
         .groupBy("persoon", F.trunc("datum", "week").alias("week_start"))
         .agg(
@@ -37,20 +37,20 @@ def stream_weekly_hours(
             F.count_if(F.datediff("booked_at", "datum") > BOOKING_GRACE_DAYS).alias("late_entries"),
         )
     )
-    return keep_current(weeks, Store(spark, output_dir), "weekly_hours", ["persoon", "week_start"])
+    return keep_current(weeks, Store(spark, output_dir), "weekly_hours", ["persoon", "week_start"], pace)
 
 
 def stream_revenue_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep contracts and revenue per start month and customer type in revenue_totals."""
     relation = normalized("relatietype")
     totals = (
-        stream_table(spark, data_dir, "subscriptions", files_per_batch)
+        stream_table(spark, data_dir, "subscriptions", pace.files_per_batch)
         .groupBy(
             F.coalesce(month_label("startdatum"), F.lit(NO_DATE)).alias("month"),
             F.when(relation.isin(*RELATIONS), relation).otherwise(OTHER_RELATION).alias("relation"),
         )
         .agg(F.count("*").alias("contracts"), money_sum("netto_prijs").alias("revenue"))
     )
-    return keep_current(totals, Store(spark, output_dir), "revenue_totals", ["month", "relation"])
+    return keep_current(totals, Store(spark, output_dir), "revenue_totals", ["month", "relation"], pace)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,15 +12,32 @@ from glasshouse.sinks.store import Store
 _BEFORE_FIRST_BATCH = -1
 
 
-def drain(
-    stream: DataFrame, store: Store, table: str, process: Callable[[DataFrame, int], object], output_mode: str = "append"
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes its input. Without an `interval`, such as '5 minutes', it stops once it has caught up."""
+
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def run_batches(
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    process: Callable[[DataFrame, int], object],
+    pace: Pace,
+    output_mode: str = "append",
 ) -> DataFrame:
-    """Pass everything that has arrived through `process(batch, batch_id)`, and return the `table` it maintains."""
+    """Pass what arrives through `process(batch, batch_id)` until the stream stops; return the `table` it maintains."""
+    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(process)
         .option("checkpointLocation", f"{store.root}/checkpoints/{table}")
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
         .awaitTermination()
     )
@@ -28,6 +46,6 @@ def drain(
     return store.read(table)
 
 
-def keep_current(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str]) -> DataFrame:
+def keep_current(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
     """Upsert the groups of a streaming aggregate as they change. A replayed batch writes the same values again."""
-    return drain(aggregate, store, table, lambda changed, _: store.upsert(table, changed, keys), "update")
+    return run_batches(aggregate, store, table, lambda changed, _: store.upsert(table, changed, keys), pace, "update")

@@ -57,11 +57,9 @@ class DataFolder:
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         file = folder / f"part-{len(list(folder.iterdir())):03}.parquet"
-        pq.write_table(pa.Table.from_pylist(filled, schema).drop_columns(list(without)), file)
-
-    def add_empty(self, *tables: str) -> None:
-        for table in tables:
-            self.add(table)
+        draft = Path(self.path, "draft")
+        pq.write_table(pa.Table.from_pylist(filled, schema).drop_columns(list(without)), draft)
+        draft.rename(file)
 
 
 def table_rows(data_dir: str, table: str) -> list[dict]:

@@ -98,12 +98,31 @@ def test_export_writes_each_stored_list_and_replaces_it_on_a_rerun(spark, catalo
 
 
 def test_export_reports_the_lists_without_a_table(spark, catalog, store):
-    catalog.add_empty("fetched_pages")
+    catalog.add("fetched_pages")
     catalog_code_list_export(spark, catalog.path, store.root)
     assert len(values(store.read("skipped_code_lists"))) == 7
     assert not store.exists("exports/C15_20250630.txt")
 
 
+def test_loaded_workbooks_and_lookups_can_be_classified_and_exported(spark, data, store):
+    sheets = {
+        "Gewas": {3: ["Gewas ID", "Geslacht ID", "Soort ID"], 4: [7, 8, 9]},
+        "Geslacht": {3: ["Geslacht ID", "Naam"], 4: [8, "Rosa"]},
+        "Soort": {3: ["Gewas ID", "Soort ID", "Naam"], 4: [7, 9, "canina"]},
+        "Product": {3: ["ProductID", "Groepscode", "Gewas ID"], 4: [1, 5, 7]},
+    }
+    files = {
+        "Catalogus_1.xlsx": workbook(sheets),
+        "_import_Groups_With_Genus_Species.txt": b"Group_code;GPC_application\n5;1",
+        "_import_Bricks_With_Genus_Species.txt": b"Brick_code;GPC_application;Genus_species;Match_on_x\n101;1;Rosa;G",
+    }
+    data.add("drive_items", *({"name": name, "content": content} for name, content in files.items()))
+    catalog_workbook_load(spark, data.path, store.root)
+    catalog_lookup_load(spark, data.path, store.root)
+    lines = catalog_code_list_export(spark, store.root, store.root)
+    assert values(lines, "list_number", "line") == [(33, "101;;;;"), (39, "1;5;7;;;;;101")]
+
+
 def test_an_existing_code_list_is_left_untouched(spark, catalog, store):
     before = values(hierarchy_code_lists(spark, catalog.path, store.root))
     catalog.add("product_groups", {"group_code": 20_000_000})

@@ -1,6 +1,8 @@
 """Streams give the batch result however rows arrive, and survive a stop in the middle of a batch."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,7 +15,8 @@ from glasshouse.streaming.certificates import stream_certificate_watch
 from glasshouse.streaming.mail import stream_gln_feed
 from glasshouse.streaming.registry import stream_delivery_pairing, stream_registry_deliveries, stream_registry_master
 from glasshouse.streaming.reports import stream_revenue_totals, stream_weekly_hours
-from tests.support import assert_same_rows, records, table_rows
+from glasshouse.streaming.runner import Pace
+from tests.support import assert_same_rows, records, table_rows, values
 
 # Each stream with its input, the column whose rows arrive together, and the other tables it appends to.
 STREAMS = [
@@ -54,7 +57,7 @@ def test_a_restarted_stream_adds_nothing_twice(spark, data_dir, data, store, mon
         job(spark, data.path, store.root)
 
     data.add(table, *third)
-    assert_same_rows(job(spark, data.path, store.root, files_per_batch=1), expected)
+    assert_same_rows(job(spark, data.path, store.root, pace=Pace(files_per_batch=1)), expected)
     folders = [store.folders(name) for name in side_tables]
     assert_same_rows(job(spark, data.path, store.root), expected)
     assert [store.folders(name) for name in side_tables] == folders
@@ -75,3 +78,21 @@ def test_a_stream_can_start_before_anything_has_arrived(spark, data, store, job,
     assert job(spark, data.path, store.root).isEmpty()
     data.add(table, {})
     assert job(spark, data.path, store.root).count() == 1
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, data, store):
+    data.add("subscriptions", {})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_revenue_totals, spark, data.path, store.root, pace=Pace(interval="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for contracts in (1, 2):
+                query.processAllAvailable()
+                assert values(store.read("revenue_totals"), "contracts") == [contracts]
+                data.add("subscriptions", {})
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "contracts") == [3]
