@@ -67,4 +67,6 @@ def match_probabilities(pairs: np.ndarray) -> np.ndarray:
 def sufficient_patterns(probabilities: np.ndarray, threshold: float) -> list[int]:
     """The smallest patterns that make a match: every other matching pattern includes one of them."""
     matching = [pattern for pattern in range(1, len(probabilities)) if probabilities[pattern] >= threshold]
-    return [pattern for pattern in matching if not any(other != pattern and other & pattern == other for other in matching)]
+    return [
+        pattern for pattern in matching if not any(other != pattern and other & pattern == other for other in matching)
+    ]

@@ -89,5 +89,7 @@ def score_deliveries(measures: DataFrame, model: DataFrame) -> DataFrame:
         measures.join(model, ["feed", "measure"])
         .groupBy("delivery_id", "feed", "row_count")
         .agg(F.max(F.struct(score.alias("score"), "measure", "observed", "usual")).alias("worst"))
-        .select("delivery_id", "feed", "row_count", "worst.*", (F.col("worst.score") >= REVIEW_FROM).alias("needs_review"))
+        .select(
+            "delivery_id", "feed", "row_count", "worst.*", (F.col("worst.score") >= REVIEW_FROM).alias("needs_review")
+        )
     )

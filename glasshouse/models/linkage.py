@@ -59,7 +59,10 @@ def link_records(records: DataFrame, threshold: float) -> Linkage:
     keys = pattern_keys(fields, COMPARED, sufficient_patterns(probabilities, threshold))
     components = connected_components(link_to_lowest(keys.select("node", "key")))
 
-    firm_of = profiles.join(components, "node", "left").select("profile", F.coalesce("component", "node").alias("firm_id"))
+    firm_of = (
+        profiles.join(components, "node", "left")
+        .select("profile", F.coalesce("component", "node").alias("firm_id"))
+    )
     model = [
         ([field for bit, field in enumerate(COMPARED) if pattern & 2**bit], float(count), float(probability))
         for pattern, (count, probability) in enumerate(zip(pairs, probabilities))

@@ -46,7 +46,8 @@ def subscription_price_model(spark: SparkSession, data_dir: str, output_dir: str
     )
     model = store.publish(PRICE_MODEL, learn_prices(contracts.where(F.col("split") == "train")))
     expected = store.publish(
-        "expected_prices", with_expected_price(contracts, model).select("subscription_id", "price", "split", "expected_price")
+        "expected_prices",
+        with_expected_price(contracts, model).select("subscription_id", "price", "split", "expected_price"),
     )
     price = F.col("price")
     errors = (

@@ -89,7 +89,9 @@ def last_known(value: ColumnOrName) -> WindowColumn:
     return WindowColumn(
         summary=F.max_by(value, F.when(F.isnotnull(value), F.col("_order"))),
         carry=lambda lasts, slices: F.last(lasts, ignorenulls=True).over(slices.rowsBetween(*_BEFORE)),
-        finish=lambda earlier, rows: F.coalesce(F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)), earlier),
+        finish=lambda earlier, rows: F.coalesce(
+            F.last(value, ignorenulls=True).over(rows.rowsBetween(*_SO_FAR)), earlier
+        ),
     )
 
 

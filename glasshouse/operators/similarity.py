@@ -53,7 +53,9 @@ def member_pairs(members: DataFrame, text_pairs: DataFrame) -> DataFrame:
     pairs = text_pairs
     for side in "ab":
         pairs = (
-            join_lookup(pairs, tiles.toDF(f"text_{side}", "tiles"), [f"text_{side}"], spread_by=pairs.columns, stored=True)
+            join_lookup(
+                pairs, tiles.toDF(f"text_{side}", "tiles"), [f"text_{side}"], spread_by=pairs.columns, stored=True
+            )
             .withColumn(f"tile_{side}", F.explode(F.sequence(F.lit(0), tile_count - 1)))
             .drop("tiles")
         )
@@ -68,12 +70,17 @@ def member_pairs(members: DataFrame, text_pairs: DataFrame) -> DataFrame:
 
 def _at_least(count: Column, share: Fraction) -> Column:
     """`count * share`, rounded up exactly."""
-    return F.call_function("div", count.cast("bigint") * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+    return F.call_function(
+        "div", count.cast("bigint") * share.numerator + (share.denominator - 1), F.lit(share.denominator)
+    )
 
 
 def _rarest_first(texts: DataFrame, share: Fraction) -> DataFrame:
     """Per text: its number of trigrams, how many a partner may lack, its rarest ones, and a 128-bit sketch of all."""
-    tokens = texts.select("text", F.explode(trigrams("text")).alias("gram")).select("text", F.xxhash64("gram").alias("token"))
+    tokens = (
+        texts.select("text", F.explode(trigrams("text")).alias("gram"))
+        .select("text", F.xxhash64("gram").alias("token"))
+    )
     frequencies = tokens.groupBy("token").count()
     size = F.col("size")
     return (

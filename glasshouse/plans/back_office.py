@@ -109,7 +109,9 @@ def _input_fault(spark: SparkSession, data_dir: str, table: str) -> str | None:
     return None
 
 
-def _manifest_entry(spark: SparkSession, job: str, run_date: date, row_count: int | None, error: str | None) -> DataFrame:
+def _manifest_entry(
+    spark: SparkSession, job: str, run_date: date, row_count: int | None, error: str | None
+) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(
         F.lit(job).alias("job"),
         F.lit(run_date).alias("run_date"),

@@ -7,7 +7,8 @@ WITH placed AS (
 )
 SELECT level, code,
        (SELECT min(dutch_group_description) FROM product_groups
-        WHERE group_code = code AND level <> 'total' AND trim(dutch_group_description, $white_space) <> '') AS description,
+        WHERE group_code = code AND level <> 'total' AND trim(dutch_group_description, $white_space) <> '')
+            AS description,
        count(*) AS product_count, count(DISTINCT brick_code) AS brick_count,
        count(*) FILTER (matched_rule = 8) AS fallback_count
 FROM placed JOIN catalog_classify_products USING (product_id)

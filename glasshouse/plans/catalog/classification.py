@@ -28,10 +28,9 @@ def catalog_classify_products(spark: SparkSession, data_dir: str, output_dir: st
     store = Store(spark, output_dir)
     products, plants, genera, species, groups, bricks = read_tables(spark, data_dir, "products", *LOOKUP_TABLES)
     taxonomy(plants, genera, species).createOrReplaceTempView(TAXONOMY_VIEW)
-    classified, _ = concurrently(
-        spark,
-        lambda: store.publish(CLASSIFIED_PRODUCTS, BrickRules(plants, genera, species, groups, bricks).classify(products)),
-        lambda: store.publish("product_name_keys", name_applications(products, groups)),
+    rules = BrickRules(plants, genera, species, groups, bricks)
+    classified, _ = store.publish_all(
+        {CLASSIFIED_PRODUCTS: rules.classify(products), "product_name_keys": name_applications(products, groups)}
     )
     return classified.select("product_id", "brick_code", "matched_rule")
 

@@ -5,5 +5,6 @@ SELECT DISTINCT 20 AS code_list_id, record ->> 'kenmerkwaarde_id' AS color_id, r
 FROM api_records feature
 WHERE list_name = 'FeatureValue' AND (record ->> 'kenmerktype_id') IN (
     SELECT record ->> 'kenmerktype_id' FROM api_records
-    WHERE list_name = 'FeatureType' AND fetch_id = feature.fetch_id AND contains(lower(record ->> 'omschrijving'), 'kleur')
+    WHERE list_name = 'FeatureType' AND fetch_id = feature.fetch_id
+        AND contains(lower(record ->> 'omschrijving'), 'kleur')
 )

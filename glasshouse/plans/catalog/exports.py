@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glasshouse.functions.text import first_that_applies, or_empty
+from glasshouse.functions.text import first_that_applies
 from glasshouse.layouts import DEFAULT_RUN_DATE, RECORD_DATES
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import constant_column, union_all
@@ -121,12 +121,16 @@ def export_code_lists(store: Store, run_date: date) -> DataFrame:
         lines = rows.select(escaped_line(rows.columns).alias("line"))
         file_name = f"C{LIST_NUMBERS[table]}_{run_date:%Y%m%d}.txt"
         store.export(f"exports/{file_name}", lines, "text")
-        return lines.select(F.lit(LIST_NUMBERS[table]).alias("list_number"), F.lit(file_name).alias("file_name"), "line")
+        return lines.select(
+            F.lit(LIST_NUMBERS[table]).alias("list_number"), F.lit(file_name).alias("file_name"), "line"
+        )
 
     present = [table for table in LIST_NUMBERS if store.exists(table)]
     log.info("exporting %d of %d code lists; the others have no table", len(present), len(LIST_NUMBERS))
     skipped = constant_column(store.spark, "table", list(LIST_NUMBERS)).where(~F.col("table").isin(present))
     _, *exported = concurrently(
-        store.spark, partial(store.publish, "skipped_code_lists", skipped), *(partial(export, table) for table in present)
+        store.spark,
+        partial(store.publish, "skipped_code_lists", skipped),
+        *(partial(export, table) for table in present),
     )
     return union_all(exported)

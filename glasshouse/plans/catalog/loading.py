@@ -85,14 +85,18 @@ def catalog_workbook_load(
     tables = {table: _sheet_table(rows, headers.where(~collides), sheet) for sheet, table in SHEET_TABLES.items()}
 
     id_is_junk, group_is_junk = (~is_blank(key) & whole_number(key).isNull() for key in PRODUCT_KEYS)
-    raw_products = tables["products"].withColumn("status", F.when(id_is_junk | group_is_junk, "rejected").otherwise("loaded"))
+    raw_products = tables["products"].withColumn(
+        "status", F.when(id_is_junk | group_is_junk, "rejected").otherwise("loaded")
+    )
     products = raw_products.withColumns({key: whole_number(key) for key in PRODUCT_KEYS})
     loaded = F.col("status") == "loaded"
     tables["products"] = products.where(loaded).drop("status")
     tables["quarantine/catalog_products"] = raw_products.where(~loaded)
     tables["quarantine/catalog_sheets"] = _unusable_sheets(rows, headers.where(collides))
     store.publish_all(tables)
-    return products.select("item_id", "row_no", *PRODUCT_KEYS, "plant_registration_number", "combined_product", "status")
+    return products.select(
+        "item_id", "row_no", *PRODUCT_KEYS, "plant_registration_number", "combined_product", "status"
+    )
 
 
 def catalog_lookup_load(

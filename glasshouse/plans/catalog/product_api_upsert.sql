@@ -4,7 +4,8 @@ WITH fetched AS (
            try_cast(record ->> '$.group.code' AS BIGINT) AS group_code,
            record ->> '$.plant.registration_number' AS plant_registration_number,
            record ->> 'combined_product' AS combined_product, record ->> 'entry_date' AS entry_date,
-           record ->> 'expiry_date' AS expiry_date, record ->> 'change_date_time' AS change_date_time, page_id, record_no
+           record ->> 'expiry_date' AS expiry_date, record ->> 'change_date_time' AS change_date_time, page_id,
+           record_no
     FROM api_records WHERE list_name = 'Product'
 ), winners AS (
     SELECT * EXCLUDE (page_id, record_no) FROM fetched

@@ -114,5 +114,7 @@ def newer_products(products: DataFrame, records: DataFrame) -> DataFrame:
         latest_per_key(usable, ["product_id"], ["change_date_time", "page_id", "record_no"])
         .join(stored, "product_id", "left")
         .where(F.isnull("stored_time") | (F.col("stored_time") < F.col("change_date_time")))
-        .select("product_id", F.when(F.col("is_known"), "updated").otherwise("inserted").alias("action"), *PRODUCT_PATHS)
+        .select(
+            "product_id", F.when(F.col("is_known"), "updated").otherwise("inserted").alias("action"), *PRODUCT_PATHS
+        )
     )

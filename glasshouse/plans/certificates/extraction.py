@@ -30,7 +30,11 @@ def certificate_extract(spark: SparkSession, data_dir: str, output_dir: str | No
     pages = materialize(parsed_pages(read_table(spark, data_dir, "fetched_pages")))
     raw = table_rows(pages).drop("fetched_at")
     certificates, *_ = Store(spark, output_dir).publish_all(
-        {"certificates": with_operator_parts(raw), "raw_certificates": raw, "quarantine/certificate_pages": rejects(pages)}
+        {
+            "certificates": with_operator_parts(raw),
+            "raw_certificates": raw,
+            "quarantine/certificate_pages": rejects(pages),
+        }
     )
     return certificates
 
@@ -39,7 +43,10 @@ def certificate_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every certificate page: whether it held the table, and how many rows were full or too short."""
     full_rows = or_zero(F.array_size(F.filter("rows", _is_full)))
     return parsed_pages(read_table(spark, data_dir, "fetched_pages")).select(
-        "page_id", "status", full_rows.alias("full_rows"), (or_zero(F.array_size("rows")) - full_rows).alias("short_rows")
+        "page_id",
+        "status",
+        full_rows.alias("full_rows"),
+        (or_zero(F.array_size("rows")) - full_rows).alias("short_rows"),
     )
 
 
@@ -74,7 +81,9 @@ def rejects(pages: DataFrame) -> DataFrame:
     short_rows = _numbered_rows(pages).where(~_is_full(F.col("cells")))
     return union_all(
         [
-            short_rows.select("page_id", "row_no", F.lit("short_row").alias("reason"), F.col("cells.text").alias("cells")),
+            short_rows.select(
+                "page_id", "row_no", F.lit("short_row").alias("reason"), F.col("cells.text").alias("cells")
+            ),
             pages.where(F.col("status").isin("no_body", "no_table")).select("page_id", F.col("status").alias("reason")),
         ]
     )

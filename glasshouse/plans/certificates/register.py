@@ -37,7 +37,9 @@ def certificate_register(
     """Upsert each certificate's last listing into certificate_register, and tell which expire within 90 days."""
     listed = materialize(listings(read_table(spark, data_dir, "fetched_pages")))
     is_early = F.col("fetched_at") < cutover
-    register = load_then_merge(Store(spark, output_dir), "certificate_register", listed, is_early, ["reference"], LISTING_ORDER)
+    register = load_then_merge(
+        Store(spark, output_dir), "certificate_register", listed, is_early, ["reference"], LISTING_ORDER
+    )
     return register.drop("fetched_at", "row_no").withColumn("status", _status(run_date))
 
 

@@ -12,13 +12,15 @@ WITH answers AS (
     WINDOW in_order AS (PARTITION BY fetch_id, list_name ORDER BY skip_rows)
 ), expected AS (
     SELECT DISTINCT fetch_id, unnest([
-        'Application', 'Cultivar', 'FeatureGroup', 'FeatureType', 'FeatureValue', 'Genus', 'Language', 'Name', 'NameType',
+        'Application', 'Cultivar', 'FeatureGroup', 'FeatureType', 'FeatureValue', 'Genus', 'Language', 'Name',
+        'NameType',
         'Plant', 'Product', 'ProductFeature', 'ProductGroup', 'RegulationType', 'RegulatoryFeatureType', 'Species'
     ]) AS list_name
     FROM fetched_pages WHERE site = 'api'
 )
 SELECT fetch_id, list_name, count(page_id) AS pages, coalesce(sum(earlier_answers), 0)::BIGINT AS refetched,
        count(page_id) - count(held) AS failed, coalesce(sum(held), 0)::BIGINT AS records,
-       bool_and(coalesce(skip_rows = expected_start AND if(is_last, held < page_size, held = page_size), false)) AS complete
+       bool_and(coalesce(skip_rows = expected_start AND if(is_last, held < page_size, held = page_size), false))
+           AS complete
 FROM expected LEFT JOIN chained USING (fetch_id, list_name)
 GROUP BY fetch_id, list_name

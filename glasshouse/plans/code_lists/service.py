@@ -32,7 +32,11 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     store = Store(spark, output_dir)
     pages = read_table(spark, data_dir, "fetched_pages")
-    fetch_dates = api_pages(pages).groupBy("fetch_id").agg(F.date_format(F.min("fetched_at"), "yyyyMMdd").alias("fetch_date"))
+    fetch_dates = (
+        api_pages(pages)
+        .groupBy("fetch_id")
+        .agg(F.date_format(F.min("fetched_at"), "yyyyMMdd").alias("fetch_date"))
+    )
     leaves = record_leaves(counting_pages(pages, list(PREFIX_OF_LIST)))
     parsed = materialize(leaves.withColumn("prefix", mapped("list_name", PREFIX_OF_LIST)), partition_by=["prefix"])
     readable = F.isnull("problem")
@@ -47,7 +51,9 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
 
     unreadable = parsed.where(~readable).select("page_id", "fetch_id", "list_name", F.col("problem").alias("reason"))
     concurrently(
-        spark, partial(store.publish, "quarantine/api_pages", unreadable), *(partial(export, prefix) for prefix in CODE_LISTS)
+        spark,
+        partial(store.publish, "quarantine/api_pages", unreadable),
+        *(partial(export, prefix) for prefix in CODE_LISTS),
     )
     return records.select("*", F.explode("leaves").alias("field", "value")).select(
         "page_id", "record_no", "field", "fetch_id", "prefix", "value"

@@ -34,7 +34,10 @@ def feed_files(messages: DataFrame) -> DataFrame:
 
 
 def unusable_files(files: DataFrame) -> DataFrame:
-    return files.where(F.isnotnull("problem")).select(*MESSAGE_COLUMNS, "position", "name", F.col("problem").alias("reason"))
+    return (
+        files.where(F.isnotnull("problem"))
+        .select(*MESSAGE_COLUMNS, "position", "name", F.col("problem").alias("reason"))
+    )
 
 
 def cleaned_lines(files: DataFrame) -> DataFrame:

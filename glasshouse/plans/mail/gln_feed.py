@@ -177,7 +177,11 @@ def gln_feed_reconcile(spark: SparkSession, data_dir: str, *, feed: MailFeed = G
     """
     lines = _line_records(_accepted_files(spark, data_dir, feed)).where(is_gln("gln"))
     comparable = F.struct(*(normalized(or_empty(cell)).alias(cell) for cell in RECORD_CELLS))
-    mailed = latest_per_key(lines, ["gln"], LINE_ORDER).where(~F.col("expired")).select("gln", comparable.alias("mailed"))
+    mailed = (
+        latest_per_key(lines, ["gln"], LINE_ORDER)
+        .where(~F.col("expired"))
+        .select("gln", comparable.alias("mailed"))
+    )
     registered = read_master(spark, data_dir).select("gln", "row_id", "status", comparable.alias("registered"))
     differing = names_where({cell: F.col(f"mailed.{cell}") != F.col(f"registered.{cell}") for cell in RECORD_CELLS})
     outcome = first_that_applies(

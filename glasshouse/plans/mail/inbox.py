@@ -15,7 +15,9 @@ from glasshouse.sources.mail import GLN_FEED, MESSAGE_COLUMNS, MUTATION_FEED, Ma
 from glasshouse.sources.tables import read_table
 
 
-def mail_triage(spark: SparkSession, data_dir: str, *, feeds: Sequence[MailFeed] = (GLN_FEED, MUTATION_FEED)) -> DataFrame:
+def mail_triage(
+    spark: SparkSession, data_dir: str, *, feeds: Sequence[MailFeed] = (GLN_FEED, MUTATION_FEED)
+) -> DataFrame:
     """Show for every feed mail how recent it is in its folder, whether it is accepted, and whether it is processed."""
     accepted = F.coalesce(*(F.when(feed.in_folder(), feed.accepts()) for feed in feeds))
     messages = (

@@ -3,7 +3,8 @@ WITH files AS (
     FROM (SELECT DISTINCT * FROM mail_messages) WHERE has_attachments
 ), decoded AS (
     SELECT message_id, position, file.name AS name, starts_with(lower(file.name), 'glnple') AS is_gln,
-           regexp_matches(lower(file.name), '\.(csv|xlsx|xls)$') AS is_table, try(from_base64(file.content_bytes)) AS content
+           regexp_matches(lower(file.name), '\.(csv|xlsx|xls)$') AS is_table,
+           try(from_base64(file.content_bytes)) AS content
     FROM files
 )
 SELECT * EXCLUDE (content), is_gln AND position = max(position) OVER (PARTITION BY message_id, is_gln) AS last_gln,

@@ -58,7 +58,11 @@ def mutation_merge(
         {"merged_mutations": merge_files(rows), "quarantine/merged_mutation_files": unreadable_files(rows)}
     )
     import_rows = merged.select(*MUTATION_COLUMNS.values()).toDF(*MUTATION_COLUMNS)
-    idle = messages.select("mailbox_id").distinct().join(merged.select("mailbox_id").distinct(), "mailbox_id", "left_anti")
+    idle = (
+        messages.select("mailbox_id")
+        .distinct()
+        .join(merged.select("mailbox_id").distinct(), "mailbox_id", "left_anti")
+    )
     concurrently(
         spark,
         lambda: export_csv(store, f"exports/mutation_import_{run_date:%Y%m%d}", import_rows),
@@ -148,10 +152,14 @@ def merge_files(rows: DataFrame) -> DataFrame:
 
 def apply_mutations(master: DataFrame, mutations: DataFrame) -> DataFrame:
     """Lay each GLN's last mutation over the master. Blank cells and placeholders overwrite nothing."""
-    last = latest_per_key(mutations, ["gln"], ["received_at", *FILE_KEY, "row_no"]).select("gln", "message_id", *MASTER_CELLS)
+    last = (
+        latest_per_key(mutations, ["gln"], ["received_at", *FILE_KEY, "row_no"])
+        .select("gln", "message_id", *MASTER_CELLS)
+    )
     values = F.struct(*MASTER_CELLS.values())
     updates = {
-        cell: F.coalesce(F.nullif(none_if_blank(column), F.lit(PLACEHOLDER)), cell) for column, cell in MASTER_CELLS.items()
+        cell: F.coalesce(F.nullif(none_if_blank(column), F.lit(PLACEHOLDER)), cell)
+        for column, cell in MASTER_CELLS.items()
     }
     action = first_that_applies({"inserted": F.isnull("before"), "updated": F.col("before") != values}, "unchanged")
     return (

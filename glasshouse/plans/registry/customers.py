@@ -26,7 +26,9 @@ def subscription_registry_check(spark: SparkSession, data_dir: str) -> DataFrame
         F.struct("row_id", "company_name", "status").alias("record"),
     )
     starts = subscriptions.select(
-        F.col("relatie_gln").alias("gln"), F.date_format("startdatum", "yyyyMMdd'2359'").alias("moment"), "subscription_id"
+        F.col("relatie_gln").alias("gln"),
+        F.date_format("startdatum", "yyyyMMdd'2359'").alias("moment"),
+        "subscription_id",
     )
     # A registry row has no subscription_id, so it sorts before the contracts of the same minute.
     timeline = over_ordered_groups(

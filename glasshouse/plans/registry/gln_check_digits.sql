@@ -8,5 +8,6 @@ WITH numbers AS (
     END::INT AS expected_digit
     FROM numbers
 )
-SELECT field, value, if(expected_digit IS NULL, 'format', 'check_digit') AS problem, expected_digit, row_count, first_row_id
+SELECT field, value, if(expected_digit IS NULL, 'format', 'check_digit') AS problem, expected_digit, row_count,
+       first_row_id
 FROM weighed WHERE expected_digit::VARCHAR IS DISTINCT FROM value[13]

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import or_zero
 from glasshouse.functions.text import folded, matches
-from glasshouse.layouts import REGISTRY_FORMATS
 from glasshouse.operators.graphs import connected_components, link_to_lowest
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.similarity import member_pairs, similar_texts
 from glasshouse.plans.registry.master import read_master
 from glasshouse.scratch import materialize
 
-# The numbers that an authority gives to one firm only.
-FIRM_NUMBERS = ("chamber_registration_number", "phytosanitary_registration_number")
+# The numbers that an authority gives to one firm only, with their length.
+FIRM_NUMBERS = {"chamber_registration_number": 8, "phytosanitary_registration_number": 10}
 
 
 def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +24,8 @@ def company_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     companies = materialize(read_companies(spark, data_dir).select(F.col("gln").alias("node"), *FIRM_NUMBERS))
     keys = (
-        F.when(matches(name, rf"(?!0+\z)[0-9]{{{REGISTRY_FORMATS[name].max_length}}}"), F.concat(F.lit(f"{kind}:"), name))
-        for kind, name in enumerate(FIRM_NUMBERS)
+        F.when(matches(name, rf"(?!0+\z)[0-9]{{{digits}}}"), F.concat(F.lit(f"{kind}:"), name))
+        for kind, (name, digits) in enumerate(FIRM_NUMBERS.items())
     )
     holders = companies.select("node", F.explode(F.array(*keys)).alias("key")).where(F.isnotnull("key"))
     linked = connected_components(link_to_lowest(holders))

@@ -9,4 +9,5 @@ WITH RECURSIVE tops AS (
     SELECT member.gln, outcome, root_gln, depth + 1
     FROM below JOIN registry_master_upsert member ON member.organisation = below.gln AND member.gln <> below.gln
 )
-SELECT gln, coalesce(outcome, 'cycle') AS outcome, root_gln, depth FROM registry_master_upsert LEFT JOIN below USING (gln)
+SELECT gln, coalesce(outcome, 'cycle') AS outcome, root_gln, depth FROM registry_master_upsert
+LEFT JOIN below USING (gln)

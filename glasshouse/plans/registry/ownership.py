@@ -27,7 +27,9 @@ def organisation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the active locations whose direct owner is missing, unknown, not a company or expired."""
     master = materialize(read_master(spark, data_dir).select("gln", "feed", "status", "company_name", "organisation"))
-    owners = master.select(F.col("gln").alias("organisation"), F.struct("feed", "status", "company_name").alias("owner"))
+    owners = master.select(
+        F.col("gln").alias("organisation"), F.struct("feed", "status", "company_name").alias("owner")
+    )
     locations = master.where("feed = 'location' AND status = 'active'").select("gln", "organisation")
     problem = first_that_applies(
         {
@@ -66,5 +68,7 @@ def organisation_footprint(spark: SparkSession, data_dir: str, *, towns: int = 3
         totals.join(main_towns, "organisation", "left")
         .join(names, "organisation", "left")
         .withColumn("top_cities", or_empty("top_cities"))
-        .select("organisation", "organisation_name", "row_count", "deliveries", "members", "top_cities", "last_delivered_at")
+        .select(
+            "organisation", "organisation_name", "row_count", "deliveries", "members", "top_cities", "last_delivered_at"
+        )
     )

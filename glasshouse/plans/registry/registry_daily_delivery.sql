@@ -1,7 +1,8 @@
 -- uses: loaded_days
 WITH published AS (
     SELECT row_id, delivery_id, gln_company_address_code AS gln,
-           CASE feed WHEN 'company' THEN 'company' WHEN 'location' THEN if(expiry_date IS NULL, 'in', 'uit') END AS dataset,
+           CASE feed WHEN 'company' THEN 'company' WHEN 'location' THEN if(expiry_date IS NULL, 'in', 'uit') END
+               AS dataset,
            CASE WHEN feed = 'location' OR expiry_date IS NULL THEN fh_registration_nr END AS registration
     FROM registry_rows
 ), datasets AS (

@@ -6,9 +6,11 @@ WITH formats (field, kind, maximum, for_companies) AS (VALUES
     ('phytosanitary_registration_number', 'N', 10, true), ('company_role_code', 'A', 1, true),
     ('company_location_level_code', 'N', 1, true), ('company_name', 'AN', 70, true),
     ('alternative_company_name', 'AN', 70, true), ('street_name', 'AN', 35, true), ('street_number', 'AN', 9, true),
-    ('street_number_suffix', 'AN', 6, true), ('postal_identification_code', 'AN', 9, true), ('city_name', 'AN', 35, true),
+    ('street_number_suffix', 'AN', 6, true), ('postal_identification_code', 'AN', 9, true),
+    ('city_name', 'AN', 35, true),
     ('country_name_code', 'AN', 3, true), ('country_prod_code', 'AN', 3, true),
-    ('gln_company_address_code_organisation', 'N', 13, true), ('entry_date', 'N', 8, true), ('expiry_date', 'N', 8, false),
+    ('gln_company_address_code_organisation', 'N', 13, true), ('entry_date', 'N', 8, true),
+    ('expiry_date', 'N', 8, false),
     ('change_date_time', 'N', 12, true), ('request_date_time', 'N', 12, true)
 ), checked AS (
     SELECT *, regexp_replace(cell, '\.0$', '') AS value, field || '[row ' || source_row || ']: ' AS place
@@ -19,6 +21,8 @@ SELECT row_id, field, 'length' AS rule, delivery_id, feed, value,
        place || 'length ' || length(value) || ' > ' || maximum AS message
 FROM checked WHERE length(value) > maximum
 UNION ALL
-SELECT row_id, field, 'type', delivery_id, feed, value, place || 'invalid (' || kind || '): ' || chr(39) || value || chr(39)
+SELECT row_id, field, 'type', delivery_id, feed, value,
+       place || 'invalid (' || kind || '): ' || chr(39) || value || chr(39)
 FROM checked
-WHERE (kind = 'N' AND NOT regexp_full_match(value, '\p{Nd}*')) OR (kind = 'A' AND NOT regexp_full_match(value, '[A-Za-z]*'))
+WHERE (kind = 'N' AND NOT regexp_full_match(value, '\p{Nd}*'))
+    OR (kind = 'A' AND NOT regexp_full_match(value, '[A-Za-z]*'))

@@ -7,6 +7,7 @@ WITH openers AS (
 )
 SELECT gln, (row_number() OVER in_order)::INT AS version, row_id, change_date_time AS valid_from,
        lead(change_date_time) OVER in_order AS valid_to, company_name, street_name, street_number,
-       postal_identification_code, city_name, expiry_date, lead(place, 1, gln_rows + 1) OVER in_order - place AS row_count
+       postal_identification_code, city_name, expiry_date,
+       lead(place, 1, gln_rows + 1) OVER in_order - place AS row_count
 FROM openers
 WINDOW in_order AS (PARTITION BY gln ORDER BY place)

@@ -53,7 +53,10 @@ def service_price_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.isnotnull("value"))
     )
     prices = (F.col(name).cast("double") for name in ("q1", "median", "q3", "whisker_low", "whisker_high"))
-    return box_plots(frequencies, "naam_dienst").select("naam_dienst", F.col("size").alias("price_count"), *prices, "outliers")
+    return (
+        box_plots(frequencies, "naam_dienst")
+        .select("naam_dienst", F.col("size").alias("price_count"), *prices, "outliers")
+    )
 
 
 def price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,8 @@ def box_plot_prices(subscriptions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("service_rows"))
         .where(F.col("service_rows") >= MIN_BOX_PLOT_ROWS)
     )
-    return join_lookup(_priced(subscriptions), services, ["naam_dienst"], "inner", spread_by=["subscription_id"]).select(
+    priced = _priced(subscriptions)
+    return join_lookup(priced, services, ["naam_dienst"], "inner", spread_by=["subscription_id"]).select(
         "subscription_id", "naam_dienst", "netto_prijs", "service_rows"
     )
 

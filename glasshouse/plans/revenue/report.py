@@ -55,7 +55,9 @@ def revenue_report(
         return sections
 
     report, _ = concurrently(
-        spark, publish_report, lambda: export_json(store, "reports/revenue_box_plot_prices", box_plot_prices(subscriptions))
+        spark,
+        publish_report,
+        lambda: export_json(store, "reports/revenue_box_plot_prices", box_plot_prices(subscriptions)),
     )
     return report
 
@@ -79,7 +81,11 @@ def _totals(subscriptions: DataFrame, edges: Sequence[float]) -> DataFrame:
         .unpivot(["contract", "price"], list(dimensions), "dimension", "label")
         .where(F.isnotnull("label"))
         .groupBy("dimension", "label")
-        .agg(F.count("contract").alias("contracts"), F.count("price").alias("prices"), money_sum("price").alias("revenue"))
+        .agg(
+            F.count("contract").alias("contracts"),
+            F.count("price").alias("prices"),
+            money_sum("price").alias("revenue"),
+        )
     )
 
 
@@ -88,7 +94,9 @@ def _sections(totals: DataFrame, supplements: Mapping[str, int]) -> DataFrame:
     supplement = mapped(label, {relation: supplements.get(relation, 0) for relation in RELATIONS})
 
     def section(name: str, dimension: str, value: Column, order: Column) -> Column:
-        entry = F.struct(F.lit(name).alias("section"), value.cast(MONEY).alias("value"), order.cast("bigint").alias("order"))
+        entry = F.struct(
+            F.lit(name).alias("section"), value.cast(MONEY).alias("value"), order.cast("bigint").alias("order")
+        )
         return F.when(F.col("dimension") == dimension, entry)
 
     entries = F.array(
@@ -98,7 +106,10 @@ def _sections(totals: DataFrame, supplements: Mapping[str, int]) -> DataFrame:
         section("boxplot", "service", F.when(contracts >= MIN_BOX_PLOT_ROWS, F.col("prices")), -contracts),
         section("nieuw_per_maand", "month", contracts, by_label),
         section(
-            "totaal_per_relatietype", "relation", F.col("revenue") + supplement, F.array_position(text_array(RELATIONS), label)
+            "totaal_per_relatietype",
+            "relation",
+            F.col("revenue") + supplement,
+            F.array_position(text_array(RELATIONS), label),
         ),
     )
     shown = totals.select("label", F.inline(entries)).where(F.isnotnull("value"))

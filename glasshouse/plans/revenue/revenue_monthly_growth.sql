@@ -6,7 +6,8 @@ WITH used AS (
 ), months AS (
     SELECT relation, strftime(first_day, '%Y-%m') AS month, count(used.relation) AS new_contracts,
            coalesce(sum(money), 0)::DECIMAL(18, 2) AS new_revenue
-    FROM (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day FROM used) calendar
+    FROM (SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day FROM used)
+        calendar
     CROSS JOIN (VALUES ('kweker'), ('handelaar'), ('softwareleverancier')) shown (relation)
     LEFT JOIN used USING (relation, first_day)
     GROUP BY ALL

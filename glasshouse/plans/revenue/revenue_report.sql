@@ -7,9 +7,11 @@ WITH services AS (
     UNION ALL SELECT 'dienst_counts', naam_dienst, -contracts, contracts FROM services
     UNION ALL SELECT 'histogram', bin_no::VARCHAR, bin_no, frequency FROM price_histogram
     UNION ALL SELECT 'boxplot', naam_dienst, -contracts, prices FROM services WHERE contracts >= 15
-    UNION ALL SELECT 'nieuw_per_maand', coalesce(strftime(startdatum, '%Y-%m'), 'NaT'), 0, count(*) FROM subscriptions GROUP BY 2
+    UNION ALL SELECT 'nieuw_per_maand', coalesce(strftime(startdatum, '%Y-%m'), 'NaT'), 0, count(*) FROM subscriptions
+    GROUP BY 2
     UNION ALL SELECT 'totaal_per_relatietype', customer_type, place, coalesce(sum(money), 0) + supplement
-    FROM (VALUES ('kweker', 1, 400000), ('handelaar', 2, 0), ('softwareleverancier', 3, 0)) shown (customer_type, place, supplement)
+    FROM (VALUES ('kweker', 1, 400000), ('handelaar', 2, 0), ('softwareleverancier', 3, 0))
+        shown (customer_type, place, supplement)
     LEFT JOIN priced_subscriptions USING (customer_type)
     GROUP BY customer_type, place, supplement
 )

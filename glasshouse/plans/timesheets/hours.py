@@ -17,7 +17,12 @@ from glasshouse.sources.tables import read_table
 TASK_FLAGS = {"is_sick": "ziek", "is_leave": "verlof", "is_overtime": "overuren|overwerk"}
 
 # The panels that list hours per person, with the flag that selects their entries.
-PERSON_PANELS = {"ziekteverzuim": "is_sick", "verlof": "is_leave", "overuren": "is_overtime", "per_persoon_totaal": None}
+PERSON_PANELS = {
+    "ziekteverzuim": "is_sick",
+    "verlof": "is_leave",
+    "overuren": "is_overtime",
+    "per_persoon_totaal": None,
+}
 
 
 def duration_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,11 @@ def hours_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hours_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the people in every report by their sick, leave, overtime and total hours."""
-    in_panels = read_entries(spark, data_dir).withColumn("panel", F.explode(person_panels())).dropna(subset=["panel", "persoon"])
+    in_panels = (
+        read_entries(spark, data_dir)
+        .withColumn("panel", F.explode(person_panels()))
+        .dropna(subset=["panel", "persoon"])
+    )
     return ranked_by_hours(in_panels, ["report_id", "panel"], "persoon").select(
         "report_id", "panel", "persoon", to_hours("nanos").alias("hours"), "position"
     )

@@ -7,4 +7,5 @@ WITH in_panels AS (
 )
 SELECT report_id, panel, persoon, total / 3.6e9 AS hours,
        (row_number() OVER (PARTITION BY report_id, panel ORDER BY total DESC, persoon))::INT AS position
-FROM (SELECT report_id, panel, persoon, coalesce(sum(micros), 0) AS total FROM in_panels WHERE persoon IS NOT NULL GROUP BY ALL)
+FROM (SELECT report_id, panel, persoon, coalesce(sum(micros), 0) AS total FROM in_panels WHERE persoon IS NOT NULL
+      GROUP BY ALL)

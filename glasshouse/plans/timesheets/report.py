@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.durations import rounded_hours, to_hours
 from glasshouse.functions.numbers import band, rounded_ratio
-from glasshouse.plans.timesheets.hours import PERSON_PANELS, person_panels, ranked_by_hours, read_entries, total_nanos, with_flags
+from glasshouse.plans.timesheets.hours import (
+    PERSON_PANELS,
+    person_panels,
+    ranked_by_hours,
+    read_entries,
+    total_nanos,
+    with_flags,
+)
 from glasshouse.scratch import materialize
 from glasshouse.sinks.files import export_json, listed, part_of
 from glasshouse.sinks.store import Store
@@ -65,7 +72,9 @@ def status_figures(bookings: DataFrame, report: str) -> DataFrame:
             *(rounded_hours(f"exact_{name}").alias(name) for name in hours),
             percentage(F.col("exact_sick_hours"), F.col("exact_total_hours")).alias("sick_pct"),
         )
-        .withColumns({"color": band("beheer_hours", MANAGEMENT_LIMITS, COLORS), "sick_color": sickness_color("sick_pct")})
+        .withColumns(
+            {"color": band("beheer_hours", MANAGEMENT_LIMITS, COLORS), "sick_color": sickness_color("sick_pct")}
+        )
     )
 
 
@@ -83,7 +92,9 @@ def status_documents(status: DataFrame, bookings: DataFrame, report: str) -> Dat
     rankings = (
         ranked_by_hours(named, [report, "panel"], "name")
         .groupBy(report, part_of("position").alias("part"))
-        .agg(*(ranking(panel, to_hours("nanos")) for panel in PERSON_PANELS), ranking(TASK_PANEL, rounded_hours("nanos")))
+        .agg(
+            *(ranking(panel, to_hours("nanos")) for panel in PERSON_PANELS), ranking(TASK_PANEL, rounded_hours("nanos"))
+        )
     )
     panels = F.array(*(_panel(*panel) for panel in PANELS))
     booked = bookings.select(report, F.lit(True).alias("has_bookings")).distinct()

@@ -1,6 +1,7 @@
 -- uses: timed_entries
 WITH days AS (
-    SELECT persoon, datum, coalesce(sum(micros), 0) AS total, lag(datum) OVER (PARTITION BY persoon ORDER BY datum) AS before
+    SELECT persoon, datum, coalesce(sum(micros), 0) AS total,
+           lag(datum) OVER (PARTITION BY persoon ORDER BY datum) AS before
     FROM timed_entries WHERE is_sick AND persoon IS NOT NULL AND datum IS NOT NULL
     GROUP BY persoon, datum
 ), numbered AS (

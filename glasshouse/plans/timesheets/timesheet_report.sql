@@ -6,7 +6,8 @@ WITH sums AS (
     FROM timed_entries GROUP BY report_id
 ), figures AS (
     SELECT report_id, round_even(coalesce(COLUMNS('_hours'), 0) / 3.6e7, 0) / 100,
-           if(sums.total_hours > 0, round_even(10000 * coalesce(sums.sick_hours, 0) / sums.total_hours, 0) / 100, 0) AS sick_pct
+           if(sums.total_hours > 0, round_even(10000 * coalesce(sums.sick_hours, 0) / sums.total_hours, 0) / 100, 0)
+               AS sick_pct
     FROM sums
 )
 SELECT *, CASE WHEN beheer_hours < 200 THEN 'groen' WHEN beheer_hours < 300 THEN 'oranje' ELSE 'rood' END AS color,

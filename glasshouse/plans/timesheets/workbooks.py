@@ -27,7 +27,11 @@ def timesheet_workbook_rows(spark: SparkSession, data_dir: str, *, loose_files:
     """Turn the exported time sheets into rows of person, task and hours."""
     rows = _report_rows(drive_files(spark, data_dir, loose_files))
     return _entries(rows, _layouts(rows)).select(
-        "item_id", "row_no", F.col("persoon").alias("person"), F.col("taak").alias("task"), to_hours("nanos").alias("hours")
+        "item_id",
+        "row_no",
+        F.col("persoon").alias("person"),
+        F.col("taak").alias("task"),
+        to_hours("nanos").alias("hours"),
     )
 
 
@@ -43,7 +47,10 @@ def timesheet_workbook_report(
     rows = _report_rows(drive_files(spark, data_dir, loose_files))
     layouts = _layouts(rows)
     bookings = summed_bookings(_entries(rows, layouts), "item_id")
-    sizes = bookings.groupBy("item_id").agg(F.sum("entries").alias("entries"), F.count_distinct("persoon").alias("persons"))
+    sizes = (
+        bookings.groupBy("item_id")
+        .agg(F.sum("entries").alias("entries"), F.count_distinct("persoon").alias("persons"))
+    )
     workbooks, is_usable = layouts.select("item_id", "status"), F.col("status").isin("ok", "empty")
     figures = (
         workbooks.where(is_usable)
@@ -60,7 +67,9 @@ def timesheet_workbook_report(
 
 
 def _report_rows(files: DataFrame) -> DataFrame:
-    return materialize(sheet_rows(files.where(matches("name", WORKBOOK_NAME)).select("item_id", "content"), FIRST_SHEET))
+    return materialize(
+        sheet_rows(files.where(matches("name", WORKBOOK_NAME)).select("item_id", "content"), FIRST_SHEET)
+    )
 
 
 def _layouts(rows: DataFrame) -> DataFrame:
@@ -83,7 +92,9 @@ def _layouts(rows: DataFrame) -> DataFrame:
     return materialize(
         rows.groupBy("item_id")
         .agg(header.alias("header"), F.max("row_no").alias("last_row"), F.max("problem").alias("problem"))
-        .withColumns({place: F.get(F.array_remove(column_places("header", names), -1), 0) for place, names in headers.items()})
+        .withColumns(
+            {place: F.get(F.array_remove(column_places("header", names), -1), 0) for place, names in headers.items()}
+        )
         .select("item_id", status.alias("status"), *headers)
     )
 

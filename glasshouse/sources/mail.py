@@ -57,7 +57,9 @@ def selected_messages(messages: DataFrame, feed: MailFeed) -> DataFrame:
     The choice is made on the envelopes alone, so only the chosen attachments are ever shuffled.
     """
     envelopes = messages.where(feed.in_folder()).select(*MESSAGE_COLUMNS).distinct()
-    newest = top_per_key(envelopes, ["mailbox_id"], [F.desc("received_at"), F.asc("message_id")], feed.newest, "recency")
+    newest = top_per_key(
+        envelopes, ["mailbox_id"], [F.desc("received_at"), F.asc("message_id")], feed.newest, "recency"
+    )
     accepted = messages.where(feed.accepts())
     return once_each(
         join_lookup(accepted, newest.select("message_id"), ["message_id"], "left_semi", spread_by=["message_id"])
@@ -87,7 +89,11 @@ def attachments(messages: DataFrame) -> DataFrame:
         .where(F.col("is_gln") | F.col("is_table"))
     )
     problem = F.when(F.isnull("content_bytes"), "no content").when(F.isnull("content"), "invalid base64")
-    return with_computed(files, content=from_base64("content_bytes")).withColumn("problem", problem).drop("content_bytes")
+    return (
+        with_computed(files, content=from_base64("content_bytes"))
+        .withColumn("problem", problem)
+        .drop("content_bytes")
+    )
 
 
 def has_gln_file() -> Column:

@@ -57,7 +57,10 @@ def stream_registry_master(
     store = Store(spark, output_dir)
     version = F.struct("last_change", "delivered_at", "row_id")
     combine = [
-        *(F.max_by(name, version).alias(name) for name in ("row_id", "company_name", "city_name", "status", "delivered_at")),
+        *(
+            F.max_by(name, version).alias(name)
+            for name in ("row_id", "company_name", "city_name", "status", "delivered_at")
+        ),
         F.min("first_change").alias("first_change"),
         F.max("last_change").alias("last_change"),
         F.sum("rows_seen").alias("rows_seen"),
@@ -65,7 +68,10 @@ def stream_registry_master(
 
     def process(rows: DataFrame, batch_id: int) -> None:
         changed_at = F.col("change_date_time")
-        seen = master_records(rows).withColumns({"first_change": changed_at, "last_change": changed_at, "rows_seen": F.lit(1)})
+        seen = (
+            master_records(rows)
+            .withColumns({"first_change": changed_at, "last_change": changed_at, "rows_seen": F.lit(1)})
+        )
         concurrently(
             spark,
             lambda: merge_totals(store, "gln_status", seen, ["gln"], combine, batch_id),

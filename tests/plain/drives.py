@@ -8,7 +8,17 @@ import pandas as pd
 from glasshouse.layouts import REGISTRY_FORMATS, SNAPSHOT_LISTS
 from glasshouse.plans.catalog.loading import LOOKUP_FILES, LOOKUP_KEYS, SHEET_TABLES, SHEET_TRANSLATIONS, TRANSLATIONS
 from glasshouse.plans.registry.cleaning import NEEDED_CELLS
-from tests.plain.formats import broken_rules, by_header, csv_records, only, read_workbook, strip, texts, utf8, whole_number
+from tests.plain.formats import (
+    broken_rules,
+    by_header,
+    csv_records,
+    only,
+    read_workbook,
+    strip,
+    texts,
+    utf8,
+    whole_number,
+)
 from tests.support import run_sql, table_rows
 
 
@@ -76,7 +86,12 @@ def code_list_snapshot_diff(data_dir):
         pair = {**code_list, "new_item_id": files[0]["item_id"], "old_item_id": files[1]["item_id"]}
         for key in (new.keys() | old.keys()) - {None}:
             if key not in old or key not in new:
-                yield {**pair, "record_key": key, "change": "added" if key in new else "removed", "changed_fields": None}
+                yield {
+                    **pair,
+                    "record_key": key,
+                    "change": "added" if key in new else "removed",
+                    "changed_fields": None,
+                }
             elif fields := [field for field in new[key] if new[key][field] != old[key][field]]:
                 yield {**pair, "record_key": key, "change": "changed", "changed_fields": ",".join(fields)}
 
@@ -154,7 +169,9 @@ def _cleaned(rows, feed):
     unchecked = {"gln_company_address_code"}
     if feed == "company":
         unchecked |= {"fh_registration_nr", "fha_registration_nr", "auction_registration_nr"}
-    defaults = {cell: "0" for cell in ("postal_identification_code", "street_number") if not any(row[cell] for row in rows)}
+    defaults = {
+        cell: "0" for cell in ("postal_identification_code", "street_number") if not any(row[cell] for row in rows)
+    }
     for row in rows:
         expired = row["expiry_date"] is not None
         if feed == "location":
@@ -190,13 +207,17 @@ def _time_sheets(data_dir):
         rows = next(iter(sheets.values())) if sheets else {}
         upper = {col_no: name for col_no, name in texts(rows.get(9, {})).items() if "Unnamed" not in name}
         header = texts(rows.get(10, {})) | upper
-        person = next((name for name in ("Persoon", "Medewerker", "Naam", "User", "Gebruiker") if name in header.values()), None)
+        person = next(
+            (name for name in ("Persoon", "Medewerker", "Naam", "User", "Gebruiker") if name in header.values()), None
+        )
         entries = []
         for row_no in filter(lambda row_no: row_no > 10, rows):
             cells = by_header(header, texts(rows[row_no]))
             duration = by_header(header, rows[row_no]).get("Duur")
             seconds = duration and _seconds(*duration)
-            entries.append({"row_no": row_no, "person": cells.get(person), "task": cells.get("Taak"), "seconds": seconds})
+            entries.append(
+                {"row_no": row_no, "person": cells.get(person), "task": cells.get("Taak"), "seconds": seconds}
+            )
         obstacles = {
             "unreadable": not sheets,
             "no_duration": "Duur" not in header.values(),
@@ -232,4 +253,8 @@ def timesheet_workbook_report(data_dir):
             "color": colors[(management >= 200) + (management >= 300)],
             "sick_color": colors[(sick_pct >= 3) + (sick_pct >= 5)],
         }
-        yield {"item_id": item_id, "status": status, **(figures if status in ("ok", "empty") else dict.fromkeys(figures))}
+        yield {
+            "item_id": item_id,
+            "status": status,
+            **(figures if status in ("ok", "empty") else dict.fromkeys(figures)),
+        }

@@ -23,7 +23,9 @@ def _attachments(data_dir):
 
 
 def _gln_table(content):
-    lines = [line.rstrip(";").split(";") for line in re.split(r"\r?\n", (content or b"").decode(errors="replace")) if line]
+    lines = [
+        line.rstrip(";").split(";") for line in re.split(r"\r?\n", (content or b"").decode(errors="replace")) if line
+    ]
     if len(lines) < 3:
         return [], []
     header = [strip(field) for field in lines[0] + lines[1]]
@@ -35,7 +37,13 @@ def gln_file_cells(data_dir):
         header, lines = _gln_table(file["content"] if file["is_gln"] else None)
         for line_no, cells in enumerate(lines, start=1):
             for field_no, (field, value) in enumerate(zip(header, cells), start=1):
-                yield {**only(file, "message_id position"), "line_no": line_no, "field_no": field_no, "field": field, "value": value}
+                yield {
+                    **only(file, "message_id position"),
+                    "line_no": line_no,
+                    "field_no": field_no,
+                    "field": field,
+                    "value": value,
+                }
 
 
 def lenient(value):
@@ -70,7 +78,9 @@ def _feed_files(data_dir, which):
             continue
         header, table = _gln_table(file["content"])
         lines = [dict.fromkeys(GLN_FEED_FORMATS) | dict(zip(header[::-1], cells[::-1])) for cells in table]
-        unused = [cell for cell in ("postal_identification_code", "street_number") if not any(line[cell] for line in lines)]
+        unused = [
+            cell for cell in ("postal_identification_code", "street_number") if not any(line[cell] for line in lines)
+        ]
         for line_no, line in enumerate(lines, start=1):
             line.update({cell: lenient(line[cell]) for cell in DAMAGED_CELLS}, **dict.fromkeys(unused, "0"))
             line.update(
@@ -99,7 +109,9 @@ def gln_feed_clean(data_dir):
         "company_name street_number postal_identification_code country_prod_code sector_code "
         "gln_company_address_code change_date_time request_date_time"
     )
-    return [only(line, shown) for _, lines in _feed_files(data_dir, "selected") for line in lines if not line["expired"]]
+    return [
+        only(line, shown) for _, lines in _feed_files(data_dir, "selected") for line in lines if not line["expired"]
+    ]
 
 
 def gln_feed_findings(data_dir):
@@ -171,7 +183,7 @@ def _mutation_cells(data_dir):
         if file["folder"] != "mutations" or not file["is_table"]:
             continue
         if file["name"].lower().endswith(".csv"):
-            records = csv_records((utf8(file["content"]) or "").removeprefix("﻿"), ",")
+            records = csv_records((utf8(file["content"]) or "").removeprefix("\ufeff"), ",")
             rows = {
                 row_no: {col_no: ("text", cell) for col_no, cell in enumerate(record, start=1)}
                 for row_no, record in enumerate(records, start=1)
@@ -182,7 +194,14 @@ def _mutation_cells(data_dir):
         for row_no, cells in rows.items():
             for col_no, (kind, value) in cells.items():
                 if value and header.get(col_no):
-                    yield {**file, "row_no": row_no, "col_no": col_no, "header": header[col_no], "kind": kind, "value": value}
+                    yield {
+                        **file,
+                        "row_no": row_no,
+                        "col_no": col_no,
+                        "header": header[col_no],
+                        "kind": kind,
+                        "value": value,
+                    }
 
 
 def mutation_file_cells(data_dir):
@@ -210,7 +229,8 @@ def _merged(data_dir):
     mailboxes = defaultdict(lambda: defaultdict(dict))
     for cell in _mutation_cells(data_dir):
         if cell["selected"]:
-            mailboxes[cell["mailbox_id"]][cell["message_id"], cell["position"], cell["row_no"]].setdefault(cell["header"], cell)
+            row = mailboxes[cell["mailbox_id"]][cell["message_id"], cell["position"], cell["row_no"]]
+            row.setdefault(cell["header"], cell)
     for rows in mailboxes.values():
         filled = {header for cells in rows.values() for header in cells}
         kept = [

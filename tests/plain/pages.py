@@ -33,7 +33,9 @@ def _text(markup):
 def _certificate_pages(data_dir):
     for page in table_rows(data_dir, "fetched_pages"):
         if page["site"] == "certificates":
-            table = re.search(r"(?is)<table[^>]* id=.?organicOperatorCertificates.*?<tbody>(.*?)</tbody>", page["body"] or "")
+            table = re.search(
+                r"(?is)<table[^>]* id=.?organicOperatorCertificates.*?<tbody>(.*?)</tbody>", page["body"] or ""
+            )
             yield page, table and [cells for row in _elements("tr", table[1]) if (cells := _elements("td", row))]
 
 
@@ -50,7 +52,12 @@ def _operator_parts(operator):
     at = shape.find(".x.") + 1
     country = rest[at] if at else ""
     groups = ["", *(line for line in rest if line and line not in (name, country))]
-    return {"bedrijfsnaam": name, "adres": " ".join(filter(None, rest[:at])), "land": country, "groep_exploitanten": groups[-1]}
+    return {
+        "bedrijfsnaam": name,
+        "adres": " ".join(filter(None, rest[:at])),
+        "land": country,
+        "groep_exploitanten": groups[-1],
+    }
 
 
 def _listings(data_dir):
@@ -113,7 +120,9 @@ def certificate_company_match(data_dir):
             companies[_fold(row["company_name"])][row["gln"]] = _fold(row["postal_identification_code"])
     for row in certificate_register(data_dir):
         namesakes = companies[_fold(row["bedrijfsnaam"])]
-        confirmed = [gln for gln, postcode in namesakes.items() if len(postcode) >= 4 and postcode in _fold(row["adres"])]
+        confirmed = [
+            gln for gln, postcode in namesakes.items() if len(postcode) >= 4 and postcode in _fold(row["adres"])
+        ]
         yield {
             "reference": row["reference"],
             "match_level": "name_postcode" if confirmed else "name" if namesakes else "none",

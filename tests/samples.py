@@ -21,7 +21,12 @@ def gln_mail(*lines, header=GLN_HEADER, **fields):
 
 
 def mutation_mail(*attachments, **fields):
-    return {"folder": MUTATION_FEED.folder, "sender": sender(MUTATION_FEED.senders[0]), "attachments": list(attachments), **fields}
+    return {
+        "folder": MUTATION_FEED.folder,
+        "sender": sender(MUTATION_FEED.senders[0]),
+        "attachments": list(attachments),
+        **fields,
+    }
 
 
 def certificate(number, operator="", expires_on="", activities=()):

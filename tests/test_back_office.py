@@ -48,7 +48,8 @@ def test_the_command_line_names_a_missing_column_and_goes_on(spark, data, store)
     data.add("time_entries", {}, without=["duur"])
     data.add("registry_rows", {})
     jobs = ["company_registry_clean", "revenue_report", "timesheet_report"]
-    assert main(["back_office_run", "--input", data.path, "--output", store.root, "--run-date", "2025-01-31", "--jobs", *jobs]) == 1
+    folders = ["--input", data.path, "--output", store.root]
+    assert main(["back_office_run", *folders, "--run-date", "2025-01-31", "--jobs", *jobs]) == 1
     manifest = values(Store(spark, f"{store.root}/2025-01-31").read("manifest"), "job", "status", "error")
     assert [status for _, status, _ in manifest] == ["done", "failed", "failed"]
     assert manifest[2][2] == "time_entries lacks required column(s): duur"
@@ -56,5 +57,6 @@ def test_the_command_line_names_a_missing_column_and_goes_on(spark, data, store)
 
 def test_the_command_line_publishes_the_result_of_any_job(spark, data, store):
     data.add("mail_messages", gln_mail("9520000000004", sender=sender("other@auction.example")))
-    assert main(["gln_feed_report", "--input", data.path, "--output", store.root, "--senders", "Other@auction.example"]) == 0
+    folders = ["--input", data.path, "--output", store.root]
+    assert main(["gln_feed_report", *folders, "--senders", "Other@auction.example"]) == 0
     assert values(store.read("results/gln_feed_report"), "line_count") == [1]

@@ -130,7 +130,9 @@ def test_an_existing_code_list_is_left_untouched(spark, catalog, store):
 
 
 def test_product_records_are_upserted_once(spark, data, store):
-    data.add("products", {"change_date_time": "202501010000", "combined_product": "stored"}, {"combined_product": "undated"})
+    data.add(
+        "products", {"change_date_time": "202501010000", "combined_product": "stored"}, {"combined_product": "undated"}
+    )
     data.add(
         "fetched_pages",
         page("Product", {"product_id": 9, "change_date_time": "202501010000"}),
@@ -148,7 +150,9 @@ def test_product_records_are_upserted_once(spark, data, store):
     shown = ("product_id", "group_code", "combined_product")
     expected = [(1, None, "stored"), (2, 7, None), (3, None, None)]
     first = product_api_upsert(spark, data.path, store.root)
-    assert values(first, *shown, "action") == [(*row, action) for row, action in zip(expected, ["kept", "updated", "inserted"])]
+    assert values(first, *shown, "action") == [
+        (*row, action) for row, action in zip(expected, ["kept", "updated", "inserted"])
+    ]
     assert values(product_api_upsert(spark, data.path, store.root), "action") == ["kept"] * 3
     assert values(store.read("current_products"), *shown) == expected
     assert values(store.read("quarantine/product_records"), "record_no") == [5, 6]
@@ -156,7 +160,12 @@ def test_product_records_are_upserted_once(spark, data, store):
 
 def test_reclassification_publishes_only_moves(spark, catalog, store):
     def record(product_id, group, name):
-        return {"product_id": product_id, "group": {"code": group}, "combined_product": name, "change_date_time": "202501010000"}
+        return {
+            "product_id": product_id,
+            "group": {"code": group},
+            "combined_product": name,
+            "change_date_time": "202501010000",
+        }
 
     catalog.add("fetched_pages", page("Product", record(1, 1, "Rosa canina"), record(2, 4, None), record(99, 4, None)))
     changes = [(2, "moved", 101, 2, 107, 7), (99, "new", None, None, 107, 7)]
@@ -170,13 +179,21 @@ def test_workbooks_are_loaded_from_a_folder_and_faults_reported(spark, tmp_path,
     folder = tmp_path / "drop box"
     folder.mkdir()
     products = {3: [" Product-ID*", "Groepscode", "Gewas ID"], 4: [1, " 012.0", "007"], 6: ["2x", 5], 7: [None, " "]}
-    sheets = {"Product": products, "Soort": {3: ["Naam"], 4: ["canina"]}, "Geslacht": {3: ["Naam", "Latijnse geslachtsnaam"], 4: ["a"]}}
+    sheets = {
+        "Product": products,
+        "Soort": {3: ["Naam"], 4: ["canina"]},
+        "Geslacht": {3: ["Naam", "Latijnse geslachtsnaam"], 4: ["a"]},
+    }
     (folder / "Catalogus_1.xlsx").write_bytes(workbook(sheets))
     (folder / "Catalogus_2.xlsx").write_bytes(workbook(sheets)[:200])
     (folder / "catalogus_3.xlsx").write_bytes(workbook(sheets))
 
     rows = catalog_workbook_load(spark, str(folder), store.root, loose_files=True)
-    assert values(rows.drop("item_id")) == [(4, 1, 12, "007", "", "loaded"), (6, None, 5, "", "", "rejected"), (7, None, None, "", "", "loaded")]
+    assert values(rows.drop("item_id")) == [
+        (4, 1, 12, "007", "", "loaded"),
+        (6, None, 5, "", "", "rejected"),
+        (7, None, None, "", "", "loaded"),
+    ]
     assert values(store.read("products"), "row_no") == [4, 7]
     assert values(store.read("species"), "latin_species_name") == ["canina"]
     assert store.read("genera").isEmpty()
@@ -191,7 +208,8 @@ def test_lookup_files_are_read_despite_their_underscore(spark, tmp_path, store):
     for drive, bricks in {"a 100%": b"Brick_code; Match on x\r\n\r\n12.0;GS\r\nn.b.", "b": b"\xff"}.items():
         (tmp_path / "drives" / drive).mkdir(parents=True)
         (tmp_path / "drives" / drive / "_import_Bricks_With_Genus_Species.txt").write_bytes(bricks)
-    (tmp_path / "drives/b/_import_Groups_With_Genus_Species.txt").write_text('genus-species_name;Group_code;group_code\n"a;\nb";1;2')
+    groups = tmp_path / "drives/b/_import_Groups_With_Genus_Species.txt"
+    groups.write_text('genus-species_name;Group_code;group_code\n"a;\nb";1;2')
 
     catalog_lookup_load(spark, f"{tmp_path}/drives/*", store.root, loose_files=True)
     assert values(store.read("bricks"), "record_no", "brick_code", "match_on_x") == [(1, 12, "GS"), (2, None, "")]

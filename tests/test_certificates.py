@@ -3,7 +3,11 @@
 from datetime import date, datetime
 
 from glasshouse.plans.certificates.extraction import certificate_extract, certificate_page_audit
-from glasshouse.plans.certificates.register import certificate_activity_counts, certificate_company_match, certificate_register
+from glasshouse.plans.certificates.register import (
+    certificate_activity_counts,
+    certificate_company_match,
+    certificate_register,
+)
 from glasshouse.plans.registry.cleaning import GLN
 from tests.samples import certificate, certificate_page
 from tests.support import values
@@ -18,7 +22,9 @@ def test_operator_blocks_are_split(spark, data):
         " ": ("", "", "", ""),
     }
     data.add("fetched_pages", certificate_page(*(certificate("A", block) for block in blocks)))
-    parts = values(certificate_extract(spark, data.path), "row_no", "bedrijfsnaam", "adres", "land", "groep_exploitanten")
+    parts = values(
+        certificate_extract(spark, data.path), "row_no", "bedrijfsnaam", "adres", "land", "groep_exploitanten"
+    )
     assert [row[1:] for row in parts] == list(blocks.values())
 
 
@@ -39,7 +45,14 @@ def test_every_page_and_row_is_accounted_for(spark, data, store):
 
 
 def test_the_register_keeps_the_last_listing(spark, data, store):
-    expiries = {"A": "29/06/2025", "B": "30/06/2025", "C": "28/09/2025", "D": "29/09/2025", "E": "1/7/2025", "": "01/01/2030"}
+    expiries = {
+        "A": "29/06/2025",
+        "B": "30/06/2025",
+        "C": "28/09/2025",
+        "D": "29/09/2025",
+        "E": "1/7/2025",
+        "": "01/01/2030",
+    }
     data.add(
         "fetched_pages",
         certificate_page(*(certificate(number, expires_on=day) for number, day in expiries.items())),
@@ -52,22 +65,39 @@ def test_the_register_keeps_the_last_listing(spark, data, store):
 
 
 def test_activities_count_once_per_certificate(spark, data):
-    data.add("fetched_pages", certificate_page(certificate("A", activities=[" Import", "Import, import", " "]), certificate("B")))
+    data.add(
+        "fetched_pages",
+        certificate_page(certificate("A", activities=[" Import", "Import, import", " "]), certificate("B")),
+    )
     counts = values(certificate_activity_counts(spark, data.path), "country", "activity", "certificates")
     assert counts == [("onbekend", "Import", 1), ("onbekend", "import", 1), ("onbekend", "none", 1)]
 
 
 def test_a_postcode_in_the_address_confirms_a_namesake(spark, data):
-    companies = [("Acme B.V.", "9999 ZZ"), ("ACME BV", "1234ab"), ("Acme bv", "1234"), ("Short", "123"), ("...", "1234")]
+    companies = [
+        ("Acme B.V.", "9999 ZZ"),
+        ("ACME BV", "1234ab"),
+        ("Acme bv", "1234"),
+        ("Short", "123"),
+        ("...", "1234"),
+    ]
     data.add(
         "registry_rows",
         *(
-            {GLN: f"{index:013}", "change_date_time": "202401010000", "company_name": name, "postal_identification_code": postcode}
+            {
+                GLN: f"{index:013}",
+                "change_date_time": "202401010000",
+                "company_name": name,
+                "postal_identification_code": postcode,
+            }
             for index, (name, postcode) in enumerate(companies)
         ),
     )
     operators = {"A": "Acme, BV", "B": "Short", "C": "?"}
-    data.add("fetched_pages", certificate_page(*(certificate(key, f"{name}\n1234 AB 1234\n\nNL\n\nNo") for key, name in operators.items())))
+    data.add(
+        "fetched_pages",
+        certificate_page(*(certificate(key, f"{name}\n1234 AB 1234\n\nNL\n\nNo") for key, name in operators.items())),
+    )
     assert values(certificate_company_match(spark, data.path)) == [
         ("A", "name_postcode", f"{1:013}", 2),
         ("B", "name", f"{3:013}", 1),

@@ -20,7 +20,12 @@ def test_each_list_is_written_with_the_fields_it_has(spark, data, store):
     )
     for _ in range(2):
         leaves = api_code_list_import(spark, data.path, store.root)
-    assert values(leaves, "record_no", "field", "value") == [(1, "ID", "a, b"), (1, "id", "1"), (2, "by.name", "x"), (2, "fetch_id", "5")]
+    assert values(leaves, "record_no", "field", "value") == [
+        (1, "ID", "a, b"),
+        (1, "id", "1"),
+        (2, "by.name", "x"),
+        (2, "fetch_id", "5"),
+    ]
     marks = {"fetch_id": "1", "fetch_date": "20250302"}
     assert exported_csv(store, "exports/code_lists/CG") == [
         {**marks, "ID": "a, b", "by.name": "", "fetch_id (2)": "", "id (2)": "1"},
@@ -63,7 +68,11 @@ def test_a_list_is_complete_only_as_an_unbroken_chain_of_pages(spark, data):
     )
     lists = api_fetch_completeness(spark, data.path)
     assert lists.count() == len(CODE_LISTS) * len(complete + incomplete)
-    assert values(lists.where("complete"), "fetch_id", "pages", "refetched", "records") == [(0, 1, 0, 0), (1, 3, 0, 6), (2, 1, 1, 1)]
+    assert values(lists.where("complete"), "fetch_id", "pages", "refetched", "records") == [
+        (0, 1, 0, 0),
+        (1, 3, 0, 6),
+        (2, 1, 1, 1),
+    ]
 
 
 def test_the_newest_snapshot_is_loaded_by_date_not_by_name(spark, data, store):
@@ -121,6 +130,11 @@ def test_only_files_that_hang_from_a_root_are_listed(spark, data):
 
 def test_an_unreadable_workbook_is_quarantined(spark, data, store):
     good = workbook({"Sheet": {2: [None, 5]}})
-    data.add("drive_items", {"name": "good.XLSX", "content": good}, {"name": "cut.xlsx", "content": good[:99]}, {"name": "listed.xlsx"})
+    data.add(
+        "drive_items",
+        {"name": "good.XLSX", "content": good},
+        {"name": "cut.xlsx", "content": good[:99]},
+        {"name": "listed.xlsx"},
+    )
     assert values(workbook_cells(spark, data.path, store.root)) == [(1, 1, 2, 2, "Sheet", "number", "5")]
     assert values(store.read("quarantine/workbooks"), "item_id") == [2]

@@ -42,7 +42,9 @@ def test_workbook_cells_get_their_kind_and_stored_value():
         (styled(3, support.CUSTOM_NUMBER), ("number", "3")),
     ]
     shared = ["<r><rPr><b/></rPr><t>two </t></r><r><t>runs_x000D_</t></r><rPh><t>hint</t></rPh>"]
-    _, (_, _, row_no, cells, kinds, problem) = workbook_rows(workbook({"A": {4: [cell for cell, _ in cases]}}, shared), None)
+    _, (_, _, row_no, cells, kinds, problem) = workbook_rows(
+        workbook({"A": {4: [cell for cell, _ in cases]}}, shared), None
+    )
     assert (row_no, problem) == (4, None)
     assert list(zip(kinds, cells)) == [expected for _, expected in cases]
 
@@ -74,7 +76,10 @@ def test_a_damaged_workbook_gives_a_problem_and_no_rows():
         ("<table id=t><tr><td>a<td>b<tr><th>head<tr><td>c</table><table><tr><td>later", [["a", "b"], ["c"]]),
         ("<table id=t><thead><tr><td>h<tfoot><tr><td>f<tbody><tr><td>a</td>stray<td>cut off", [["a", "cut off"]]),
         ("<table id=t><tbody><tr><td>a<table><tr><td>in</td></tr></table>z</td><td>b", [["ainz", "b"]]),
-        ('<table title="x > id=t"><tr><td>no</table><table id="t"><tr><td title="1>0">1 < 2 &lt;b&gt;', [["1 < 2 <b>"]]),
+        (
+            '<table title="x > id=t"><tr><td>no</table><table id="t"><tr><td title="1>0">1 < 2 &lt;b&gt;',
+            [["1 < 2 <b>"]],
+        ),
         ("<table id=t></table><table id=t><tr><td>second", []),
         ("<script>'<table id=t><tr><td>x'</script><div id=t></div><table data-id=t id=tt><tr><td>no", None),
         (None, None),
@@ -91,8 +96,9 @@ def test_spans_are_listed_outermost_first():
 
 
 def test_json_leaves_keep_their_written_form():
-    body = '{"value": [{"A": {"b": {"c": 1.50}, "n": null}, "e": "", "t": true, "l": [1e3, {"x": "é"}], "s": "\\ud800"}, 7, {}]}'
-    leaves = {"A.b.c": "1.50", "e": "", "t": "true", "l": '[1e3,{"x":"é"}]', "s": "�"}
+    record = '{"A": {"b": {"c": 1.50}, "n": null}, "e": "", "t": true, "l": [1e3, {"x": "é"}], "s": "\\ud800"}'
+    body = f'{{"value": [{record}, 7, {{}}]}}'
+    leaves = {"A.b.c": "1.50", "e": "", "t": "true", "l": '[1e3,{"x":"é"}]', "s": "\ufffd"}
     assert page_leaves(body) == [(1, leaves, None), (3, {}, None)]
 
 

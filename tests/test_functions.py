@@ -24,7 +24,10 @@ def check(spark):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(check):
-    check(text.strip, {"\xa0a b　\n": "a b", "\t x": "x", "é ": "é", "﻿a": "﻿a", " ": "", "": "", None: None})
+    check(
+        text.strip,
+        {"\xa0a b\u3000\n": "a b", "\t x": "x", "é ": "é", "\ufeffa": "\ufeffa", " ": "", "": "", None: None},
+    )
 
 
 def test_the_kinds_of_missing_differ(check):
@@ -50,7 +53,9 @@ def test_decoding_agrees_with_python_on_random_bytes(check):
 
 
 def test_only_well_formed_base64_is_decoded(check):
-    check(encoding.from_base64, {"YQ==": b"a", "": b"", "YQ": None, "Y===": None, "YQ=a": None, "****": None, None: None})
+    check(
+        encoding.from_base64, {"YQ==": b"a", "": b"", "YQ": None, "Y===": None, "YQ=a": None, "****": None, None: None}
+    )
 
 
 def test_whole_numbers(check):
@@ -66,8 +71,22 @@ def test_money_rounds_half_up_and_drops_what_is_not_finite(check):
 
 def test_ratios_round_exact_halves_to_even(check):
     huge = 10**28
-    pairs = [(1, 8), (3, 8), (-1, 8), (-3, 8), (2, 3), (0, 5), (huge + 1, 8 * huge), (3 * huge - 1, 8 * huge), (1, 0), (1, -2)]
-    cases = {(Decimal(top), Decimal(bottom)): float(round(Fraction(top, bottom), 2)) if bottom > 0 else 0.0 for top, bottom in pairs}
+    pairs = [
+        (1, 8),
+        (3, 8),
+        (-1, 8),
+        (-3, 8),
+        (2, 3),
+        (0, 5),
+        (huge + 1, 8 * huge),
+        (3 * huge - 1, 8 * huge),
+        (1, 0),
+        (1, -2),
+    ]
+    cases = {
+        (Decimal(top), Decimal(bottom)): float(round(Fraction(top, bottom), 2)) if bottom > 0 else 0.0
+        for top, bottom in pairs
+    }
     check(numbers.rounded_ratio, cases, ["decimal(34,0)"] * 2)
 
 
@@ -77,13 +96,19 @@ def test_a_limit_belongs_to_the_band_above_it(check):
 
 
 def test_dates_must_be_real_and_in_exactly_their_form(check):
-    check(dates.compact_date, {"20240229": date(2024, 2, 29)} | dict.fromkeys(["20230229", "2024011", "00000101", " 20240101"]))
+    check(
+        dates.compact_date,
+        {"20240229": date(2024, 2, 29)} | dict.fromkeys(["20230229", "2024011", "00000101", " 20240101"]),
+    )
     check(dates.day_first_date, {"01/02/2025": date(2025, 2, 1)} | dict.fromkeys(["1/2/2025", "31/04/2025", "", None]))
     check(dates.short_date, {"311268": date(2068, 12, 31), "010169": date(1969, 1, 1), "310225": None, "nieuw1": None})
 
 
 def test_check_digit(check):
-    check(identifiers.has_valid_check_digit, {"9520000000004": True, "9520000000005": False, "952000000000x": False, None: False})
+    check(
+        identifiers.has_valid_check_digit,
+        {"9520000000004": True, "9520000000005": False, "952000000000x": False, None: False},
+    )
 
 
 def test_kvk_gets_a_single_zero(check):
@@ -91,10 +116,20 @@ def test_kvk_gets_a_single_zero(check):
 
 
 def test_identifier_repair(check):
-    cases = {"8,71378E+12": "8713780000000", "12,9": "12", "007": "7", " -0,5": "0", "1 000": "1000", "0e99999999999": "0"}
+    cases = {
+        "8,71378E+12": "8713780000000",
+        "12,9": "12",
+        "007": "7",
+        " -0,5": "0",
+        "1 000": "1000",
+        "0e99999999999": "0",
+    }
     untouched = ["abc", "", " ", "1e19", "1e99999999999", "NaN", ".", "1_000", None]
     check(identifiers.repaired_leniently, cases | {value: value for value in untouched})
-    check(identifiers.repaired_strictly, {"2,5E0": "2", "3,5e0": "4", "2,51E0": "3", "0,6E0": "1", "2.5E1": "2.5E1", "007": "007"})
+    check(
+        identifiers.repaired_strictly,
+        {"2,5E0": "2", "3,5e0": "4", "2,51E0": "3", "0,6E0": "1", "2.5E1": "2.5E1", "007": "007"},
+    )
 
 
 def test_identifier_repair_agrees_with_decimal_arithmetic(check):
@@ -106,7 +141,10 @@ def test_identifier_repair_agrees_with_decimal_arithmetic(check):
     def exponent():
         return generator.choice(["", f"E{generator.randint(-22, 22):+}", f"e{generator.randrange(4)}"])
 
-    samples = {generator.choice(["", "", "-", "+"]) + digits() + generator.choice(",,.") + digits() + exponent() for _ in range(2_000)}
+    samples = {
+        generator.choice(["", "", "-", "+"]) + digits() + generator.choice(",,.") + digits() + exponent()
+        for _ in range(2_000)
+    }
     samples |= {"9,223372036854775807E18", "9,223372036854775808E18", "-9,223372036854775808E18"}
     check(identifiers.repaired_leniently, {value: lenient(value) for value in samples})
     check(identifiers.repaired_strictly, {value: strict(value) for value in samples})

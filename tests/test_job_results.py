@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, run_sql
 JOB_NAMED = {job.__name__: job for job in JOBS}
 WITH_SQL = sorted(file.stem for file in Path(glasshouse.__file__).parent.rglob("*.sql") if file.stem in JOB_NAMED)
 BRUTE_FORCE = {
-    name: getattr(module, name) for module in (catalog, drives, mail, pages) for name in JOB_NAMED if hasattr(module, name)
+    name: getattr(module, name)
+    for module in (catalog, drives, mail, pages)
+    for name in JOB_NAMED
+    if hasattr(module, name)
 }
 
 # These estimate or learn; their own tests hold them to error bounds.

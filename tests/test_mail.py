@@ -16,15 +16,29 @@ FIRM, OTHER_FIRM = "9520000000004", "9520000000011"
 def test_a_strangers_newer_mail_displaces_a_good_one(spark, data):
     good = gln_mail(FIRM, message_id=1)
     data.add("mail_messages", good, good, gln_mail(FIRM, sender=sender(None), received_at=datetime(2025, 4, 1)))
-    assert values(mail_triage(spark, data.path), "message_id", "recency", "accepted", "selected") == [(1, 2, True, False), (3, 1, False, False)]
+    assert values(mail_triage(spark, data.path), "message_id", "recency", "accepted", "selected") == [
+        (1, 2, True, False),
+        (3, 1, False, False),
+    ]
     assert gln_feed_clean(spark, data.path).isEmpty()
 
 
 def test_attachments_are_stored_and_bad_ones_quarantined(spark, data, store):
-    files = [None, attachment(None, "x"), attachment("glnple.CSV", "abc"), {"name": "GLNPLE", "content_bytes": "**"}, attachment("a.pdf", "x")]
-    data.add("mail_messages", {"attachments": files}, {"attachments": files, "has_attachments": False}, {"attachments": None})
+    files = [
+        None,
+        attachment(None, "x"),
+        attachment("glnple.CSV", "abc"),
+        {"name": "GLNPLE", "content_bytes": "**"},
+        attachment("a.pdf", "x"),
+    ]
+    data.add(
+        "mail_messages", {"attachments": files}, {"attachments": files, "has_attachments": False}, {"attachments": None}
+    )
     unpacked = mail_attachments(spark, data.path, store.root)
-    assert values(unpacked, "position", "is_gln", "is_table", "last_gln", "size_bytes") == [(3, True, True, False, 3), (4, True, False, True, None)]
+    assert values(unpacked, "position", "is_gln", "is_table", "last_gln", "size_bytes") == [
+        (3, True, True, False, 3),
+        (4, True, False, True, None),
+    ]
     assert values(store.read("mail_attachments"), "content") == [None, b"abc"]
     assert values(store.read("quarantine/attachments"), "position", "reason") == [(4, "invalid base64")]
 
@@ -42,12 +56,23 @@ def test_the_feed_is_repaired_split_into_files_and_reported(spark, data, store,
     data.add("mail_messages", gln_mail(*lines), gln_mail("x", header="a\nstreet_number\n", mailbox_id=2))
 
     kept = gln_feed_clean(spark, data.path, store.root)
-    shown = ("line_no", "gln_code_requester", "sector_code", "chamber_registration_number", "street_number", "postal_identification_code")
+    shown = (
+        "line_no",
+        "gln_code_requester",
+        "sector_code",
+        "chamber_registration_number",
+        "street_number",
+        "postal_identification_code",
+    )
     assert values(kept, *shown) == [(1, "9520000000000", "1", "01234567", "", "0"), (2, "", None, "", "", "0")]
     assert len(exported_files(store, "exports/gln_import")) == 2
     assert exported_csv(store, "exports/gln_import", ";")[0]["other_cells"] == '{"note":"a note"}'
     assert values(store.read("gln_removed_registrations"), "line_no") == [3, 4]
-    assert values(store.read("gln_feed_findings"), "line_no", "field") == [(1, "expiry_date"), (3, "auction_registration_nr"), (3, "expiry_date")]
+    assert values(store.read("gln_feed_findings"), "line_no", "field") == [
+        (1, "expiry_date"),
+        (3, "auction_registration_nr"),
+        (3, "expiry_date"),
+    ]
     assert "gln_code_requester" in values(store.read("quarantine/gln_feed_files"), "reason")[0]
 
     assert values(gln_feed_report(spark, data.path, store.root)) == [(1, 1, 4, 2, " 3, ", 2)]
@@ -69,7 +94,7 @@ def test_only_newer_mail_revives_a_removed_gln(spark, store, tmp_path):
 
 
 def test_differently_shaped_files_are_merged(spark, data, store):
-    text = '﻿KvK,Bedrijfsnaam,Postcode,Landcode,postcode\n\n123,"A, ""B""",,NA,ignored\n, ,1234 AB\n'
+    text = '\ufeffKvK,Bedrijfsnaam,Postcode,Landcode,postcode\n\n123,"A, ""B""",,NA,ignored\n, ,1234 AB\n'
     sheet = {1: ["Bedrijfsnaam", "Straat"], 2: [42, "numeric name"], 4: ["C", "Dijk"]}
     unreadable = [
         attachment("latin.csv", b"Bedrijfsnaam\n\xe9"),
@@ -86,19 +111,33 @@ def test_differently_shaped_files_are_merged(spark, data, store):
         (1, 2, 'A, "B"', "0123", None, "0", "NA", ""),
         (2, 4, "C", "", "Dijk", "0", None, ""),
     ]
-    assert [list(row) for row in exported_csv(store, "exports/mutation_import_20250630")] == [list(MUTATION_COLUMNS)] * 2
+    assert [
+        list(row) for row in exported_csv(store, "exports/mutation_import_20250630")
+    ] == [list(MUTATION_COLUMNS)] * 2
     reasons = values(store.read("quarantine/merged_mutation_files"), "reason")
     assert reasons == ["has none of the sheets ['Mutaties']", "invalid UTF-8", "invalid base64"]
     assert values(store.read("mailboxes_without_mutations"), "mailbox_id") == [2]
 
 
 def test_mutations_update_the_master_cell_by_cell(spark, data, store):
-    data.add("registry_rows", {GLN: FIRM, "change_date_time": "202401010000", "company_name": "Old", "street_name": "Dijk", "city_name": "Veen"})
+    data.add(
+        "registry_rows",
+        {
+            GLN: FIRM,
+            "change_date_time": "202401010000",
+            "company_name": "Old",
+            "street_name": "Dijk",
+            "city_name": "Veen",
+        },
+    )
     text = f"GLN,Bedrijfsnaam,Plaats\n{FIRM},Overtaken,Dam\n{FIRM},New, \n{OTHER_FIRM},Fresh,Zande\n952,Lost\n"
     data.add("mail_messages", mutation_mail(attachment("a.csv", text)))
     shown = ("gln", "company_name", "street_name", "city_name")
     merged = mutation_master_merge(spark, data.path, store.root)
-    assert values(merged, *shown, "action") == [(FIRM, "New", "Dijk", "Veen", "updated"), (OTHER_FIRM, "Fresh", None, "Zande", "inserted")]
+    assert values(merged, *shown, "action") == [
+        (FIRM, "New", "Dijk", "Veen", "updated"),
+        (OTHER_FIRM, "Fresh", None, "Zande", "inserted"),
+    ]
     assert values(store.read("quarantine/mutation_rows"), "bedrijfsnaam") == ["Lost"]
 
     mutation_merge(spark, data.path, store.root)

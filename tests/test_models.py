@@ -56,22 +56,36 @@ def test_expected_prices_beat_the_median(spark, data_dir, store):
     assert values(store.read("reports/price_model_error")) == [pytest.approx((len(test), error, baseline), rel=0.01)]
 
     unseen = spark.sql("SELECT 1 subscription_id, 'new' naam_dienst, 'new' relatietype, 'new' landcode")
-    assert values(with_expected_price(unseen, store.read(PRICE_MODEL)), "expected_price") == [pytest.approx(usual, rel=0.05)]
+    assert values(with_expected_price(unseen, store.read(PRICE_MODEL)), "expected_price") == [
+        pytest.approx(usual, rel=0.05)
+    ]
 
 
 def test_no_price_is_expected_without_training_rows(spark, data):
     data.add("subscriptions", {"netto_prijs": -1.0}, {"netto_prijs": float("nan")})
-    assert values(subscription_price_model(spark, data.path)) == [(1, None, "estimate", None), (2, None, "estimate", None)]
+    assert values(subscription_price_model(spark, data.path)) == [
+        (1, None, "estimate", None),
+        (2, None, "estimate", None),
+    ]
 
 
 def test_planted_anomalies_rank_first(spark, data):
     generator = random.Random(10)
 
     def delivery(delivery_id, size, **cells):
-        return [{"delivery_id": delivery_id, "city_name": generator.choice(["Veen"] * 9 + [None]), **cells} for _ in range(size)]
+        return [
+            {"delivery_id": delivery_id, "city_name": generator.choice(["Veen"] * 9 + [None]), **cells}
+            for _ in range(size)
+        ]
 
     usual = [row for delivery_id in range(40) for row in delivery(delivery_id, generator.randint(20, 40))]
-    data.add("registry_rows", *usual, *delivery(50, 30, city_name=" "), *delivery(51, 30, **{KVK: "1,2E+7"}), *delivery(52, 900))
+    data.add(
+        "registry_rows",
+        *usual,
+        *delivery(50, 30, city_name=" "),
+        *delivery(51, 30, **{KVK: "1,2E+7"}),
+        *delivery(52, 900),
+    )
     scores = delivery_anomaly_scores(spark, data.path)
     expected = [(50, "blank_city_name"), (51, "rows_with_type_findings"), (52, "log_row_count")]
     assert values(scores.where("position <= 3"), "delivery_id", "measure") == expected
@@ -82,7 +96,8 @@ def test_agreement_counts_equal_those_of_all_pairs(spark):
     generator = random.Random(11)
     rows = [tuple(generator.choices([None, "a", "a", "b"], k=3)) for _ in range(60)]
     patterns = Counter(
-        sum(2**bit for bit in range(3) if one[bit] is not None and one[bit] == other[bit]) for one, other in combinations(rows, 2)
+        sum(2**bit for bit in range(3) if one[bit] is not None and one[bit] == other[bit])
+        for one, other in combinations(rows, 2)
     )
     counted = pairs_per_pattern(spark.createDataFrame(rows, "x string, y string, z string"), ["x", "y", "z"])
     assert counted.tolist() == [patterns[pattern] for pattern in range(8)]
@@ -102,7 +117,12 @@ def test_damaged_records_are_linked_to_their_firm(spark, data, store):
             name = "Kwekerij " + "".join(generator.choices("abcdefghiklmnoprstuv", k=9))
         gln, postcode = with_check_digit(firm), f"{2000 + firm} AB"
         kvk = "12345678" if firm % 3 == 0 else f"0{generator.randrange(10**6, 10**7)}"
-        address = {"street_name": "Dijk", "street_number": "7", "postal_identification_code": postcode, "city_name": "Veen"}
+        address = {
+            "street_name": "Dijk",
+            "street_number": "7",
+            "postal_identification_code": postcode,
+            "city_name": "Veen",
+        }
         registry.append({GLN: gln, KVK: f"{kvk}.0", "company_name": f"{name} B.V.", **address})
         lines.append(f"{gln};;;;{kvk.lstrip('0')};7;{name.upper()}")
         mutations.append(f'"9,52E+12",{name} BV,{kvk},7,{postcode.lower()}')
@@ -114,7 +134,10 @@ def test_damaged_records_are_linked_to_their_firm(spark, data, store):
     firms = company_record_linkage(spark, data.path, store.root)
     firm_of = dict(values(store.read("firm_links"), "record_id", "firm_id"))
     found = [
-        {firm_of[record] for record in (f"registry/{n}", f"gln_feed/1/{n}", f"mutation/2/1/{n + 1}", f"certificate/1/{n}")}
+        {
+            firm_of[record]
+            for record in (f"registry/{n}", f"gln_feed/1/{n}", f"mutation/2/1/{n + 1}", f"certificate/1/{n}")
+        }
         for n in range(1, 151)
     ]
     assert all(len(ids) == 1 for ids in found) and len(set.union(*found)) == 150

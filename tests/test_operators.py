@@ -96,7 +96,9 @@ def test_latest_rows_are_picked_before_the_shuffle(spark):
 def test_climb_handles_long_chains_missing_parents_and_rings(table):
     chain = [(node, node - 1 if node else None) for node in range(40)]
     odd_ones = [(50, 99), (51, 50), (60, 61), (61, 60), (62, 61), (70, 70)]
-    walks = climb(table(((node, parent, str(node)) for node, parent in chain + odd_ones), "node int, parent int, path string"))
+    walks = climb(
+        table(((node, parent, str(node)) for node, parent in chain + odd_ones), "node int, parent int, path string")
+    )
     assert values(walks, "node", "outcome", "top", "depth", "path") == [
         *((node, "root", 0, node, "/".join(map(str, range(node + 1)))) for node in range(40)),
         (50, "dangling", 50, 0, "50"),
@@ -125,7 +127,9 @@ def test_similarity_join_finds_exactly_the_similar_pairs(table, threshold):
 
 def test_member_pairs_lists_each_pair_once(table):
     members = table(((index, "common" if index < 10 else "rare") for index in range(12)), "id int, text string")
-    text_pairs = table([("common", "common", 1.0), ("rare", "common", 0.9)], "text_a string, text_b string, similarity double")
+    text_pairs = table(
+        [("common", "common", 1.0), ("rare", "common", 0.9)], "text_a string, text_b string, similarity double"
+    )
     expected = [(a, b, 1.0 if b < 10 else 0.9) for a, b in combinations(range(12), 2) if a < 10]
     assert values(member_pairs(members, text_pairs)) == expected
 
@@ -133,8 +137,12 @@ def test_member_pairs_lists_each_pair_once(table):
 @pytest.mark.parametrize("limit", [1, 2, 3])
 def test_edit_distance_join_misses_nothing(spark, limit):
     generator = random.Random(limit)
-    words, terms = ({"".join(generator.choices("abÉ", k=generator.randint(1, 9))) for _ in range(120)} for _ in range(2))
-    found = within_edit_distance(spark.createDataFrame(zip(words), "word string"), spark.createDataFrame(zip(terms), "term string"), limit)
+    words, terms = (
+        {"".join(generator.choices("abÉ", k=generator.randint(1, 9))) for _ in range(120)} for _ in range(2)
+    )
+    found = within_edit_distance(
+        spark.createDataFrame(zip(words), "word string"), spark.createDataFrame(zip(terms), "term string"), limit
+    )
     every_pair = ((word, term, edit_distance(word, term)) for word in words for term in terms)
     assert set(values(found)) == {pair for pair in every_pair if pair[2] <= limit}
 
@@ -153,7 +161,9 @@ def test_box_plots_agree_with_numpy(table):
     generator = random.Random(6)
     samples = {size: [int(generator.paretovariate(1.5) * 10) for _ in range(size)] for size in (1, 2, 3, 4, 5, 6, 200)}
     samples[0] = [2, 2, 2, 4, 4, 4, 4, 7, 8]
-    frequencies = ((key, Decimal(value), count) for key, sample in samples.items() for value, count in Counter(sample).items())
+    frequencies = (
+        (key, Decimal(value), count) for key, sample in samples.items() for value, count in Counter(sample).items()
+    )
     expected = []
     for key, sample in sorted(samples.items()):
         q1, median, q3 = np.percentile(sample, [25, 50, 75]).tolist()
@@ -163,6 +173,9 @@ def test_box_plots_agree_with_numpy(table):
 
 
 def test_union_matches_columns_by_name(spark):
-    assert values(union_all([spark.sql("SELECT 1 a, 2 b"), spark.sql("SELECT 3 b, 4 c")])) == [(None, 3, 4), (1, 2, None)]
+    assert values(union_all([spark.sql("SELECT 1 a, 2 b"), spark.sql("SELECT 3 b, 4 c")])) == [
+        (None, 3, 4),
+        (1, 2, None),
+    ]
     with pytest.raises(ValueError, match="nothing to unite"):
         union_all([])

@@ -35,7 +35,14 @@ def test_companies_are_checked_before_and_after_cleaning(spark, data, store):
         "registry_rows",
         {"fh_registration_nr": "007", "expiry_date": "so;on", "sector_code": "xx"},
         {"fh_registration_nr": "007", KVK: "12345678.0", "company_role_code": "12"},
-        {"fh_registration_nr": "007", "delivery_id": 2, GLN: "", "street_name": "", "street_number": " ", "city_name": "X"},
+        {
+            "fh_registration_nr": "007",
+            "delivery_id": 2,
+            GLN: "",
+            "street_name": "",
+            "street_number": " ",
+            "city_name": "X",
+        },
     )
     cleaned = company_registry_clean(spark, data.path, store.root)
     assert values(cleaned.drop("delivery_id", GLN, "company_name")) == [
@@ -56,7 +63,11 @@ def test_companies_are_checked_before_and_after_cleaning(spark, data, store):
 
 def test_field_findings_go_by_code_points_and_unicode_digits(spark, data):
     cells = ["１２３４５６７８", "12345678.0", ".0", "1.0.0", "123\n", "123456789"]
-    data.add("registry_rows", *({KVK: cell, "source_row": 7, "country_name_code": "𝒶é€"} for cell in cells), {KVK: "x", "feed": "other"})
+    data.add(
+        "registry_rows",
+        *({KVK: cell, "source_row": 7, "country_name_code": "𝒶é€"} for cell in cells),
+        {KVK: "x", "feed": "other"},
+    )
     assert values(registry_field_findings(spark, data.path), "row_id", "message") == [
         (4, f"{KVK}[row 7]: invalid (N): '1.0'"),
         (5, f"{KVK}[row 7]: invalid (N): '123\n'"),
@@ -64,7 +75,9 @@ def test_field_findings_go_by_code_points_and_unicode_digits(spark, data):
     ]
 
 
-@pytest.mark.parametrize(("job", "table"), [(company_registry_clean, "companies"), (location_registry_split, "locations")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(company_registry_clean, "companies"), (location_registry_split, "locations")]
+)
 def test_only_a_needed_column_must_be_present(spark, data, store, tmp_path, job, table):
     data.add("registry_rows", {}, {"feed": "location"}, without=["coc_branch_number"])
     assert job(spark, data.path, store.root).count() == 1
@@ -78,16 +91,33 @@ def test_only_a_needed_column_must_be_present(spark, data, store, tmp_path, job,
 def test_locations_get_a_default_only_where_a_whole_delivery_is_empty(spark, data, store):
     rows = [(1, None, None), (1, "", ""), (2, None, "20991231"), (2, " ", None)]
     names = ("delivery_id", "postal_identification_code", "expiry_date")
-    data.add("registry_rows", *({"feed": "location", **dict(zip(names, row))} for row in rows), {"postal_identification_code": "1"})
+    data.add(
+        "registry_rows",
+        *({"feed": "location", **dict(zip(names, row))} for row in rows),
+        {"postal_identification_code": "1"},
+    )
     split = location_registry_split(spark, data.path, store.root)
-    assert values(split, "row_id", "postal_identification_code", "status") == [(1, "0", "in"), (2, "0", "uit"), (3, None, "uit"), (4, " ", "in")]
+    assert values(split, "row_id", "postal_identification_code", "status") == [
+        (1, "0", "in"),
+        (2, "0", "uit"),
+        (3, None, "uit"),
+        (4, " ", "in"),
+    ]
     assert spark.read.parquet(f"{store.folders('locations')[0]}/status=uit").count() == 2
 
 
 @pytest.fixture
 def two_days(data):
-    names = ["bedrijfscoderingen_20250303", "locatiecoderingen_20250303", "BEDRIJFSCODERINGEN_20250304", "locatiecoderingen_20250304"]
-    data.add("drive_items", *({"name": f"{name}.xlsx"} for name in [*names, "locatiecoderingen_20250305", "bedrijfscoderingen_20250230"]))
+    names = [
+        "bedrijfscoderingen_20250303",
+        "locatiecoderingen_20250303",
+        "BEDRIJFSCODERINGEN_20250304",
+        "locatiecoderingen_20250304",
+    ]
+    data.add(
+        "drive_items",
+        *({"name": f"{name}.xlsx"} for name in [*names, "locatiecoderingen_20250305", "bedrijfscoderingen_20250230"]),
+    )
     data.add(
         "registry_rows",
         {"delivery_id": 1, KVK: "x"},
@@ -100,22 +130,36 @@ def two_days(data):
 
 def test_rerunning_one_day_replaces_only_that_day(spark, two_days, store):
     counts = registry_daily_delivery(spark, two_days.path, store.root)
-    assert values(counts.where("row_count > 0"), "run_date", "dataset", "row_count") == [(MONDAY, "company", 2), (MONDAY, "uit", 1), (TUESDAY, "company", 1)]
+    assert values(counts.where("row_count > 0"), "run_date", "dataset", "row_count") == [
+        (MONDAY, "company", 2),
+        (MONDAY, "uit", 1),
+        (TUESDAY, "company", 1),
+    ]
     assert counts.count() == 6
 
     two_days.add("drive_items", {"item_id": 7, "name": "bedrijfscoderingen_20250304.v2.xlsx"})
     two_days.add("registry_rows", {"delivery_id": 7})
     for _ in range(2):
         assert registry_daily_delivery(spark, two_days.path, store.root, run_date=TUESDAY).count() == 3
-    assert values(store.read("daily_registry"), "run_date", "row_id") == [(MONDAY, 1), (MONDAY, 2), (MONDAY, 3), (TUESDAY, 5)]
+    assert values(store.read("daily_registry"), "run_date", "row_id") == [
+        (MONDAY, 1),
+        (MONDAY, 2),
+        (MONDAY, 3),
+        (TUESDAY, 5),
+    ]
     assert values(store.read("incomplete_delivery_days")) == [(1, date(2025, 3, 5), "company")]
 
 
 def test_error_report_lists_messages_in_bounded_parts(spark, two_days, store, monkeypatch):
     monkeypatch.setattr("glasshouse.sinks.files.ENTRIES_PER_PART", 1)
-    assert values(registry_error_report(spark, two_days.path, store.root)) == [(1, MONDAY, 2, 0, 2), (1, TUESDAY, 0, 0, 0)]
+    assert values(registry_error_report(spark, two_days.path, store.root)) == [
+        (1, MONDAY, 2, 0, 2),
+        (1, TUESDAY, 0, 0, 0),
+    ]
     documents = exported_json(store, "reports/registry_errors/all")
-    assert sorted((doc["run_date"], doc["part"], doc["total"], doc["errors_company"], doc["errors_location"]) for doc in documents) == [
+    assert sorted(
+        (doc["run_date"], doc["part"], doc["total"], doc["errors_company"], doc["errors_location"]) for doc in documents
+    ) == [
         ("2025-03-03", 1, 2, [f"{KVK}[row 0]: invalid (N): 'x'"], []),
         ("2025-03-03", 2, 2, [f"{KVK}[row 1]: invalid (N): 'y'"], []),
         ("2025-03-04", 1, 0, [], []),
@@ -123,7 +167,14 @@ def test_error_report_lists_messages_in_bounded_parts(spark, two_days, store, mo
 
 
 def test_a_day_is_held_back_if_one_workbook_is_unusable(spark, tmp_path, store):
-    companies = workbook({"Blad": {1: [name.upper() for name in NEEDED_CELLS["company"]], 3: [FIRM, "Dijk", 1, "X", "Y", "z", 7, 20250101]}})
+    companies = workbook(
+        {
+            "Blad": {
+                1: [name.upper() for name in NEEDED_CELLS["company"]],
+                3: [FIRM, "Dijk", 1, "X", "Y", "z", 7, 20250101],
+            }
+        }
+    )
     locations = workbook({"Blad": {1: [*NEEDED_CELLS["location"], "other"], 2: [None, 5], 3: [None, None, "x"]}})
     files = {
         "bedrijfscoderingen_20250303.xlsx": companies,
@@ -150,22 +201,37 @@ def test_a_day_is_held_back_if_one_workbook_is_unusable(spark, tmp_path, store):
 def test_resent_files_are_compared_as_bags(spark, data):
     data.add("drive_items", *[{"name": "bedrijfscoderingen_20250303.xlsx"}] * 3)
     old, new = ["same"] * 3 + [None], ["same", ""]
-    data.add("registry_rows", *({"company_name": name} for name in old), *({"company_name": name, "delivery_id": 3} for name in new))
+    data.add(
+        "registry_rows",
+        *({"company_name": name} for name in old),
+        *({"company_name": name, "delivery_id": 3} for name in new),
+    )
     assert values(registry_resend_diff(spark, data.path)) == [(1, "company", 3, 1, 3, 1), (2, "company", 3, 0, 0, 2)]
 
 
 def test_a_late_row_never_overwrites_a_newer_one(spark, data, store):
-    data.add("registry_rows", change("202406010000", "newest", delivered_at=datetime(2024, 6, 1)), change("2024", "no time"), {GLN: f"{FIRM} "})
+    data.add(
+        "registry_rows",
+        change("202406010000", "newest", delivered_at=datetime(2024, 6, 1)),
+        change("2024", "no time"),
+        {GLN: f"{FIRM} "},
+    )
     registry_master_upsert(spark, data.path, store.root)
     data.add("registry_rows", change("202401010000", "late"), change("202401010000", "other", **{GLN: "9520000000011"}))
     for _ in range(2):
         assert values(registry_master_upsert(spark, data.path, store.root), "company_name") == ["newest", "other"]
-    assert values(store.read("quarantine/registry_rows"), "row_id", "reason") == [(2, "change time is not 12 digits"), (3, "GLN is not 13 digits")]
+    assert values(store.read("quarantine/registry_rows"), "row_id", "reason") == [
+        (2, "change time is not 12 digits"),
+        (3, "GLN is not 13 digits"),
+    ]
 
 
 def test_history_puts_late_rows_in_their_place(spark, data, store):
     times = [f"20240{month}010000" for month in range(1, 6)]
-    data.add("registry_rows", *(change(times[index], name) for index, name in [(0, None), (1, None), (4, None), (2, ""), (3, "")]))
+    data.add(
+        "registry_rows",
+        *(change(times[index], name) for index, name in [(0, None), (1, None), (4, None), (2, ""), (3, "")]),
+    )
     registry_history(spark, data.path, store.root)
     assert values(store.read("registry_history"), "version", "company_name", "valid_from", "valid_to", "row_count") == [
         (1, None, times[0], times[2], 2),
@@ -177,7 +243,9 @@ def test_history_puts_late_rows_in_their_place(spark, data, store):
 def test_contracts_see_the_registry_as_of_their_start_date(spark, data):
     data.add("registry_rows", change("202503032359", "first"), change("202503032400", "second", expiry_date=""))
     starts = [(FIRM, 2), (FIRM, 3), (FIRM, 4), (FIRM, None), ("9520000000011", None), (" ", 3)]
-    data.add("subscriptions", *({"relatie_gln": gln, "startdatum": day and datetime(2025, 3, day)} for gln, day in starts))
+    data.add(
+        "subscriptions", *({"relatie_gln": gln, "startdatum": day and datetime(2025, 3, day)} for gln, day in starts)
+    )
     assert [row[1:] for row in values(subscription_registry_check(spark, data.path))] == [
         ("not_yet_known", None, None),
         ("active", 1, "first"),
@@ -205,6 +273,10 @@ def test_a_new_month_extends_the_stored_sketches(spark, data, store, tmp_path):
     data.add("registry_rows", {GLN: FIRM}, {GLN: "9520000000011"})
     registry_distinct_approx(spark, data.path, store.root)
     april = DataFolder(tmp_path / "april")
-    april.add("registry_rows", *({GLN: gln, "delivered_at": datetime(2025, 4, 1)} for gln in (FIRM, "9520000000028")), {GLN: FIRM})
+    april.add(
+        "registry_rows",
+        *({GLN: gln, "delivered_at": datetime(2025, 4, 1)} for gln in (FIRM, "9520000000028")),
+        {GLN: FIRM},
+    )
     estimates = registry_distinct_approx(spark, april.path, store.root, first_month=date(2025, 4, 15))
     assert values(estimates) == [("company", "2025-03", 2, 2, 2), ("company", "2025-04", 2, 2, 3)]

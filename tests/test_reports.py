@@ -20,8 +20,13 @@ def test_the_revenue_document(spark, data, store):
     prices = [10.005, float("nan"), None, *[20.0] * 12]
     data.add(
         "subscriptions",
-        *({"naam_dienst": "Big", "netto_prijs": price, "relatietype": " Kweker\xa0", "landcode": "NL"} for price in prices),
-        *[{"naam_dienst": "Small", "netto_prijs": 15.0, "relatietype": "overig", "startdatum": datetime(2025, 1, 31)}] * 14,
+        *(
+            {"naam_dienst": "Big", "netto_prijs": price, "relatietype": " Kweker\xa0", "landcode": "NL"}
+            for price in prices
+        ),
+        *[
+            {"naam_dienst": "Small", "netto_prijs": 15.0, "relatietype": "overig", "startdatum": datetime(2025, 1, 31)}
+        ] * 14,
     )
     revenue_report(spark, data.path, store.root, generated_at=datetime(2025, 7, 1, 8))
     [document] = exported_json(store, "reports/revenue")
@@ -35,7 +40,12 @@ def test_the_revenue_document(spark, data, store):
         "nieuw_per_maand": {"2025-01": 14, "NaT": 15},
         "totaal_per_relatietype": {"kweker": 400_250.01, "handelaar": 0, "softwareleverancier": 0},
     }
-    assert (len(histogram["bins"]), histogram["bins"][1], histogram["freq"][-1], sum(histogram["freq"])) == (31, 10.34, 12, 27)
+    assert (
+        len(histogram["bins"]),
+        histogram["bins"][1],
+        histogram["freq"][-1],
+        sum(histogram["freq"]),
+    ) == (31, 10.34, 12, 27)
     assert len(exported_json(store, "reports/revenue_box_plot_prices")) == 13
 
 
@@ -80,18 +90,40 @@ def test_the_time_sheet_document(spark, data, store):
 
 
 def test_tasks_are_ranked_by_their_exact_sum(spark, data):
-    data.add("time_entries", entry("B", "0.1h"), entry("B", "0.2h"), entry("A", "0.3h"), entry("C", "1081s"), entry("D", "450s"))
-    assert values(hours_per_task(spark, data.path), "position", "taak", "hours") == [(1, "C", 0.3), (2, "A", 0.3), (3, "B", 0.3), (4, "D", 0.12)]
+    data.add(
+        "time_entries",
+        entry("B", "0.1h"),
+        entry("B", "0.2h"),
+        entry("A", "0.3h"),
+        entry("C", "1081s"),
+        entry("D", "450s"),
+    )
+    assert values(hours_per_task(spark, data.path), "position", "taak", "hours") == [
+        (1, "C", 0.3),
+        (2, "A", 0.3),
+        (3, "B", 0.3),
+        (4, "D", 0.12),
+    ]
 
 
 def test_a_weekend_does_not_break_a_spell(spark, data):
     friday, monday, wednesday = date(2025, 2, 28), date(2025, 3, 3), date(2025, 3, 5)
-    data.add("time_entries", *(entry("Ziek", "8h", datum=day) for day in (friday, monday, monday)), entry("ziek", "?", datum=wednesday))
-    assert values(sickness_spells(spark, data.path)) == [("Ann", friday, monday, 1, 2, 24), ("Ann", wednesday, wednesday, 2, 1, 0)]
+    data.add(
+        "time_entries",
+        *(entry("Ziek", "8h", datum=day) for day in (friday, monday, monday)),
+        entry("ziek", "?", datum=wednesday),
+    )
+    assert values(sickness_spells(spark, data.path)) == [
+        ("Ann", friday, monday, 1, 2, 24),
+        ("Ann", wednesday, wednesday, 2, 1, 0),
+    ]
 
 
 def test_the_trend_covers_calendar_months(spark, data):
-    data.add("time_entries", *(entry(task, "1h", datum=date(2025, month, 1)) for task, month in [("Ziek", 1), ("Werk", 3), ("Werk", 4)]))
+    data.add(
+        "time_entries",
+        *(entry(task, "1h", datum=date(2025, month, 1)) for task, month in [("Ziek", 1), ("Werk", 3), ("Werk", 4)]),
+    )
     trend = values(sickness_monthly_trend(spark, data.path), "month", "sick_pct_3m", "color")
     assert trend == [("2025-01", 100, "rood"), ("2025-03", 50, "groen"), ("2025-04", 0, "groen")]
 
@@ -104,13 +136,23 @@ def test_time_sheet_workbooks_get_a_status(spark, data, store):
         {9: ["Taak"], 11: ["Ziek"]},
         {9: ["Duur"], 11: ["1h"]},
     ]
-    data.add("drive_items", *({"name": "Rapport 1.xlsx", "content": workbook({"Rapport": rows})} for rows in sheets), {"name": "Rapport 2.xlsx"})
+    data.add(
+        "drive_items",
+        *({"name": "Rapport 1.xlsx", "content": workbook({"Rapport": rows})} for rows in sheets),
+        {"name": "Rapport 2.xlsx"},
+    )
     assert values(timesheet_workbook_rows(spark, data.path)) == [(1, 11, "Ann", "Ziek", 36), (1, 13, None, None, None)]
     assert values(timesheet_workbook_report(spark, data.path, store.root)) == [
         (1, "ok", 2, 1, 36, 36, 100, "groen", "rood"),
         (2, "empty", 0, 0, 0, 0, 0, "groen", "groen"),
-        *((item_id, status, *[None] * 7) for item_id, status in [(3, "no_duration"), (4, "no_task"), (5, "unreadable")]),
+        *(
+            (item_id, status, *[None] * 7)
+            for item_id, status in [(3, "no_duration"), (4, "no_task"), (5, "unreadable")]
+        ),
     ]
     documents = exported_json(store, "reports/timesheet_workbooks")
-    assert sorted((doc["item_id"], doc["per_task"], len(doc["panels"])) for doc in documents) == [(1, {"Ziek": 36}, 5), (2, {}, 0)]
+    assert sorted((doc["item_id"], doc["per_task"], len(doc["panels"])) for doc in documents) == [
+        (1, {"Ziek": 36}, 5),
+        (2, {}, 0),
+    ]
     assert values(store.read("quarantine/timesheet_workbooks"), "item_id") == [3, 4, 5]

@@ -72,7 +72,9 @@ def test_upserts_write_only_changes_and_are_merged_now_and_then(spark, store, mo
 
 def test_merging_keeps_the_newest_version_in_any_order(spark, store):
     for batch in ([("a", 2), ("b", 1)], [("a", 1), ("b", 3), ("b", 2)], [("a", 2), ("b", 1)]):
-        merged = merge_latest(store, "latest", spark.createDataFrame(batch, "key string, version int"), ["key"], ["version"])
+        merged = merge_latest(
+            store, "latest", spark.createDataFrame(batch, "key string, version int"), ["key"], ["version"]
+        )
     assert values(merged) == [("a", 2), ("b", 3)]
     assert spark.read.parquet(store.folders("latest")[-1]).isEmpty()
 
@@ -87,7 +89,10 @@ def test_csv_survives_a_round_trip(spark, store):
 
 def test_exported_lines_are_escaped_and_never_quoted(spark):
     rows = spark.createDataFrame([('a;"b"\\\r\n', None, 7), (" plain ", "", -1)], "a string, b string, c int")
-    assert values(rows.select(escaped_line(rows.columns).alias("line")), "line") == [" plain ;;-1", 'a\\;\\"b\\"\\\\\\\r\\\n;;7']
+    assert values(rows.select(escaped_line(rows.columns).alias("line")), "line") == [
+        " plain ;;-1",
+        'a\\;\\"b\\"\\\\\\\r\\\n;;7',
+    ]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -39,8 +39,12 @@ def three_arrivals(rows, together):
     return arrivals
 
 
-@pytest.mark.parametrize(("job", "table", "together", "side_tables"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS])
-def test_a_restarted_stream_adds_nothing_twice(spark, data_dir, data, store, monkeypatch, job, table, together, side_tables):
+@pytest.mark.parametrize(
+    ("job", "table", "together", "side_tables"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+)
+def test_a_restarted_stream_adds_nothing_twice(
+    spark, data_dir, data, store, monkeypatch, job, table, together, side_tables
+):
     in_one_go = Store(spark)
     expected = records(job(spark, data_dir, in_one_go.root))
     rows = table_rows(data_dir, table)
@@ -72,7 +76,9 @@ def stopping_after(commit):
     return commit_and_stop
 
 
-@pytest.mark.parametrize(("job", "table"), [(stream_revenue_totals, "subscriptions"), (stream_registry_deliveries, "registry_rows")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(stream_revenue_totals, "subscriptions"), (stream_registry_deliveries, "registry_rows")]
+)
 def test_a_stream_can_start_before_anything_has_arrived(spark, data, store, job, table):
     Path(data.path, f"{table}.parquet").mkdir(parents=True)
     assert job(spark, data.path, store.root).isEmpty()
