@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glasshouse.functions.text import ColumnOrName, as_column, is_digits, matches, or_empty, strip
+from glasshouse.functions.numbers import or_zero
+from glasshouse.functions.text import ColumnOrName, as_column, is_digits, matches, none_if_empty, or_empty, strip
 
 GLN_LENGTH = 13
 KVK_LENGTH = 8
@@ -67,7 +68,7 @@ def _as_integer(numeral: Column, half_even: bool) -> Column:
         number = F.struct(
             sign.alias("sign"),
             F.ltrim(F.concat(before, after), F.lit("0")).alias("digits"),
-            (F.coalesce(exponent.try_cast("double"), F.lit(0.0)) - F.length(after)).alias("shift"),
+            (or_zero(none_if_empty(exponent).cast("double")) - F.length(after)).alias("shift"),
         )
         return F.when(text.rlike(_DECIMAL), number)
 

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from glasshouse.functions.text import ColumnOrName, as_column, first_that_applies, strip
+from glasshouse.functions.text import ColumnOrName, as_column, first_that_applies, none_if_empty
 
 MONEY = "decimal(18,2)"
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """The 64-bit value of text such as '12', ' 012 ' or '12.0'; null for fractions and junk."""
-    return F.regexp_extract(strip(text), r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1).try_cast("bigint")
+    digits = F.regexp_extract(text, r"(?U)\A\s*([+-]?[0-9]+)(?:\.0*)?\s*\z", 1)
+    return none_if_empty(digits).try_cast("bigint")
 
 
 def finite(number: ColumnOrName) -> Column:

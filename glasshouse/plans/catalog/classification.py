@@ -9,7 +9,6 @@ from glasshouse.functions.text import none_if_blank
 from glasshouse.operators.shapes import constant_column
 from glasshouse.plans.catalog.rules import FALLBACK_RULE, LOOKUP_TABLES, BrickRules
 from glasshouse.plans.catalog.taxonomy import name_applications, taxonomy
-from glasshouse.session import concurrently
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table, read_tables
 

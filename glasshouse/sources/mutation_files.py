@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.functions.encoding import strict_utf8, without_byte_order_mark
+from glasshouse.functions.encoding import is_utf8, strict_utf8, without_byte_order_mark
 from glasshouse.operators.lookup import join_lookup
-from glasshouse.operators.shapes import with_computed
 from glasshouse.scratch import materialize
 from glasshouse.sources.delimited import record_rows, split_records
 from glasshouse.sources.mail import MESSAGE_COLUMNS, attachments
@@ -26,13 +25,17 @@ def mutation_rows(messages: DataFrame) -> DataFrame:
     """
     files = attachments(messages).where("is_table")
     is_csv = F.col("name").rlike(r"(?i)\.csv\z")
-    texts = with_computed(files.where(is_csv), text=strict_utf8("content"))
-    csv_rows = record_rows(texts, split_records(without_byte_order_mark("text"), ","), ",", keep_empty=True).select(
+    texts = (
+        files.where(is_csv)
+        .withColumn("problem", F.coalesce("problem", F.when(~is_utf8("content"), "invalid UTF-8")))
+    )
+    records = split_records(without_byte_order_mark(strict_utf8("content")), ",")
+    csv_rows = record_rows(texts, records, ",", keep_empty=True).select(
         *_FILE_COLUMNS,
         F.col("record_no").alias("row_no"),
         "cells",
         F.array_repeat(F.lit("text"), F.size("cells")).alias("kinds"),
-        F.coalesce("problem", F.when(F.isnull("text"), "invalid UTF-8")).alias("problem"),
+        "problem",
     )
     workbooks = files.where(~is_csv).select(*_FILE_COLUMNS, F.col("problem").alias("mail_problem"), "content")
     workbook_rows = sheet_rows(workbooks, [SHEET]).withColumn("problem", F.coalesce("mail_problem", "problem"))

@@ -75,10 +75,10 @@ def test_the_feed_is_repaired_split_into_files_and_reported(spark, data, store,
     ]
     assert "gln_code_requester" in values(store.read("quarantine/gln_feed_files"), "reason")[0]
 
-    assert values(gln_feed_report(spark, data.path, store.root)) == [(1, 1, 4, 2, " 3, ", 2)]
+    assert values(gln_feed_report(spark, data.path, store.root)) == [(1, 1, 4, 2, " 3, ", 3)]
     [document] = exported_json(store, "reports/gln_feed")
     assert (document["removed"], document["count_removed"]) == ([" 3", ""], 2)
-    assert document["errors"][1] == "expiry_date[row 3]: invalid (N): 'soon'"
+    assert document["errors"][2] == "expiry_date[row 3]: invalid (N): 'soon'"
 
 
 def test_only_newer_mail_revives_a_removed_gln(spark, store, tmp_path):
