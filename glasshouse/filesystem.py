@@ -46,9 +46,17 @@ class Location:
         if not self._fs.rename(draft, self._hadoop_path):
             raise OSError(f"could not create {self.path}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed again when the application ends."""
+
+class TemporaryFolder(Location):
+    """A folder that this object creates, and the only kind the library removes: at the latest on exit."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._hadoop_path)
         self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)

@@ -1,4 +1,4 @@
-"""Splitting rows into those a model learns from and those it is judged on."""
+"""Splitting rows into those a model learns from and those it is tested on."""
 
 from __future__ import annotations
 

@@ -6,9 +6,9 @@ delivery through a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.operators.lookup import join_lookup
@@ -20,26 +20,24 @@ PLACEHOLDER = "0"
 def default_if_all_empty(
     rows: DataFrame,
     scope: Sequence[str],
-    columns: Sequence[str],
-    default: str,
+    defaults: Mapping[str, str],
     *,
+    decided_by: Mapping[str, str],
     spread_by: Sequence[str],
-    among: Column | str = "true",
 ) -> DataFrame:
-    """Set each column to `default` in the scopes where it is null or '' in every row, `among` those chosen."""
-    unused = {name: f"_no_{name}" for name in columns}
-    scopes = (
-        rows.where(among)
-        .groupBy(*scope)
-        .agg(*(F.expr(f"bool_and(coalesce(`{name}`, '') = '') AS `{flag}`") for name, flag in unused.items()))
-        .where(F.array_contains(F.array(*unused.values()), True))
-    )
-    filler = F.lit(default)
-    return (
-        join_lookup(rows, scopes, scope, spread_by=spread_by)
-        .withColumns({name: F.coalesce(F.when(F.col(flag), filler), name) for name, flag in unused.items()})
-        .select(rows.columns)
+    """Give each column its default in the scopes where it is null or '' in every row.
+
+    For a column in `decided_by`, only the rows that meet its SQL condition are looked at, and a scope
+    without such rows stays as it is.
+    """
+    unused = {name: f"_no_{name}" for name in defaults}
+    tests = (
+        F.expr(f"bool_and(coalesce(`{name}`, '') = '') FILTER (WHERE {decided_by.get(name, 'true')}) AS `{flag}`")
+        for name, flag in unused.items()
     )
+    scopes = rows.groupBy(*scope).agg(*tests).where(F.array_contains(F.array(*unused.values()), True))
+    filled = {name: F.coalesce(F.when(F.col(flag), defaults[name]), name) for name, flag in unused.items()}
+    return join_lookup(rows, scopes, scope, spread_by=spread_by).withColumns(filled).select(rows.columns)
 
 
 def with_duplicates(rows: DataFrame, keys: Sequence[str], row_key: str, how: str = "left") -> DataFrame:

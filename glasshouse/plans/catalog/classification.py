@@ -63,7 +63,10 @@ def brick_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count products, distinct bricks and fallback classifications per segment, family and class, and in total."""
+    """Show how well each segment, family and class is classified, and the catalogue as a whole.
+
+    A node has its number of products, of different bricks, and of products left to the fallback rule.
+    """
     group_code = F.col("group_code")
     nodes = [
         F.struct(F.lit(level).alias("level"), (group_code - F.pmod(group_code, F.lit(unit))).alias("code"))

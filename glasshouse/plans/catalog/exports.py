@@ -48,7 +48,7 @@ _NOT_EXPORTED = ("code_list_id", "matched_rule", "item_id", "row_no", *PROVENANC
 
 
 def hierarchy_code_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive the segment, family, class and brick code lists from the group and brick lookups.
+    """Make the four lists that subscribers need to read a classification: segments, families, classes and bricks.
 
     Each is stored as `<level>_list`. A list that exists may have been edited, and is left as it is.
     """
@@ -72,8 +72,9 @@ def hierarchy_code_lists(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def color_code_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive the colour code list: the fetched feature values whose feature type, in the same fetch, is a colour.
+    """Pick the colours out of the fetched feature values, as the service has no list of them.
 
+    A value is a colour if the description of its feature type, in the same fetch, mentions 'kleur'.
     Stored as color_list, unless that table exists.
     """
     pages = read_table(spark, data_dir, "fetched_pages")
@@ -102,10 +103,10 @@ def color_code_list(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_code_list_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Run the catalogue to its end: classify, derive the code lists, and export every stored list as text.
+    """Produce the day's files for subscribers: the classified products and every other stored code list.
 
-    Each list goes to `exports/C<number>_<yyyyMMdd>.txt`. Lists without a table are skipped and named
-    in skipped_code_lists. Returns the exported lines.
+    Each list goes to `exports/C<number>_<yyyyMMdd>.txt`. Lists without a table are skipped and named in
+    skipped_code_lists. Returns the exported lines.
     """
     store = Store(spark, output_dir)
     steps = [catalog_classify_products, hierarchy_code_lists]

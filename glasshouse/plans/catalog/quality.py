@@ -17,7 +17,11 @@ from glasshouse.sources.tables import read_tables
 
 
 def catalog_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the products whose group, plant, genus or species is missing, unknown or ambiguous."""
+    """Find the broken links that keep rules from applying to a product; one row per product and problem.
+
+    A link to a group or plant may be absent or lead nowhere, and a plant may lack its genus or species or
+    go by several names.
+    """
     products, groups, plants, genera, species = read_tables(
         spark, data_dir, "products", "product_groups", *TAXONOMY_TABLES
     )

@@ -13,7 +13,7 @@ TAXONOMY_TABLES = ("plants", "genera", "species")
 
 
 def plant_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every registered plant to its genus, species and combined botanical name.
+    """Spell out the Latin name of each plant, which is what the classification rules match on.
 
     A plant of an unknown genus vanishes, one without a species stays, and repeated keys multiply.
     """

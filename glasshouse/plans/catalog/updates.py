@@ -37,6 +37,7 @@ def product_api_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     store = Store(spark, output_dir)
     products, pages = read_tables(spark, data_dir, "products", "fetched_pages")
+    products = products.select("product_id", *PRODUCT_PATHS)
     stored, records = concurrently(
         spark, lambda: store.publish_if_absent(CURRENT_PRODUCTS, products), lambda: materialize(product_records(pages))
     )
@@ -50,7 +51,7 @@ def product_api_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def product_reclassification(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Classify only the products that the service added or changed, and list those that are new or moved brick.
+    """Tell subscribers which bricks the fetched product changes affect, without classifying everything again.
 
     The new codes are upserted into classified_products, which is first built if it is absent. The list
     for subscribers goes to exports/brick_changes.

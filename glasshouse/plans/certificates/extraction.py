@@ -22,10 +22,10 @@ LIST_CELLS = ("activities", "categories")
 
 
 def certificate_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Extract every listed certificate, and split its operator block into name, address, country and group.
+    """Make a table of the certificates shown on the stored pages, with the operator's details in separate columns.
 
-    Publishes raw_certificates and certificates. Pages without the table and rows with too few cells go
-    to quarantine/certificate_pages.
+    Publishes raw_certificates and certificates. Pages without the table and rows with too few cells go to
+    quarantine/certificate_pages.
     """
     pages = materialize(parsed_pages(read_table(spark, data_dir, "fetched_pages")))
     raw = table_rows(pages).drop("fetched_at")
@@ -40,7 +40,7 @@ def certificate_extract(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def certificate_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every certificate page: whether it held the table, and how many rows were full or too short."""
+    """Check that a crawl was sound: the status of each page, with its numbers of full and of short rows."""
     full_rows = or_zero(F.array_size(F.filter("rows", _is_full)))
     return parsed_pages(read_table(spark, data_dir, "fetched_pages")).select(
         "page_id",

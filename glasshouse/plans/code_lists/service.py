@@ -25,10 +25,10 @@ MAX_FIELDS = 10_000
 
 
 def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the landed pages of the code-list service; returns one row per record and field.
+    """Unnest what the web service returned, whatever fields it sent; one row per record and field.
 
-    Each list is written as CSV to `exports/code_lists/<prefix>`, with a column per field that occurs
-    and the fetch and its date on every record. Unreadable pages go to quarantine/api_pages.
+    Each list is written as CSV to `exports/code_lists/<prefix>`, with a column per field that occurs and
+    the fetch and its date on every record. Unreadable pages go to quarantine/api_pages.
     """
     store = Store(spark, output_dir)
     pages = read_table(spark, data_dir, "fetched_pages")
@@ -61,11 +61,11 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def api_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each download run and code list whether all its pages arrived.
+    """Find lists that a fetch got only in part, whose missing records would otherwise look like deletions.
 
-    A list is complete if full pages follow each other from offset 0, without gap or overlap, up to a
-    page that is not full. That is checked per offset, where one page must end and the next begin, so
-    the pages of a list never have to be sorted together.
+    A list is complete if full pages follow each other from offset 0, without gap or overlap, up to a page
+    that is not full. That is checked per offset, where one page must end and the next begin, so the pages
+    of a list never have to be sorted together.
     """
     pages = api_pages(read_table(spark, data_dir, "fetched_pages"))
     answers = (

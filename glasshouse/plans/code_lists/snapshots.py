@@ -55,7 +55,7 @@ def code_list_snapshot_load(
 
 
 def code_list_snapshot_diff(spark: SparkSession, data_dir: str, *, loose_files: bool = False) -> DataFrame:
-    """List the records that were added, removed or changed between the two newest snapshots of each code list.
+    """Show what is new in each drive's latest snapshots: the keys that came, went or have other values.
 
     A record's key is its second column; where a file repeats a key, the last record counts.
     """

@@ -35,7 +35,10 @@ def text_file_decode(spark: SparkSession, data_dir: str, *, loose_files: bool =
 def workbook_cells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loose_files: bool = False
 ) -> DataFrame:
-    """Read all sheets of all workbooks into one table of typed cells. Unreadable ones go to quarantine/workbooks."""
+    """Make every stored workbook searchable, as one row per filled cell with its address and kind.
+
+    Unreadable workbooks go to quarantine/workbooks.
+    """
     workbooks = drive_files(spark, data_dir, loose_files).where(
         F.col("name").rlike(r"(?i)\.xlsx\z") & F.isnotnull("content")
     )

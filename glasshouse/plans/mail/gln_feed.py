@@ -48,7 +48,7 @@ RECORD_CELLS = ("company_name", KVK, *ADDRESS_CELLS)
 def gln_feed_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: MailFeed = GLN_FEED
 ) -> DataFrame:
-    """Turn each mailbox's newest GLN mail into import rows: identifiers repaired, codes filled, expired lines removed.
+    """Prepare the latest GLN file of every mailbox for import, which takes neither damaged nor expired lines.
 
     The rows go to exports/gln_import as ';' text. Also publishes gln_removed_registrations,
     gln_feed_findings and quarantine/gln_feed_files.
@@ -93,7 +93,7 @@ def gln_feed_findings(spark: SparkSession, data_dir: str, *, feed: MailFeed = GL
 def gln_feed_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: MailFeed = GLN_FEED
 ) -> DataFrame:
-    """Tell for each processed GLN mail which registrations were removed as expired, and how many errors it had.
+    """Sum up each cleaned GLN file for whoever imports it: its size, the registrations left out, its errors.
 
     The removed numbers and the error messages go as JSON to reports/gln_feed.
     """
@@ -171,7 +171,7 @@ def gln_feed_backfill(
 
 
 def gln_feed_reconcile(spark: SparkSession, data_dir: str, *, feed: MailFeed = GLN_FEED) -> DataFrame:
-    """Compare each current GLN of the feed with the registry master, and name the fields on which they disagree.
+    """Find where the auction and the registry have drifted apart: unknown, expired and differing GLNs.
 
     Case and outer white space don't count as a difference.
     """

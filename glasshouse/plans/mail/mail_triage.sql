@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH marked AS (
     SELECT message_id, mailbox_id, folder,
            (row_number() OVER (PARTITION BY mailbox_id, folder ORDER BY received_at DESC, message_id))::INT AS recency,
            coalesce(if(folder = 'mutations',
@@ -8,4 +8,4 @@ WITH judged AS (
            ), false) AS accepted
     FROM (SELECT DISTINCT * FROM mail_messages) WHERE folder IN ('gln_feed', 'mutations')
 )
-SELECT *, accepted AND recency <= if(folder = 'mutations', 2, 1) AS selected FROM judged
+SELECT *, accepted AND recency <= if(folder = 'mutations', 2, 1) AS selected FROM marked

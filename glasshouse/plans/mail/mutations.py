@@ -28,6 +28,9 @@ from glasshouse.sources.workbooks import filled_cells
 # Every merged row is imported with this level and role.
 FIXED_CODES = {"company_level_code": "2", "company_role_code": "O"}
 
+# These get a placeholder if a mailbox leaves them empty throughout.
+DEFAULTED_COLUMNS = ("postcode", "straat")
+
 # The master cell that each mutation column updates.
 MASTER_CELLS = {
     "bedrijfsnaam": "company_name",
@@ -46,7 +49,7 @@ def mutation_merge(
     feed: MailFeed = MUTATION_FEED,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Merge the files of each mailbox's two newest mutation mails into the 22-column import layout.
+    """Make one import table out of the latest mutation spreadsheets, whatever columns each sender used.
 
     Publishes merged_mutations and the CSV `exports/mutation_import_<yyyyMMdd>`. Unreadable files go to
     quarantine/merged_mutation_files; mailboxes_without_mutations lists where there was nothing to merge.
@@ -104,7 +107,7 @@ def mutation_layout_drift(spark: SparkSession, data_dir: str, *, feed: MailFeed
 def mutation_master_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, feed: MailFeed = MUTATION_FEED
 ) -> DataFrame:
-    """Apply the merged mutations to the registry master: update known companies cell by cell, insert new ones.
+    """Carry mailed names and addresses over into the master, adding the GLNs that it doesn't know yet.
 
     Publishes mutated_master. Rows without a GLN go to quarantine/mutation_rows.
     """
@@ -123,8 +126,8 @@ def mutation_master_merge(
 def merge_files(rows: DataFrame) -> DataFrame:
     """Bring `mutation_rows` into the import layout, keeping the rows that name a company in text.
 
-    The order matters. A column counts as unused, and becomes '', by all rows of a mailbox; the address
-    placeholders go by the kept rows only.
+    A column becomes '' if no row of the mailbox fills it, dropped rows included. The address placeholders
+    go by the kept rows only.
     """
     places = header_rows(rows).select(*FILE_KEY, column_places("header", MUTATION_COLUMNS).alias("places"))
     columns = list(MUTATION_COLUMNS.values())
@@ -139,15 +142,17 @@ def merge_files(rows: DataFrame) -> DataFrame:
             *(f"get(in_order, {index}) AS {name}" for index, name in enumerate(columns)),
             f"get(kinds, places[{columns.index('bedrijfsnaam')}]) AS name_kind",
         )
+        .withColumn("is_kept", (F.col("name_kind") == "text") & ~is_blank("bedrijfsnaam"))
     )
-    named = (
-        default_if_all_empty(laid_out, ["mailbox_id"], columns, "", spread_by=row_key)
-        .where((F.col("name_kind") == "text") & ~is_blank("bedrijfsnaam"))
-        .drop("name_kind")
+    defaults = dict.fromkeys(columns, "") | dict.fromkeys(DEFAULTED_COLUMNS, PLACEHOLDER)
+    by_kept_rows = dict.fromkeys(DEFAULTED_COLUMNS, "is_kept")
+    return (
+        default_if_all_empty(laid_out, ["mailbox_id"], defaults, decided_by=by_kept_rows, spread_by=row_key)
+        .where("is_kept")
+        .withColumns({name: F.lit(code) for name, code in FIXED_CODES.items()})
+        .withColumn("kvk", padded_kvk("kvk"))
+        .drop("name_kind", "is_kept")
     )
-    addressed = default_if_all_empty(named, ["mailbox_id"], ["postcode", "straat"], PLACEHOLDER, spread_by=row_key)
-    fixed_codes = {name: F.lit(code) for name, code in FIXED_CODES.items()}
-    return addressed.withColumns({**fixed_codes, "kvk": padded_kvk("kvk")})
 
 
 def apply_mutations(master: DataFrame, mutations: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ def location_registry_split(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def registry_field_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every company and location cell that breaks its field's type or maximum length."""
+    """Point senders to the cells that an import would refuse as too long or as the wrong kind of text."""
     rows = of_known_feeds(read_table(spark, data_dir, "registry_rows"))
     return REGISTRY_RULES.findings(rows, "row_id", "delivery_id", "feed").select(
         "row_id", "field", "rule", "delivery_id", "feed", "value", "message"
@@ -116,13 +116,20 @@ def registry_field_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_raw_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List semicolons, missing address cells and malformed KvK numbers in company rows as they were delivered."""
+    """Check company rows before cleaning for what formats don't catch.
+
+    A ';' would shift the columns of an export, a firm with a GLN needs a full address, and a KvK number
+    has eight digits.
+    """
     findings = _feed_rows(spark, data_dir, "company").select("row_id", "delivery_id", F.inline(_raw_findings()))
     return findings.select("row_id", "field", "rule", "delivery_id", "value")
 
 
 def company_duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the company rows that share an auction registration number, or the lack of one, within a delivery."""
+    """Find auction numbers that one company file uses more than once, and return every row concerned.
+
+    Rows without a number also count as sharing one.
+    """
     rows = _feed_rows(spark, data_dir, "company").select("row_id", *_REGISTRATION)
     return with_duplicates(rows, _REGISTRATION, "row_id", how="inner")
 
@@ -180,7 +187,11 @@ def _with_company_changes(rows: DataFrame) -> DataFrame:
 def _with_location_defaults(rows: DataFrame) -> DataFrame:
     """Fill the address cells that a whole location delivery leaves empty."""
     return default_if_all_empty(
-        rows, ["delivery_id", "feed"], DEFAULTED_CELLS, PLACEHOLDER, spread_by=["row_id"], among="feed = 'location'"
+        rows,
+        ["delivery_id", "feed"],
+        dict.fromkeys(DEFAULTED_CELLS, PLACEHOLDER),
+        decided_by=dict.fromkeys(DEFAULTED_CELLS, "feed = 'location'"),
+        spread_by=["row_id"],
     )
 
 

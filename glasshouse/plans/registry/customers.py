@@ -13,10 +13,10 @@ from glasshouse.sources.tables import read_tables
 
 
 def subscription_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each contract what the registry said about its customer by the end of the start date.
+    """Find contracts that were opened for a customer whom the registry didn't know, or had as expired, that day.
 
-    This is an as-of join. Contracts and registry rows go on one timeline per GLN, and each contract
-    takes the last row before it, so a busy GLN never pairs all its contracts with all its rows.
+    This is an as-of join. Contracts and registry rows go on one timeline per GLN, and each contract takes
+    the last row before it, so a busy GLN never pairs all its contracts with all its rows.
     """
     subscriptions, rows = read_tables(spark, data_dir, "subscriptions", "registry_rows")
     changes = master_records(rows).select(

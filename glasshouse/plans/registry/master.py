@@ -73,7 +73,7 @@ def registry_history(spark: SparkSession, data_dir: str, output_dir: str | None
 def registry_active_by_month(
     spark: SparkSession, data_dir: str, *, first_month: date = date(2024, 1, 1), run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Count per feed, country and month the registrations that started, ended and were in force at its end.
+    """Show how the registry grows: monthly entries, expiries and closing stock, per feed and country.
 
     Records whose dates are unreadable or in the wrong order are left out.
     """

@@ -18,14 +18,17 @@ from glasshouse.sources.tables import read_table
 
 
 def organisation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow ownership upward to the top organisation of every GLN, and expose unknown owners and circles."""
+    """Name the ultimate owner of every GLN and how many steps away it is.
+
+    A chain that ends at an unregistered owner is 'dangling', and one that never ends is a 'cycle'.
+    """
     owner = F.nullif(none_if_blank("organisation"), F.col("gln"))
     walks = climb(read_master(spark, data_dir).select(F.col("gln").alias("node"), owner.alias("parent")))
     return walks.select(F.col("node").alias("gln"), "outcome", F.col("top").alias("root_gln"), "depth")
 
 
 def registry_orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the active locations whose direct owner is missing, unknown, not a company or expired."""
+    """Find locations that are still active although no active company stands behind them, and say why."""
     master = materialize(read_master(spark, data_dir).select("gln", "feed", "status", "company_name", "organisation"))
     owners = master.select(
         F.col("gln").alias("organisation"), F.struct("feed", "status", "company_name").alias("owner")

@@ -25,7 +25,10 @@ SKETCH_BITS = 14
 
 
 def gln_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the location numbers that are malformed or fail their check digit, and how often each was delivered."""
+    """Find the values in the three GLN fields that can be no real GLN, with the number of rows that hold each.
+
+    Where only the last digit is off, expected_digit gives the one that would fit.
+    """
     well_formed = is_gln("value")
     return (
         read_table(spark, data_dir, "registry_rows")
@@ -45,7 +48,7 @@ def gln_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track findings and the share of clean rows by feed and month, with subtotals and a grand total as 'all'."""
+    """Show whether deliveries are getting cleaner, month by month. 'all' marks a feed's total and the overall one."""
     rows = of_known_feeds(read_table(spark, data_dir, "registry_rows"))
     per_delivery = (
         REGISTRY_RULES.with_findings(rows)
@@ -68,7 +71,11 @@ def registry_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every field per feed: the three kinds of missing, distinct values, longest and commonest value."""
+    """Describe how senders fill each of the 25 cells, as a basis for setting rules and defaults.
+
+    Per feed and field: how often it is null, '' or white space, and its variety, longest length and most
+    frequent value.
+    """
     value, cells = F.col("value"), F.col("count")
     filled = ~is_blank(value)
     commonest = F.min(F.when(filled, F.struct((-cells).alias("negated_count"), value)))
@@ -94,7 +101,7 @@ def registry_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_distinct_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, first_month: date | None = None
 ) -> DataFrame:
-    """Estimate how many different GLNs each feed touched in each month and up to it.
+    """Gauge the reach of each feed: roughly how many GLNs it mentioned per month, and since the start.
 
     A HyperLogLog sketch per feed and month is kept in gln_sketches. With `first_month`, only rows from
     that month on are read, and the stored sketches stand in for all earlier ones.

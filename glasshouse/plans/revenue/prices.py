@@ -25,7 +25,7 @@ PERCENTILE_ACCURACY = 2_000
 
 
 def price_histogram(spark: SparkSession, data_dir: str, *, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Count the prices in equally wide bins between the lowest and the highest, empty bins included."""
+    """Give the dashboard's price distribution: bins of one width that span all prices, empty ones included."""
     prices = _priced(read_table(spark, data_dir, "subscriptions"))
     price = F.col("netto_prijs")
     edges = equal_width_edges(prices, price, bins)
@@ -40,7 +40,7 @@ def price_histogram(spark: SparkSession, data_dir: str, *, bins: int = HISTOGRAM
 
 
 def service_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw prices behind the box plot of every service with at least 15 contracts."""
+    """Give a chart that draws its own box plots the individual prices of the services that are large enough."""
     return box_plot_prices(read_table(spark, data_dir, "subscriptions"))
 
 

@@ -17,7 +17,7 @@ RELATIONS = ("kweker", "handelaar", "softwareleverancier")
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break contracts, customers and revenue down by country, customer type and start year, with every subtotal.
+    """Precompute every slice that a pivot table on country, customer type and start year can ask for.
 
     A dimension that is left out shows '*' and adds 4, 2 or 1 to rolled_up.
     """
@@ -42,7 +42,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow new contracts and revenue per customer type and month, with a running total and the year-earlier figure.
+    """Show how fast each customer type grows: what started per month, in total so far, and a year before.
 
     Months without contracts show zeros. The windows see one row per calendar month.
     """

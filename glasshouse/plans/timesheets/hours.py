@@ -26,12 +26,12 @@ PERSON_PANELS = {
 
 
 def duration_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert every entry's duration cell to decimal hours, and flag sickness, leave and overtime."""
+    """Put all entries on one footing: their length in hours, however it was typed, and what kind of time it is."""
     return read_entries(spark, data_dir).select("entry_id", to_hours("nanos").alias("hours"), *TASK_FLAGS)
 
 
 def hours_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the tasks of every report by their hours. Spellings are not merged."""
+    """Show what each report's time went to, largest task first. Spellings of a task are not merged."""
     tasks = read_entries(spark, data_dir).where(F.isnotnull("taak"))
     return ranked_by_hours(tasks, ["report_id"], "taak").select(
         "report_id", "taak", rounded_hours("nanos").alias("hours"), "position"
@@ -39,7 +39,7 @@ def hours_per_task(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hours_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the people in every report by their sick, leave, overtime and total hours."""
+    """Fill the four person panels of each report: who was sick, on leave, on overtime and at work the most."""
     in_panels = (
         read_entries(spark, data_dir)
         .withColumn("panel", F.explode(person_panels()))

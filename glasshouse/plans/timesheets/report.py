@@ -39,7 +39,7 @@ PANELS = (
 
 
 def timesheet_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every time-sheet report its hour totals, sickness percentage and status colours.
+    """Tell managers at a glance how each team's month went: hours by kind, sickness and two traffic lights.
 
     Publishes timesheet_status, and a JSON record per report, with its panels, in reports/timesheets.
     """

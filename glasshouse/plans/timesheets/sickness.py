@@ -14,7 +14,7 @@ TREND_MONTHS = 3
 
 
 def sickness_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each person's sick days into spells. Only a working day in between breaks a spell; a weekend doesn't.
+    """Tell long absences from frequent ones, by listing each stretch of sick days. A weekend doesn't end one.
 
     Entries are first added up per day, so a person's window never holds more rows than the calendar.
     """
@@ -40,7 +40,7 @@ def sickness_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sickness_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the organisation's sickness percentage by month, with its colour and the figure over three months."""
+    """Show whether sickness is rising across all teams: per month, and smoothed over the last three."""
     months = (
         read_entries(spark, data_dir)
         .where(F.isnotnull("datum"))

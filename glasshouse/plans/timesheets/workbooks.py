@@ -24,7 +24,7 @@ PERSON_HEADERS = ("Persoon", "Medewerker", "Naam", "User", "Gebruiker")
 
 
 def timesheet_workbook_rows(spark: SparkSession, data_dir: str, *, loose_files: bool = False) -> DataFrame:
-    """Turn the exported time sheets into rows of person, task and hours."""
+    """Read who booked how long on what from the exported workbooks, leaving out those that are unusable."""
     rows = _report_rows(drive_files(spark, data_dir, loose_files))
     return _entries(rows, _layouts(rows)).select(
         "item_id",

@@ -8,16 +8,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glasshouse.filesystem import Location
+from glasshouse.filesystem import TemporaryFolder
 from glasshouse.session import concurrently
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
@@ -37,10 +41,10 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once and return them as a table that lasts until the application ends."""
+    """Compute `rows` once and return them as a table, which lasts until the application or `short_lived` block ends."""
     spark = rows.sparkSession
-    folder = Location(spark, fresh_path(spark, "step"))
-    folder.create_temporary_folder()
+    folder = TemporaryFolder(spark, fresh_path(spark, "step"))
+    _made_in_block.get([]).append(folder)
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -48,3 +52,16 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return concurrently(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove the tables that are materialized inside the block when it ends, so that a stream doesn't pile them up."""
+    folders: list[TemporaryFolder] = []
+    token = _made_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in folders:
+            folder.remove()

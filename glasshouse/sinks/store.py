@@ -163,7 +163,7 @@ class Store:
 
 
 def _overlaid(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(changes, list(keys), "left_anti").unionByName(changes)
+    return rows.join(changes, list(keys), "left_anti").unionByName(changes, allowMissingColumns=True)
 
 
 def _is_replay(marker: _Marker, batch_id: int | None) -> bool:

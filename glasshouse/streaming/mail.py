@@ -29,10 +29,11 @@ def stream_gln_feed(
     feed: MailFeed = GLN_FEED,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Process every accepted GLN mail exactly once, however often it is polled, and log it in gln_mail_log.
+    """Clean each new GLN mail, so that none is skipped when two arrive together, and log it in gln_mail_log.
 
-    Cleaned lines are appended to gln_lines, in the folders 'kept' and 'removed'. Unusable files go to
-    quarantine/streamed_gln_files. The log is written last, and is all the state there is.
+    A mail that is polled again is recognised by its id. Cleaned lines are appended to gln_lines, in the
+    folders 'kept' and 'removed'. Unusable files go to quarantine/streamed_gln_files. The log is written
+    last, and is all the state there is.
     """
     store = Store(spark, output_dir)
 

@@ -50,9 +50,10 @@ def stream_registry_deliveries(
 def stream_registry_master(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the current name, town and status of every GLN in gln_status, with the span and number of its changes.
+    """Maintain gln_status, a quick lookup of what each GLN is called, where it is and whether it is active.
 
-    The stored table is the only state. Unusable rows go to quarantine/streamed_registry_rows.
+    It also has the first and last change time and the number of rows seen. The stored table is the only
+    state. Unusable rows go to quarantine/streamed_registry_rows.
     """
     store = Store(spark, output_dir)
     version = F.struct("last_change", "delivered_at", "row_id")

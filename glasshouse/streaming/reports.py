@@ -24,7 +24,7 @@ OTHER_RELATION = "overig"
 def stream_weekly_hours(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each person's total, sick and overtime hours per week in weekly_hours, late entries included."""
+    """Maintain weekly_hours, each person's week so far. An entry that is booked late still goes to its own week."""
     weeks = (
         timed(stream_table(spark, data_dir, "time_entries", pace.files_per_batch))
         .dropna(subset=["persoon", "datum"])
@@ -43,7 +43,10 @@ def stream_weekly_hours(
 def stream_revenue_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep contracts and revenue per start month and customer type in revenue_totals."""
+    """Maintain revenue_totals, so that the dashboard shows new contracts without a full report run.
+
+    It has a row per start month and customer type; types that are not reported on count as 'overig'.
+    """
     relation = normalized("relatietype")
     totals = (
         stream_table(spark, data_dir, "subscriptions", pace.files_per_batch)

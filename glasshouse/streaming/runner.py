@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from glasshouse.scratch import short_lived
 from glasshouse.sinks.store import Store
 
 _BEFORE_FIRST_BATCH = -1
@@ -35,7 +36,7 @@ def run_batches(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(short_lived()(process))
         .option("checkpointLocation", f"{store.root}/checkpoints/{table}")
         .trigger(**trigger)
         .start()

@@ -1,3 +1,5 @@
+"""The catalogue jobs. The products and the damaged files here are made up for the tests."""
+
 import json
 from datetime import date
 

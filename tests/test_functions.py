@@ -1,3 +1,5 @@
+"""The column expressions. The damaged text and bytes here are made up for the tests."""
+
 import random
 from datetime import date
 from decimal import Decimal

@@ -1,4 +1,4 @@
-"""The learning jobs, judged on rows they have not seen. The firms and their damaged records are made up."""
+"""The learning jobs, tested on rows they have not seen. The firms and their damaged records are made up."""
 
 import random
 from collections import Counter

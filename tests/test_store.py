@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from glasshouse.scratch import materialize, shared_folder
+from glasshouse.scratch import materialize, materialize_all, shared_folder, short_lived
 from glasshouse.sinks.files import escaped_line, export_csv
 from glasshouse.sinks.merge import merge_latest
 from tests.support import exported_csv, exported_files, values
@@ -100,6 +100,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_uri() in file
 
 
+def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived():
+        files = [file for table in materialize_all(lasting, lasting) for file in table.inputFiles()]
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert lasting.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
