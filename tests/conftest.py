@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from glasshouse.session import build_session
 from glasshouse.sinks.store import Store
@@ -63,3 +64,13 @@ def without_coalescing(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def written(spark, monkeypatch) -> list[DataFrame]:
+    """Collects every DataFrame that is written during the test, intermediate ones too."""
+    frames = []
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames.append(rows) or writer_of(rows)))
+    return frames

@@ -7,6 +7,7 @@ import csv
 import io
 import json
 import math
+import re
 import zipfile
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -102,6 +103,15 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+def assert_distributed(frames: Iterable[DataFrame]) -> None:
+    """No plan may pair all rows, call Python row by row, or sort a whole table in one task."""
+    for rows in frames:
+        plan = physical_plan(rows)
+        assert not re.search(
+            r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan
+        )
+
+
 def run_sql(data_dir: str, name: str) -> list[dict]:
     """What DuckDB makes of one of the library's SQL files."""
     with duckdb.connect() as database:

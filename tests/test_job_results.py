@@ -7,7 +7,7 @@ import pytest
 import glasshouse
 from glasshouse.jobs import JOBS
 from tests.plain import catalog, drives, mail, pages
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_distributed, assert_same_rows, run_sql
 
 JOB_NAMED = {job.__name__: job for job in JOBS}
 WITH_SQL = sorted(file.stem for file in Path(glasshouse.__file__).parent.rglob("*.sql") if file.stem in JOB_NAMED)
@@ -40,10 +40,14 @@ def test_no_job_goes_unchecked():
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_its_sql(spark, data_dir, name):
-    assert_same_rows(JOB_NAMED[name](spark, data_dir), run_sql(data_dir, name))
+def test_job_equals_its_sql(spark, data_dir, written, name):
+    result = JOB_NAMED[name](spark, data_dir)
+    assert_distributed([result, *written])
+    assert_same_rows(result, run_sql(data_dir, name))
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_equals_brute_force(spark, data_dir, name):
-    assert_same_rows(JOB_NAMED[name](spark, data_dir), BRUTE_FORCE[name](data_dir))
+def test_job_equals_brute_force(spark, data_dir, written, name):
+    result = JOB_NAMED[name](spark, data_dir)
+    assert_distributed([result, *written])
+    assert_same_rows(result, BRUTE_FORCE[name](data_dir))

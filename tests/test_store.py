@@ -108,7 +108,20 @@ def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
     assert lasting.count() == 1
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def session_without_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_without_shared_folder(master))
+
+
+def test_a_local_session_falls_back_on_one_temporary_folder(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    session = session_without_shared_folder("local[2]")
+    assert Path(shared_folder(session)).parent == tmp_path
+    assert shared_folder(session) == shared_folder(session)
