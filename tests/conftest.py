@@ -2,11 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
 
 from glasshouse.session import build_session
 from glasshouse.sinks.store import Store
-from tests.support import DataFolder
+from tests.support import DataFolder, paths_for_large_data
 
 
 def pytest_addoption(parser):
@@ -48,14 +47,9 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send small rows down the paths meant for large data: no broadcasts, and salts, slices and tiles of a few rows."""
-    monkeypatch.setattr("glasshouse.operators.lookup.ROWS_PER_SALT", 5)
-    monkeypatch.setattr("glasshouse.operators.ordered.ROWS_PER_SLICE", 4)
-    monkeypatch.setattr("glasshouse.operators.similarity.BUCKET_SIZE", 3)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with paths_for_large_data(spark):
+        yield
 
 
 @pytest.fixture
@@ -64,13 +58,3 @@ def without_coalescing(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
-@pytest.fixture
-def written(spark, monkeypatch) -> list[DataFrame]:
-    """Collects every DataFrame that is written during the test, intermediate ones too."""
-    frames = []
-    frame_type = type(spark.range(0))
-    writer_of = frame_type.write.fget
-    monkeypatch.setattr(frame_type, "write", property(lambda rows: frames.append(rows) or writer_of(rows)))
-    return frames

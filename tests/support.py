@@ -7,11 +7,10 @@ import csv
 import io
 import json
 import math
-import re
 import zipfile
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -19,7 +18,8 @@ from xml.sax.saxutils import escape
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,13 +80,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
-def assert_same_rows(actual: DataFrame, expected: Iterable[Mapping]) -> None:
+def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) -> None:
     """Compare as bags, by column name. Doubles need to agree in twelve digits."""
 
     def bag(rows: Iterable[Mapping]) -> Counter:
         return Counter(tuple(sorted((name, _comparable(value)) for name, value in row.items())) for row in rows)
 
-    got, wanted = bag(records(actual)), bag(expected)
+    got, wanted = bag(actual), bag(expected)
     surplus, missing = list(got - wanted), list(wanted - got)
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:2]}\n{len(missing)} missing: {missing[:2]}"
 
@@ -98,18 +98,37 @@ def _comparable(value: object) -> object:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as plan:
-        rows.explain()
-    return plan.getvalue()
-
-
-def assert_distributed(frames: Iterable[DataFrame]) -> None:
-    """No plan may pair all rows, call Python row by row, or sort a whole table in one task."""
-    for rows in frames:
-        plan = physical_plan(rows)
-        assert not re.search(
-            r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition", plan
-        )
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written, intermediate tables too."""
+    plans = []
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def write(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(write))
+        yield plans
+
+
+@contextmanager
+def paths_for_large_data(spark: SparkSession) -> Iterator[None]:
+    """Treat small rows as if they were many: no broadcasts, and salts, slices and tiles of a few rows."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("glasshouse.operators.lookup.ROWS_PER_SALT", 5)
+            patch.setattr("glasshouse.operators.ordered.ROWS_PER_SLICE", 4)
+            patch.setattr("glasshouse.operators.similarity.BUCKET_SIZE", 3)
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def run_sql(data_dir: str, name: str) -> list[dict]:

@@ -1,5 +1,8 @@
 """Every job with an exact result, on the sample data, against its SQL or its brute-force version."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
@@ -7,7 +10,7 @@ import pytest
 import glasshouse
 from glasshouse.jobs import JOBS
 from tests.plain import catalog, drives, mail, pages
-from tests.support import assert_distributed, assert_same_rows, run_sql
+from tests.support import assert_same_rows, paths_for_large_data, physical_plan, recorded_plans, records, run_sql
 
 JOB_NAMED = {job.__name__: job for job in JOBS}
 WITH_SQL = sorted(file.stem for file in Path(glasshouse.__file__).parent.rglob("*.sql") if file.stem in JOB_NAMED)
@@ -29,25 +32,42 @@ INEXACT = {
 }
 
 
-@pytest.fixture(autouse=True)
-def chosen_paths(request):
-    if request.config.getoption("--as-if-large"):
-        request.getfixturevalue("as_if_large")
+@pytest.fixture(scope="module")
+def plans(spark):
+    with recorded_plans(spark) as recorded:
+        yield recorded
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, plans):
+    """The future rows of each selected job. On small data a job mostly waits, so several run side by side."""
+
+    def run(name):
+        result = JOB_NAMED[name](spark, data_dir)
+        plans.append(physical_plan(result))
+        return records(result)
+
+    selected = [item.callspec.params["job_name"] for item in request.session.items if "job_name" in item.fixturenames]
+    paths = paths_for_large_data(spark) if request.config.getoption("--as-if-large") else nullcontext()
+    with paths, ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected or [*WITH_SQL, *BRUTE_FORCE]}
 
 
 def test_no_job_goes_unchecked():
     assert {*WITH_SQL, *BRUTE_FORCE, *INEXACT, "back_office_run"} == set(JOB_NAMED)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_job_equals_its_sql(spark, data_dir, written, name):
-    result = JOB_NAMED[name](spark, data_dir)
-    assert_distributed([result, *written])
-    assert_same_rows(result, run_sql(data_dir, name))
+@pytest.mark.parametrize("job_name", WITH_SQL)
+def test_job_equals_its_sql(results, data_dir, job_name):
+    assert_same_rows(results[job_name].result(), run_sql(data_dir, job_name))
+
+
+@pytest.mark.parametrize("job_name", BRUTE_FORCE)
+def test_job_equals_brute_force(results, data_dir, job_name):
+    assert_same_rows(results[job_name].result(), BRUTE_FORCE[job_name](data_dir))
 
 
-@pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_job_equals_brute_force(spark, data_dir, written, name):
-    result = JOB_NAMED[name](spark, data_dir)
-    assert_distributed([result, *written])
-    assert_same_rows(result, BRUTE_FORCE[name](data_dir))
+@pytest.mark.usefixtures("results")
+def test_no_plan_pairs_all_rows_calls_python_per_row_or_sorts_in_one_task(plans):
+    unwanted = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+    assert plans and not [plan for plan in plans if re.search(unwanted, plan)]

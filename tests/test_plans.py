@@ -13,7 +13,7 @@ from glasshouse.plans.registry.files import registry_latest_files, registry_rese
 from glasshouse.plans.registry.master import registry_active_by_month
 from glasshouse.plans.timesheets.hours import duration_hours
 from glasshouse.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import physical_plan, recorded_plans
 
 
 @pytest.mark.parametrize("job", [registry_field_findings, company_raw_findings, duration_hours, text_file_decode])
@@ -32,9 +32,10 @@ def test_row_by_row_jobs_take_one_scan_and_no_shuffle(spark, data_dir, job):
         (registry_active_by_month, "company_name"),
     ],
 )
-def test_bulky_columns_are_read_only_where_they_are_needed(spark, data_dir, written, job, column):
-    plans = "".join(map(physical_plan, [job(spark, data_dir), *written]))
-    scanned = re.findall(r"FileScan parquet \[(.*?)\]", plans)
+def test_bulky_columns_are_read_only_where_they_are_needed(spark, data_dir, job, column):
+    with recorded_plans(spark) as plans:
+        plans.append(physical_plan(job(spark, data_dir)))
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
     assert scanned and not any(f"{column}#" in columns for columns in scanned)
 
 

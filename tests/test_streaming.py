@@ -61,9 +61,9 @@ def test_a_restarted_stream_adds_nothing_twice(
         job(spark, data.path, store.root)
 
     data.add(table, *third)
-    assert_same_rows(job(spark, data.path, store.root, pace=Pace(files_per_batch=1)), expected)
+    assert_same_rows(records(job(spark, data.path, store.root, pace=Pace(files_per_batch=1))), expected)
     folders = [store.folders(name) for name in side_tables]
-    assert_same_rows(job(spark, data.path, store.root), expected)
+    assert_same_rows(records(job(spark, data.path, store.root)), expected)
     assert [store.folders(name) for name in side_tables] == folders
     assert [store.read(name).count() for name in side_tables] == [in_one_go.read(name).count() for name in side_tables]
 
