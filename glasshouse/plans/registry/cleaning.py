@@ -18,8 +18,12 @@ from glasshouse.sources.tables import on_all_cores, read_table
 
 GLN = "gln_company_address_code"
 KVK = "chamber_registration_number"
-SECTOR = "1"
 ADDRESS_CELLS = ("street_name", "street_number", "postal_identification_code", "city_name")
+
+# The sector code that companies are published under.
+SECTOR = "1"
+
+# These get a placeholder if a file leaves them empty throughout.
 DEFAULTED_CELLS = ("postal_identification_code", "street_number")
 
 # The cells that cleaning cannot do without; any other may be absent.
@@ -146,7 +150,7 @@ def of_known_feeds(rows: DataFrame) -> DataFrame:
 
 
 def _raw_findings() -> Column:
-    """The findings of a company row as it was delivered."""
+    """The findings of a company row as it was delivered. Cells are searched `only` if a quick test calls for it."""
 
     def cells_where(rule: str, cells: Sequence[str], is_broken: Callable[[Column], Column], only: Column) -> Column:
         def checked(name: Column, value: Column) -> Column:

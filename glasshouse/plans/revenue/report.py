@@ -130,12 +130,16 @@ def _document(sections: DataFrame, edges: Sequence[float], generated_at: datetim
         return F.map_from_entries(entries(section, F.struct("label", value))).alias(section)
 
     bins = F.when(F.col("part") == 1, F.lit([round(edge, 2) for edge in edges]))
-    return sections.groupBy(part_of("position").alias("part")).agg(
-        F.lit(generated_at.isoformat()).alias("generated_at"),
-        by_label("land_counts"),
-        by_label("dienst_counts"),
-        entries("histogram", count).alias("histogram"),
-        by_label("boxplot"),
-        by_label("nieuw_per_maand"),
-        by_label("totaal_per_relatietype", F.col("value")),
-    ).withColumn("histogram", F.struct(bins.alias("bins"), F.col("histogram").alias("freq")))
+    return (
+        sections.groupBy(part_of("position").alias("part"))
+        .agg(
+            F.lit(generated_at.isoformat()).alias("generated_at"),
+            by_label("land_counts"),
+            by_label("dienst_counts"),
+            entries("histogram", count).alias("histogram"),
+            by_label("boxplot"),
+            by_label("nieuw_per_maand"),
+            by_label("totaal_per_relatietype", F.col("value")),
+        )
+        .withColumn("histogram", F.struct(bins.alias("bins"), F.col("histogram").alias("freq")))
+    )

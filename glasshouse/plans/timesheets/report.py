@@ -19,7 +19,8 @@ from glasshouse.scratch import materialize
 from glasshouse.sinks.files import export_json, listed, part_of
 from glasshouse.sinks.store import Store
 
-GREEN, ORANGE, RED = COLORS = ("groen", "oranje", "rood")
+GREEN, ORANGE, RED = "groen", "oranje", "rood"
+COLORS = (GREEN, ORANGE, RED)
 
 # A report turns orange and red from these hours of management, and its sickness panel from these percentages.
 MANAGEMENT_TASK = "Beheer"

@@ -157,7 +157,9 @@ class Store:
             rows = rows.where(F.col(_EDITION) >= or_zero(redone_in))
         if marker.keys and len(marker.editions) > 1:
             in_first = F.col(_EDITION) == marker.editions[0]
-            changes = latest_per_key(rows.where(~in_first), marker.keys, [_EDITION])
+            changes = rows.where(~in_first)
+            if len(marker.editions) > 2:
+                changes = latest_per_key(changes, marker.keys, [_EDITION])
             rows = _overlaid(rows.where(in_first), changes, marker.keys)
         return rows.select(schema.names)
 

@@ -168,8 +168,8 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE_LINKS = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-# The cell styles of built workbooks, by index: three built-in number formats and three custom ones.
-GENERAL, TIME, ELAPSED, CUSTOM_ELAPSED, CUSTOM_DATE, CUSTOM_NUMBER = range(6)
+# The cell styles of built workbooks, by index: the default, two built-in number formats and three custom ones.
+TIME, ELAPSED, CUSTOM_ELAPSED, CUSTOM_DATE, CUSTOM_NUMBER = range(1, 6)
 _STYLES = (
     f'<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="[hh]:mm"/>'
     '<numFmt numFmtId="165" formatCode="[$-413]d mmm yyyy"/>'
