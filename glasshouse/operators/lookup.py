@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from glasshouse.scratch import materialize
 
 # A key with more rows than this is spread over several tasks, up to more than any cluster runs at once.
-ROWS_PER_SALT = 100_000
+ROWS_PER_SALT = 10_000
 MAX_SALTS = 20_000
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and needs no salt.

@@ -46,9 +46,9 @@ def catalog_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "ambiguous_plant": F.col("has_several_names"),
     }
     found = F.array(*(F.when(condition, name) for name, condition in problems.items()))
+    with_plants = join_lookup(products, known_plants, [PLANT], spread_by=["product_id"])
     return (
-        join_lookup(products, known_plants, [PLANT], spread_by=["product_id"])
-        .join(known_groups, "group_code", "left")
+        join_lookup(with_plants, known_groups, ["group_code"], spread_by=["product_id"])
         .select("product_id", F.explode(found).alias("problem"))
         .where(F.isnotnull("problem"))
     )
