@@ -65,7 +65,8 @@ def link_to_lowest(members: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("other"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return join_lookup(members, lowest, ["key"], "inner", spread_by=["node"]).select("node", "other")
+    linked = join_lookup(members, lowest, ["key"], "inner", spread_by=["node"], counted_in="members")
+    return linked.select("node", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from glasshouse.scratch import materialize
 
@@ -16,6 +17,8 @@ MAX_SALTS = 20_000
 # Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows and needs no salt.
 MAX_HOT_KEYS = 10_000
 
+_SLOT_BYTES = 8
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes; for a stored table, the size of its files."""
@@ -23,9 +26,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows stay within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether the rows, unpacked, stay within the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Repetitive rows take a hundred times more room than their files, so those that seem small are measured.
+    """
+    if not _seems_small(rows):
+        return False
+    [size] = rows.agg(F.sum(_width(F.struct("*"), rows.schema))).first()
+    return (size or 0) <= _broadcast_limit(rows)
 
 
 def join_lookup(
@@ -36,34 +44,53 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     stored: bool = False,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be heavily skewed, to a lookup that has few rows per key.
 
     A small lookup is broadcast, so `rows` are not shuffled at all. Estimates for aggregates are far
-    too high, so a lookup that seems large is first written and measured, unless it is `stored`
-    already. One that really is large is cut down to the wanted keys if `rows` are few. Otherwise the
-    join shuffles, with hot keys salted by the `spread_by` columns. `how` is inner, left, left_semi or
-    left_anti.
+    too high, so a lookup that seems large is first written, unless it is `stored` already. One that
+    really is large is cut down to the wanted keys if `rows` are few. Otherwise the join shuffles,
+    with hot keys salted by the `spread_by` columns. Finding those takes a pass over `rows`, unless
+    the lookup has them `counted_in` a column. `how` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
-    if not stored and not fits_broadcast(lookup):
+    if not stored and not _seems_small(lookup):
         lookup = materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if fits_broadcast(rows):
-        return rows.join(lookup.join(rows.select(keys).distinct(), keys, "left_semi"), keys, how)
-    return _salted_join(rows, lookup, keys, how, spread_by)
+        wanted = lookup.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
+        return rows.join(wanted.hint("merge"), keys, how)
+    sizes = lookup.select(*keys, counted_in) if counted_in else rows.groupBy(*keys).count()
+    return _salted_join(rows, lookup, keys, how, spread_by, sizes)
+
+
+def join_many(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner or left join in which a key may be frequent on both sides.
 
+    Keys are salted by the number of rows that they put out, which Spark's own skew handling cannot see.
+    """
+    keys = list(keys)
+    partners = others.groupBy(*keys).agg(F.count("*").alias("_partners"))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(partners.hint("merge"), keys, "left")
+    output = F.col("_rows") * F.least(F.coalesce("_partners", F.lit(1)), F.lit(ROWS_PER_SALT))
+    return _salted_join(rows, others, keys, how, spread_by, counts.select(*keys, output))
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], sizes: DataFrame
+) -> DataFrame:
     # Packed in a struct, null counts as a key like any other, so a pile of null keys is spread too.
     packed_key = F.struct(*keys)
     hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        sizes.toDF(*keys, "_size")
+        .where(F.col("_size") > ROWS_PER_SALT)
+        .orderBy(F.desc("_size"))
         .limit(MAX_HOT_KEYS)
+        .withColumn("_salts", F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(MAX_SALTS)))
         .select(packed_key.alias("_hot_key"), "_salts")
     )
 
@@ -73,4 +100,31 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     salts = F.coalesce("_salts", F.lit(1))
     left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
     right = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
+    # Without the hint, Spark would broadcast a side by the size of its files.
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _seems_small(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _width(value: Column, kind: DataType) -> Column:
+    """About the bytes that a value takes in memory."""
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_width(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = F.aggregate(value, slot, lambda total, item: total + _width(item, kind.elementType))
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            content = _width(F.map_keys(value), keys) + _width(F.map_values(value), values)
+        case _:
+            return slot
+    return F.coalesce(slot + content, slot)
