@@ -14,6 +14,11 @@ class Location:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full address, which names the same place to a process that lacks the session's configuration."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 

@@ -98,20 +98,22 @@ def last_known(value: ColumnOrName) -> WindowColumn:
 def over_ordered_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **columns: WindowColumn
 ) -> DataFrame:
-    """Add window `columns`, computed per group of `keys` in ascending `order`.
+    """Add window `columns`, computed per group of `keys` in ascending `order`. Without keys, all rows are one group.
 
     `order` must tell the rows of a group apart; negate a number to sort it downward. The input is
     scanned up to three times, so materialize it first if it is costly to compute.
     """
     sort_key = F.struct(*(as_column(term).alias(f"term_{place}") for place, term in enumerate(order)))
-    keyed = rows.withColumns({"_group": F.struct(*keys), "_order": sort_key})
+    # A literal key would be folded away, and leave the joins on it without a condition.
+    group = F.struct(*keys) if keys else F.xxhash64(sort_key) % 1
+    keyed = rows.withColumns({"_group": group, "_order": sort_key})
     cuts = _cut_points(keyed) if estimated_bytes(rows) > ROWS_PER_SLICE * _BYTES_PER_ROW else None
     if cuts is not None:
         sliced = _in_slices(keyed, cuts)
         keyed = sliced.join(F.broadcast(_carried(sliced, columns)), ["_group", "_slice"], "left")
     else:
         keyed = keyed.withColumns({"_slice": F.lit(0), **{f"_{name}": F.lit(None) for name in columns}})
-    inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    inside = Window.partitionBy(*keys or ["_group"], "_slice").orderBy(*order)
     finished = (column.finish(F.col(f"_{name}"), inside).alias(name) for name, column in columns.items())
     return keyed.select(*rows.columns, *finished)
 
