@@ -52,7 +52,8 @@ def with_duplicates(rows: DataFrame, keys: Sequence[str], row_key: str, how: str
         .where(F.col("group_size") > 1)
         .select(shared, "group_size", "first_row_id")
     )
-    return join_lookup(rows.select("*", shared), groups, ["_shared"], how, spread_by=[row_key]).drop("_shared")
+    keyed = rows.select("*", shared)
+    return join_lookup(keyed, groups, ["_shared"], how, spread_by=[row_key], counted_in="group_size").drop("_shared")
 
 
 def repeats(rows: DataFrame, keys: Sequence[str], row_key: str) -> DataFrame:

@@ -32,7 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     if not _seems_small(rows):
         return False
-    [size] = rows.agg(F.sum(_width(F.struct("*"), rows.schema))).first()
+    [size] = rows.coalesce(1).agg(F.sum(_width(F.struct("*"), rows.schema))).first()
     return (size or 0) <= _broadcast_limit(rows)
 
 
@@ -62,8 +62,10 @@ def join_lookup(
     if fits_broadcast(rows):
         wanted = lookup.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
         return rows.join(wanted.hint("merge"), keys, how)
-    sizes = lookup.select(*keys, counted_in) if counted_in else rows.groupBy(*keys).count()
-    return _salted_join(rows, lookup, keys, how, spread_by, sizes)
+    hot_keys = _hot_keys(lookup.select(*keys, counted_in) if counted_in else rows.groupBy(*keys).count())
+    left, right = _salted(rows, lookup, keys, spread_by, hot_keys if counted_in else materialize(hot_keys))
+    # Without the hint, Spark would broadcast a side by the size of its files.
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_many(
@@ -71,37 +73,45 @@ def join_many(
 ) -> DataFrame:
     """An inner or left join in which a key may be frequent on both sides.
 
-    Keys are salted by the number of rows that they put out, which Spark's own skew handling cannot see.
+    Keys are salted by the number of rows that they put out. Spark sizes tasks by what goes in, so it
+    is also kept from merging the salted parts again.
     """
     keys = list(keys)
     partners = others.groupBy(*keys).agg(F.count("*").alias("_partners"))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(partners.hint("merge"), keys, "left")
     output = F.col("_rows") * F.least(F.coalesce("_partners", F.lit(1)), F.lit(ROWS_PER_SALT))
-    return _salted_join(rows, others, keys, how, spread_by, counts.select(*keys, output))
+    left, right = _salted(rows, others, keys, spread_by, _hot_keys(counts.select(*keys, output)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *keys, "_salt").join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: Sequence[str], sizes: DataFrame
-) -> DataFrame:
-    # Packed in a struct, null counts as a key like any other, so a pile of null keys is spread too.
-    packed_key = F.struct(*keys)
-    hot_keys = materialize(
+def _hot_keys(sizes: DataFrame) -> DataFrame:
+    """The number of salts for the largest keys, from a table of keys whose last column is their size."""
+    keys = sizes.columns[:-1]
+    salts = F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    return (
         sizes.toDF(*keys, "_size")
         .where(F.col("_size") > ROWS_PER_SALT)
-        .orderBy(F.desc("_size"))
+        .orderBy(F.desc("_size"), *keys)
         .limit(MAX_HOT_KEYS)
-        .withColumn("_salts", F.least(F.ceil(F.col("_size") / ROWS_PER_SALT), F.lit(MAX_SALTS)))
-        .select(packed_key.alias("_hot_key"), "_salts")
+        .select(F.struct(*keys).alias("_hot_key"), salts.alias("_salts"))
     )
 
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one `_salt` of its key, and repeat the lookup for all of them."""
+
     def with_salts(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot_key", packed_key).join(F.broadcast(hot_keys), "_hot_key", "left")
+        # Packed in a struct, null counts as a key like any other, so a pile of null keys is spread too.
+        return side.withColumn("_hot_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_hot_key", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    left = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*spread_by), salts).alias("_salt"))
-    right = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
-    # Without the hint, Spark would broadcast a side by the size of its files.
-    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return (
+        with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_hot_key", "_salts"),
+        with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_hot_key", "_salts"),
+    )
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from glasshouse.operators.shapes import union_all
 from glasshouse.operators.spelling import within_edit_distance
 from glasshouse.plans.catalog.classification import read_classified
 from glasshouse.plans.catalog.rules import FALLBACK_RULE
-from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, taxonomy
+from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, distinct_taxonomy
 from glasshouse.sources.tables import read_tables
 
 
@@ -27,7 +27,7 @@ def catalog_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     known_groups = groups.select("group_code", F.lit(True).alias("known_group")).distinct()
     known_plants = (
-        union_all([plants.select(PLANT), taxonomy(plants, genera, species, keep_repeats=False)])
+        union_all([plants.select(PLANT), distinct_taxonomy(plants, genera, species)])
         .where(~is_empty(PLANT))
         .groupBy(PLANT)
         .agg(

@@ -15,13 +15,15 @@ house plant, garden plant) of the product's group. The lowest code of the first
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.text import or_empty
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
-from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, taxonomy, with_name_keys
+from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, distinct_taxonomy, with_name_keys
 from glasshouse.scratch import materialize, materialize_all
 from glasshouse.sources.tables import on_all_cores, read_tables
 
@@ -40,14 +42,25 @@ class BrickRules:
     Joining them never multiplies a product, so all eight rules are decided in one pass, and products
     are shuffled only if the plants are too many to broadcast. The lists in a row are bounded by the
     hand-kept group and brick tables, whatever the number of plants.
+
+    With `scope` columns, the tables hold many catalogues, and a product meets only the lookups of its own.
     """
 
-    def __init__(self, plants: DataFrame, genera: DataFrame, species: DataFrame, groups: DataFrame, bricks: DataFrame):
+    def __init__(
+        self,
+        plants: DataFrame,
+        genera: DataFrame,
+        species: DataFrame,
+        groups: DataFrame,
+        bricks: DataFrame,
+        scope: Sequence[str] = (),
+    ):
         groups = groups.fillna("")
-        self._by_name = materialize(_by_name(groups, bricks.fillna("")))
+        self._scope = scope
+        self._by_name = materialize(_by_name(groups, bricks.fillna(""), scope))
         self._by_plant, self._by_group = materialize_all(
-            _by_plant(taxonomy(plants, genera, species, keep_repeats=False), self._by_name),
-            _by_group(groups, self._by_name),
+            _by_plant(distinct_taxonomy(plants, genera, species, scope), self._by_name, scope),
+            _by_group(groups, self._by_name, scope),
         )
 
     @classmethod
@@ -77,7 +90,7 @@ class BrickRules:
             self._with_lookups(on_all_cores(products))
             .withColumns(offers)
             .select(
-                *products.columns,
+                "product.*",
                 F.array(*offers).alias("offers"),
                 F.coalesce(*map(F.array_min, offers)).alias("brick_code"),
                 F.coalesce(*rules_with_offer).alias("matched_rule"),
@@ -88,26 +101,30 @@ class BrickRules:
         lookups = {
             "plant": self._by_plant,
             "group_code": self._by_group,
-            "genus_species": _named(self._by_name, "genus_species", "species_codes", "name_applications"),
-            "genus": _named(self._by_name, "genus", "genus_codes"),
+            "genus_species": _named(self._by_name, "genus_species", *self._scope, "species_codes", "name_applications"),
+            "genus": _named(self._by_name, "genus", *self._scope, "genus_codes"),
         }
-        rows = with_name_keys(products).withColumn("plant", or_empty(PLANT))
+        # Packed away, the columns of a product may have any name.
+        rows = products.select(
+            F.struct("*").alias("product"), *self._scope, "group_code", "combined_product", or_empty(PLANT).alias("plant")
+        )
+        rows = with_name_keys(rows)
         for key, lookup in lookups.items():
-            rows = join_lookup(rows, lookup, [key], spread_by=["product_id"], stored=True)
+            rows = join_lookup(rows, lookup, [*self._scope, key], spread_by=["product"], stored=True)
         return rows
 
 
-def _by_name(groups: DataFrame, bricks: DataFrame) -> DataFrame:
+def _by_name(groups: DataFrame, bricks: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Per name: the bricks that match it as species and as genus, and the applications of groups that bear it."""
     named = union_all(
         [
             bricks.where(F.isnotnull("brick_code")).withColumnRenamed("genus_species", "name"),
-            groups.select(F.col("genusspecies_name").alias("name"), F.col("gpc_application").alias("of_group")),
+            groups.select(*scope, F.col("genusspecies_name").alias("name"), F.col("gpc_application").alias("of_group")),
         ]
     )
     brick = F.struct("gpc_application", "brick_code")
     return (
-        named.groupBy("name")
+        named.groupBy(*scope, "name")
         .agg(
             F.collect_set(F.when(F.col("match_on_x") == "GS", brick)).alias("species_bricks"),
             F.collect_set(F.when(F.col("match_on_x") == "G", brick)).alias("genus_bricks"),
@@ -118,12 +135,13 @@ def _by_name(groups: DataFrame, bricks: DataFrame) -> DataFrame:
     )
 
 
-def _by_plant(plant_names: DataFrame, by_name: DataFrame) -> DataFrame:
+def _by_plant(plant_names: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> DataFrame:
     return (
-        _with_bricks(plant_names, by_name, "genus_species", "latin_genus_name")
-        .groupBy(F.col(PLANT).alias("plant"))
+        _with_bricks(plant_names, by_name, scope, "genus_species", "latin_genus_name")
+        .groupBy(*scope, F.col(PLANT).alias("plant"))
         .agg(*(_united(F.col(bricks)).alias(bricks) for bricks in ("species_bricks", "genus_bricks")))
         .select(
+            *scope,
             "plant",
             _by_application("species_bricks").alias("plant_species_codes"),
             _by_application("genus_bricks").alias("plant_genus_codes"),
@@ -131,11 +149,11 @@ def _by_plant(plant_names: DataFrame, by_name: DataFrame) -> DataFrame:
     )
 
 
-def _by_group(groups: DataFrame, by_name: DataFrame) -> DataFrame:
+def _by_group(groups: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> DataFrame:
     own_application = F.col("gpc_application")
     return (
-        _with_bricks(groups, by_name, "genusspecies_name", "genus_name")
-        .groupBy("group_code")
+        _with_bricks(groups, by_name, scope, "genusspecies_name", "genus_name")
+        .groupBy(*scope, "group_code")
         .agg(
             F.collect_set("gpc_application").alias("applications"),
             _united(_codes_for("species_bricks", own_application)).alias("group_species_codes"),
@@ -145,10 +163,10 @@ def _by_group(groups: DataFrame, by_name: DataFrame) -> DataFrame:
     )
 
 
-def _with_bricks(rows: DataFrame, by_name: DataFrame, species_name: str, genus_name: str) -> DataFrame:
-    return rows.join(_named(by_name, species_name, "species_bricks"), species_name, "left").join(
-        _named(by_name, genus_name, "genus_bricks"), genus_name, "left"
-    )
+def _with_bricks(rows: DataFrame, by_name: DataFrame, scope: Sequence[str], species: str, genus: str) -> DataFrame:
+    for name, bricks in ((species, "species_bricks"), (genus, "genus_bricks")):
+        rows = rows.join(_named(by_name, name, *scope, bricks), [*scope, name], "left")
+    return rows
 
 
 def _named(by_name: DataFrame, key: str, *columns: str) -> DataFrame:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.names import botanical_name, genus_key, genus_species_key
+from glasshouse.operators.lookup import join_many
 from glasshouse.sources.tables import read_tables
 
 PLANT = "plant_registration_number"
 TAXONOMY_TABLES = ("plants", "genera", "species")
 
+# Equal plants are numbered this many at a time, so that no array grows with them.
+_RUN = 10_000
+
 
 def plant_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell out the Latin name of each plant, which is what the classification rules match on.
@@ -25,20 +31,41 @@ def product_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_applications(*read_tables(spark, data_dir, "products", "product_groups"))
 
 
-def taxonomy(plants: DataFrame, genera: DataFrame, species: DataFrame, keep_repeats: bool = True) -> DataFrame:
-    """Join the three tables. Missing text counts as '', as in the sheets they come from, so missing keys match."""
-
-    def text_columns(table: DataFrame, *names: str) -> DataFrame:
-        rows = table.select(*names).fillna("")
-        return rows if keep_repeats else rows.distinct()
+def taxonomy(plants: DataFrame, genera: DataFrame, species: DataFrame) -> DataFrame:
+    """Join the three tables. Missing text counts as '', as in the sheets they come from, so missing keys match.
 
-    return (
-        text_columns(plants, PLANT, "genus_id", "species_id")
-        .join(text_columns(genera, "genus_id", "latin_genus_name"), "genus_id")
-        .join(text_columns(species, PLANT, "species_id", "latin_species_name"), [PLANT, "species_id"], "left")
-        .select(PLANT, "genus_id", "latin_genus_name", "species_id", "latin_species_name")
-        .withColumn("genus_species", botanical_name(F.col("latin_genus_name"), F.col("latin_species_name")))
+    Plants without keys thus pair with all species rows without keys. Equal plants are numbered, so that
+    even they can be spread over many tasks.
+    """
+    plants, genera, species = _text_columns(plants, genera, species)
+    counted = plants.groupBy(plants.columns).agg(F.count("*").alias("copies"))
+    last_in_run = F.least(F.col("run") + (_RUN - 1), "copies")
+    numbered = (
+        counted.join(genera, "genus_id")
+        .withColumn("run", F.explode(F.sequence(F.lit(1), "copies", F.lit(_RUN))))
+        .withColumn("copy", F.explode(F.sequence("run", last_in_run)))
     )
+    return _with_botanical_name(join_many(numbered, species, [PLANT, "species_id"], spread_by=["genus_id", "copy"]))
+
+
+def distinct_taxonomy(plants: DataFrame, genera: DataFrame, species: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `taxonomy` without repeats, for each value of the `scope` columns apart."""
+    plants, genera, species = (table.distinct() for table in _text_columns(plants, genera, species, scope))
+    joined = plants.join(genera, [*scope, "genus_id"]).join(species, [*scope, PLANT, "species_id"], "left")
+    return _with_botanical_name(joined, scope)
+
+
+def _text_columns(plants: DataFrame, genera: DataFrame, species: DataFrame, scope: Sequence[str] = ()) -> list[DataFrame]:
+    return [
+        plants.select(*scope, PLANT, "genus_id", "species_id").fillna(""),
+        genera.select(*scope, "genus_id", "latin_genus_name").fillna(""),
+        species.select(*scope, PLANT, "species_id", "latin_species_name").fillna(""),
+    ]
+
+
+def _with_botanical_name(joined: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    name = botanical_name(F.col("latin_genus_name"), F.col("latin_species_name")).alias("genus_species")
+    return joined.select(*scope, PLANT, "genus_id", "latin_genus_name", "species_id", "latin_species_name", name)
 
 
 def with_name_keys(products: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators against brute force, on the paths for small and for large, skewed data."""
 
 import random
+import re
 from collections import Counter
 from decimal import Decimal
 from itertools import combinations
@@ -14,7 +15,7 @@ from glasshouse.operators import ordered
 from glasshouse.operators.distributions import bin_number, box_plots, equal_width_edges
 from glasshouse.operators.graphs import climb, connected_components
 from glasshouse.operators.latest import latest_per_key
-from glasshouse.operators.lookup import join_lookup
+from glasshouse.operators.lookup import estimated_bytes, join_lookup, join_many
 from glasshouse.operators.shapes import union_all
 from glasshouse.operators.similarity import member_pairs, similar_texts
 from glasshouse.operators.spelling import within_edit_distance
@@ -47,6 +48,24 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, as_if_large, without_co
     assert len(per_task) == 8 and max(per_task.values()) < 200
 
 
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    lookup = materialize(spark.range(100_000).selectExpr("id AS key", "array_repeat('Bedrijfsnaam', 22) AS header"))
+    rows = materialize(spark.range(1_000_000).selectExpr("id % 1000 AS key", "id % 7 AS id"))
+    assert estimated_bytes(lookup) < 2**20
+    joined = join_lookup(rows, lookup, ["key"], "inner", spread_by=["id"], stored=True).agg(F.sum(F.size("header")))
+    assert joined.collect() == [(22_000_000,)]
+    assert not re.search(r"BroadcastHashJoin \[key", physical_plan(joined))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_to_many_join_equals_a_plain_join(table, how):
+    rows, others = (
+        table(((index, [None, "hot", f"key {index % cycle}"][index % 3]) for index in range(60)), f"{name} int, key string")
+        for name, cycle in (("id", 7), ("found", 4))
+    )
+    assert values(join_many(rows, others, ["key"], how, spread_by=["id"])) == values(rows.join(others, "key", how))
+
+
 def test_ordered_groups_equal_plain_windows(table):
     generator = random.Random(3)
     rows = table(
