@@ -1,7 +1,8 @@
 """The body cells of one table in an HTML page.
 
-Only the tags that shape a table are visited, which is several times faster than parsing the page.
-As in HTML, `tbody` and the ends of rows and cells may be left out, and tables may be nested.
+One scan from left to right takes every tag, comment and script whole, so nothing inside them is
+mistaken for markup. As in HTML, `tbody` and the ends of rows and cells may be left out, and tables
+may be nested.
 """
 
 from __future__ import annotations
@@ -12,10 +13,16 @@ from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_HIDDEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style)\b.*?(?:</\1\s*>|\Z))", re.IGNORECASE | re.DOTALL)
-_ANY_TAG = re.compile(rf"<[/!?]?[a-z\[]{_ATTRIBUTES}>", re.IGNORECASE)
-_TABLE_TAG = re.compile(rf"<(/?t(?:able|head|body|foot|[rdh]))(?=[\s/>])({_ATTRIBUTES})>", re.IGNORECASE)
-_SPAN_TAG = re.compile(rf"<(/?)span(?=[\s/>]){_ATTRIBUTES}>", re.IGNORECASE)
+_MARKUP = re.compile(
+    rf"""<(?: !--.*?(?:-->|\Z)
+            | (script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\s*>|\Z)
+            | (/?[a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
+            | [!?/][^>]*+(?:>|\Z) )""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
+
+# The tags inside a cell, each by name and with the text that follows it.
+_Cell = list[tuple[str, str]]
 
 
 def table_body(html: str | None, table_id: str) -> list[tuple]:
@@ -23,8 +30,8 @@ def table_body(html: str | None, table_id: str) -> list[tuple]:
 
     A body is a list of the rows that have a `td`; a cell is its text and the texts of its spans.
     """
-    pieces = _TABLE_TAG.split(_HIDDEN.sub("", html or ""))
-    tags = zip(map(str.lower, pieces[1::3]), pieces[2::3], pieces[3::3])
+    pieces = _MARKUP.split(html or "")
+    tags = zip(((name or "").lower() for name in pieces[2::4]), pieces[3::4], pieces[4::4])
     if not any(name == "table" and _id_of(attributes) == table_id for name, attributes, _ in tags):
         return [(None,)]
     return [([[(_text(cell), _span_texts(cell)) for cell in row] for row in _body_rows(tags) if row],)]
@@ -34,37 +41,39 @@ def _id_of(attributes: str) -> str | None:
     return next(("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "id"), None)
 
 
-def _body_rows(tags: Iterator[tuple[str, str, str]]) -> list[list[str]]:
-    """The markup of each body cell, from the tags that follow a table's start, each with the markup after it."""
+def _body_rows(tags: Iterator[tuple[str, str, str]]) -> list[list[_Cell]]:
+    """The body cells, from the tags that follow a table's start, each with its attributes and the text after it."""
     rows, in_body, in_cell, inner_tables = [], True, False, 0
-    for name, _, markup in tags:
+    for name, _, text in tags:
         if inner_tables or name == "table":
             inner_tables += (name == "table") - (name == "/table")
-            if in_cell:
-                rows[-1][-1] += markup
-            continue
-        in_cell = name == "td" and in_body and bool(rows)
-        if in_cell:
-            rows[-1].append(markup)
+        elif name == "td" and in_body and rows:
+            rows[-1].append([])
+            in_cell = True
+        elif name in ("td", "/td", "th", "/th", "/tr"):
+            in_cell = False
         elif name == "tr":
             rows.append([])
+            in_cell = False
         elif name in ("/tbody", "/table"):
             break
         elif name in ("thead", "tfoot", "/thead", "/tfoot", "tbody"):
-            in_body = name not in ("thead", "tfoot")
+            in_body, in_cell = name not in ("thead", "tfoot"), False
+        if in_cell:
+            rows[-1][-1].append((name, unescape(text)))
     return rows
 
 
-def _text(markup: str) -> str:
-    return unescape(_ANY_TAG.sub("", markup) if "<" in markup else markup)
+def _text(cell: _Cell) -> str:
+    return "".join([text for _, text in cell])
 
 
-def _span_texts(markup: str) -> list[str]:
+def _span_texts(cell: _Cell) -> list[str]:
     extents, still_open = [], []
-    for tag in _SPAN_TAG.finditer(markup):
-        if not tag[1]:
-            extents.append([tag.end(), len(markup)])
+    for place, (name, _) in enumerate(cell):
+        if name == "span":
+            extents.append([place, len(cell)])
             still_open.append(extents[-1])
-        elif still_open:
-            still_open.pop()[1] = tag.start()
-    return [_text(markup[start:end]) for start, end in extents]
+        elif name == "/span" and still_open:
+            still_open.pop()[1] = place
+    return [_text(cell[start:end]) for start, end in extents]
