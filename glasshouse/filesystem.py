@@ -51,6 +51,12 @@ class Location:
         if not self._fs.rename(draft, self._hadoop_path):
             raise OSError(f"could not create {self.path}")
 
+    def move_to(self, target: Location) -> None:
+        """Give this folder a name that is not in use yet."""
+        self._fs.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._fs.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
 
 class TemporaryFolder(Location):
     """A folder that this object creates, and the only kind the library removes: at the latest on exit."""

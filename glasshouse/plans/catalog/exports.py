@@ -3,22 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glasshouse.functions.text import first_that_applies
-from glasshouse.layouts import DEFAULT_RUN_DATE, RECORD_DATES
+from glasshouse.functions.text import first_that_applies, mapped
+from glasshouse.layouts import DEFAULT_RUN_DATE, RECORD_DATES, SNAPSHOT_LISTS
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import constant_column, union_all
 from glasshouse.plans.catalog.classification import CLASSIFIED_PRODUCTS, LEVEL_UNITS, catalog_classify_products
-from glasshouse.plans.code_lists.snapshots import PROVENANCE, snapshot_table
+from glasshouse.plans.code_lists.snapshots import (
+    PROVENANCE,
+    missing_lists,
+    newest_snapshots,
+    snapshot_layout,
+    snapshot_records,
+    snapshot_table,
+)
+from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
-from glasshouse.sinks.files import escaped_line
+from glasshouse.sinks.files import escaped_cells, escaped_line, export_lines
 from glasshouse.sinks.store import Store
 from glasshouse.sources.api_pages import counting_pages, record_fields
+from glasshouse.sources.drive import drive_files
 from glasshouse.sources.tables import has_table, read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -52,23 +62,28 @@ def hierarchy_code_lists(spark: SparkSession, data_dir: str, output_dir: str | N
 
     Each is stored as `<level>_list`. A list that exists may have been edited, and is left as it is.
     """
-    groups, bricks = read_tables(spark, data_dir, "product_groups", "bricks")
+    store = Store(spark, output_dir)
+    lists = hierarchy_lists(*read_tables(spark, data_dir, "product_groups", "bricks"))
+    stored = concurrently(spark, *(partial(store.publish_if_absent, name, entries) for name, entries in lists.items()))
+    return union_all(stored).select("code_list_id", "code", "description")
+
+
+def hierarchy_lists(groups: DataFrame, bricks: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The four lists by table name, for each value of the `scope` columns apart."""
     level_of_group = first_that_applies({level: F.col("group_code") % unit == 0 for level, unit in LEVEL_UNITS.items()})
     sources = {
-        f"{level}_list": groups.where(level_of_group == level).select("group_code", "dutch_group_description")
+        f"{level}_list": groups.where(level_of_group == level).select(*scope, "group_code", "dutch_group_description")
         for level in LEVEL_UNITS
     }
-    sources["brick_list"] = bricks.select("brick_code", "brick_description")
-    store = Store(spark, output_dir)
-
-    def stored_list(name: str) -> DataFrame:
-        entries = sources[name].toDF("code", "description").fillna("").distinct()
-        number = F.lit(LIST_NUMBERS[name]).alias("code_list_id")
-        no_dates = (F.lit(None).cast("date").alias(column) for column in ("entry_date", "expiry_date", "change_date"))
-        return store.publish_if_absent(name, entries.select(number, "*", *no_dates))
-
-    lists = concurrently(spark, *(partial(stored_list, name) for name in sources))
-    return union_all(lists).select("code_list_id", "code", "description")
+    sources["brick_list"] = bricks.select(*scope, "brick_code", "brick_description")
+    no_dates = [F.lit(None).cast("date").alias(column) for column in ("entry_date", "expiry_date", "change_date")]
+    return {
+        name: entries.toDF(*scope, "code", "description")
+        .fillna("")
+        .distinct()
+        .select(F.lit(LIST_NUMBERS[name]).alias("code_list_id"), "*", *no_dates)
+        for name, entries in sources.items()
+    }
 
 
 def color_code_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,12 +131,53 @@ def catalog_code_list_export(
     return export_code_lists(store, run_date)
 
 
+def snapshot_code_list_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    loose_files: bool = False,
+) -> DataFrame:
+    """Pass each drive's application, name and feature lists on to subscribers, straight from its newest snapshots.
+
+    They go to `exports/snapshot_lists_<yyyyMMdd>`, in a folder per drive and file name. Lists that a
+    drive has no snapshot of are named in skipped_snapshot_lists. Returns the exported lines.
+    """
+    store = Store(spark, output_dir)
+    tables = {prefix: snapshot_table(code_list.name) for prefix, code_list in SNAPSHOT_LISTS.items()}
+    numbers = {prefix: LIST_NUMBERS[table] for prefix, table in tables.items() if table in LIST_NUMBERS}
+    file_names = {prefix: export_file_name(number, run_date) for prefix, number in numbers.items()}
+    files = drive_files(spark, data_dir, loose_files)
+    wanted = files.where(F.substring("name", 1, 2).isin(*numbers))
+    after_list_id = F.transform(F.sequence(F.lit(1), F.size(snapshot_layout()) - 1), lambda index: F.get("cells", index))
+    lines = materialize(
+        snapshot_records(wanted, newest_snapshots(wanted, 1)).select(
+            "drive_id",
+            mapped("prefix", numbers).alias("list_number"),
+            F.col("record_no").cast("bigint"),
+            mapped("prefix", file_names).alias("file_name"),
+            escaped_cells(after_list_id).alias("line"),
+        )
+    )
+    concurrently(
+        spark,
+        lambda: export_lines(store, f"exports/snapshot_lists_{run_date:%Y%m%d}", lines, ["drive_id", "file_name"]),
+        lambda: store.publish("skipped_snapshot_lists", missing_lists(files, numbers)),
+    )
+    return lines
+
+
+def export_file_name(list_number: int, run_date: date) -> str:
+    return f"C{list_number}_{run_date:%Y%m%d}.txt"
+
+
 def export_code_lists(store: Store, run_date: date) -> DataFrame:
     def export(table: str) -> DataFrame:
         rows = store.read(table).drop(*_NOT_EXPORTED)
         lines = rows.select(escaped_line(rows.columns).alias("line"))
-        file_name = f"C{LIST_NUMBERS[table]}_{run_date:%Y%m%d}.txt"
-        store.export(f"exports/{file_name}", lines, "text")
+        file_name = export_file_name(LIST_NUMBERS[table], run_date)
+        export_lines(store, f"exports/{file_name}", lines)
         return lines.select(
             F.lit(LIST_NUMBERS[table]).alias("list_number"), F.lit(file_name).alias("file_name"), "line"
         )

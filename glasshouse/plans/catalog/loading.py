@@ -2,50 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.encoding import is_utf8, strict_utf8, without_byte_order_mark
 from glasshouse.functions.names import column_name
 from glasshouse.functions.numbers import whole_number
-from glasshouse.functions.text import first_that_applies, is_blank, mapped, matches, or_empty, text_array
-from glasshouse.layouts import RECORD_DATES
-from glasshouse.operators.lookup import join_lookup
-from glasshouse.operators.shapes import union_all, with_computed
+from glasshouse.functions.text import first_that_applies, mapped, or_empty
+from glasshouse.operators.shapes import with_computed
+from glasshouse.plans.catalog.sheets import (
+    PRODUCT_KEYS,
+    SHEET_TABLES,
+    CatalogSheets,
+    catalog_rows,
+    product_status,
+    sheet_headers,
+    typed_products,
+)
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
 from glasshouse.sources.delimited import record_rows, split_cells, split_records
 from glasshouse.sources.drive import drive_files
 from glasshouse.sources.headers import column_places, named_cells
 from glasshouse.sources.tables import column_names
-from glasshouse.sources.workbooks import sheet_rows
-
-WORKBOOK_NAME = r"(?s)Catalogus_.*\.xlsx"
-HEADER_ROW = 3
-
-# The table that each sheet is loaded into.
-SHEET_TABLES = {"Gewas": "plants", "Geslacht": "genera", "Soort": "species", "Product": "products"}
-PRODUCT_KEYS = ("product_id", "group_code")
-
-# Normalised Dutch headers and their English names: first on every sheet, then on single sheets.
-TRANSLATIONS = {
-    "codelijst": "code_list_id",
-    "registratie_autoriteit": "registrar_id",
-    "gewas_id": "plant_registration_number",
-    "geslacht_id": "genus_id",
-    "soort_id": "species_id",
-    "ingangsdatum": "entry_date",
-    "eindigingsdatum": "expiry_date",
-    "wijzigings_tijdstip": "change_date_time",
-    "gecombineerd_product": "combined_product",
-    "latijnse_soortnaam": "latin_species_name",
-    "naam": "latin_genus_name",
-    "latijnse_geslachtsnaam": "latin_genus_name",
-}
-SHEET_TRANSLATIONS = {
-    "Soort": {"latin_genus_name": "latin_species_name"},
-    "Product": {"groepscode": "group_code", "productid": "product_id"},
-}
+
+SHOWN_PRODUCT_COLUMNS = ("item_id", "row_no", *PRODUCT_KEYS, "plant_registration_number", "combined_product", "status")
 
 # The exports of the two hand-kept lookups, and the tables they replace.
 LOOKUP_FILES = {"_import_Groups_With_Genus_Species.txt": "groups", "_import_Bricks_With_Genus_Species.txt": "bricks"}
@@ -59,7 +40,7 @@ def catalog_header_map(spark: SparkSession, data_dir: str, *, loose_files: bool
     """Show the English column name of every raw header in the catalogue workbooks, and which names collide."""
     name = F.col("column_name")
     return (
-        _headers(_catalog_rows(drive_files(spark, data_dir, loose_files)))
+        sheet_headers(catalog_rows(drive_files(spark, data_dir, loose_files)))
         .select(*_SHEET, "names", F.posexplode("cells").alias("index", "header"))
         .where(F.isnotnull("header"))
         .withColumns({"col_no": F.col("index") + 1, "column_name": F.get("names", "index")})
@@ -73,30 +54,18 @@ def catalog_workbook_load(
 ) -> DataFrame:
     """Load the catalogue workbooks into the tables plants, genera, species and products, under English names.
 
-    Product rows with a junk key go to quarantine/catalog_products. Unreadable workbooks, missing
-    sheets and sheets with colliding headers are listed in quarantine/catalog_sheets. Returns all
-    product rows with their status.
+    Every named column of a sheet is kept. Product rows with a junk key go to quarantine/catalog_products.
+    Unreadable workbooks, missing sheets and sheets with colliding headers are listed in
+    quarantine/catalog_sheets. Returns all product rows with their status.
     """
-    store = Store(spark, output_dir)
-    rows = materialize(_catalog_rows(drive_files(spark, data_dir, loose_files)))
-    headers = _headers(rows)
-    filled_names = F.array_compact("names")
-    collides = F.size(F.array_distinct(filled_names)) < F.size(filled_names)
-    tables = {table: _sheet_table(rows, headers.where(~collides), sheet) for sheet, table in SHEET_TABLES.items()}
-
-    id_is_junk, group_is_junk = (~is_blank(key) & whole_number(key).isNull() for key in PRODUCT_KEYS)
-    raw_products = tables["products"].withColumn(
-        "status", F.when(id_is_junk | group_is_junk, "rejected").otherwise("loaded")
-    )
-    products = raw_products.withColumns({key: whole_number(key) for key in PRODUCT_KEYS})
-    loaded = F.col("status") == "loaded"
-    tables["products"] = products.where(loaded).drop("status")
-    tables["quarantine/catalog_products"] = raw_products.where(~loaded)
-    tables["quarantine/catalog_sheets"] = _unusable_sheets(rows, headers.where(collides))
-    store.publish_all(tables)
-    return products.select(
-        "item_id", "row_no", *PRODUCT_KEYS, "plant_registration_number", "combined_product", "status"
-    )
+    sheets = CatalogSheets(drive_files(spark, data_dir, loose_files))
+    tables = {table: sheets.records(sheet).drop("cells") for sheet, table in SHEET_TABLES.items()}
+    records, is_loaded = tables["products"], product_status() == "loaded"
+    tables["products"] = typed_products(records.where(is_loaded)).drop("status")
+    tables["quarantine/catalog_products"] = records.where(~is_loaded)
+    tables["quarantine/catalog_sheets"] = sheets.faults()
+    Store(spark, output_dir).publish_all(tables)
+    return typed_products(records).select(*SHOWN_PRODUCT_COLUMNS)
 
 
 def catalog_lookup_load(
@@ -106,16 +75,24 @@ def catalog_lookup_load(
 
     A junk key becomes null and its row stays. Unreadable files go to quarantine/lookup_files.
     """
-    files = drive_files(spark, data_dir, loose_files).where(F.col("name").isin(*LOOKUP_FILES))
+    files = drive_files(spark, data_dir, loose_files)
+    records = lookup_records(files)
+    Store(spark, output_dir).publish_all({**lookup_tables(records), "quarantine/lookup_files": unreadable_lookups(files)})
+    return records
+
+
+def lookup_records(files: DataFrame, *carried: str) -> DataFrame:
+    """The records of the lookup files among `files`, with the columns of both lookups."""
     columns = list(dict.fromkeys(name for table in LOOKUP_TARGETS.values() for name in column_names(table)))
-    header = F.transform(split_cells(F.get("records", 0), ";"), column_name)
     split = (
-        with_computed(files, records=split_records(without_byte_order_mark(strict_utf8("content")), ";"))
-        .transform(with_computed, header=header)
+        files.where(F.col("name").isin(*LOOKUP_FILES))
+        .transform(with_computed, records=split_records(without_byte_order_mark(strict_utf8("content")), ";"))
+        .transform(with_computed, header=F.transform(split_cells(F.get("records", 0), ";"), column_name))
         .withColumn("places", column_places("header", columns))
     )
-    records = materialize(
+    return materialize(
         record_rows(split, F.slice("records", 2, F.size("records")), ";").select(
+            *carried,
             "item_id",
             F.col("record_no").cast("bigint"),
             mapped("name", LOOKUP_FILES).alias("lookup"),
@@ -125,55 +102,16 @@ def catalog_lookup_load(
             ),
         )
     )
-    tables = {
-        table: records.where(F.col("lookup") == lookup).select(*column_names(table), "item_id", "record_no")
-        for lookup, table in LOOKUP_TARGETS.items()
-    }
-    reason = first_that_applies({"no content": F.isnull("content"), "invalid UTF-8": ~is_utf8("content")})
-    unreadable = files.select("item_id", "name", reason.alias("reason")).where(F.isnotnull("reason"))
-    Store(spark, output_dir).publish_all({**tables, "quarantine/lookup_files": unreadable})
-    return records
-
-
-def _catalog_rows(files: DataFrame) -> DataFrame:
-    return sheet_rows(files.where(matches("name", WORKBOOK_NAME)).select("item_id", "content"), list(SHEET_TABLES))
 
 
-def _headers(rows: DataFrame) -> DataFrame:
-    """Each sheet's header row, with the English `names` of its cells."""
-    return rows.where(F.col("row_no") == HEADER_ROW).select(*_SHEET, "cells").transform(
-        with_computed, names=F.transform(F.transform("cells", column_name), _in_english)
-    )
-
-
-def _in_english(dutch: Column) -> Column:
-    name = F.coalesce(mapped(dutch, TRANSLATIONS), dutch)
-    on_this_sheet = (F.when(F.col("sheet") == sheet, mapped(name, own)) for sheet, own in SHEET_TRANSLATIONS.items())
-    return F.coalesce(*on_this_sheet, name)
-
-
-def _sheet_table(rows: DataFrame, headers: DataFrame, sheet: str) -> DataFrame:
-    """The data rows of one sheet of all workbooks, as text columns in which a missing cell is ''."""
-    columns = list(dict.fromkeys(["code_list_id", *column_names(SHEET_TABLES[sheet]), *RECORD_DATES]))
-    on_sheet = F.col("sheet") == sheet
-    places = headers.where(on_sheet).select("item_id", column_places("names", columns).alias("places"))
-    data_rows = rows.where(on_sheet & (F.col("row_no") > HEADER_ROW))
-    return join_lookup(data_rows, places, ["item_id"], "inner", spread_by=["row_no"]).select(
-        *(or_empty(cell).alias(name) for name, cell in named_cells(columns).items()), "item_id", "row_no"
-    )
+def lookup_tables(records: DataFrame, *carried: str) -> dict[str, DataFrame]:
+    return {
+        table: records.where(F.col("lookup") == lookup).select(*column_names(table), *carried, "item_id", "record_no")
+        for lookup, table in LOOKUP_TARGETS.items()
+    }
 
 
-def _unusable_sheets(rows: DataFrame, colliding: DataFrame) -> DataFrame:
-    workbooks = (
-        rows.where(F.isnull("row_no"))
-        .groupBy("item_id")
-        .agg(F.max("problem").alias("reason"), F.collect_set("sheet").alias("sheets"))
-    )
-    absent = F.explode(F.array_except(text_array(SHEET_TABLES), "sheets")).alias("sheet")
-    return union_all(
-        [
-            colliding.select(*_SHEET, F.lit("colliding headers").alias("reason")),
-            workbooks.where(F.isnull("reason")).select("item_id", absent, F.lit("missing sheet").alias("reason")),
-            workbooks.where(F.isnotnull("reason")).select("item_id", "reason"),
-        ]
-    )
+def unreadable_lookups(files: DataFrame, *carried: str) -> DataFrame:
+    reason = first_that_applies({"no content": F.isnull("content"), "invalid UTF-8": ~is_utf8("content")})
+    lookups = files.where(F.col("name").isin(*LOOKUP_FILES))
+    return lookups.select(*carried, "item_id", "name", reason.alias("reason")).where(F.isnotnull("reason"))

@@ -102,8 +102,9 @@ def product_records(pages: DataFrame) -> DataFrame:
     )
     return (
         record_fields(counting_pages(pages, ["Product"]), {"product_id": "product_id", **PRODUCT_PATHS})
-        .withColumns({key: whole_number(key) for key in ("product_id", "group_code")})
-        .withColumn("reason", reason)
+        .withColumn("product_id", F.when(F.array_contains("numbers", "product_id"), whole_number("product_id")))
+        .withColumns({"group_code": whole_number("group_code"), "reason": reason})
+        .drop("numbers")
     )
 
 

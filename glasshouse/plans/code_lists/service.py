@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.text import mapped, text_array
@@ -13,16 +12,13 @@ from glasshouse.layouts import CODE_LISTS
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
-from glasshouse.sinks.files import export_csv
+from glasshouse.sinks.files import export_with_fields
 from glasshouse.sinks.store import Store
-from glasshouse.sources.api_pages import REQUEST, api_pages, counting_pages, record_leaves, value_array
+from glasshouse.sources.api_pages import REQUEST, api_pages, counting_pages, record_leaves, with_record_count
 from glasshouse.sources.tables import read_table
 
 PREFIX_OF_LIST = {code_list.name: prefix for prefix, code_list in CODE_LISTS.items()}
 
-# Field names become column names. This many means that the service has put data in its keys.
-MAX_FIELDS = 10_000
-
 
 def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Unnest what the web service returned, whatever fields it sent; one row per record and field.
@@ -42,12 +38,11 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
     readable = F.isnull("problem")
     records = parsed.where(readable)
     dated = join_lookup(records, fetch_dates, ["fetch_id"], spread_by=["page_id"])
-    fields = _fields_per_list(records)
 
     def export(prefix: str) -> None:
-        marks = ["fetch_id", "fetch_date"]
-        rows = dated.where(F.col("prefix") == prefix).select(*marks, *_field_columns(fields[prefix], taken=marks))
-        export_csv(store, f"exports/code_lists/{prefix}", rows)
+        rows = dated.where(F.col("prefix") == prefix)
+        marked = rows.select("fetch_id", "fetch_date", F.map_entries("leaves").alias("fields"))
+        export_with_fields(store, f"exports/code_lists/{prefix}", marked, "fields")
 
     unreadable = parsed.where(~readable).select("page_id", "fetch_id", "list_name", F.col("problem").alias("reason"))
     concurrently(
@@ -70,7 +65,8 @@ def api_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = api_pages(read_table(spark, data_dir, "fetched_pages"))
     answers = (
         pages.where(F.col("list_name").isin(*PREFIX_OF_LIST) & F.isnotnull("skip_rows") & F.isnotnull("page_size"))
-        .select(*REQUEST, "page_id", "page_size", F.array_size(value_array("body")).alias("records"))
+        .select(*REQUEST, "page_id", "page_size", "body")
+        .transform(with_record_count)
         .groupBy(*REQUEST)
         .agg(
             F.max_by("page_size", "page_id").alias("page_size"),
@@ -109,24 +105,3 @@ def api_fetch_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("whole", "has_gap")
         .fillna(0)
     )
-
-
-def _fields_per_list(records: DataFrame) -> dict[str, list[str]]:
-    found = records.select("prefix", F.explode(F.map_keys("leaves"))).distinct().limit(MAX_FIELDS + 1).collect()
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"the code lists have more than {MAX_FIELDS} different fields")
-    fields = defaultdict(list)
-    for prefix, field in sorted(found):
-        fields[prefix].append(field)
-    return fields
-
-
-def _field_columns(fields: list[str], taken: list[str]) -> list[Column]:
-    """A column per field. Spark refuses names that differ only in case, so those are numbered."""
-    uses = Counter(taken)
-    columns = []
-    for field in fields:
-        uses[field.lower()] += 1
-        header = field if uses[field.lower()] == 1 else f"{field} ({uses[field.lower()]})"
-        columns.append(F.try_element_at("leaves", F.lit(field)).alias(header))
-    return columns

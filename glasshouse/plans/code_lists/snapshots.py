@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from glasshouse.functions.encoding import utf8_or_latin1
 from glasshouse.functions.text import first_that_applies, mapped, matches, none_if_empty, or_empty, text_array
 from glasshouse.layouts import SNAPSHOT_LISTS
 from glasshouse.operators.latest import top_per_key
+from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
 from glasshouse.sources.delimited import record_rows, split_records
@@ -35,7 +38,7 @@ def code_list_snapshot_load(
     """
     files = drive_files(spark, data_dir, loose_files)
     records = materialize(
-        _records(newest_snapshots(files, 1))
+        snapshot_records(files, newest_snapshots(files, 1))
         .withColumn("file_date", or_empty(F.date_format("date", "dd-MM-yyyy")))
         .select(*PROVENANCE, "cells", "prefix"),
         partition_by=["prefix"],
@@ -46,9 +49,9 @@ def code_list_snapshot_load(
         )
         for prefix, code_list in SNAPSHOT_LISTS.items()
     }
-    Store(spark, output_dir).publish_all({**tables, "missing_snapshots": _missing_lists(files)})
+    Store(spark, output_dir).publish_all({**tables, "missing_snapshots": missing_lists(files, SNAPSHOT_LISTS)})
     return (
-        records.select("*", F.posexplode(_layout()).alias("index", "field"))
+        records.select("*", F.posexplode(snapshot_layout()).alias("index", "field"))
         .withColumn("value", none_if_empty(F.get("cells", "index")))
         .select(*_LIST_ON_DRIVE, F.col("record_no").cast("bigint"), "field", "value", "file_name", "file_date")
     )
@@ -59,20 +62,21 @@ def code_list_snapshot_diff(spark: SparkSession, data_dir: str, *, loose_files:
 
     A record's key is its second column; where a file repeats a key, the last record counts.
     """
+    files = drive_files(spark, data_dir, loose_files)
     is_new = F.col("recency") == 1
     both_files = Window.partitionBy(*_LIST_ON_DRIVE)
     pairs = (
-        newest_snapshots(drive_files(spark, data_dir, loose_files), 2)
+        newest_snapshots(files, 2)
         .withColumn("old_item_id", F.max(F.when(~is_new, F.col("item_id"))).over(both_files))
         .withColumn("new_item_id", F.max(F.when(is_new, F.col("item_id"))).over(both_files))
         .where(F.isnotnull("old_item_id"))
     )
-    differing = F.filter(_layout(), lambda _, index: or_empty(F.get("old", index)) != or_empty(F.get("new", index)))
+    differing = F.filter(snapshot_layout(), lambda _, index: or_empty(F.get("old", index)) != or_empty(F.get("new", index)))
     change = first_that_applies(
         {"added": F.isnull("old"), "removed": F.isnull("new"), "changed": F.col("changed_fields") != ""}
     )
     return (
-        _records(pairs)
+        snapshot_records(files, pairs)
         .groupBy(*_LIST_ON_DRIVE, "old_item_id", "new_item_id", F.get("cells", 1).alias("record_key"))
         .agg(
             F.max_by("cells", F.when(~is_new, F.col("record_no"))).alias("old"),
@@ -86,30 +90,33 @@ def code_list_snapshot_diff(spark: SparkSession, data_dir: str, *, loose_files:
 
 
 def newest_snapshots(files: DataFrame, count: int) -> DataFrame:
-    """Each drive's newest files of every list, numbered by `recency`. A name with an invalid date counts as oldest."""
+    """Each drive's newest files of every list, by `recency` and without content. An invalid date counts as oldest."""
     snapshots = files.where(matches("name", _SNAPSHOT_NAME)).select(
         "item_id",
         "drive_id",
         F.substring("name", 1, 2).alias("prefix"),
         F.col("name").alias("file_name"),
         short_date(F.substring("name", 3, 6)).alias("date"),
-        "content",
     )
     return top_per_key(snapshots, _LIST_ON_DRIVE, [F.desc_nulls_last("date"), F.desc("item_id")], count, "recency")
 
 
-def _records(snapshots: DataFrame) -> DataFrame:
-    return record_rows(snapshots, split_records(utf8_or_latin1("content"), ";"), ";")
+def snapshot_records(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The record_no and cells of every record in the `chosen` snapshots."""
+    contents = files.where(matches("name", _SNAPSHOT_NAME) & F.isnotnull("content")).select("item_id", "content")
+    opened = join_lookup(contents, materialize(chosen), ["item_id"], "inner", spread_by=["item_id"], stored=True)
+    return record_rows(opened, split_records(utf8_or_latin1("content"), ";"), ";")
 
 
-def _layout() -> Column:
+def snapshot_layout() -> Column:
     return mapped("prefix", {prefix: list(code_list.layout) for prefix, code_list in SNAPSHOT_LISTS.items()})
 
 
-def _missing_lists(files: DataFrame) -> DataFrame:
+def missing_lists(files: DataFrame, prefixes: Collection[str]) -> DataFrame:
+    """The drive_id and prefix of those lists for which a drive has no snapshot."""
     prefix = F.when(matches("name", _SNAPSHOT_NAME), F.substring("name", 1, 2))
     return (
         files.groupBy("drive_id")
         .agg(F.collect_set(prefix).alias("present"))
-        .select("drive_id", F.explode(F.array_except(text_array(SNAPSHOT_LISTS), "present")).alias("prefix"))
+        .select("drive_id", F.explode(F.array_except(text_array(prefixes), "present")).alias("prefix"))
     )

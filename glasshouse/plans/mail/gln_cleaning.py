@@ -24,6 +24,24 @@ NEEDED_CELLS = ("gln_code_requester", "street_number", KVK, "auction_registratio
 # The long numbers that the sender's spreadsheet turns into exponent notation.
 DAMAGED_CELLS = ("gln_code_requester", "change_date_time", "request_date_time")
 
+# The columns that an import file always has. Those that the mailed file lacks are added in this order.
+IMPORT_CELLS = (
+    "postal_identification_code",
+    "city_name",
+    "country_name_code",
+    "gln_company_address_code",
+    "gln_company_address_code_organisation",
+    "entry_date",
+    "expiry_date",
+    "change_date_time",
+    "request_date_time",
+    "record_id",
+    "sector_code",
+    "country_prod_code",
+    "coc_branch_number",
+    "phytosanitary_registration_number",
+)
+
 FEED_RULES = FormatRules(GLN_FEED_FORMATS, row_label="line_no")
 
 
@@ -40,37 +58,59 @@ def unusable_files(files: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_lines(files: DataFrame) -> DataFrame:
+def cleaned_lines(files: DataFrame, *carried: str) -> DataFrame:
     """The repaired and completed lines of the usable files, `expired` ones included.
 
-    Columns that the layout doesn't know are kept, as a JSON object, in other_cells.
+    Columns that the layout doesn't know are kept as (key, value) in other_cells. So is a column whose
+    name came before, under that name and its number.
     """
-    known = text_array(GLN_FEED_FORMATS)
+
+    def other_column(name: Column, index: Column) -> Column:
+        key = F.when(_place(name) < index, F.format_string("%s (%d)", name, index + 1)).otherwise(name)
+        return F.when(~key.isin(*GLN_FEED_FORMATS), F.struct(key.alias("key"), index.alias("place")))
+
+    def other_cell(column: Column) -> Column:
+        return F.struct(column["key"].alias("key"), F.get("cells", column["place"]).alias("value"))
+
     per_file = with_computed(
         files.where(F.isnull("problem")),
         places=column_places("header", GLN_FEED_FORMATS),
-        other_names=F.array_except("header", known),
+        other_columns=F.array_compact(F.transform("header", other_column)),
         **{f"no_{cell}": _empty_throughout(cell) for cell in DEFAULTED_CELLS},
     )
-    others = F.transform("other_names", lambda name: F.get("cells", _place(name)))
-    other_cells = F.when(F.size("other_names") > 0, F.to_json(F.map_from_arrays("other_names", others)))
     changes = {
         **{cell: repaired_leniently(cell) for cell in DAMAGED_CELLS},
         **{cell: F.when(F.col(f"no_{cell}"), PLACEHOLDER).otherwise(F.col(cell)) for cell in DEFAULTED_CELLS},
         "sector_code": F.when(is_blank("gln_code_requester"), F.col("sector_code")).otherwise(SECTOR),
         "country_prod_code": F.col("country_name_code"),
         KVK: padded_kvk(KVK),
-        "other_cells": other_cells,
+        "other_cells": F.transform("other_columns", other_cell),
         "expired": ~is_blank("expiry_date"),
     }
     return (
         gln_lines(per_file)
         .withColumns(named_cells(GLN_FEED_FORMATS))
         .withColumns(changes)
-        .select(*MESSAGE_COLUMNS, "line_no", *GLN_FEED_FORMATS, "other_cells", "expired")
+        .select(*MESSAGE_COLUMNS, "line_no", *GLN_FEED_FORMATS, "other_cells", "expired", *carried)
     )
 
 
+def import_header() -> Column:
+    """The columns of the file's `header`, and then those of an import file that it lacks."""
+    return F.concat("header", F.array_except(text_array(IMPORT_CELLS), "header"))
+
+
+def import_cells() -> Column:
+    """What stands under `import_header` in one of the `cleaned_lines` that carry their header and cells."""
+    cleaned = F.map_from_arrays(text_array(GLN_FEED_FORMATS), F.array(*GLN_FEED_FORMATS))
+
+    def cell(name: Column, index: Column) -> Column:
+        is_cleaned = name.isin(*GLN_FEED_FORMATS) & ~_place(name).between(0, index - 1)
+        return F.when(is_cleaned, cleaned[name]).otherwise(F.get("cells", index))
+
+    return F.transform(import_header(), cell)
+
+
 def line_findings(lines: DataFrame) -> DataFrame:
     return FEED_RULES.findings(lines, "message_id", "line_no")
 

@@ -23,7 +23,7 @@ from glasshouse.plans.registry.cleaning import ADDRESS_CELLS, GLN, KVK
 from glasshouse.plans.registry.master import read_master
 from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
-from glasshouse.sinks.files import export_csv, export_json, listed, part_of
+from glasshouse.sinks.files import export_json, export_with_fields
 from glasshouse.sinks.merge import load_then_merge
 from glasshouse.sinks.store import Store
 from glasshouse.sources.gln_files import gln_lines, split_gln_files
@@ -50,13 +50,13 @@ def gln_feed_clean(
 ) -> DataFrame:
     """Prepare the latest GLN file of every mailbox for import, which takes neither damaged nor expired lines.
 
-    The rows go to exports/gln_import as ';' text. Also publishes gln_removed_registrations,
-    gln_feed_findings and quarantine/gln_feed_files.
+    The rows go to exports/gln_import as ';' text, with every column that any file has. Also publishes
+    gln_removed_registrations, gln_feed_findings and quarantine/gln_feed_files.
     """
     store = Store(spark, output_dir)
     files = materialize(_newest_files(spark, data_dir, feed))
     lines = materialize(cleaned_lines(files))
-    kept = lines.where(~F.col("expired"))
+    kept = lines.where(~F.col("expired")).drop("received_at", "expired")
     tables = {
         "gln_removed_registrations": lines.where("expired").select("message_id", "line_no", "auction_registration_nr"),
         "gln_feed_findings": line_findings(lines),
@@ -64,7 +64,7 @@ def gln_feed_clean(
     }
     concurrently(
         spark,
-        lambda: export_csv(store, "exports/gln_import", kept.drop("received_at", "expired"), ";", MAX_IMPORT_ROWS),
+        lambda: export_with_fields(store, "exports/gln_import", kept, "other_cells", ";", MAX_IMPORT_ROWS),
         lambda: store.publish_all(tables),
     )
     return kept.select(
@@ -95,14 +95,12 @@ def gln_feed_report(
 ) -> DataFrame:
     """Sum up each cleaned GLN file for whoever imports it: its size, the registrations left out, its errors.
 
-    The removed numbers and the error messages go as JSON to reports/gln_feed.
+    As JSON, reports/gln_feed has a record per mail with its counts and removed numbers, and
+    reports/gln_feed_errors a record per error.
     """
+    store = Store(spark, output_dir)
     files = materialize(_newest_files(spark, data_dir, feed).where(F.isnull("problem")))
-    errors = materialize(
-        line_findings(cleaned_lines(files))
-        .groupBy("message_id", part_of("line_no").alias("part"))
-        .agg(listed(F.col("message"), ["line_no", "field", "rule"]).alias("errors"), F.count("*").alias("count_errors"))
-    )
+    errors = materialize(line_findings(cleaned_lines(files)))
     report = (
         files.select(
             "message_id",
@@ -111,15 +109,14 @@ def gln_feed_report(
             removed_registrations().alias("removed"),
         )
         .withColumn("count_removed", F.size("removed").cast("bigint"))
-        .join(errors.groupBy("message_id").agg(F.sum("count_errors").alias("count_errors")), "message_id", "left")
+        .join(errors.groupBy("message_id").agg(F.count("*").alias("count_errors")), "message_id", "left")
         .fillna({"count_errors": 0})
     )
-    documents = (
-        report.join(errors.drop("count_errors"), "message_id", "left")
-        .fillna({"part": 1})
-        .withColumn("errors", F.coalesce("errors", F.array()))
+    concurrently(
+        spark,
+        lambda: export_json(store, "reports/gln_feed", report),
+        lambda: export_json(store, "reports/gln_feed_errors", errors),
     )
-    export_json(Store(spark, output_dir), "reports/gln_feed", documents)
     return report.withColumn("removed", F.array_join("removed", ", ")).select(
         "message_id", "mailbox_id", "line_count", "count_removed", "removed", "count_errors"
     )

@@ -19,7 +19,7 @@ from glasshouse.plans.revenue.prices import HISTOGRAM_BINS, MIN_BOX_PLOT_ROWS, b
 from glasshouse.plans.revenue.totals import RELATIONS
 from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
-from glasshouse.sinks.files import export_json, listed, part_of
+from glasshouse.sinks.files import export_json, listed
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table
 
@@ -129,17 +129,13 @@ def _document(sections: DataFrame, edges: Sequence[float], generated_at: datetim
     def by_label(section: str, value: Column = count) -> Column:
         return F.map_from_entries(entries(section, F.struct("label", value))).alias(section)
 
-    bins = F.when(F.col("part") == 1, F.lit([round(edge, 2) for edge in edges]))
-    return (
-        sections.groupBy(part_of("position").alias("part"))
-        .agg(
-            F.lit(generated_at.isoformat()).alias("generated_at"),
-            by_label("land_counts"),
-            by_label("dienst_counts"),
-            entries("histogram", count).alias("histogram"),
-            by_label("boxplot"),
-            by_label("nieuw_per_maand"),
-            by_label("totaal_per_relatietype", F.col("value")),
-        )
-        .withColumn("histogram", F.struct(bins.alias("bins"), F.col("histogram").alias("freq")))
+    bins = F.lit([round(edge, 2) for edge in edges])
+    return sections.agg(
+        F.lit(generated_at.isoformat()).alias("generated_at"),
+        by_label("land_counts"),
+        by_label("dienst_counts"),
+        F.struct(bins.alias("bins"), entries("histogram", count).alias("freq")).alias("histogram"),
+        by_label("boxplot"),
+        by_label("nieuw_per_maand"),
+        by_label("totaal_per_relatietype", F.col("value")),
     )

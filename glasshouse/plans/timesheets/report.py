@@ -16,7 +16,7 @@ from glasshouse.plans.timesheets.hours import (
     with_flags,
 )
 from glasshouse.scratch import materialize
-from glasshouse.sinks.files import export_json, listed, part_of
+from glasshouse.sinks.files import export_json, listed
 from glasshouse.sinks.store import Store
 
 GREEN, ORANGE, RED = "groen", "oranje", "rood"
@@ -92,7 +92,7 @@ def status_documents(status: DataFrame, bookings: DataFrame, report: str) -> Dat
 
     rankings = (
         ranked_by_hours(named, [report, "panel"], "name")
-        .groupBy(report, part_of("position").alias("part"))
+        .groupBy(report)
         .agg(
             *(ranking(panel, to_hours("nanos")) for panel in PERSON_PANELS), ranking(TASK_PANEL, rounded_hours("nanos"))
         )
@@ -104,7 +104,6 @@ def status_documents(status: DataFrame, bookings: DataFrame, report: str) -> Dat
         .join(rankings, report, "left")
         .select(
             report,
-            F.coalesce("part", F.lit(1)).alias("part"),
             "color",
             F.map_from_entries(F.coalesce(TASK_PANEL, F.array())).alias("per_task"),
             "sick_hours",

@@ -7,49 +7,89 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.functions.text import ColumnOrName, as_column, or_empty
+from glasshouse.functions.text import ColumnOrName, or_empty, text_array
 from glasshouse.sinks.store import Store
 
-# A list in a JSON record covers at most this many places; the rest follows in records with a higher `part`.
-ENTRIES_PER_PART = 20_000
-
 _SPECIAL = r'[;"\\\r\n]'
 
+# The low bits of monotonically_increasing_id count the rows of a task.
+_ROWS_IN_TASK = 2**33
+
 
-def export_csv(store: Store, name: str, rows: DataFrame, separator: str = ",", max_rows_per_file: int = 0) -> str:
+def export_csv(store: Store, name: str, rows: DataFrame) -> str:
     """Write CSV with a header in every file. Cells keep their white space, and quotes are doubled."""
     return store.export(
         name,
-        rows,
-        "csv",
-        header=True,
-        sep=separator,
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=max_rows_per_file,
+        rows.write.format("csv").options(
+            header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        ),
     )
 
 
+def export_with_fields(
+    store: Store, name: str, rows: DataFrame, fields: str, separator: str = ",", max_rows_per_file: int = 0
+) -> str:
+    """Write CSV in which every key that occurs in `fields`, an array of (key, value), is a further column.
+
+    Those columns are never named in the plan, so there may be any number of them. The first row of
+    each file carries the header; without any row, one file has just the header.
+    """
+    fixed = [column for column in rows.columns if column != fields]
+    keys, values = F.col(f"{fields}.key"), F.col(f"{fields}.value")
+    all_keys = rows.select(F.explode(keys).alias("key")).agg(F.sort_array(F.collect_set("key"))).scalar()
+    titles = F.transform("_keys", lambda key: F.when(key.isin(fixed), F.concat(key, F.lit(" (2)"))).otherwise(key))
+    cells = F.transform("_keys", lambda key: F.get(values, F.array_position(keys, key).cast("int") - 1))
+    header = quoted_line(F.concat(text_array(fixed), titles), separator)
+    line = quoted_line(F.concat(F.array(*(F.col(column).cast("string") for column in fixed)), cells), separator)
+    opens_file = F.monotonically_increasing_id() % _ROWS_IN_TASK % (max_rows_per_file or _ROWS_IN_TASK) == 0
+    lines = rows.withColumn("_keys", all_keys).select(F.concat_ws("\n", F.when(opens_file, header), line))
+    if rows.isEmpty():
+        lines = store.spark.range(0, 1, 1, 1).select(quoted_line(text_array(fixed), separator))
+    return store.export(name, lines.write.format("text").option("maxRecordsPerFile", max_rows_per_file))
+
+
 def export_json(store: Store, name: str, records: DataFrame) -> str:
     """Write one JSON record per line. Null fields are left out."""
-    return store.export(name, records, "json")
+    return store.export(name, records.write.format("json"))
+
+
+def export_lines(store: Store, name: str, lines: DataFrame, folders: Sequence[str] = (), order: str | None = None) -> str:
+    """Write the column `line` as UTF-8 text, with a subfolder for each value of the `folders` columns.
+
+    With `order`, each subfolder is a single sorted file, which one task writes.
+    """
+    if order:
+        lines = lines.repartition(*folders).sortWithinPartitions(*folders, order)
+    return store.export(name, lines.select(*folders, "line").write.format("text").partitionBy(*folders))
+
+
+def quoted_line(cells: Column, separator: str) -> Column:
+    """An array of cells, joined. Only a cell with a separator, quote or line break is quoted, its quotes doubled."""
+
+    def quoted(cell: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(rf'[{separator}"\r\n]'), in_quotes).otherwise(cell)
+
+    return F.array_join(F.transform(cells, quoted), separator, "")
 
 
 def escaped_line(columns: Sequence[str]) -> Column:
     """Cells joined with ';', unquoted, with a backslash before each separator, quote, backslash and line break."""
     cells = [or_empty(F.col(name).cast("string")) for name in columns]
-    escaped = F.concat_ws(";", *(F.regexp_replace(cell, _SPECIAL, r"\\$0") for cell in cells))
+    escaped = F.concat_ws(";", *map(_escaped, cells))
     return F.when(F.concat(*cells).rlike(_SPECIAL), escaped).otherwise(F.concat_ws(";", *cells))
 
 
-def part_of(place: ColumnOrName) -> Column:
-    """The part, from 1, of a JSON record that holds the list entry at `place`, from 1."""
-    return F.ceil(as_column(place) / ENTRIES_PER_PART).cast("int")
+def escaped_cells(cells: Column) -> Column:
+    """Like `escaped_line`, for an array of cells."""
+    return F.array_join(F.transform(cells, _escaped), ";", "")
+
+
+def _escaped(cell: Column) -> Column:
+    return F.regexp_replace(cell, _SPECIAL, r"\\$0")
 
 
 def listed(entry: Column, order: Sequence[ColumnOrName], only: Column | None = None) -> Column:
-    """Aggregate: the entries in `order`, of the rows where `only` holds. Group by `part_of` to bound the list."""
+    """Aggregate: the entries in `order`, of the rows where `only` holds. It is for rows that are already summed up."""
     item = F.struct(F.struct(*order).alias("place"), entry.alias("entry"))
     return F.sort_array(F.collect_list(item if only is None else F.when(only, item)))["entry"]

@@ -1,4 +1,4 @@
-"""Merging new rows into a stored table. Only the keys that arrive are read back and written."""
+"""Merging new rows into a stored table. Its keys and versions are scanned, and only the rows that change are written."""
 
 from __future__ import annotations
 
@@ -32,17 +32,3 @@ def load_then_merge(
         merge_latest(store, name, rows.where(is_early), keys, version)
         rows = rows.where(~is_early)
     return merge_latest(store, name, rows, keys, version)
-
-
-def merge_totals(
-    store: Store, name: str, rows: DataFrame, keys: Sequence[str], combine: Sequence[Column], batch_id: int
-) -> DataFrame:
-    """Fold a stream's batch into the stored totals per key, once.
-
-    The aggregates in `combine` must take their own output as input, as sums, minima and maxima do.
-    """
-    totals = rows.groupBy(*keys).agg(*combine)
-    if store.exists(name):
-        so_far = store.read(name).join(totals, list(keys), "left_semi")
-        totals = totals.unionByName(so_far).groupBy(*keys).agg(*combine)
-    return store.upsert(name, totals, keys, batch_id)

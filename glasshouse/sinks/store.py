@@ -1,15 +1,17 @@
 """An output folder in which a stopped or repeated job never leaves a broken table.
 
-Every write goes to a new folder, `<root>/<name>/edition=<n>`, and counts only once a small marker
-file is in it. The marker names the editions that make up the table from then on. So a table can be
-rewritten from its own rows, readers see the old rows or the new ones and never a mix, and nothing
-is ever deleted. A table takes one writer at a time.
+A table is written to a new folder, `<root>/<name>/edition=<n>`, and counts only once a small marker
+file is in it. The marker names the editions that make up the table from then on, so a table can be
+rewritten from its own rows. An export, and a batch of a stream, is written aside and then renamed
+into place. Nothing that was published is ever deleted. A name takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glasshouse.filesystem import Location
+from glasshouse.filesystem import Location, TemporaryFolder
 from glasshouse.functions.numbers import or_zero
 from glasshouse.functions.text import mapped
 from glasshouse.operators.latest import latest_per_key
@@ -26,6 +28,7 @@ from glasshouse.scratch import fresh_path
 from glasshouse.session import concurrently
 
 _EDITION = "edition"
+_BATCH = "batch"
 _MARKER = "_published.json"
 
 # Upserts write only the changed rows; once a table has this many editions, they are merged into one.
@@ -38,7 +41,9 @@ class _Marker:
     editions: list[int] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     edition_of_date: dict[str, int] = field(default_factory=dict)
-    batch_id: int | None = None
+
+    def stored_schema(self, folder_column: str) -> StructType:
+        return StructType.fromJson(json.loads(self.schema)).add(folder_column, "long")
 
 
 class Store:
@@ -49,15 +54,19 @@ class Store:
         self.root = str(root or fresh_path(spark, "output")).rstrip("/")
 
     def exists(self, name: str) -> bool:
-        return self._marker(name) is not None
+        return bool(self._stream_marker(name) or self._marker(name))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the current files of a table or export. Other editions are obsolete."""
+        """The folders that hold the current files of a published table. Other editions are obsolete."""
         return [self._folder(name, edition) for edition in self._existing_marker(name).editions]
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows."""
-        return self._rows(name, self._existing_marker(name))
+        marker = self._stream_marker(name)
+        if marker is None:
+            return self._rows(name, self._existing_marker(name))
+        rows = self._scan(name, marker.stored_schema(_BATCH), [f"{self.root}/{name}"])
+        return (latest_per_key(rows, marker.keys, [_BATCH]) if marker.keys else rows).drop(_BATCH)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return it as stored."""
@@ -88,30 +97,64 @@ class Store:
         marker = replace(marker, edition_of_date={**marker.edition_of_date, run_date.isoformat(): edition})
         return self._rows(name, self._commit(name, marker, edition)).where(on_date)
 
-    def append(self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows of a stream's batch, unless it is a replay, and return that batch as stored."""
-        marker = self._marker(name) or _Marker(rows.schema.json())
-        if not _is_replay(marker, batch_id):
-            edition = self._write(name, rows.write.partitionBy(*partition_by))
-            marker = self._commit(name, replace(marker, batch_id=batch_id), edition)
-        return self._rows(name, replace(marker, editions=marker.editions[-1:]))
-
-    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> DataFrame:
+    def upsert(self, name: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Insert or overwrite rows by their unique, non-null `keys`, and return the table."""
         marker = self._marker(name) or _Marker(changes.schema.json())
-        if not _is_replay(marker, batch_id):
-            if len(marker.editions) >= MAX_UPSERT_EDITIONS:
-                changes = _overlaid(self._rows(name, marker), changes, keys)
-                marker = replace(marker, editions=[])
-            edition = self._write(name, changes.write)
-            marker = self._commit(name, replace(marker, keys=list(keys), batch_id=batch_id), edition)
-        return self._rows(name, marker)
-
-    def export(self, name: str, rows: DataFrame, file_format: str, **options: object) -> str:
-        """Replace a set of csv, json or text files for other systems, and return their folder."""
-        edition = self._write(name, rows.write.options(**options), file_format)
-        self._commit(name, _Marker(rows.schema.json()), edition)
-        return self._folder(name, edition)
+        if len(marker.editions) >= MAX_UPSERT_EDITIONS:
+            changes = _overlaid(self._rows(name, marker), changes, keys)
+            marker = replace(marker, editions=[])
+        edition = self._write(name, changes.write)
+        return self._rows(name, self._commit(name, replace(marker, keys=list(keys)), edition))
+
+    def append(
+        self, name: str, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = (), keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add a stream's batch as `<name>/batch=<id>`, unless it is a replay, and return that batch as stored.
+
+        No earlier batch is listed or read. With `keys`, a row takes the place of earlier ones of its key.
+        """
+        if self._batch_folder(name, batch_id + 1).exists():
+            raise ValueError(f"{name} already has a batch after {batch_id}: the stream has lost its checkpoint")
+        folder = self._batch_folder(name, batch_id)
+        # A replay is computed all the same, since that is what brings the stream's state up to date.
+        with self._staged(rows.write.format("parquet").partitionBy(*partition_by)) as staged:
+            if not folder.exists():
+                staged.move_to(folder)
+        if self._stream_marker(name) is None:
+            self._put_marker(f"{self.root}/{name}", _Marker(rows.schema.json(), keys=list(keys)))
+        return self.batch(name, batch_id)
+
+    def batch(self, name: str, batch_id: int) -> DataFrame | None:
+        """The rows that one batch has appended; None if there is no such batch."""
+        folder = self._batch_folder(name, batch_id)
+        if not folder.exists():
+            return None
+        return self._scan(name, self._stream_marker(name).stored_schema(_BATCH), [folder.path]).drop(_BATCH)
+
+    def export(self, name: str, writer: DataFrameWriter) -> str:
+        """Make `<root>/<name>` hold just these files, for any reader, and return that folder.
+
+        The files of an earlier run are kept under `<root>/superseded/<name>`.
+        """
+        folder, history = (Location(self.spark, f"{self.root}/{path}") for path in (name, f"superseded/{name}"))
+        with self._staged(writer) as staged:
+            if folder.exists():
+                run = max(map(int, history.child_names()), default=0) + 1
+                folder.move_to(Location(self.spark, f"{history.path}/{run}"))
+            staged.move_to(folder)
+        return folder.path
+
+    @contextmanager
+    def _staged(self, writer: DataFrameWriter) -> Iterator[Location]:
+        staging = TemporaryFolder(self.spark, f"{self.root}/_staging-{uuid.uuid4().hex}")
+        try:
+            writer.save(f"{staging.path}/files")
+            yield Location(self.spark, f"{staging.path}/files")
+        finally:
+            staging.remove()
+
+    def _batch_folder(self, name: str, batch_id: int) -> Location:
+        return Location(self.spark, f"{self.root}/{name}/{_BATCH}={batch_id}")
 
     def _folder(self, name: str, edition: int) -> str:
         return f"{self.root}/{name}/{_EDITION}={edition}"
@@ -122,12 +165,19 @@ class Store:
         prefix = f"{_EDITION}="
         return sorted((int(child.removeprefix(prefix)) for child in children if child.startswith(prefix)), reverse=True)
 
+    def _marker_in(self, folder: str) -> _Marker | None:
+        file = Location(self.spark, f"{folder}/{_MARKER}")
+        return _Marker(**json.loads(file.read_text())) if file.exists() else None
+
+    def _put_marker(self, folder: str, marker: _Marker) -> None:
+        Location(self.spark, f"{folder}/{_MARKER}").create_text(json.dumps(asdict(marker)))
+
+    def _stream_marker(self, name: str) -> _Marker | None:
+        return self._marker_in(f"{self.root}/{name}")
+
     def _marker(self, name: str) -> _Marker | None:
-        for edition in self._editions(name):
-            file = Location(self.spark, f"{self._folder(name, edition)}/{_MARKER}")
-            if file.exists():
-                return _Marker(**json.loads(file.read_text()))
-        return None
+        markers = (self._marker_in(self._folder(name, edition)) for edition in self._editions(name))
+        return next(filter(None, markers), None)
 
     def _existing_marker(self, name: str) -> _Marker:
         marker = self._marker(name)
@@ -135,23 +185,23 @@ class Store:
             raise FileNotFoundError(f"{name} has not been published in {self.root}")
         return marker
 
-    def _write(self, name: str, writer: DataFrameWriter, file_format: str = "parquet") -> int:
+    def _write(self, name: str, writer: DataFrameWriter) -> int:
         edition = max(self._editions(name), default=0) + 1
-        writer.format(file_format).save(self._folder(name, edition))
+        writer.parquet(self._folder(name, edition))
         return edition
 
     def _commit(self, name: str, marker: _Marker, edition: int) -> _Marker:
         marker = replace(marker, editions=[*marker.editions, edition])
-        Location(self.spark, f"{self._folder(name, edition)}/{_MARKER}").create_text(json.dumps(asdict(marker)))
+        self._put_marker(self._folder(name, edition), marker)
         return marker
 
+    def _scan(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*folders).select(schema.names)
+
     def _rows(self, name: str, marker: _Marker) -> DataFrame:
-        schema = StructType.fromJson(json.loads(marker.schema))
-        rows = (
-            self.spark.read.schema(StructType(list(schema)).add(_EDITION, "integer"))
-            .option("basePath", f"{self.root}/{name}")
-            .parquet(*(self._folder(name, edition) for edition in marker.editions))
-        )
+        schema = marker.stored_schema(_EDITION)
+        rows = self._scan(name, schema, [self._folder(name, edition) for edition in marker.editions])
         if marker.edition_of_date:
             redone_in = mapped(F.col("run_date").cast("string"), marker.edition_of_date)
             rows = rows.where(F.col(_EDITION) >= or_zero(redone_in))
@@ -161,17 +211,8 @@ class Store:
             if len(marker.editions) > 2:
                 changes = latest_per_key(changes, marker.keys, [_EDITION])
             rows = _overlaid(rows.where(in_first), changes, marker.keys)
-        return rows.select(schema.names)
+        return rows.select(schema.names).drop(_EDITION)
 
 
 def _overlaid(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(changes, list(keys), "left_anti").unionByName(changes, allowMissingColumns=True)
-
-
-def _is_replay(marker: _Marker, batch_id: int | None) -> bool:
-    """Whether the table already holds this batch. A stream only ever repeats its last one."""
-    if batch_id is None or marker.batch_id is None:
-        return False
-    if batch_id < marker.batch_id:
-        raise ValueError(f"batch {batch_id} follows batch {marker.batch_id}: the stream has lost its checkpoint")
-    return batch_id == marker.batch_id

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import or_zero
 from glasshouse.operators.lookup import join_lookup
-from glasshouse.sources.formats.json_leaves import page_leaves
+from glasshouse.sources.formats.json_leaves import page_leaves, page_length
 from glasshouse.sources.per_file import parse_files
 
 REQUEST = ("fetch_id", "list_name", "skip_rows")
@@ -39,33 +39,23 @@ def counting_pages(pages: DataFrame, list_names: Sequence[str]) -> DataFrame:
     )
 
 
-def value_array(body: str) -> Column:
-    """The page's array 'value' as variants; null if the body has none or is not valid JSON."""
-    # Spark's parser stops at the end of the first value. Only inside an envelope is trailing junk an error.
-    envelope = F.try_parse_json(F.concat(F.lit('{"page":'), body, F.lit(',"intact":true}')))
-    parsed = F.try_variant_get(envelope, "$", "struct<page: struct<value: array<variant>>, intact: boolean>")
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["intact"]), 0)["page"]["value"]
-
+def record_leaves(pages: DataFrame) -> DataFrame:
+    """One row per record, with all its non-null `leaves` by path and the paths that hold `numbers`.
 
-def record_fields(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """One row per record, with the named `fields` read as text from their dotted paths."""
-    records = pages.select("*", F.posexplode(value_array("body")).alias("index", "record"))
-    is_object = F.isnotnull(F.try_variant_get("record", "$", "struct<>"))
-    return records.where(is_object).select(
-        "page_id",
-        "fetch_id",
-        "list_name",
-        _record_no(F.col("index") + 1),
-        *(F.try_variant_get("record", f"$.{path}", "string").alias(name) for name, path in fields.items()),
-    )
+    An unreadable page gives one row with its `problem`.
+    """
+    schema = "position int, leaves map<string, string>, numbers array<string>, problem string"
+    records = parse_files(pages.select("page_id", *REQUEST, "body"), "body", page_leaves, schema)
+    record_no = (or_zero("skip_rows").cast("bigint") + F.col("position")).alias("record_no")
+    return records.select("page_id", "fetch_id", "list_name", record_no, "leaves", "numbers", "problem")
 
 
-def record_leaves(pages: DataFrame) -> DataFrame:
-    """One row per record, with all its non-null `leaves` by path; one row with a `problem` per unreadable page."""
-    bodies = pages.select("page_id", *REQUEST, "body")
-    records = parse_files(bodies, "body", page_leaves, "position int, leaves map<string, string>, problem string")
-    return records.select("page_id", "fetch_id", "list_name", _record_no(F.col("position")), "leaves", "problem")
+def record_fields(pages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """The `record_leaves` of the readable pages, with the named `fields` from their dotted paths in place of leaves."""
+    named = {name: F.try_element_at("leaves", F.lit(path)) for name, path in fields.items()}
+    return record_leaves(pages).where(F.isnull("problem")).withColumns(named).drop("leaves", "problem")
 
 
-def _record_no(position: Column) -> Column:
-    return (or_zero("skip_rows").cast("bigint") + position).alias("record_no")
+def with_record_count(pages: DataFrame) -> DataFrame:
+    """Replace each page's body by its number of `records`, which is null if it is unreadable."""
+    return parse_files(pages, "body", page_length, "records int")

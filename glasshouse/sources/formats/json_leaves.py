@@ -17,33 +17,56 @@ class _Numeral(str):
 
 
 def page_leaves(body: str | None) -> list[tuple]:
-    """(position, leaves by dotted path, problem) for each object in the top-level array 'value'."""
-    if body is None:
-        return [(None, None, "no body")]
+    """For each object in the top-level array 'value': (position, leaves by dotted path, paths of numbers, None).
+
+    A page that cannot be read gives one row, with only its problem.
+    """
     try:
-        page = json.loads(body, parse_int=_Numeral, parse_float=_Numeral, parse_constant=_refuse)
-        records = page.get("value") if isinstance(page, dict) else None
-        if not isinstance(records, list):
-            return [(None, None, "no array 'value'")]
         return [
-            (position, dict(_leaves(record, "")), None)
-            for position, record in enumerate(records, start=1)
+            (position, *_flattened(record), None)
+            for position, record in enumerate(_records(body), start=1)
             if isinstance(record, dict)
         ]
     except (ValueError, RecursionError) as error:
-        return [(None, None, f"malformed JSON: {error}")]
+        return [(None, None, None, str(error))]
+
+
+def page_length(body: str | None) -> list[tuple]:
+    """One row: the length of the top-level array 'value', or None if the page cannot be read."""
+    try:
+        return [(len(_records(body)),)]
+    except ValueError:
+        return [(None,)]
+
+
+def _records(body: str | None) -> list:
+    if body is None:
+        raise ValueError("no body")
+    try:
+        page = json.loads(body, parse_int=_Numeral, parse_float=_Numeral, parse_constant=_refuse)
+    except (ValueError, RecursionError) as error:
+        raise ValueError(f"malformed JSON: {error}") from error
+    if not isinstance(page, dict) or not isinstance(page.get("value"), list):
+        raise ValueError("no array 'value'")
+    return page["value"]
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is no JSON value")
 
 
-def _leaves(record: dict, prefix: str) -> Iterator[tuple[str, str]]:
+def _flattened(record: dict) -> tuple[dict[str, str], list[str]]:
+    leaves = dict(_leaves(record, ""))
+    texts = {path: _encodable(value if isinstance(value, str) else _compact(value)) for path, value in leaves.items()}
+    return texts, [path for path, value in leaves.items() if isinstance(value, _Numeral)]
+
+
+def _leaves(record: dict, prefix: str) -> Iterator[tuple[str, object]]:
     for name, value in record.items():
         if isinstance(value, dict):
             yield from _leaves(value, f"{prefix}{name}.")
         elif value is not None:
-            yield _encodable(prefix + name), _encodable(value if isinstance(value, str) else _compact(value))
+            yield _encodable(prefix + name), value
 
 
 def _compact(value: object) -> str:

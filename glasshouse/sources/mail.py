@@ -15,6 +15,8 @@ from glasshouse.operators.shapes import with_computed
 
 MESSAGE_COLUMNS = ("message_id", "mailbox_id", "received_at")
 
+_REPEAT_SLOTS = 2**21
+
 
 @dataclass(frozen=True)
 class MailFeed:
@@ -42,8 +44,25 @@ MUTATION_FEED = MailFeed("mutations", ("admin@bulbs.example", "office@broker.exa
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """Drop the copies of messages that were polled twice."""
-    return messages.dropDuplicates(["message_id"])
+    """Drop the copies of messages that were polled twice.
+
+    Repeated ids are found from the id column alone, and broadcast as slots of a fixed number. Only the
+    messages in those slots are shuffled.
+    """
+    slot = F.pmod(F.xxhash64("message_id"), F.lit(_REPEAT_SLOTS)).alias("_slot")
+    repeated = messages.groupBy("message_id").count().where(F.col("count") > 1)
+    suspect, slotted = F.broadcast(repeated.select(slot).distinct()), messages.select("*", slot)
+    single, doubtful = (slotted.join(suspect, "_slot", how).drop("_slot") for how in ("left_anti", "left_semi"))
+    return single.unionByName(_one_copy(without_other_attachments(doubtful)))
+
+
+def without_other_attachments(messages: DataFrame) -> DataFrame:
+    """Null the attachments that are neither GLN files nor spreadsheets. The others keep their positions."""
+
+    def if_wanted(attachment: Column) -> Column:
+        return F.when(_is_gln(attachment["name"]) | is_table_name(attachment["name"]), attachment)
+
+    return messages.withColumn("attachments", F.transform("attachments", if_wanted))
 
 
 def accepted_messages(messages: DataFrame, feed: MailFeed) -> DataFrame:
@@ -60,8 +79,8 @@ def selected_messages(messages: DataFrame, feed: MailFeed) -> DataFrame:
     newest = top_per_key(
         envelopes, ["mailbox_id"], [F.desc("received_at"), F.asc("message_id")], feed.newest, "recency"
     )
-    accepted = messages.where(feed.accepts())
-    return once_each(
+    accepted = without_other_attachments(messages.where(feed.accepts()))
+    return _one_copy(
         join_lookup(accepted, newest.select("message_id"), ["message_id"], "left_semi", spread_by=["message_id"])
     )
 
@@ -104,5 +123,9 @@ def is_table_name(name: Column) -> Column:
     return name.rlike(r"(?i)\.(?:csv|xlsx|xls)\z")
 
 
+def _one_copy(messages: DataFrame) -> DataFrame:
+    return messages.dropDuplicates(["message_id"])
+
+
 def _is_gln(name: Column) -> Column:
     return name.rlike(r"(?i)\Aglnple")

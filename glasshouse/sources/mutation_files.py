@@ -23,7 +23,7 @@ def mutation_rows(messages: DataFrame) -> DataFrame:
 
     A file that cannot be read has a single row, with its `problem`.
     """
-    files = attachments(messages).where("is_table")
+    files = materialize(attachments(messages).where("is_table"))
     is_csv = F.col("name").rlike(r"(?i)\.csv\z")
     texts = (
         files.where(is_csv)

@@ -51,6 +51,7 @@ SCHEMAS = {
         entry_id bigint, report_id bigint, datum date, persoon string, taak string,
         duur struct<kind: string, value: string>, booked_at timestamp_ntz""",
 }
+SCHEMAS["catalog_drive_items"] = SCHEMAS["drive_items"]
 
 MEGABYTE = 1024 * 1024
 
@@ -89,4 +90,5 @@ def on_all_cores(rows: DataFrame, bytes_per_core: int = MEGABYTE, like: DataFram
     The size of a join is unknown, so name the table that it is `like`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(like or rows) < cores * bytes_per_core else rows
+    is_small = not rows.isStreaming and estimated_bytes(like or rows) < cores * bytes_per_core
+    return rows.repartition(cores) if is_small else rows

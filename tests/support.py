@@ -34,6 +34,7 @@ _FILLERS = {
     "registry_rows": {"delivery_id": 1, "source_row": 0, "feed": "company", "delivered_at": NOON},
     "mail_messages": {"mailbox_id": 1, "folder": "inbox", "received_at": NOON, "has_attachments": True},
     "drive_items": {"drive_id": 1, "is_folder": False, "modified_at": NOON},
+    "catalog_drive_items": {"drive_id": 1, "is_folder": False, "modified_at": NOON},
     "fetched_pages": {"fetch_id": 1, "fetched_at": NOON, "site": "api"},
     "time_entries": {"report_id": 1},
     "products": {},
@@ -97,19 +98,22 @@ def _comparable(value: object) -> object:
     return value
 
 
-def physical_plan(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+def physical_plan(rows: DataFrame, with_columns: bool = False) -> str:
+    execution = rows._jdf.queryExecution()
+    if with_columns:
+        return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return execution.executedPlan().toString()
 
 
 @contextmanager
-def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+def recorded_plans(spark: SparkSession, with_columns: bool = False) -> Iterator[list[str]]:
     """Collect the physical plan of everything that is written, intermediate tables too."""
     plans = []
     frame_type = type(spark.range(0))
     writer_of = frame_type.write.fget
 
     def write(rows: DataFrame):
-        plans.append(physical_plan(rows))
+        plans.append(physical_plan(rows, with_columns))
         return writer_of(rows)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -142,8 +146,8 @@ def run_sql(data_dir: str, name: str) -> list[dict]:
 
 
 def exported_files(store: Store, name: str) -> list[str]:
-    [folder] = store.folders(name)
-    return [file.read_bytes().decode() for file in sorted(Path(folder).glob("part-*"))]
+    """Every file under the export's folder, as a reader without the library finds them."""
+    return [file.read_bytes().decode() for file in sorted(Path(store.root, name).rglob("part-*"))]
 
 
 def exported_json(store: Store, name: str) -> list[dict]:

@@ -4,10 +4,12 @@ import json
 from datetime import datetime
 
 from glasshouse.layouts import CODE_LISTS, SNAPSHOT_LISTS
+from glasshouse.plans.catalog.exports import color_code_list, snapshot_code_list_export
+from glasshouse.plans.catalog.updates import product_api_upsert
 from glasshouse.plans.code_lists.service import api_code_list_import, api_fetch_completeness
 from glasshouse.plans.code_lists.snapshots import code_list_snapshot_diff, code_list_snapshot_load
 from glasshouse.plans.drives.files import drive_tabular_files, workbook_cells
-from tests.support import exported_csv, values, workbook
+from tests.support import exported_csv, exported_files, values, workbook
 
 
 def test_each_list_is_written_with_the_fields_it_has(spark, data, store):
@@ -28,13 +30,36 @@ def test_each_list_is_written_with_the_fields_it_has(spark, data, store):
     ]
     marks = {"fetch_id": "1", "fetch_date": "20250302"}
     assert exported_csv(store, "exports/code_lists/CG") == [
-        {**marks, "ID": "a, b", "by.name": "", "fetch_id (2)": "", "id (2)": "1"},
-        {**marks, "ID": "", "by.name": "x", "fetch_id (2)": "5", "id (2)": ""},
+        {**marks, "ID": "a, b", "by.name": "", "fetch_id (2)": "", "id": "1"},
+        {**marks, "ID": "", "by.name": "x", "fetch_id (2)": "5", "id": ""},
     ]
-    assert all(store.exists(f"exports/code_lists/{prefix}") for prefix in CODE_LISTS)
+    assert all(exported_files(store, f"exports/code_lists/{prefix}") for prefix in CODE_LISTS)
     assert values(store.read("quarantine/api_pages"), "page_id") == [3]
 
 
+def test_a_list_may_have_any_number_of_fields(spark, data, store):
+    record = {f"field {number}": str(number) for number in range(10_001)}
+    data.add("fetched_pages", {"list_name": "Genus", "body": json.dumps({"value": [record]})})
+    assert api_code_list_import(spark, data.path, store.root).count() == len(record)
+    assert exported_csv(store, "exports/code_lists/CG") == [{"fetch_id": "1", "fetch_date": "20250303", **record}]
+
+
+def test_all_jobs_read_a_page_alike(spark, data, store):
+    when = '"change_date_time": "202501010000"'
+    records = {
+        "Product": f'{{"product_id": 6, "product_id": 7, {when}}}, 1, {{"product_id": " 9 ", {when}}}',
+        "FeatureType": '{"kenmerktype_id": 1.0, "omschrijving": "kleur"}',
+        "FeatureValue": '{"kenmerktype_id": "1.0", "kenmerkwaarde_id": 1.50, "omschrijving": {"nl": "rood"}}',
+    }
+    request = {"skip_rows": 0, "page_size": 20}
+    data.add("fetched_pages", *({"list_name": name, "body": f'{{"value": [{held}]}}', **request} for name, held in records.items()))
+    data.add("products")
+    assert values(product_api_upsert(spark, data.path, store.root), "product_id") == [7]
+    assert values(store.read("quarantine/product_records"), "record_no", "reason") == [(3, "no integer product_id")]
+    assert values(color_code_list(spark, data.path), "color_id", "color_name") == [("1.50", None)]
+    assert values(api_fetch_completeness(spark, data.path).where("complete"), "records") == [1, 1, 3]
+
+
 def test_a_list_is_complete_only_as_an_unbroken_chain_of_pages(spark, data):
     # Each fetch is a list of pages (skip_rows, page_size, records or a raw body).
     complete = [[(0, 2, 0)], [(0, 2, 2), (2, 3, 3), (5, 2, 1)], [(0, 2, "{"), (0, 2, 1)]]
@@ -94,6 +119,20 @@ def test_the_newest_snapshot_is_loaded_by_date_not_by_name(spark, data, store):
     assert values(store.read("missing_snapshots"), "prefix") == sorted(SNAPSHOT_LISTS.keys() - {"CA", "CG", "CR"})
 
 
+def test_each_drive_exports_its_own_snapshots_once(spark, data, store):
+    data.add(
+        "drive_items",
+        {"name": "CA010125.txt", "content": b'15;1;"caf\xe9;"'},
+        {"name": "CA010124.txt", "content": b"15;2;other;;;;surplus", "drive_id": 2},
+        {"name": "CG010125.txt", "content": b"7;not exported"},
+    )
+    for _ in range(2):
+        assert snapshot_code_list_export(spark, data.path, store.root).count() == 2
+    folder = "exports/snapshot_lists_20250630/drive_id={}/file_name=C15_20250630.txt"
+    assert [exported_files(store, folder.format(drive)) for drive in (1, 2)] == [["1;café\\;;;;\n"], ["2;other;;;\n"]]
+    assert values(store.read("skipped_snapshot_lists").where("drive_id = 2"), "prefix") == "CE CF CM CN CU CV".split()
+
+
 def test_snapshots_differ_by_values_not_by_spelling(spark, data):
     data.add(
         "drive_items",

@@ -82,6 +82,10 @@ def test_a_damaged_workbook_gives_a_problem_and_no_rows():
         ),
         ("<table id=t></table><table id=t><tr><td>second", []),
         ("<script>'<table id=t><tr><td>x'</script><div id=t></div><table data-id=t id=tt><tr><td>no", None),
+        ('<table id=t><tr><td><a title="<td>x">a</a><td>b', [["a", "b"]]),
+        ('<input value="<!--"><table id=t><tr><td>a', [["a"]]),
+        ("<style-guide></style-guide><table id=t><tr><td>a<<!-- -->td>b", [["a<td>b"]]),
+        ('<a title="<table id=t>">', None),
         (None, None),
     ],
 )
@@ -99,10 +103,10 @@ def test_json_leaves_keep_their_written_form():
     record = '{"A": {"b": {"c": 1.50}, "n": null}, "e": "", "t": true, "l": [1e3, {"x": "é"}], "s": "\\ud800"}'
     body = f'{{"value": [{record}, 7, {{}}]}}'
     leaves = {"A.b.c": "1.50", "e": "", "t": "true", "l": '[1e3,{"x":"é"}]', "s": "\ufffd"}
-    assert page_leaves(body) == [(1, leaves, None), (3, {}, None)]
+    assert page_leaves(body) == [(1, leaves, ["A.b.c"], None), (3, {}, [], None)]
 
 
 def test_an_unreadable_page_gives_only_its_problem():
     for body in [None, "", '{"value": [{"a": 1}', '{"value": {}}', "[]", '{"value": [NaN]}', "[" * 10**5]:
-        [(position, leaves, problem)] = page_leaves(body)
+        [(position, leaves, _, problem)] = page_leaves(body)
         assert position is None and leaves is None and problem

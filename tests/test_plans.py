@@ -5,10 +5,12 @@ import re
 import pytest
 
 from glasshouse.plans.catalog.rules import BrickRules
+from glasshouse.plans.code_lists.snapshots import code_list_snapshot_diff, code_list_snapshot_load
 from glasshouse.plans.drives.files import drive_tabular_files, text_file_decode
 from glasshouse.plans.mail.gln_feed import gln_feed_findings
-from glasshouse.plans.mail.inbox import mail_triage
+from glasshouse.plans.mail.inbox import mail_attachments, mail_triage
 from glasshouse.plans.registry.cleaning import company_raw_findings, registry_field_findings
+from glasshouse.plans.registry.daily import registry_workbook_delivery
 from glasshouse.plans.registry.files import registry_latest_files, registry_resend_diff
 from glasshouse.plans.registry.master import registry_active_by_month
 from glasshouse.plans.timesheets.hours import duration_hours
@@ -39,6 +41,26 @@ def test_bulky_columns_are_read_only_where_they_are_needed(spark, data_dir, job,
     assert scanned and not any(f"{column}#" in columns for columns in scanned)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", [registry_workbook_delivery, code_list_snapshot_load, code_list_snapshot_diff])
+def test_files_are_ranked_without_their_bytes_and_filtered_before_a_shuffle(spark, data_dir, job):
+    with recorded_plans(spark, with_columns=True) as plans:
+        plans.append(physical_plan(job(spark, f"{data_dir}/../sf0.001"), with_columns=True))
+    nodes = [node for plan in plans for node in plan.split("\n\n") if "content#" in node]
+    assert nodes and not [node for node in nodes if re.match(r"\s*\(\d+\) Window", node)]
+    for plan in plans:
+        if re.search(r"\) Exchange\nInput .*content#", plan):
+            assert re.search(r"Condition : (?=.*RLIKE\(name#)(?=.*isnotnull\(content#)", plan)
+
+
+def test_only_the_wanted_attachments_of_repeated_mail_are_shuffled(spark, data_dir):
+    with recorded_plans(spark) as plans:
+        mail_attachments(spark, data_dir)
+    single, repeated = plans[0].split("Union")[1].split("SortAggregate", 1)
+    assert single.index("LeftAnti") < single.index("FileScan") < single.index("Exchange")
+    assert repeated.index("Exchange") < repeated.index("transform(attachments") < repeated.index("LeftSemi")
+
+
 def test_the_folder_filter_reaches_the_mail_scan(spark, data_dir):
     plan = physical_plan(gln_feed_findings(spark, data_dir))
     assert plan.count("EqualTo(folder,gln_feed)") == plan.count("FileScan")

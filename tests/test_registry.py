@@ -121,7 +121,7 @@ def two_days(data):
     data.add(
         "registry_rows",
         {"delivery_id": 1, KVK: "x"},
-        {"delivery_id": 1, KVK: "y", "source_row": 1},
+        {"delivery_id": 1, KVK: "y", "source_row": 25_000},
         {"delivery_id": 2, "feed": "location", "expiry_date": "20250101"},
         {"delivery_id": 3},
     )
@@ -150,19 +150,17 @@ def test_rerunning_one_day_replaces_only_that_day(spark, two_days, store):
     assert values(store.read("incomplete_delivery_days")) == [(1, date(2025, 3, 5), "company")]
 
 
-def test_error_report_lists_messages_in_bounded_parts(spark, two_days, store, monkeypatch):
-    monkeypatch.setattr("glasshouse.sinks.files.ENTRIES_PER_PART", 1)
+def test_error_report_has_one_record_per_day_and_one_per_message(spark, two_days, store):
     assert values(registry_error_report(spark, two_days.path, store.root)) == [
         (1, MONDAY, 2, 0, 2),
         (1, TUESDAY, 0, 0, 0),
     ]
     documents = exported_json(store, "reports/registry_errors/all")
-    assert sorted(
-        (doc["run_date"], doc["part"], doc["total"], doc["errors_company"], doc["errors_location"]) for doc in documents
-    ) == [
-        ("2025-03-03", 1, 2, [f"{KVK}[row 0]: invalid (N): 'x'"], []),
-        ("2025-03-03", 2, 2, [f"{KVK}[row 1]: invalid (N): 'y'"], []),
-        ("2025-03-04", 1, 0, [], []),
+    assert sorted((doc["run_date"], doc["total"]) for doc in documents) == [("2025-03-03", 2), ("2025-03-04", 0)]
+    errors = exported_json(store, "reports/registry_error_messages/all")
+    assert sorted((error["run_date"], error["feed"], error["message"]) for error in errors) == [
+        ("2025-03-03", "company", f"{KVK}[row 0]: invalid (N): 'x'"),
+        ("2025-03-03", "company", f"{KVK}[row 25000]: invalid (N): 'y'"),
     ]
 
 

@@ -32,7 +32,6 @@ def test_the_revenue_document(spark, data, store):
     [document] = exported_json(store, "reports/revenue")
     histogram = document.pop("histogram")
     assert document == {
-        "part": 1,
         "generated_at": "2025-07-01T08:00:00",
         "land_counts": {"NL": 15, "onbekend": 14},
         "dienst_counts": {"Big": 15, "Small": 14},
@@ -89,6 +88,13 @@ def test_the_time_sheet_document(spark, data, store):
     assert (nameless["per_task"], len(nameless["panels"])) == ({}, 5)
 
 
+def test_a_report_is_one_record_however_large_the_team(spark, data, store):
+    data.add("time_entries", *(entry("Beheer", "1h", f"Person {number}") for number in range(20_001)))
+    timesheet_report(spark, data.path, store.root)
+    [document] = exported_json(store, "reports/timesheets")
+    assert document["per_task"] == {"Beheer": 20_001} and len(document["panels"][3]["per_person"]) == 20_001
+
+
 def test_tasks_are_ranked_by_their_exact_sum(spark, data):
     data.add(
         "time_entries",

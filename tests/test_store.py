@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glasshouse.scratch import materialize, materialize_all, shared_folder, short_lived
-from glasshouse.sinks.files import escaped_line, export_csv
+from glasshouse.sinks.files import escaped_line, export_csv, export_json, export_lines, export_with_fields
 from glasshouse.sinks.merge import merge_latest
 from tests.support import exported_csv, exported_files, values
 
@@ -82,11 +82,28 @@ def test_merging_keeps_the_newest_version_in_any_order(spark, store):
 def test_csv_survives_a_round_trip(spark, store):
     cells = [" padded ", 'a "quote"', "semi;colon", "two\nlines", "back\\slash", ""]
     rows = spark.createDataFrame(enumerate(cells), "id int, cell string").coalesce(1)
-    export_csv(store, "cells", rows, ";", max_rows_per_file=4)
+    export_csv(store, "cells", rows)
+    assert [row["cell"] for row in exported_csv(store, "cells")] == cells
+    in_fields = rows.selectExpr("id", "map_entries(map('cell', cell, 'a;' || id % 2, 'x')) AS fields")
+    export_with_fields(store, "cells", in_fields, "fields", ";", max_rows_per_file=4)
     assert [row["cell"] for row in exported_csv(store, "cells", ";")] == cells
+    assert exported_csv(store, "cells", ";")[5] == {"id": "5", "a;0": "", "a;1": "x", "cell": ""}
     assert len(exported_files(store, "cells")) == 2
 
 
+@pytest.mark.parametrize(("export", "file_format"), [(export_csv, "csv"), (export_json, "json"), (export_lines, "text")])
+def test_any_reader_finds_only_the_last_export_and_earlier_ones_are_kept_aside(spark, store, export, file_format):
+    def read(path):
+        return values(spark.read.load(f"{store.root}/{path}", file_format, header=True))
+
+    for run in "abc":
+        export(store, "exports/list", spark.range(2).select(F.lit(run).alias("line")))
+    with pytest.raises(Exception, match="stopped"):
+        export(store, "exports/list", spark.range(9).selectExpr("if(id < 8, 'd', raise_error('stopped')) AS line"))
+    assert read("exports/list") == [("c",), ("c",)]
+    assert read("superseded/exports/list/2") == [("b",), ("b",)]
+
+
 def test_exported_lines_are_escaped_and_never_quoted(spark):
     rows = spark.createDataFrame([('a;"b"\\\r\n', None, 7), (" plain ", "", -1)], "a string, b string, c int")
     assert values(rows.select(escaped_line(rows.columns).alias("line")), "line") == [
