@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.plans.catalog.rules import BrickRules
-from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import stream_table
 from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
@@ -17,7 +16,8 @@ def stream_product_classification(
 ) -> DataFrame:
     """Classify arriving products into arrived_products, and keep their number per brick and rule in brick_counts.
 
-    The lookups are prepared once per run, not once per batch.
+    The lookups are prepared once per run, not once per batch. They also bound the number of bricks, so
+    each batch carries all counts forward.
     """
     store = Store(spark, output_dir)
     rules = BrickRules.read(spark, data_dir)
@@ -33,7 +33,9 @@ def stream_product_classification(
         counted = classified.selectExpr(
             *keys, "1 AS product_count", "product_id AS first_product_id", "product_id AS last_product_id"
         )
-        merge_totals(store, "brick_counts", counted, keys, combine, batch_id)
+        if so_far := store.batch("brick_counts", batch_id - 1):
+            counted = counted.unionByName(so_far)
+        store.append("brick_counts", counted.groupBy(keys).agg(*combine), batch_id, keys=keys)
 
     arriving = stream_table(spark, data_dir, "products", pace.files_per_batch)
     return run_batches(arriving, store, "brick_counts", process, pace)

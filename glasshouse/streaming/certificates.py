@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from glasshouse.plans.certificates.extraction import parsed_pages, rejects, table_rows
 from glasshouse.plans.certificates.register import LISTING_ORDER
-from glasshouse.scratch import materialize
-from glasshouse.session import concurrently
-from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import stream_table
-from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
+from glasshouse.streaming.runner import CATCH_UP, Pace, keep_current, keeping_all
 
 
 def stream_certificate_watch(
@@ -23,24 +20,15 @@ def stream_certificate_watch(
     A late page may become the first listing. Bad pages go to quarantine/streamed_certificate_pages.
     """
     store = Store(spark, output_dir)
-    combine = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("listings").alias("listings")]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        pages = materialize(parsed_pages(batch))
-        listing = F.struct(*LISTING_ORDER, "expires_on")
-        listings = (
-            table_rows(pages)
-            .where(F.col("reference") != "")
-            .withColumns({"first": listing, "last": listing, "listings": F.lit(1)})
-        )
-        concurrently(
-            spark,
-            lambda: merge_totals(store, "certificate_watch", listings, ["reference"], combine, batch_id),
-            lambda: store.append("quarantine/streamed_certificate_pages", rejects(pages), batch_id),
-        )
-
-    arriving = stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch)
-    return run_batches(arriving, store, "certificate_watch", process, pace).selectExpr(
+    pages = parsed_pages(stream_table(spark, data_dir, "fetched_pages", pace.files_per_batch))
+    listing = F.struct(*LISTING_ORDER, "expires_on")
+    extremes = (
+        table_rows(pages)
+        .where(F.col("reference") != "")
+        .groupBy("reference")
+        .agg(F.min(listing).alias("first"), F.max(listing).alias("last"), F.count("*").alias("listings"))
+    )
+    watched = extremes.selectExpr(
         "reference",
         "first.fetched_at AS first_seen",
         "last.fetched_at AS last_seen",
@@ -49,3 +37,5 @@ def stream_certificate_watch(
         "first.expires_on != last.expires_on AS expiry_changed",
         "listings",
     )
+    with keeping_all(rejects(pages), store, "quarantine/streamed_certificate_pages", pace):
+        return keep_current(watched, store, "certificate_watch", ["reference"], pace)

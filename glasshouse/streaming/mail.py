@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import sum_or_zero
 from glasshouse.functions.text import first_that_applies
-from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
 from glasshouse.operators.validation import count_findings
 from glasshouse.plans.mail.gln_cleaning import FEED_RULES, cleaned_lines, feed_files, unusable_files
 from glasshouse.scratch import materialize
 from glasshouse.session import concurrently
 from glasshouse.sinks.store import Store
-from glasshouse.sources.mail import GLN_FEED, MailFeed, accepted_messages
+from glasshouse.sources.mail import GLN_FEED, MailFeed, without_other_attachments
 from glasshouse.sources.tables import on_all_cores, stream_table
 from glasshouse.streaming.runner import CATCH_UP, Pace, run_batches
 
@@ -31,14 +30,14 @@ def stream_gln_feed(
 ) -> DataFrame:
     """Clean each new GLN mail, so that none is skipped when two arrive together, and log it in gln_mail_log.
 
-    A mail that is polled again is recognised by its id. Cleaned lines are appended to gln_lines, in the
-    folders 'kept' and 'removed'. Unusable files go to quarantine/streamed_gln_files. The log is written
-    last, and is all the state there is.
+    A mail that is polled again is recognised by its id, which Spark keeps as state. Cleaned lines are
+    appended to gln_lines, in the folders 'kept' and 'removed'. Unusable files go to
+    quarantine/streamed_gln_files.
     """
     store = Store(spark, output_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        messages = materialize(_not_yet_logged(accepted_messages(batch, feed), store))
+        messages = materialize(batch)
         files = feed_files(on_all_cores(messages))
         cleaned = (
             FEED_RULES.with_findings(cleaned_lines(files))
@@ -53,15 +52,8 @@ def stream_gln_feed(
         store.append(MAIL_LOG, _log_entries(messages, lines, unusable), batch_id)
 
     arriving = stream_table(spark, data_dir, "mail_messages", pace.files_per_batch)
-    return run_batches(arriving, store, MAIL_LOG, process, pace)
-
-
-def _not_yet_logged(messages: DataFrame, store: Store) -> DataFrame:
-    """A streaming `dropDuplicates` would send every copy of a message, attachments and all, to one task."""
-    if not store.exists(MAIL_LOG):
-        return messages
-    logged = store.read(MAIL_LOG).select("message_id")
-    return join_lookup(messages, logged, ["message_id"], "left_anti", spread_by=["message_id"], stored=True)
+    accepted = without_other_attachments(arriving.where(feed.accepts()))
+    return run_batches(accepted.dropDuplicates(["message_id"]), store, MAIL_LOG, process, pace)
 
 
 def _log_entries(messages: DataFrame, lines: DataFrame, unusable: DataFrame) -> DataFrame:

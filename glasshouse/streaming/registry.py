@@ -13,11 +13,10 @@ from glasshouse.plans.registry.cleaning import clean_deliveries
 from glasshouse.plans.registry.files import DAY, registry_files
 from glasshouse.plans.registry.master import master_records, unusable_rows
 from glasshouse.session import concurrently
-from glasshouse.sinks.merge import merge_totals
 from glasshouse.sinks.store import Store
 from glasshouse.sources.drive import only_files
 from glasshouse.sources.tables import on_all_cores, stream_table
-from glasshouse.streaming.runner import CATCH_UP, Pace, keep_current, run_batches
+from glasshouse.streaming.runner import CATCH_UP, Pace, keep_current, keeping_all, run_batches
 
 # Cleaning may overwrite these, so the stream also stores them as they were delivered.
 _SUMMARISED_CELLS = ("fh_registration_nr", "expiry_date", "postal_identification_code")
@@ -52,35 +51,25 @@ def stream_registry_master(
 ) -> DataFrame:
     """Maintain gln_status, a quick lookup of what each GLN is called, where it is and whether it is active.
 
-    It also has the first and last change time and the number of rows seen. The stored table is the only
-    state. Unusable rows go to quarantine/streamed_registry_rows.
+    It also has the first and last change time and the number of rows seen. Unusable rows go to
+    quarantine/streamed_registry_rows.
     """
     store = Store(spark, output_dir)
-    version = F.struct("last_change", "delivered_at", "row_id")
-    combine = [
-        *(
-            F.max_by(name, version).alias(name)
-            for name in ("row_id", "company_name", "city_name", "status", "delivered_at")
-        ),
-        F.min("first_change").alias("first_change"),
-        F.max("last_change").alias("last_change"),
-        F.sum("rows_seen").alias("rows_seen"),
-    ]
-
-    def process(rows: DataFrame, batch_id: int) -> None:
-        changed_at = F.col("change_date_time")
-        seen = (
-            master_records(rows)
-            .withColumns({"first_change": changed_at, "last_change": changed_at, "rows_seen": F.lit(1)})
-        )
-        concurrently(
-            spark,
-            lambda: merge_totals(store, "gln_status", seen, ["gln"], combine, batch_id),
-            lambda: store.append("quarantine/streamed_registry_rows", unusable_rows(rows), batch_id),
-        )
-
     arriving = stream_table(spark, data_dir, "registry_rows", pace.files_per_batch)
-    return run_batches(arriving, store, "gln_status", process, pace).drop("delivered_at")
+    shown, version = F.struct("row_id", "company_name", "city_name", "status"), ("change_date_time", "delivered_at", "row_id")
+    status = (
+        master_records(arriving)
+        .groupBy("gln")
+        .agg(
+            F.max_by(shown, F.struct(*version)).alias("newest"),
+            F.min("change_date_time").alias("first_change"),
+            F.max("change_date_time").alias("last_change"),
+            F.count("*").alias("rows_seen"),
+        )
+        .select("gln", "newest.*", "first_change", "last_change", "rows_seen")
+    )
+    with keeping_all(unusable_rows(arriving), store, "quarantine/streamed_registry_rows", pace):
+        return keep_current(status, store, "gln_status", ["gln"], pace)
 
 
 def stream_delivery_pairing(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from glasshouse.scratch import short_lived
 from glasshouse.sinks.store import Store
@@ -33,20 +36,37 @@ def run_batches(
     output_mode: str = "append",
 ) -> DataFrame:
     """Pass what arrives through `process(batch, batch_id)` until the stream stops; return the `table` it maintains."""
+    _start(stream, store, table, process, pace, output_mode).awaitTermination()
+    if not store.exists(table):
+        process(store.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+    return store.read(table)
+
+
+def keep_current(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
+    """Store the groups of a streaming aggregate as they change. Spark keeps the totals, so the table is never read."""
+    return run_batches(aggregate, store, table, partial(store.append, table, keys=keys), pace, "update")
+
+
+@contextmanager
+def keeping_all(stream: DataFrame, store: Store, table: str, pace: Pace) -> Iterator[None]:
+    """Store every row of a second stream, once, for as long as the block runs the first."""
+    query = _start(stream, store, table, partial(store.append, table), pace, "append")
+    try:
+        yield
+        if query.exception() or not pace.interval:
+            query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def _start(
+    stream: DataFrame, store: Store, table: str, process: Callable[[DataFrame, int], object], pace: Pace, output_mode: str
+) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    (
+    return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(short_lived()(process))
         .option("checkpointLocation", f"{store.root}/checkpoints/{table}")
         .trigger(**trigger)
         .start()
-        .awaitTermination()
     )
-    if not store.exists(table):
-        process(store.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
-    return store.read(table)
-
-
-def keep_current(aggregate: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """Upsert the groups of a streaming aggregate as they change. A replayed batch writes the same values again."""
-    return run_batches(aggregate, store, table, lambda changed, _: store.upsert(table, changed, keys), pace, "update")

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from glasshouse.filesystem import Location
 from glasshouse.plans.catalog.rules import LOOKUP_TABLES
 from glasshouse.sinks.store import Store
 from glasshouse.streaming.catalog import stream_product_classification
@@ -57,17 +58,37 @@ def test_a_restarted_stream_adds_nothing_twice(
 
     data.add(table, *second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
-        patch.setattr(Store, "_commit", stopping_after(Store._commit))
+        patch.setattr(Location, "move_to", stopping_after(Location.move_to))
         job(spark, data.path, store.root)
 
     data.add(table, *third)
     assert_same_rows(records(job(spark, data.path, store.root, pace=Pace(files_per_batch=1))), expected)
-    folders = [store.folders(name) for name in side_tables]
+    files = set(Path(store.root).rglob("*.parquet"))
     assert_same_rows(records(job(spark, data.path, store.root)), expected)
-    assert [store.folders(name) for name in side_tables] == folders
+    assert set(Path(store.root).rglob("*.parquet")) == files
     assert [store.read(name).count() for name in side_tables] == [in_one_go.read(name).count() for name in side_tables]
 
 
+@pytest.mark.parametrize(("job", "table"), [STREAMS[at][:2] for at in (0, 1, 3, 4, 5)])
+def test_a_batch_neither_lists_nor_reads_the_earlier_ones(spark, data_dir, data, store, monkeypatch, job, table):
+    *early, last_but_one, last = table_rows(f"{data_dir}/../sf0.001", table)
+    for lookup in LOOKUP_TABLES if table == "products" else ():
+        data.add(lookup)
+    data.add(table, *early)
+    data.add(table, last_but_one)
+    job(spark, data.path, store.root, pace=Pace(files_per_batch=1))
+
+    first_files = list(Path(store.root).glob("**/batch=0/**/*.parquet"))
+    for file in first_files:
+        file.write_bytes(b"made unreadable for the test")
+    listed, child_names = [], Location.child_names
+    monkeypatch.setattr(Location, "child_names", lambda folder: listed.append(folder.path) or child_names(folder))
+    data.add(table, last)
+    job(spark, data.path, store.root)
+    assert first_files and list(Path(store.root).glob("*/batch=2"))
+    assert not [path for path in listed if path.startswith(store.root)]
+
+
 def stopping_after(commit):
     def commit_and_stop(*arguments):
         commit(*arguments)
