@@ -11,8 +11,14 @@ from glasshouse.plans.catalog.classification import (
     catalog_classify_products,
     catalog_hierarchy_rollup,
 )
-from glasshouse.plans.catalog.exports import catalog_code_list_export, color_code_list, hierarchy_code_lists
+from glasshouse.plans.catalog.exports import (
+    catalog_code_list_export,
+    color_code_list,
+    hierarchy_code_lists,
+    snapshot_code_list_export,
+)
 from glasshouse.plans.catalog.loading import catalog_header_map, catalog_lookup_load, catalog_workbook_load
+from glasshouse.plans.catalog.per_drive import catalog_workbook_classification
 from glasshouse.plans.catalog.quality import brick_lookup_gaps, catalog_reference_check, genus_spelling_suggestions
 from glasshouse.plans.catalog.taxonomy import plant_taxonomy, product_name_keys
 from glasshouse.plans.catalog.updates import product_api_upsert, product_reclassification
@@ -35,6 +41,7 @@ from glasshouse.plans.mail.gln_feed import (
     gln_file_cells,
     gln_identifier_repair,
 )
+from glasshouse.plans.mail.import_files import mailbox_import_files
 from glasshouse.plans.mail.inbox import mail_attachments, mail_triage
 from glasshouse.plans.mail.mutations import (
     mutation_file_cells,
@@ -96,6 +103,7 @@ JOBS = (
     catalog_header_map,
     catalog_workbook_load,
     catalog_lookup_load,
+    catalog_workbook_classification,
     catalog_reference_check,
     genus_spelling_suggestions,
     brick_lookup_gaps,
@@ -112,6 +120,7 @@ JOBS = (
     api_fetch_completeness,
     code_list_snapshot_load,
     code_list_snapshot_diff,
+    snapshot_code_list_export,
     text_file_decode,
     workbook_cells,
     drive_tabular_files,
@@ -125,6 +134,7 @@ JOBS = (
     gln_feed_reconcile,
     mail_triage,
     mail_attachments,
+    mailbox_import_files,
     mutation_merge,
     mutation_file_cells,
     mutation_layout_drift,

@@ -4,10 +4,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from glasshouse.plans.catalog.classification import brick_rule_coverage, catalog_classify_products
 from glasshouse.plans.catalog.exports import catalog_code_list_export, hierarchy_code_lists
 from glasshouse.plans.catalog.loading import catalog_header_map, catalog_lookup_load, catalog_workbook_load
+from glasshouse.plans.catalog.per_drive import catalog_workbook_classification
+from glasshouse.plans.catalog.taxonomy import plant_taxonomy
 from glasshouse.plans.catalog.updates import product_api_upsert, product_reclassification
 from glasshouse.plans.code_lists.snapshots import code_list_snapshot_load
 from glasshouse.sources.tables import column_names
@@ -125,6 +128,55 @@ def test_loaded_workbooks_and_lookups_can_be_classified_and_exported(spark, data
     assert values(lines, "list_number", "line") == [(33, "101;;;;"), (39, "1;5;7;;;;;101")]
 
 
+def test_every_named_sheet_column_is_stored(spark, data, store):
+    sheets = {"Gewas": {3: ["Variëteit oud"], 4: ["Alba"]}, "Product": {3: ["Status", "Registratie autoriteit"], 4: ["a", "b"]}}
+    data.add("drive_items", {"name": "Catalogus_1.xlsx", "content": workbook(sheets)})
+    assert values(catalog_workbook_load(spark, data.path, store.root), "status") == ["loaded"]
+    assert values(store.read("plants"), "variëteit_oud") == ["Alba"]
+    assert values(store.read("products"), "status (sheet)", "registrar_id") == [("a", "b")]
+
+
+def test_drives_with_conflicting_lookups_stay_apart(spark, data, store):
+    def drive(drive_id, brick, *extra_headers, lacking=None):
+        sheets = {
+            "Gewas": {3: ["Gewas ID", "Geslacht ID"], 4: [7, 8]},
+            "Geslacht": {3: ["Geslacht ID", "Naam"], 4: [8, "Rosa"]},
+            "Soort": {},
+            "Product": {3: ["Codelijst", "ProductID", "Groepscode", "Gewas ID", *extra_headers], 4: [1, "01", 5, 7, "a;"], 5: [1, "x"]},
+        }
+        files = {
+            "Catalogus_old.xlsx": b"superseded",
+            "Catalogus_new.xlsx": workbook({name: rows for name, rows in sheets.items() if name != lacking}),
+            "_import_Groups_With_Genus_Species.txt": b"Group_code;GPC_application\n5;1",
+            "_import_Bricks_With_Genus_Species.txt": b"Brick_code;GPC_application;Genus_species;Match_on_x\n%d;1;Rosa;G" % brick,
+        }
+        return [{"drive_id": drive_id, "name": name, "content": content} for name, content in files.items()]
+
+    data.add("drive_items", *drive(1, 101, "Genus"), *drive(2, 102), *drive(3, 100, lacking="Soort"), *drive(4, 100)[:3])
+    data.add("catalog_drive_items", *drive(1, 103))
+    products = catalog_workbook_classification(spark, data.path, store.root)
+    assert values(products.where("status = 'loaded'"), "source", "drive_id", "brick_code", "matched_rule") == [
+        ("catalog_drive_items", 1, 103, 3),
+        ("drive_items", 1, 101, 3),
+        ("drive_items", 2, 102, 3),
+    ]
+    assert values(products.where("status = 'rejected'"), "row_no", "brick_code") == [(5, None)] * 3
+    assert values(store.read("quarantine/drive_products"), "product_id") == ["x"] * 3
+    assert values(store.read("drive_catalog/products"), "genus") == ["", "", "a;"]
+    assert values(store.read("drives_without_catalog"), "drive_id", "reason") == [(3, "missing sheet"), (4, "no bricks file")]
+    folder = "exports/drive_catalogs_20250630/source=drive_items/drive_id="
+    assert exported_files(store, f"{folder}1") == ["101;;;;\n", "1;5;7;a\\;;101\n"]
+    assert exported_files(store, f"{folder}2/file_name=C39_20250630.txt") == ["1;5;7;102\n"]
+
+
+def test_plants_without_keys_are_spread_over_tasks(spark, data):
+    data.add("plants", *[{"genus_id": "r"}] * 1000)
+    data.add("genera", {"genus_id": "r"})
+    data.add("species", *[{}] * 500)
+    per_task = values(plant_taxonomy(spark, data.path).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 500_000 and max(per_task) < 150_000
+
+
 def test_an_existing_code_list_is_left_untouched(spark, catalog, store):
     before = values(hierarchy_code_lists(spark, catalog.path, store.root))
     catalog.add("product_groups", {"group_code": 20_000_000})

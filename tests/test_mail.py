@@ -4,6 +4,7 @@ from datetime import datetime
 
 from glasshouse.layouts import MUTATION_COLUMNS
 from glasshouse.plans.mail.gln_feed import gln_feed_backfill, gln_feed_clean, gln_feed_report, gln_file_cells
+from glasshouse.plans.mail.import_files import mailbox_import_files
 from glasshouse.plans.mail.inbox import mail_attachments, mail_triage
 from glasshouse.plans.mail.mutations import apply_mutations, mutation_master_merge, mutation_merge
 from glasshouse.plans.registry.cleaning import GLN
@@ -66,7 +67,7 @@ def test_the_feed_is_repaired_split_into_files_and_reported(spark, data, store,
     )
     assert values(kept, *shown) == [(1, "9520000000000", "1", "01234567", "", "0"), (2, "", None, "", "", "0")]
     assert len(exported_files(store, "exports/gln_import")) == 2
-    assert exported_csv(store, "exports/gln_import", ";")[0]["other_cells"] == '{"note":"a note"}'
+    assert exported_csv(store, "exports/gln_import", ";")[0]["note"] == "a note"
     assert values(store.read("gln_removed_registrations"), "line_no") == [3, 4]
     assert values(store.read("gln_feed_findings"), "line_no", "field") == [
         (1, "expiry_date"),
@@ -78,7 +79,29 @@ def test_the_feed_is_repaired_split_into_files_and_reported(spark, data, store,
     assert values(gln_feed_report(spark, data.path, store.root)) == [(1, 1, 4, 2, " 3, ", 3)]
     [document] = exported_json(store, "reports/gln_feed")
     assert (document["removed"], document["count_removed"]) == ([" 3", ""], 2)
-    assert document["errors"][2] == "expiry_date[row 3]: invalid (N): 'soon'"
+    errors = [error["message"] for error in exported_json(store, "reports/gln_feed_errors")]
+    assert len(errors) == document["count_errors"] and "expiry_date[row 3]: invalid (N): 'soon'" in errors
+
+
+def test_each_mailbox_gets_its_own_files_in_numbered_parts(spark, data, store, monkeypatch):
+    monkeypatch.setattr("glasshouse.plans.mail.import_files.MAX_IMPORT_ROWS", 2)
+    header = "gln_code_requester;street_number;chamber_registration_number\nauction_registration_nr;street_number;x\n"
+    data.add(
+        "mail_messages",
+        gln_mail(*(f'9,52E+12;;1234567;{line_no};;say "hi"' for line_no in range(1, 4)), header=header),
+        mutation_mail(attachment("a.csv", "Bedrijfsnaam\nOlder"), mailbox_id=2),
+        mutation_mail(attachment("b.csv", "Bedrijfsnaam\nNew;er"), mailbox_id=2, received_at=datetime(2025, 4, 1)),
+    )
+    for _ in range(2):
+        lines = mailbox_import_files(spark, data.path, store.root)
+    head, *rows = (line for _, line in values(lines.where("mailbox_id = 1"), "record_no", "line"))
+    assert head.startswith(header.replace("\n", ";") + "postal_identification_code;")
+    assert rows[2] == '9520000000000;0;01234567;3;;"say ""hi""";0' + ";" * 10 + "1;;;"
+    folder = "exports/mailbox_imports_20250630/mailbox_id="
+    assert exported_files(store, f"{folder}1/feed=gln_feed/part=1") == [f"{head}\n{rows[0]}\n{rows[1]}\n"]
+    assert exported_files(store, f"{folder}1/feed=gln_feed/part=2") == [f"{head}\n{rows[2]}\n"]
+    assert [row["Bedrijfsnaam"] for row in exported_csv(store, f"{folder}2", ";")] == ["New;er", "Older"]
+    assert values(store.read("mailboxes_without_import_file")) == [(1, "mutations"), (2, "gln_feed")]
 
 
 def test_only_newer_mail_revives_a_removed_gln(spark, store, tmp_path):
