@@ -13,6 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glasshouse.operators.lookup import join_lookup
+from glasshouse.scratch import materialize
+
 _EM_STEPS = 200
 
 
@@ -33,7 +36,7 @@ def pairs_per_pattern(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
     patterns = np.arange(2 ** len(fields))
     size = F.col("count").cast("decimal(18,0)")
     at_least = dict(
-        pattern_keys(records, fields, patterns.tolist())
+        pattern_keys(_with_shared_values(records, fields), fields, patterns.tolist())
         .groupBy("pattern", F.xxhash64("key"))
         .count()
         .groupBy("pattern")
@@ -47,6 +50,17 @@ def pairs_per_pattern(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
     return pairs.astype(float).clip(min=0)
 
 
+def _with_shared_values(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Hashes of the values that several records have. Each other value agrees with nothing, and halves the patterns."""
+    hashes = F.array(*(F.when(F.isnotnull(field), F.xxhash64(F.lit(field), field)) for field in fields))
+    numbered = records.withColumn("record", F.monotonically_increasing_id())
+    values = materialize(numbered.select("record", F.posexplode(hashes).alias("field", "value")))
+    counts = values.groupBy("value").count().where(F.col("count") > 1)
+    counted = join_lookup(values, counts, ["value"], spread_by=["record"], counted_in="count")
+    shared = (F.max(F.when(F.isnotnull("count") & (F.col("field") == at), F.col("value"))) for at in range(len(fields)))
+    return counted.groupBy("record").agg(*shared).toDF("record", *fields)
+
+
 def match_probabilities(pairs: np.ndarray) -> np.ndarray:
     """For every pattern, the chance that such a pair is a match, by expectation-maximisation."""
     field_count = len(pairs).bit_length() - 1

@@ -21,7 +21,13 @@ from glasshouse.sources.tables import on_all_cores, read_tables
 
 DESCRIPTION = ("company_name", *ADDRESS_CELLS)
 
-_REGISTRY_NAMES = {GLN: "gln", KVK: "kvk", "phytosanitary_registration_number": "plant_health_nr"}
+_REGISTRY_NAMES = {
+    GLN: "gln",
+    KVK: "kvk",
+    "phytosanitary_registration_number": "plant_health_nr",
+    "gln_company_address_code_organisation": "owner_gln",
+}
+_MUTATION_NAMES = {**MASTER_CELLS, "gln_company_addres_code_organisation": "owner_gln"}
 
 # Street, house number, postcode and town, in the one line that a certificate gives.
 _ADDRESS_LINE = r"\A(.*) ([0-9]\S*) ([0-9]{4} ?[A-Z]{2}|[0-9]{4,6}) (.*)\z"
@@ -32,7 +38,7 @@ _ACCENTED, _UNACCENTED = "àáâäåçèéêëìíîïñòóôöøùúûü", "aa
 
 
 def read_firm_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """source, record_id, seen_at, the three identifiers and the name and address of each record, as they were sent.
+    """source, record_id, seen_at, the four identifiers and the name and address of each record, as they were sent.
 
     `is_seat` marks the registry's company records; the others may describe any location of a firm.
     """
@@ -45,7 +51,7 @@ def read_firm_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def labelled(source: str, records: DataFrame, seen_at: str, *key: str) -> DataFrame:
-        return records.withColumnsRenamed({**_REGISTRY_NAMES, **MASTER_CELLS, seen_at: "seen_at"}).withColumns(
+        return records.withColumnsRenamed({**_REGISTRY_NAMES, **_MUTATION_NAMES, seen_at: "seen_at"}).withColumns(
             {"source": F.lit(source), "record_id": F.concat_ws("/", F.lit(source), *key)}
         )
 
@@ -67,7 +73,7 @@ def comparable(records: DataFrame) -> DataFrame:
     bare_name = folded(F.regexp_replace("company_name", _LEGAL_FORM, ""))
     return tidied.withColumns(
         {
-            "gln": F.when(has_valid_check_digit("gln"), F.col("gln")),
+            **{name: F.when(has_valid_check_digit(name), F.col(name)) for name in ("gln", "owner_gln")},
             "kvk": F.when(matches("kvk", "(?=.{5,8}$)0*[1-9][0-9]{4,}"), F.lpad("kvk", KVK_LENGTH, "0")),
             "plant_health_nr": F.when(matches("plant_health_nr", "(?!0+$)[0-9]{10}"), F.col("plant_health_nr")),
             "name": none_if_empty(F.translate(bare_name, _ACCENTED, _UNACCENTED)),

@@ -1,4 +1,8 @@
-"""Linking registry, feed, mutation and certificate records into firms."""
+"""Linking registry, feed, mutation and certificate records into firms.
+
+A learnt model first tells which records describe the same site. The sites of a firm differ in GLN and
+address, so they are then joined by their KvK number and their owner.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glasshouse.functions.numbers import or_zero
 from glasshouse.models.agreement import match_probabilities, pairs_per_pattern, pattern_keys, sufficient_patterns
 from glasshouse.models.firm_records import comparable, read_firm_records
 from glasshouse.operators.graphs import connected_components, link_to_lowest
 from glasshouse.operators.lookup import join_lookup
+from glasshouse.operators.shapes import union_all
 from glasshouse.plans.registry.cleaning import ADDRESS_CELLS
 from glasshouse.scratch import materialize
 from glasshouse.sinks.store import Store
@@ -22,6 +28,9 @@ SOURCES = ("registry", "gln_feed", "mutation", "certificate")
 # One wrong letter in a shorter name may well make it another firm's.
 MIN_RESPELT_LENGTH = 6
 
+# A KvK number that more company seats share than this is a placeholder, and joins nothing.
+MAX_SEATS_PER_KVK = 5
+
 
 class Linkage(NamedTuple):
     records: DataFrame
@@ -50,25 +59,23 @@ def company_record_linkage(
 def link_records(records: DataFrame, threshold: float) -> Linkage:
     """Give every record a firm_id: the lowest record_id among those it matches, directly or through others."""
     tidied = materialize(comparable(records))
-    profiled = _in_usual_spelling(tidied).withColumn("profile", _profile())
+    profiled = materialize(_in_usual_spelling(tidied).withColumn("profile", _profile()))
     profiles = materialize(profiled.groupBy("profile").agg(F.min("record_id").alias("node")))
     fields = on_all_cores(profiles).select("node", "profile.*")
 
     pairs = pairs_per_pattern(fields, COMPARED)
     probabilities = match_probabilities(pairs)
     keys = pattern_keys(fields, COMPARED, sufficient_patterns(probabilities, threshold))
-    components = connected_components(link_to_lowest(keys.select("node", "key")))
+    site_of = _lowest_linked(profiles, keys).select("profile", F.col("lowest").alias("node"))
+    sited = materialize(join_lookup(profiled, site_of, ["profile"], spread_by=["record_id"]).drop("profile"))
+    firm_of = _lowest_linked(sited.select("node").distinct(), _firm_keys(sited)).withColumnRenamed("lowest", "firm_id")
 
-    firm_of = (
-        profiles.join(components, "node", "left")
-        .select("profile", F.coalesce("component", "node").alias("firm_id"))
-    )
     model = [
         ([field for bit, field in enumerate(COMPARED) if pattern & 2**bit], float(count), float(probability))
         for pattern, (count, probability) in enumerate(zip(pairs, probabilities))
     ]
     return Linkage(
-        join_lookup(profiled, materialize(firm_of), ["profile"], spread_by=["record_id"], stored=True).drop("profile"),
+        materialize(join_lookup(sited, firm_of, ["node"], spread_by=["record_id"]).drop("node")),
         records.sparkSession.createDataFrame(model, "agreeing array<string>, pairs double, match_probability double"),
     )
 
@@ -96,6 +103,32 @@ def merge_firms(linked: DataFrame) -> DataFrame:
     )
 
 
+def _lowest_linked(nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the `lowest` node that each is connected to through shared keys."""
+    components = connected_components(link_to_lowest(keys.select("node", "key")))
+    return nodes.join(components, "node", "left").withColumn("lowest", F.coalesce("component", "node")).drop("component")
+
+
+def _firm_keys(sited: DataFrame) -> DataFrame:
+    """The keys by which sites (node) belong together.
+
+    A company seat has all its GLNs and KvK numbers. Any other site has a single key, so that a location
+    that was sold cannot merge two firms: its KvK number if a seat has it, else its owner, else that number.
+    """
+
+    def newest(name: str) -> Column:
+        return F.max_by(name, F.when(F.isnotnull(name), F.struct("seen_at", "record_id"))).alias(name)
+
+    seats = sited.where("is_seat").select("node", "gln", "kvk", "is_seat").distinct()
+    others = sited.groupBy("node").agg(newest("kvk"), newest("owner_gln"), (F.count_if("is_seat") > 0).alias("is_seat"))
+    holders = seats.groupBy("kvk").agg(F.count_distinct("node").alias("seats"))
+    sites = join_lookup(union_all([seats, others.where("NOT is_seat")]), holders, ["kvk"], spread_by=["node"])
+    kvk = F.when(or_zero("seats") <= MAX_SEATS_PER_KVK, F.col("kvk"))
+    single_key = F.coalesce(F.when(F.col("seats") > 0, kvk), "owner_gln", kvk)
+    keys = F.when(F.col("is_seat"), F.array("gln", kvk)).otherwise(F.array(single_key))
+    return materialize(sites.select("node", F.explode(F.array_compact(keys)).alias("key")))
+
+
 def _profile() -> Column:
     """What is compared. Equal records count as one, unless they hold too little to be surely the same firm."""
     is_vague = F.coalesce("gln", "kvk", "plant_health_nr", F.concat("name", "address")).isNull()

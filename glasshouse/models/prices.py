@@ -90,6 +90,8 @@ def _level(factor: str) -> Column:
 
 
 def _shifted(rows: DataFrame, column: str, factor: str, effects: DataFrame, sign: int) -> DataFrame:
+    if factor == _BASE:
+        return rows.withColumn(column, F.col(column) + effects.select("effect").scalar() * sign)
     levelled = rows.withColumn("level", _level(factor))
     return (
         join_lookup(levelled, effects.select("level", "effect"), ["level"], spread_by=["subscription_id"], stored=True)

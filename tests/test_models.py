@@ -142,3 +142,44 @@ def test_damaged_records_are_linked_to_their_firm(spark, data, store):
     ]
     assert all(len(ids) == 1 for ids in found) and len(set.union(*found)) == 150
     assert values(firms, "gln", "company_name") == [(row[GLN], row["company_name"]) for row in registry]
+
+
+def test_locations_and_double_registrations_join_their_firm(spark, data, store):
+    """Each firm has two locations, and all belong to one holding. Some are registered twice, or have a dummy number."""
+    generator, rows, true_firm = random.Random(13), [], []
+
+    def add(firm, site, feed, owner, kvk, **more):
+        rows.append(
+            {
+                "feed": feed,
+                GLN: with_check_digit(site),
+                KVK: kvk,
+                "gln_company_address_code_organisation": owner and with_check_digit(owner),
+                "company_name": "".join(random.Random(firm).choices("abcdefghiklmnoprstuv", k=9)),
+                "street_number": "7",
+                "postal_identification_code": f"{1000 + site} AB",
+                **more,
+            }
+        )
+        true_firm.append(firm)
+
+    for firm in range(10, 1500, 10):
+        kvk = "12345678" if firm % 50 == 0 else str(generator.randrange(10**7, 10**8))
+        add(firm, firm, "company", 10, kvk)
+        add(firm, firm, "company", 10, kvk, street_number="9")
+        add(firm, firm + 1, "location", firm, None)
+        add(firm, firm + 2, "location", firm if firm % 50 == 0 else 10, kvk, company_name="Loods")
+        if firm % 70 == 0:
+            add(firm, firm + 3, "company", None, kvk, company_name=f"Formerly {firm}")
+    data.add("registry_rows", *rows)
+    data.add("mail_messages")
+    data.add("fetched_pages")
+
+    company_record_linkage(spark, data.path, store.root)
+    firm_of = dict(values(store.read("firm_links"), "record_id", "firm_id"))
+    found_firm = [firm_of[f"registry/{row_id}"] for row_id in range(1, len(rows) + 1)]
+    right, found, true = (
+        sum(size * (size - 1) for size in Counter(labels).values())
+        for labels in (zip(found_firm, true_firm), found_firm, true_firm)
+    )
+    assert right / found >= 0.99 and right / true >= 0.98
