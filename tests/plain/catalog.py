@@ -2,7 +2,8 @@ import tempfile
 from collections import Counter
 from pathlib import Path
 
-from glasshouse.plans.catalog.rules import LOOKUP_TABLES
+from glasshouse.sources.tables import column_names
+from tests.plain.drives import drive_catalogs
 from tests.plain.formats import strip
 from tests.support import DataFolder, run_sql, table_rows
 
@@ -28,16 +29,29 @@ def genus_spelling_suggestions(data_dir):
             yield {"word": word, "product_count": products, "suggestion": genus, "distance": distance}
 
 
+def _classified(tables):
+    with tempfile.TemporaryDirectory() as folder:
+        data = DataFolder(Path(folder))
+        for table, rows in tables.items():
+            names = column_names(table)
+            data.add(table, *({name: row.get(name) for name in names} for row in rows))
+        return run_sql(folder, "catalog_classify_products")
+
+
+def catalog_workbook_classification(data_dir):
+    """Classifies one drive at a time, with each product's row number as its id."""
+    for drive, tables in drive_catalogs(data_dir):
+        loaded = [row | {"product_id": row["row_no"]} for row in tables["products"] if row["status"] == "loaded"]
+        bricks = {row.pop("product_id"): row for row in _classified({**tables, "products": loaded})}
+        for row in tables["products"]:
+            yield drive | row | bricks.get(row["row_no"], {"brick_code": None, "matched_rule": None})
+
+
 def product_reclassification(data_dir):
     """Classifies the whole table before and after the upsert."""
     before = {row["product_id"]: row for row in run_sql(data_dir, "catalog_classify_products")}
-    with tempfile.TemporaryDirectory() as folder:
-        upserted = DataFolder(Path(folder))
-        products = run_sql(data_dir, "product_api_upsert")
-        upserted.add("products", *({name: row[name] for name in row if name != "action"} for row in products))
-        for table in LOOKUP_TABLES:
-            upserted.add(table, *table_rows(data_dir, table))
-        after = run_sql(folder, "catalog_classify_products")
+    lookups = {table: table_rows(data_dir, table) for table in ("plants", "genera", "species", "product_groups", "bricks")}
+    after = _classified({**lookups, "products": run_sql(data_dir, "product_api_upsert")})
     for new in after:
         old = before.get(new["product_id"], {})
         if old.get("brick_code") != new["brick_code"]:

@@ -5,13 +5,11 @@ from fractions import Fraction
 
 import pandas as pd
 
-from glasshouse.layouts import REGISTRY_FORMATS, SNAPSHOT_LISTS
-from glasshouse.plans.catalog.loading import LOOKUP_FILES, LOOKUP_KEYS, SHEET_TABLES, SHEET_TRANSLATIONS, TRANSLATIONS
-from glasshouse.plans.registry.cleaning import NEEDED_CELLS
 from tests.plain.formats import (
     broken_rules,
     by_header,
     csv_records,
+    last_per_key,
     only,
     read_workbook,
     strip,
@@ -19,11 +17,16 @@ from tests.plain.formats import (
     utf8,
     whole_number,
 )
+from tests.plain.layouts import LOOKUP_FILES, REGISTRY_FORMATS, SHEET_NAMES, SNAPSHOT_LAYOUTS
 from tests.support import run_sql, table_rows
 
+_LOCATION_CELLS = ["postal_identification_code", "street_number", "expiry_date"]
+_COMPANY_CELLS = "gln_company_address_code street_name city_name chamber_registration_number fh_registration_nr".split()
+NEEDED_CELLS = {"company": _LOCATION_CELLS + _COMPANY_CELLS, "location": _LOCATION_CELLS}
 
-def _files(data_dir, pattern):
-    items = table_rows(data_dir, "drive_items")
+
+def _files(data_dir, pattern, table="drive_items"):
+    items = table_rows(data_dir, table)
     return [item for item in items if not item["is_folder"] and re.fullmatch(pattern, item["name"], re.DOTALL)]
 
 
@@ -54,12 +57,12 @@ def workbook_cells(data_dir):
 def _snapshots(data_dir):
     """Each list's files, newest first, with their records by field."""
     lists = defaultdict(list)
-    for file in _files(data_dir, rf"({'|'.join(SNAPSHOT_LISTS)}).{{6}}\.txt"):
+    for file in _files(data_dir, rf"({'|'.join(SNAPSHOT_LAYOUTS)}).{{6}}\.txt"):
         try:
             file["date"] = datetime.strptime(file["name"][2:8], "%d%m%y")
         except ValueError:
             file["date"] = None
-        layout = SNAPSHOT_LISTS[file["name"][:2]].layout
+        layout = SNAPSHOT_LAYOUTS[file["name"][:2]]
         file["records"] = [
             {field: cell or None for field, cell in zip(layout, record + [""] * len(layout))}
             for record in csv_records(_text(file["content"]), ";")
@@ -78,6 +81,16 @@ def code_list_snapshot_load(data_dir):
                 yield {**code_list, **origin, "record_no": record_no, "field": field, "value": value}
 
 
+def snapshot_code_list_export(data_dir):
+    numbers = {"CA": 15, "CN": 21, "CM": 22, "CE": 34, "CV": 35, "CU": 36, "CF": 37}
+    for code_list, (file, *_) in _snapshots(data_dir):
+        if number := numbers.get(code_list["prefix"]):
+            target = {"drive_id": code_list["drive_id"], "list_number": number, "file_name": f"C{number}_20250630.txt"}
+            for record_no, record in enumerate(file["records"], start=1):
+                _, *cells = (re.sub(r'[;"\\\r\n]', r"\\\g<0>", cell or "") for cell in record.values())
+                yield {**target, "record_no": record_no, "line": ";".join(cells)}
+
+
 def code_list_snapshot_diff(data_dir):
     for code_list, files in _snapshots(data_dir):
         if len(files) < 2:
@@ -100,14 +113,24 @@ def _identifier(header):
     return re.sub(r"\W", "", strip(header).lower().replace(" ", "_"))
 
 
+def _sheets_of(file):
+    for sheet, rows in (read_workbook(file["content"]) or {}).items():
+        if sheet in SHEET_NAMES:
+            dutch = {col_no: _identifier(header) for col_no, header in texts(rows.get(3, {})).items()}
+            yield file["item_id"], sheet, rows, {at: SHEET_NAMES[sheet].get(name, name) for at, name in dutch.items()}
+
+
 def _catalog_sheets(data_dir):
-    for file in _files(data_dir, r"Catalogus_.*\.xlsx"):
-        for sheet, rows in (read_workbook(file["content"]) or {}).items():
-            if sheet in SHEET_TABLES:
-                names = {col_no: _identifier(header) for col_no, header in texts(rows.get(3, {})).items()}
-                for renames in (TRANSLATIONS, SHEET_TRANSLATIONS.get(sheet, {})):
-                    names = {col_no: renames.get(name, name) for col_no, name in names.items()}
-                yield file["item_id"], sheet, rows, names
+    return [sheet for file in _files(data_dir, r"Catalogus_.*\.xlsx") for sheet in _sheets_of(file)]
+
+
+def _sheet_records(file):
+    """The records of each sheet whose names don't collide, by row number."""
+    return {
+        sheet: {row_no: by_header(names, texts(cells)) for row_no, cells in rows.items() if row_no > 3}
+        for _, sheet, rows, names in _sheets_of(file)
+        if len(set(names.values())) == len(names)
+    }
 
 
 def catalog_header_map(data_dir):
@@ -117,31 +140,58 @@ def catalog_header_map(data_dir):
             yield {**place, "column_name": name, "collides": list(names.values()).count(name) > 1}
 
 
+def _products(item_id, records):
+    for row_no, cells in records.items():
+        keys = {key: whole_number(cells.get(key)) for key in ("product_id", "group_code")}
+        has_junk = any(number is None and strip(cells.get(key)) for key, number in keys.items())
+        text = {name: cells.get(name) or "" for name in ("plant_registration_number", "combined_product")}
+        yield {"item_id": item_id, "row_no": row_no, **keys, **text, "status": "rejected" if has_junk else "loaded"}
+
+
 def catalog_workbook_load(data_dir):
-    for item_id, sheet, rows, names in _catalog_sheets(data_dir):
-        if sheet != "Product" or len(set(names.values())) < len(names):
-            continue
-        for row_no in filter(lambda row_no: row_no > 3, rows):
-            cells = by_header(names, texts(rows[row_no]))
-            keys = {key: whole_number(cells.get(key)) for key in ("product_id", "group_code")}
-            has_junk = any(number is None and strip(cells.get(key)) for key, number in keys.items())
-            text = {name: cells.get(name) or "" for name in ("plant_registration_number", "combined_product")}
-            yield {"item_id": item_id, "row_no": row_no, **keys, **text, "status": "rejected" if has_junk else "loaded"}
+    for file in _files(data_dir, r"Catalogus_.*\.xlsx"):
+        yield from _products(file["item_id"], _sheet_records(file).get("Product", {}))
 
 
-def catalog_lookup_load(data_dir):
+def _lookup_records(file):
+    key_columns = "group_code gpc_application brick_code brick_code_through_group_code"
     text_columns = "genusspecies_name genus_name dutch_group_description genus_species match_on_x brick_description"
+    header, *records = csv_records(utf8(file["content"]), ";") or [[]]
+    for record_no, record in enumerate(records, start=1):
+        cells = by_header(dict(enumerate(map(_identifier, header))), dict(enumerate(record)))
+        yield {
+            "item_id": file["item_id"],
+            "record_no": record_no,
+            "lookup": LOOKUP_FILES[file["name"]],
+            **{key: whole_number(cells.get(key)) for key in key_columns.split()},
+            **{name: cells.get(name) or "" for name in text_columns.split()},
+        }
+
+
+def catalog_lookup_load(data_dir):
     for file in _files(data_dir, "|".join(map(re.escape, LOOKUP_FILES))):
-        header, *records = csv_records(utf8(file["content"]), ";") or [[]]
-        for record_no, record in enumerate(records, start=1):
-            cells = by_header(dict(enumerate(map(_identifier, header))), dict(enumerate(record)))
-            yield {
-                "item_id": file["item_id"],
-                "record_no": record_no,
-                "lookup": LOOKUP_FILES[file["name"]],
-                **{key: whole_number(cells.get(key)) for key in LOOKUP_KEYS},
-                **{name: cells.get(name) or "" for name in text_columns.split()},
-            }
+        yield from _lookup_records(file)
+
+
+def drive_catalogs(data_dir):
+    """Each drive whose three newest files are usable, with its six tables."""
+    for source in ("drive_items", "catalog_drive_items"):
+        workbooks, groups, bricks = (
+            last_per_key(_files(data_dir, pattern, source), "drive_id", "modified_at item_id")
+            for pattern in (r"Catalogus_.*\.xlsx", *map(re.escape, LOOKUP_FILES))
+        )
+        for drive_id in workbooks.keys() & groups.keys() & bricks.keys():
+            sheets = _sheet_records(workbooks[drive_id])
+            if len(sheets) == 4 and None not in (utf8(groups[drive_id]["content"]), utf8(bricks[drive_id]["content"])):
+                tables = {
+                    "products": list(_products(workbooks[drive_id]["item_id"], sheets["Product"])),
+                    "plants": sheets["Gewas"].values(),
+                    "genera": sheets["Geslacht"].values(),
+                    "species": sheets["Soort"].values(),
+                    "product_groups": _lookup_records(groups[drive_id]),
+                    "bricks": _lookup_records(bricks[drive_id]),
+                }
+                yield {"source": source, "drive_id": drive_id}, tables
 
 
 def registry_workbook_delivery(data_dir):

@@ -6,7 +6,8 @@ import re
 import zipfile
 from xml.etree import ElementTree
 
-from glasshouse.functions.text import WHITE_SPACE
+# Python also counts four separator controls as space, which Unicode doesn't.
+WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
 
 
 def strip(text):
@@ -59,10 +60,12 @@ def read_workbook(content):
         for cell in parts[f"xl/{target}"].iterfind(".//{*}c"):
             letters, row_no = re.fullmatch(r"([A-Z]+)(\d+)", cell.get("r")).groups()
             col_no = sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters)))
-            stored = "".join(cell.itertext())
+            stored = "".join("".join(part.itertext()) for part in cell if not part.tag.endswith("}f"))
+            if not stored or cell.get("t") == "e":
+                continue
             if cell.get("t") == "b":
                 typed = "boolean", str(stored == "1").lower()
-            elif cell.get("t"):
+            elif cell.get("t", "n") != "n":
                 typed = "text", strings[int(stored)] if cell.get("t") == "s" else stored
             else:
                 typed = {"0": "number", "46": "duration"}.get(formats[int(cell.get("s", 0))], "date"), stored

@@ -1,14 +1,24 @@
 import base64
+import csv
+import io
 import re
 from collections import defaultdict
 from decimal import Decimal
 
-from glasshouse.layouts import GLN_FEED_FORMATS, MUTATION_COLUMNS
-from glasshouse.plans.mail.gln_cleaning import DAMAGED_CELLS, NEEDED_CELLS
-from glasshouse.plans.mail.mutations import MASTER_CELLS
 from tests.plain.formats import broken_rules, csv_records, last_per_key, only, read_workbook, strip, texts, utf8
+from tests.plain.layouts import GLN_FEED_FORMATS, MUTATION_COLUMNS
 from tests.support import run_sql, table_rows
 
+DAMAGED_CELLS = ("gln_code_requester", "change_date_time", "request_date_time")
+NEEDED_CELLS = ("gln_code_requester", "street_number", "chamber_registration_number", "auction_registration_nr")
+MASTER_CELLS = {
+    "bedrijfsnaam": "company_name",
+    "straat": "street_name",
+    "huisnr": "street_number",
+    "postcode": "postal_identification_code",
+    "plaats": "city_name",
+}
+
 _COMPARED = "company_name chamber_registration_number street_name street_number postal_identification_code city_name"
 
 
@@ -251,6 +261,35 @@ def mutation_merge(data_dir):
     return [{name: value for name, value in row.items() if name != "received_at"} for row in _merged(data_dir)]
 
 
+def mailbox_import_files(data_dir):
+    always = (
+        "postal_identification_code city_name country_name_code gln_company_address_code "
+        "gln_company_address_code_organisation entry_date expiry_date change_date_time request_date_time record_id "
+        "sector_code country_prod_code coc_branch_number phytosanitary_registration_number"
+    )
+    files = defaultdict(lambda: [list(MUTATION_COLUMNS)])
+    for file, lines in _feed_files(data_dir, "selected"):
+        header, table = _gln_table(file["content"])
+        header += [name for name in always.split() if name not in header]
+        files[file["mailbox_id"], "gln_feed"] = [header] + [
+            [line[name] if header.index(name) == place else cells[place] for place, name in enumerate(header)]
+            for line, cells in zip(lines, table)
+            if not line["expired"]
+        ]
+    recency = {row["message_id"]: row["recency"] for row in run_sql(data_dir, "mail_triage")}
+    for row in sorted(_merged(data_dir), key=lambda row: (recency[row["message_id"]], row["position"], row["row_no"])):
+        files[row["mailbox_id"], "mutations"].append([row[column] for column in MUTATION_COLUMNS.values()])
+    for (mailbox_id, feed), records in files.items():
+        for record_no, cells in enumerate(records if len(records) > 1 else []):
+            yield {"mailbox_id": mailbox_id, "feed": feed, "record_no": record_no, "line": _csv_line(cells)}
+
+
+def _csv_line(cells):
+    text = io.StringIO()
+    csv.writer(text, delimiter=";").writerow(cells)
+    return text.getvalue().removesuffix("\r\n")
+
+
 def mutation_master_merge(data_dir):
     master = _master(data_dir)
     changes = last_per_key(_merged(data_dir), "gln", "received_at message_id position row_no")

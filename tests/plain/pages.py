@@ -4,22 +4,21 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
-from glasshouse.layouts import CODE_LISTS
 from tests.plain.formats import last_per_key, only, strip
+from tests.plain.layouts import LIST_PREFIXES
 from tests.support import run_sql, table_rows
 
 
 def api_code_list_import(data_dir):
-    prefixes = {code_list.name: prefix for prefix, code_list in CODE_LISTS.items()}
     for record in run_sql(data_dir, "api_records"):
-        pending = list(json.loads(record["record"]).items()) if record["list_name"] in prefixes else []
+        pending = list(json.loads(record["record"]).items()) if record["list_name"] in LIST_PREFIXES else []
         while pending:
             field, value = pending.pop()
             if isinstance(value, dict):
                 pending += [(f"{field}.{name}", inner) for name, inner in value.items()]
             elif value is not None:
                 leaf = {"field": field, "value": value if isinstance(value, str) else json.dumps(value)}
-                yield {**only(record, "page_id record_no fetch_id"), "prefix": prefixes[record["list_name"]], **leaf}
+                yield {**only(record, "page_id record_no fetch_id"), "prefix": LIST_PREFIXES[record["list_name"]], **leaf}
 
 
 def _elements(tag, markup):

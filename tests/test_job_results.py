@@ -1,11 +1,13 @@
 """Every job with an exact result, on the sample data, against its SQL or its brute-force version."""
 
 import re
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 import glasshouse
 from glasshouse.jobs import JOBS
@@ -31,6 +33,29 @@ INEXACT = {
     "subscription_price_model",
 }
 
+LAYOUTS = tomllib.loads(Path(__file__).with_name("result_layouts.toml").read_text())
+
+# Between them, these take every salted, sliced and tiled path. --as-if-large takes all jobs there.
+ALWAYS_AS_IF_LARGE = [
+    "catalog_classify_products",
+    "company_registry_clean",
+    "company_name_near_duplicates",
+    "mailbox_import_files",
+    "organisation_roots",
+    "plant_taxonomy",
+    "registry_history",
+    "snapshot_code_list_export",
+]
+
+
+def expected_rows(data_dir, job_name):
+    return run_sql(data_dir, job_name) if job_name in WITH_SQL else BRUTE_FORCE[job_name](data_dir)
+
+
+@pytest.fixture(scope="module")
+def schemas():
+    return {}
+
 
 @pytest.fixture(scope="module")
 def plans(spark):
@@ -39,18 +64,19 @@ def plans(spark):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, plans):
+def results(request, spark, data_dir, plans, schemas):
     """The future rows of each selected job. On small data a job mostly waits, so several run side by side."""
 
     def run(name):
         result = JOB_NAMED[name](spark, data_dir)
         plans.append(physical_plan(result))
+        schemas[name] = result.schema
         return records(result)
 
     selected = [item.callspec.params["job_name"] for item in request.session.items if "job_name" in item.fixturenames]
     paths = paths_for_large_data(spark) if request.config.getoption("--as-if-large") else nullcontext()
     with paths, ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in selected or [*WITH_SQL, *BRUTE_FORCE]}
+        return {name: pool.submit(run, name) for name in dict.fromkeys(selected) or [*WITH_SQL, *BRUTE_FORCE]}
 
 
 def test_no_job_goes_unchecked():
@@ -67,6 +93,21 @@ def test_job_equals_brute_force(results, data_dir, job_name):
     assert_same_rows(results[job_name].result(), BRUTE_FORCE[job_name](data_dir))
 
 
+@pytest.mark.parametrize("job_name", LAYOUTS)
+def test_job_keeps_its_columns_types_and_key(results, schemas, job_name):
+    rows, layout = results[job_name].result(), LAYOUTS[job_name]
+    assert schemas[job_name].simpleString() == StructType.fromDDL(layout["columns"]).simpleString()
+    assert not layout["key"] or len({tuple(row[name] for name in layout["key"]) for row in rows}) == len(rows)
+
+
+@pytest.mark.usefixtures("plans", "as_if_large")
+def test_jobs_give_the_same_rows_on_their_paths_for_large_data(spark, data_dir):
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda name: records(JOB_NAMED[name](spark, data_dir)), ALWAYS_AS_IF_LARGE))
+    for name, rows in zip(ALWAYS_AS_IF_LARGE, found):
+        assert_same_rows(rows, expected_rows(data_dir, name))
+
+
 @pytest.mark.usefixtures("results")
 def test_no_plan_pairs_all_rows_calls_python_per_row_or_sorts_in_one_task(plans):
     unwanted = r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
