@@ -123,13 +123,16 @@ def contamination(
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, window_words: int = 13, one_in: int = 20) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, *, window_words: int = 13, one_in: int = 20
+) -> DataFrame:
     """The rows that are not contaminated, with all their columns. Each is judged by its text, whatever its id."""
     rows = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
     index = PhraseIndex.build(rows.select("doc_id", "row.text"))
     report = contamination(index, benchmark, window_words=window_words, slop=0, one_in=one_in)
     unwanted = report.where("contaminated").groupBy("doc_id").count()
-    return join_lookup(rows, unwanted, ["doc_id"], "left_anti", spread_by=["doc_id"], counted_in="count").select("row.*")
+    kept = join_lookup(rows, unwanted, ["doc_id"], "left_anti", spread_by=["doc_id"], counted_in="count")
+    return kept.select("row.*")
 
 
 def _distinct_windows(words: Ragged, window_words: int) -> tuple[Ragged, Ragged]:

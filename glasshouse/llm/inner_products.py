@@ -54,8 +54,8 @@ def top_inner_products(
     a repeated id counts once, with its highest vector. The rotation is fitted on `sample_rows`
     candidates, which affects only the speed.
     """
-    is_whole = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, candidates))
-    number = "long" if is_whole else "double"
+    kinds = [side.schema["vector"].dataType.elementType for side in (queries, candidates)]
+    number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = materialize(_usable(queries, number)), _usable(candidates, number)
     n_candidates, candidate_width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()

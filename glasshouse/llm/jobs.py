@@ -65,14 +65,15 @@ def tokenized_corpus(
 def write_and_check_tokens(
     documents: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write shards to `tokens` in the output folder, and return doc_id, start, n_tokens and ids_crc32 as read from them.
+    """Write shards to `tokens` in the output folder, and read doc_id, start, n_tokens and ids_crc32 from them.
 
     The tokenizer's folder defaults to the environment variable TOKENIZER_DIR.
     """
     spark = documents.sparkSession
     folder = f"{output_dir or fresh_path(spark, 'output')}/tokens"
     write_token_shards(documents, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return read_token_shards(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+    written = read_token_shards(spark, folder)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

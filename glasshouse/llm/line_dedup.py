@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.llm.alignment import within_edits
-from glasshouse.llm.arrays import run_starts
+from glasshouse.llm.arrays import portions, run_starts
 from glasshouse.llm.line_segments import EditLimit, SegmentKeys
 from glasshouse.llm.tasks import (
+    PORTION_BYTES,
     Columns,
     as_columns,
     as_rows,
@@ -76,7 +77,8 @@ def repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) -> Data
 
         shards = max(lines.count() // LINES_PER_SHARD, documents.sparkSession.sparkContext.defaultParallelism)
         candidates = _with_text(materialize(_sharing_keys(texts, limit, shards)), distinct, texts)
-        near = _verified(candidates, limit).groupBy("doc_id", "line_no", "digest").agg(F.min("earlier").alias("earlier"))
+        links = _verified(candidates, limit)
+        near = links.groupBy("doc_id", "line_no", "digest").agg(F.min("earlier").alias("earlier"))
         both = exact.distinct().withColumn("exact", F.lit(True)).unionByName(near.withColumn("exact", F.lit(False)))
         return materialize(both.select("doc_id", "line_no", "digest", "exact", "earlier"))
 
@@ -94,7 +96,8 @@ def drop_repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) ->
             return doc_id, text.count(b"\n") + 1, 0, 0, text
         lines = dict(enumerate(text.split(b"\n")))
         # The digest tells apart the lines of rows that share an id.
-        gone = {one["line_no"]: one["exact"] for one in repeats if _digest(lines.get(one["line_no"], b"")) == one["digest"]}
+        own = [one for one in repeats if _digest(lines.get(one["line_no"], b"")) == one["digest"]]
+        gone = {one["line_no"]: one["exact"] for one in own}
         n_exact = sum(gone.values())
         left = b"\n".join(line for line_no, line in lines.items() if line_no not in gone)
         return doc_id, len(lines), n_exact, len(gone) - n_exact, left
@@ -137,15 +140,15 @@ def _sharing_keys(texts: DataFrame, limit: EditLimit, shards: int) -> DataFrame:
             lines = list({line for text in packet["text"].to_pylist() for line in text.split(b"\n") if line.strip()})
             digests = np.array([_digest(line) for line in lines], np.int64)
             parts = [np.empty(0, _ENTRY)]
-            for portion in in_portions([pa.record_batch({"line": pa.array(lines, pa.binary()), "digest": digests})]):
-                rows, keys, is_segment = keys_of([decoded(line) for line in portion["line"].to_pylist()])
-                columns = [keys.view(np.int64), portion["digest"].to_numpy()[rows], is_segment, np.zeros_like(is_segment)]
+            for portion in portions([len(line) for line in lines], PORTION_BYTES):
+                rows, keys, is_segment = keys_of([decoded(line) for line in lines[portion]])
+                columns = [keys.view(np.int64), digests[portion][rows], is_segment, np.zeros_like(is_segment)]
                 parts.append(np.rec.fromarrays(columns, _ENTRY))
             yield _dealt_out(np.concatenate(parts), shards)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        entries = np.frombuffer(b"".join(chain.from_iterable(batch["entries"].to_pylist() for batch in batches)), _ENTRY)
-        entries, firsts, counts = _by_key(entries)
+        received = b"".join(chain.from_iterable(batch["entries"].to_pylist() for batch in batches))
+        entries, firsts, counts = _by_key(np.frombuffer(received, _ENTRY))
         has_several = np.minimum.reduceat(entries["digest"], firsts) != np.maximum.reduceat(entries["digest"], firsts)
         has_segment, is_hot = (np.logical_or.reduceat(entries[name], firsts) for name in ("is_segment", "is_hot"))
         shared = entries[np.repeat(has_several & has_segment | is_hot, counts)]

@@ -83,7 +83,8 @@ def mix_sources(documents: DataFrame, weights: DataFrame, size: Column, recipe:
     quotas = _shard_quotas(in_shards(sizes), sources, round((all_targets or 0) / block), block, recipe)
     in_order = Window.partitionBy("source", "shard").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
     laid_out = in_shards(rows).withColumn("offset", or_zero(F.sum("size").over(in_order)))
-    placed = laid_out.join(quotas.hint("merge"), ["source", "shard"], "left").fillna({"blocks": 1, "quota": 0, "phase": 0})
+    no_quota = {"blocks": 1, "quota": 0, "phase": 0}
+    placed = laid_out.join(quotas.hint("merge"), ["source", "shard"], "left").fillna(no_quota)
     return placed.select("document", "size", "source_size", "target", *_selection(block))
 
 

@@ -98,7 +98,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = join_lookup(entries, shared, ["bucket"], "inner", spread_by=["doc_id"], counted_in="size")
     members = materialize(members.withColumn("agreements", F.sum(F.col("size") - 1).over(Window.partitionBy("doc_id"))))
-    leaders = members.groupBy("bucket", "size").agg(F.max_by("doc_id", F.struct("agreements", "doc_id")).alias("leader"))
+    most_central = F.max_by("doc_id", F.struct("agreements", "doc_id"))
+    leaders = members.groupBy("bucket", "size").agg(most_central.alias("leader"))
     members = members.select("bucket", "doc_id", "length")
     return materialize(join_lookup(members, leaders, ["bucket"], spread_by=["doc_id"], counted_in="size").drop("size"))
 
@@ -119,7 +120,7 @@ def _undecided_pairs(followers: DataFrame, texts: DataFrame, threshold: float, s
     return (
         pairs.where(F.col("class_id") != F.col("other.class_id"))
         .where(F.abs(F.col("length") - F.col("other.length")) <= allowed)
-        .select(F.greatest("doc_id", "other.doc_id").alias("doc_id"), F.least("doc_id", "other.doc_id").alias("other_id"))
+        .selectExpr("greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other_id")
     )
 
 

@@ -111,7 +111,13 @@ def log_count_ratios(bags: Ragged, classes: np.ndarray, size: int) -> np.ndarray
 
 
 def dual_coordinate_descent(
-    bags: Ragged, scales: np.ndarray, signs: np.ndarray, cost: float, seed: int, passes: int = 40, tolerance: float = 0.01
+    bags: Ragged,
+    scales: np.ndarray,
+    signs: np.ndarray,
+    cost: float,
+    seed: int,
+    passes: int = 40,
+    tolerance: float = 0.01,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise half their squared length plus `cost` times the hinge losses.
 

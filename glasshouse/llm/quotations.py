@@ -52,7 +52,8 @@ def link_conversations(messages: DataFrame, min_share: float = 0.5) -> DataFrame
         F.make_valid_utf8(F.col("author").cast("string")).alias("author"),
         text_bytes(),
     ).where(F.isnotnull("message_id"))
-    parsed = materialize(map_portions(latest_per_key(rows, ["message_id"], ["sent", "author", "text"]), _parse, _PARSED))
+    once_each = latest_per_key(rows, ["message_id"], ["sent", "author", "text"])
+    parsed = materialize(map_portions(once_each, _parse, _PARSED))
     replies = parsed.select("message_id", "sent").join(_parents(parsed, min_share).hint("merge"), "message_id", "left")
     replies = materialize(replies)
 

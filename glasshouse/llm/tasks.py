@@ -73,7 +73,7 @@ def as_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
 
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step once its table is written, not at some later garbage collection."""
+    """Have Spark free each step's shuffle files once its table is written, not at some later garbage collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -64,7 +64,8 @@ def write_token_shards(
             yield [[value] for value in (name, *summary)]
 
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(math.ceil(size / shard_bytes), min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARD_BYTES), 1)
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARD_BYTES)
+    count = max(math.ceil(size / shard_bytes), to_fill_cores, 1)
     texts = ids_and_texts(documents.select("doc_id", F.make_valid_utf8("text").alias("text")))
     order = [F.col("doc_id"), F.xxhash64("text")]
     shards = map_partitions(

@@ -56,7 +56,8 @@ class Encoder:
         rows[rows < 0] = len(self._known_words) + np.arange(len(new_words))
 
         known, new = self._known_ids, self._encoded(new_words)
-        table = Ragged(np.append(known.values, new.values), np.append(known.offsets, len(known.values) + new.offsets[1:]))
+        offsets = np.append(known.offsets, len(known.values) + new.offsets[1:])
+        table = Ragged(np.append(known.values, new.values), offsets)
         if self._known_words.nbytes < MAX_KNOWN_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), table
         ids = table.take(rows).take(words.indices.to_numpy())

@@ -46,4 +46,4 @@ def test_an_alignment_far_from_the_diagonal_is_found():
 
 
 def test_portions_cover_everything_and_leave_a_large_item_alone():
-    assert [(part.start, part.stop) for part in portions(np.array([2, 3, 9, 0, 5, 1]), 5)] == [(0, 2), (2, 3), (3, 5), (5, 6)]
+    assert list(portions(np.array([2, 3, 9, 0, 5, 1]), 5)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]

@@ -29,7 +29,8 @@ def toxicity_model(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "label", "fold", "least_recall"), [(quality_scores, "quality", (3, 1), 0.98), (toxicity_scores, "toxic", (5, 0), 0.88)]
+    ("job", "label", "fold", "least_recall"),
+    [(quality_scores, "quality", (3, 1), 0.98), (toxicity_scores, "toxic", (5, 0), 0.88)],
 )
 def test_both_classes_are_recognised_on_held_out_rows(spark, data_dir, job, label, fold, least_recall):
     folder = f"{data_dir}/../sf0.1"
@@ -40,7 +41,8 @@ def test_both_classes_are_recognised_on_held_out_rows(spark, data_dir, job, labe
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
     held_out = [row for row in table_rows(folder, "labels") if scored[row["doc_id"]]["held_out"]]
     for truth in (0, 1):
-        assert np.mean([scored[row["doc_id"]]["predicted"] == truth for row in held_out if row[label] == truth]) > least_recall
+        is_right = [scored[row["doc_id"]]["predicted"] == truth for row in held_out if row[label] == truth]
+        assert np.mean(is_right) > least_recall
 
 
 @pytest.mark.parametrize("job", [quality_scores, toxicity_scores])

@@ -52,8 +52,9 @@ def test_a_stored_index_gives_spans_and_is_built_without_a_shuffle(spark, tmp_pa
     with recorded_plans(spark) as plans:
         PhraseIndex.build(corpus(spark, map(" ".join, texts))).segments.write.parquet(f"{tmp_path}/index")
     assert not any("Exchange" in plan for plan in plans)
-    matches = PhraseIndex(spark.read.parquet(f"{tmp_path}/index")).matches(benchmark(spark, [(9, " ".join(item))]), slop=1)
-    assert values(matches, "doc_id", "item_id", "exact", "start", "end") == [(0, "9", True, 1, 16), (1, "9", False, 0, 16)]
+    index = PhraseIndex(spark.read.parquet(f"{tmp_path}/index"))
+    matches = index.matches(benchmark(spark, [(9, " ".join(item))]), slop=1)
+    assert values(matches.drop("segment", "row")) == [(0, "9", True, 1, 16), (1, "9", False, 0, 16)]
 
 
 def test_one_word_in_twenty_is_contaminated(spark):

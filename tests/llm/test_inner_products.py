@@ -58,10 +58,12 @@ def test_long_scores_are_exact_and_stop_at_the_end_of_the_range(spark):
 @pytest.mark.parametrize("length_spread", [0, 1])
 def test_most_products_are_never_computed(monkeypatch, length_spread):
     generator = np.random.default_rng(2)
-    matrix = generator.normal(size=(4000, 32)) / np.arange(1, 33) ** 1.5 @ np.linalg.qr(generator.normal(size=(32, 32)))[0]
+    rotation, _ = np.linalg.qr(generator.normal(size=(32, 32)))
+    matrix = generator.normal(size=(4000, 32)) / np.arange(1, 33) ** 1.5 @ rotation
     lengths = np.sort(generator.lognormal(0, length_spread, 4000))[::-1]
     matrix *= (lengths / np.linalg.norm(matrix, axis=1))[:, None]
-    table, basis = pa.table({"vec_id": range(4000), "vector": list(matrix), "length": lengths}), leading_directions(matrix)
+    table = pa.table({"vec_id": range(4000), "vector": list(matrix), "length": lengths})
+    basis = leading_directions(matrix)
     computed, products = [], inner_products._products
     monkeypatch.setattr(inner_products, "_products", lambda *sides: computed.append(len(sides[0])) or products(*sides))
     found = search_block(Vectors.of(table[:50], basis), Vectors.of(table, basis), np.full(50, -np.inf), 5, False)

@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, records, values
 
 
 def spans(spark, texts, templates):
-    found = by_id(scan_licenses(corpus(spark, map(" ".join, texts)), [Template("x", " ".join(text)) for text in templates]))
+    templates = [Template("x", " ".join(text)) for text in templates]
+    found = by_id(scan_licenses(corpus(spark, map(" ".join, texts)), templates))
     return [[(one["start"], one["end"], one["coverage"]) for one in found[row]["matches"]] for row in range(len(texts))]
 
 
@@ -24,7 +25,8 @@ def test_neighbouring_diagonals_are_merged_and_verified(spark):
     notice = prose(1, 40)
     shifted = [*notice[:10], "x", "y", *notice[10:25], *notice[26:]]
     shuffled = [word for start in range(0, 40, 8) for word in notice[start + 4 : start + 8] + notice[start : start + 4]]
-    texts = [["a", *shifted], [*shifted, *shifted], notice[:32], notice[:31], [*notice[:20], *prose(2, 9), *notice[20:]], shuffled]
+    interrupted = [*notice[:20], *prose(2, 9), *notice[20:]]
+    texts = [["a", *shifted], [*shifted, *shifted], notice[:32], notice[:31], interrupted, shuffled]
     assert spans(spark, texts, [notice]) == [
         [(1, 42, 39 / 41)],
         [(0, 41, 39 / 41), (41, 82, 39 / 41)],

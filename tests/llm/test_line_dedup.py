@@ -65,9 +65,8 @@ def test_hot_keys_in_many_tiles_equal_brute_force(spark, monkeypatch):
     lines = ["".join(edited(generator.choice(originals), generator.randrange(5), seed)) for seed in range(400)]
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, 400, 4)]
     found = values(repeated_lines(corpus(spark, texts)), "doc_id", "line_no", "exact", "earlier")
-    assert [((doc_id, line_no), (exact, tuple(earlier.values()))) for doc_id, line_no, exact, earlier in found] == sorted(
-        plain_repeats(dict(enumerate(texts))).items()
-    )
+    repeats = [((doc_id, line_no), (exact, tuple(earlier.values()))) for doc_id, line_no, exact, earlier in found]
+    assert repeats == sorted(plain_repeats(dict(enumerate(texts))).items())
 
 
 def test_blank_and_short_lines_stay_and_a_very_long_line_goes(spark):

@@ -50,7 +50,7 @@ def test_quotas_equal_handing_out_seat_by_seat(spark):
         ([generator.choice([1, 3, 5, 15, generator.randint(1, 5000)]) for _ in range(generator.randint(1, 25))], seats)
         for seats in (*range(40), 500, 1001)
     ]
-    rows = [(number, party, count, seats) for number, (votes, seats) in enumerate(elections) for party, count in enumerate(votes)]
+    rows = [(number, *party, seats) for number, (votes, seats) in enumerate(elections) for party in enumerate(votes)]
     parties = spark.createDataFrame(rows, "election int, party int, votes long, seats long")
     quotas = [quota for *_, quota in values(sainte_lague(parties, ["election"], "party"))]
     assert quotas == [won for election in elections for won in plain_seats(*election)]
@@ -61,7 +61,7 @@ def test_the_sample_corpus_is_mixed_natively(spark, data_dir):
         mix = source_mix(spark, data_dir)
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", "".join([*plans, physical_plan(mix)]))
     found = by_id(mix)
-    sizes = {row["doc_id"]: len(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")) for row in table_rows(data_dir, "documents")}
+    sizes = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in table_rows(data_dir, "documents")}
     assert {doc_id: row["size"] for doc_id, row in found.items()} == sizes
     assert_mix_meets_targets(found.values())
 
@@ -80,14 +80,16 @@ def test_a_hot_source_in_many_shards_gives_the_same_mix_however_rows_lie(spark):
 
     mix = mixed(documents, 0)
     assert_mix_meets_targets(mix.values())
-    assert all(row["taken"] == sum((one["end"] - one["start"]) * one["times"] for one in row["spans"]) for row in mix.values())
+    for row in mix.values():
+        assert row["taken"] == sum((one["end"] - one["start"]) * one["times"] for one in row["spans"])
     whole = sum(row["copies"] * row["size"] for row in mix.values())
     assert whole == pytest.approx(1.5 * sum(size for *_, size in rows), rel=0.03)
     assert mixed(documents.repartition(5), 0) == mix != mixed(documents, 1)
 
 
 def test_a_source_without_weight_gives_nothing(spark):
-    documents = spark.createDataFrame([(1, "a", 10), (2, "b", 10), (3, "c", 10), (4, "a", None)], "doc_id long, source string, n int")
+    rows = [(1, "a", 10), (2, "b", 10), (3, "c", 10), (4, "a", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, n int")
     weights = spark.createDataFrame([("a", 0.1), ("b", 0.0), ("unknown", 9.0)], "source string, weight double")
     mix = records(mix_sources(documents, weights, F.col("n")).orderBy("document.doc_id"))
     assert [(row["target"], row["taken"]) for row in mix] == [(20, 20), (0, 0), (0, 0), (20, 0)]

@@ -10,8 +10,10 @@ from tests.support import values
 
 
 def messages(spark, rows):
-    timed = [(key, minute and datetime(2025, 1, 1) + timedelta(minutes=minute), None, text, "x") for key, minute, text in rows]
-    return spark.createDataFrame(timed, "message_id long, sent_at timestamp_ntz, author string, text string, turn string")
+    start = datetime(2025, 1, 1)
+    timed = [(key, minute and start + timedelta(minutes=minute), None, text, "x") for key, minute, text in rows]
+    schema = "message_id long, sent_at timestamp_ntz, author string, text string, turn string"
+    return spark.createDataFrame(timed, schema)
 
 
 def quoted(text):
@@ -19,7 +21,10 @@ def quoted(text):
 
 
 def test_levels_are_parsed_and_attributions_dropped():
-    text = "On Monday, Kim wrote:\r\n\r\n> Sam wrote:\n> > First\n>>  line\n>\n> Second\nMine, as 2 > 1\n > Third\nAs I wrote:"
+    text = (
+        "On Monday, Kim wrote:\r\n\r\n> Sam wrote:\n> > First\n>>  line\n>\n> Second\n"
+        "Mine, as 2 > 1\n > Third\nAs I wrote:"
+    )
     assert quote_levels(text) == {2: "First\n line", 1: "Second\n\nThird", 0: "Mine, as 2 > 1\n\nAs I wrote:"}
 
 
@@ -49,7 +54,7 @@ def test_a_thread_is_rebuilt_from_its_quotes(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_a_common_opening_a_long_chain_and_a_much_quoted_message(spark):
-    openings = [(number, number + 1, f"> Hello there.\n{number}" if number % 2 else "Hello there.") for number in range(40)]
+    openings = [(key, key + 1, f"> Hello there.\n{key}" if key % 2 else "Hello there.") for key in range(40)]
     chain = [(number, number, f"{quoted(text_of(number - 1, 5))}\n{text_of(number, 5)}") for number in range(100, 120)]
     fans = [(number, 200, f"{quoted(text_of(100, 5))}\n+1") for number in range(200, 230)]
     linked = link_conversations(messages(spark, [*openings, *chain, *fans]))
@@ -70,5 +75,10 @@ def test_odd_rows(spark):
         (None, 1, "No id."),
     ]
     linked = link_conversations(messages(spark, rows))
-    assert values(linked, "message_id", "parent_id", "text") == [(1, None, LONG_TEXT), (2, 1, ""), (3, None, ""), (4, None, "Me too.")]
+    assert values(linked, "message_id", "parent_id", "text") == [
+        (1, None, LONG_TEXT),
+        (2, 1, ""),
+        (3, None, ""),
+        (4, None, "Me too."),
+    ]
     assert link_conversations(messages(spark, [])).count() == 0

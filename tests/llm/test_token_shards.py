@@ -94,7 +94,8 @@ def test_only_the_requested_frames_are_read(spark, tmp_path, encode):
     content[40] ^= 1
     first.write_bytes(content)
     last.write_bytes(b"")
-    assert ids_by_start(read_token_shards(spark, str(tmp_path), [1, 12, 99])) == [[*encode(texts[n]), 0] for n in (1, 12)]
+    found = read_token_shards(spark, str(tmp_path), [1, 12, 99])
+    assert ids_by_start(found) == [[*encode(texts[1]), 0], [*encode(texts[12]), 0]]
     with pytest.raises(PythonException, match="DamagedFileError"):
         read_token_shards(spark, str(tmp_path), [0]).collect()
 
@@ -107,7 +108,8 @@ def test_the_file_follows_the_seekable_format():
     writer.finish(b"about")
     file = stream.getvalue()
     assert struct.unpack("<IBI", file[-9:]) == (3, 0x80, 0x8F92EAB1)
-    assert zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read() == b"first" + b"second" * 100
+    as_a_whole = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True)
+    assert as_a_whole.read() == b"first" + b"second" * 100
     reader = SeekableReader(pa.BufferReader(file))
     assert (reader.frame(1), reader.frame(0), reader.metadata()) == (b"second" * 100, b"first", b"about")
     with pytest.raises(DamagedFileError, match="checksum"):
