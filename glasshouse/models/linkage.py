@@ -106,7 +106,8 @@ def merge_firms(linked: DataFrame) -> DataFrame:
 def _lowest_linked(nodes: DataFrame, keys: DataFrame) -> DataFrame:
     """Add the `lowest` node that each is connected to through shared keys."""
     components = connected_components(link_to_lowest(keys.select("node", "key")))
-    return nodes.join(components, "node", "left").withColumn("lowest", F.coalesce("component", "node")).drop("component")
+    labelled = nodes.join(components, "node", "left")
+    return labelled.select(*nodes.columns, F.coalesce("component", "node").alias("lowest"))
 
 
 def _firm_keys(sited: DataFrame) -> DataFrame:

@@ -150,7 +150,7 @@ def snapshot_code_list_export(
     file_names = {prefix: export_file_name(number, run_date) for prefix, number in numbers.items()}
     files = drive_files(spark, data_dir, loose_files)
     wanted = files.where(F.substring("name", 1, 2).isin(*numbers))
-    after_list_id = F.transform(F.sequence(F.lit(1), F.size(snapshot_layout()) - 1), lambda index: F.get("cells", index))
+    after_list_id = F.transform(F.sequence(F.lit(1), F.size(snapshot_layout()) - 1), lambda at: F.get("cells", at))
     lines = materialize(
         snapshot_records(wanted, newest_snapshots(wanted, 1)).select(
             "drive_id",

@@ -77,7 +77,8 @@ def catalog_lookup_load(
     """
     files = drive_files(spark, data_dir, loose_files)
     records = lookup_records(files)
-    Store(spark, output_dir).publish_all({**lookup_tables(records), "quarantine/lookup_files": unreadable_lookups(files)})
+    tables = {**lookup_tables(records), "quarantine/lookup_files": unreadable_lookups(files)}
+    Store(spark, output_dir).publish_all(tables)
     return records
 
 

@@ -120,7 +120,9 @@ def _missing_files(files: DataFrame) -> DataFrame:
     return lacking.select(*DRIVE, F.format_string("no %s file", "role").alias("reason"))
 
 
-def _code_lists(products: DataFrame, headers: DataFrame, groups: DataFrame, bricks: DataFrame, run_date: date) -> DataFrame:
+def _code_lists(
+    products: DataFrame, headers: DataFrame, groups: DataFrame, bricks: DataFrame, run_date: date
+) -> DataFrame:
     """The file_name and line of every record that a drive exports."""
     lists = {
         name: entries.select(*DRIVE, escaped_line(entries.drop(*DRIVE, "code_list_id").columns).alias("line"))
@@ -130,7 +132,8 @@ def _code_lists(products: DataFrame, headers: DataFrame, groups: DataFrame, bric
     named = join_lookup(keyed, headers, [*DRIVE, "item_id"], spread_by=["row_no"], stored=True)
     lists[CLASSIFIED_PRODUCTS] = named.select(*DRIVE, _product_line().alias("line"))
     return union_all(
-        lines.withColumn("file_name", F.lit(export_file_name(LIST_NUMBERS[name], run_date))) for name, lines in lists.items()
+        lines.withColumn("file_name", F.lit(export_file_name(LIST_NUMBERS[name], run_date)))
+        for name, lines in lists.items()
     )
 
 
@@ -143,4 +146,5 @@ def _product_line() -> Column:
         return F.when(name.isin(*PRODUCT_KEYS), typed[name]).otherwise(F.get("cells", index))
 
     exported = F.transform(F.coalesce("names", F.array()), lambda name, index: F.when(name != "code_list_id", index))
-    return escaped_cells(F.array_append(F.transform(F.array_compact(exported), cell), F.col("brick_code").cast("string")))
+    cells = F.transform(F.array_compact(exported), cell)
+    return escaped_cells(F.array_append(cells, F.col("brick_code").cast("string")))

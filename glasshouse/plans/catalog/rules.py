@@ -105,10 +105,8 @@ class BrickRules:
             "genus": _named(self._by_name, "genus", *self._scope, "genus_codes"),
         }
         # Packed away, the columns of a product may have any name.
-        rows = products.select(
-            F.struct("*").alias("product"), *self._scope, "group_code", "combined_product", or_empty(PLANT).alias("plant")
-        )
-        rows = with_name_keys(rows)
+        needed = [*self._scope, "group_code", "combined_product", or_empty(PLANT).alias("plant")]
+        rows = with_name_keys(products.select(F.struct("*").alias("product"), *needed))
         for key, lookup in lookups.items():
             rows = join_lookup(rows, lookup, [*self._scope, key], spread_by=["product"], stored=True)
         return rows

@@ -61,7 +61,7 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
 
 
 class CatalogSheets:
-    """The four sheets of all catalogue workbooks among `files`, read once. `carried` columns and item_id name a file."""
+    """The four sheets of the catalogue workbooks among `files`, read once. `carried` and item_id name a file."""
 
     def __init__(self, files: DataFrame, carried: Sequence[str] = ()):
         self._workbook = [*carried, "item_id"]
@@ -97,7 +97,7 @@ class CatalogSheets:
         absent = F.explode(F.array_except(text_array(SHEET_TABLES), "sheets"))
         faults = [
             self._headers.where(_collides()).withColumn("reason", F.lit("colliding headers")),
-            workbooks.where(F.isnull("reason")).withColumn("sheet", absent).withColumn("reason", F.lit("missing sheet")),
+            workbooks.where(F.isnull("reason")).withColumn("sheet", absent).fillna({"reason": "missing sheet"}),
             workbooks.where(F.isnotnull("reason")),
         ]
         return union_all(faults).select(*self._workbook, "sheet", "reason")

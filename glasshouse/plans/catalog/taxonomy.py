@@ -55,7 +55,9 @@ def distinct_taxonomy(plants: DataFrame, genera: DataFrame, species: DataFrame,
     return _with_botanical_name(joined, scope)
 
 
-def _text_columns(plants: DataFrame, genera: DataFrame, species: DataFrame, scope: Sequence[str] = ()) -> list[DataFrame]:
+def _text_columns(
+    plants: DataFrame, genera: DataFrame, species: DataFrame, scope: Sequence[str] = ()
+) -> list[DataFrame]:
     return [
         plants.select(*scope, PLANT, "genus_id", "species_id").fillna(""),
         genera.select(*scope, "genus_id", "latin_genus_name").fillna(""),

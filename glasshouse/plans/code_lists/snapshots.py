@@ -71,7 +71,7 @@ def code_list_snapshot_diff(spark: SparkSession, data_dir: str, *, loose_files:
         .withColumn("new_item_id", F.max(F.when(is_new, F.col("item_id"))).over(both_files))
         .where(F.isnotnull("old_item_id"))
     )
-    differing = F.filter(snapshot_layout(), lambda _, index: or_empty(F.get("old", index)) != or_empty(F.get("new", index)))
+    differing = F.filter(snapshot_layout(), lambda _, at: or_empty(F.get("old", at)) != or_empty(F.get("new", at)))
     change = first_that_applies(
         {"added": F.isnull("old"), "removed": F.isnull("new"), "changed": F.col("changed_fields") != ""}
     )

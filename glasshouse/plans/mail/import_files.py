@@ -50,16 +50,18 @@ def mailbox_import_files(
     headers = numbered.where(earlier_rows == 0).select(*_FILE, F.lit(0), "header_line")
     expected = messages.select("mailbox_id").distinct()
     expected = expected.withColumn("feed", F.explode(text_array([GLN_FEED.folder, MUTATION_FEED.folder])))
+    idle = expected.join(headers.hint("merge"), _FILE, "left_anti")
     concurrently(
         spark,
         lambda: export_lines(store, f"exports/mailbox_imports_{run_date:%Y%m%d}", parts, [*_FILE, "part"], "record_no"),
-        lambda: store.publish("mailboxes_without_import_file", expected.join(headers.hint("merge"), _FILE, "left_anti")),
+        lambda: store.publish("mailboxes_without_import_file", idle),
     )
     return numbered.select(*_FILE, F.col("record_no").cast("bigint"), "line").union(headers)
 
 
 def _gln_lines(messages: DataFrame) -> DataFrame:
-    kept = cleaned_lines(feed_files(selected_messages(messages, GLN_FEED)), "position", "header", "cells").where("NOT expired")
+    files = feed_files(selected_messages(messages, GLN_FEED))
+    kept = cleaned_lines(files, "position", "header", "cells").where("NOT expired")
     return materialize(
         kept.select(
             *MESSAGE_COLUMNS,

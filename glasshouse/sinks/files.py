@@ -53,7 +53,9 @@ def export_json(store: Store, name: str, records: DataFrame) -> str:
     return store.export(name, records.write.format("json"))
 
 
-def export_lines(store: Store, name: str, lines: DataFrame, folders: Sequence[str] = (), order: str | None = None) -> str:
+def export_lines(
+    store: Store, name: str, lines: DataFrame, folders: Sequence[str] = (), order: str | None = None
+) -> str:
     """Write the column `line` as UTF-8 text, with a subfolder for each value of the `folders` columns.
 
     With `order`, each subfolder is a single sorted file, which one task writes.

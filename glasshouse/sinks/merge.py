@@ -1,4 +1,4 @@
-"""Merging new rows into a stored table. Its keys and versions are scanned, and only the rows that change are written."""
+"""Merging new rows into a stored table. Its keys and versions are scanned, and only changed rows are written."""
 
 from __future__ import annotations
 

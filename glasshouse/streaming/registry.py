@@ -56,7 +56,8 @@ def stream_registry_master(
     """
     store = Store(spark, output_dir)
     arriving = stream_table(spark, data_dir, "registry_rows", pace.files_per_batch)
-    shown, version = F.struct("row_id", "company_name", "city_name", "status"), ("change_date_time", "delivered_at", "row_id")
+    shown = F.struct("row_id", "company_name", "city_name", "status")
+    version = ("change_date_time", "delivered_at", "row_id")
     status = (
         master_records(arriving)
         .groupBy("gln")

@@ -15,6 +15,8 @@ from glasshouse.sinks.store import Store
 
 _BEFORE_FIRST_BATCH = -1
 
+Process = Callable[[DataFrame, int], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,7 +33,7 @@ def run_batches(
     stream: DataFrame,
     store: Store,
     table: str,
-    process: Callable[[DataFrame, int], object],
+    process: Process,
     pace: Pace,
     output_mode: str = "append",
 ) -> DataFrame:
@@ -60,7 +62,7 @@ def keeping_all(stream: DataFrame, store: Store, table: str, pace: Pace) -> Iter
 
 
 def _start(
-    stream: DataFrame, store: Store, table: str, process: Callable[[DataFrame, int], object], pace: Pace, output_mode: str
+    stream: DataFrame, store: Store, table: str, process: Process, pace: Pace, output_mode: str
 ) -> StreamingQuery:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

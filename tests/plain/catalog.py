@@ -50,7 +50,7 @@ def catalog_workbook_classification(data_dir):
 def product_reclassification(data_dir):
     """Classifies the whole table before and after the upsert."""
     before = {row["product_id"]: row for row in run_sql(data_dir, "catalog_classify_products")}
-    lookups = {table: table_rows(data_dir, table) for table in ("plants", "genera", "species", "product_groups", "bricks")}
+    lookups = {name: table_rows(data_dir, name) for name in ("plants", "genera", "species", "product_groups", "bricks")}
     after = _classified({**lookups, "products": run_sql(data_dir, "product_api_upsert")})
     for new in after:
         old = before.get(new["product_id"], {})

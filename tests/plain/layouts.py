@@ -59,7 +59,7 @@ _ON_EVERY_SHEET = {
 SHEET_NAMES = {
     "Gewas": _ON_EVERY_SHEET,
     "Geslacht": _ON_EVERY_SHEET,
-    "Soort": _ON_EVERY_SHEET | dict.fromkeys(["naam", "latijnse_geslachtsnaam", "latin_genus_name"], "latin_species_name"),
+    "Soort": _ON_EVERY_SHEET | {"naam": "latin_species_name", "latijnse_geslachtsnaam": "latin_species_name"},
     "Product": _ON_EVERY_SHEET | {"groepscode": "group_code", "productid": "product_id"},
 }
 LOOKUP_FILES = {f"_import_{lookup.title()}_With_Genus_Species.txt": lookup for lookup in ("groups", "bricks")}

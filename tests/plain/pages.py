@@ -18,7 +18,8 @@ def api_code_list_import(data_dir):
                 pending += [(f"{field}.{name}", inner) for name, inner in value.items()]
             elif value is not None:
                 leaf = {"field": field, "value": value if isinstance(value, str) else json.dumps(value)}
-                yield {**only(record, "page_id record_no fetch_id"), "prefix": LIST_PREFIXES[record["list_name"]], **leaf}
+                prefix = LIST_PREFIXES[record["list_name"]]
+                yield {**only(record, "page_id record_no fetch_id"), "prefix": prefix, **leaf}
 
 
 def _elements(tag, markup):

@@ -129,7 +129,10 @@ def test_loaded_workbooks_and_lookups_can_be_classified_and_exported(spark, data
 
 
 def test_every_named_sheet_column_is_stored(spark, data, store):
-    sheets = {"Gewas": {3: ["Variëteit oud"], 4: ["Alba"]}, "Product": {3: ["Status", "Registratie autoriteit"], 4: ["a", "b"]}}
+    sheets = {
+        "Gewas": {3: ["Variëteit oud"], 4: ["Alba"]},
+        "Product": {3: ["Status", "Registratie autoriteit"], 4: ["a", "b"]},
+    }
     data.add("drive_items", {"name": "Catalogus_1.xlsx", "content": workbook(sheets)})
     assert values(catalog_workbook_load(spark, data.path, store.root), "status") == ["loaded"]
     assert values(store.read("plants"), "variëteit_oud") == ["Alba"]
@@ -142,17 +145,24 @@ def test_drives_with_conflicting_lookups_stay_apart(spark, data, store):
             "Gewas": {3: ["Gewas ID", "Geslacht ID"], 4: [7, 8]},
             "Geslacht": {3: ["Geslacht ID", "Naam"], 4: [8, "Rosa"]},
             "Soort": {},
-            "Product": {3: ["Codelijst", "ProductID", "Groepscode", "Gewas ID", *extra_headers], 4: [1, "01", 5, 7, "a;"], 5: [1, "x"]},
+            "Product": {
+                3: ["Codelijst", "ProductID", "Groepscode", "Gewas ID", *extra_headers],
+                4: [1, "01", 5, 7, "a;"],
+                5: [1, "x"],
+            },
         }
         files = {
             "Catalogus_old.xlsx": b"superseded",
             "Catalogus_new.xlsx": workbook({name: rows for name, rows in sheets.items() if name != lacking}),
             "_import_Groups_With_Genus_Species.txt": b"Group_code;GPC_application\n5;1",
-            "_import_Bricks_With_Genus_Species.txt": b"Brick_code;GPC_application;Genus_species;Match_on_x\n%d;1;Rosa;G" % brick,
+            "_import_Bricks_With_Genus_Species.txt": (
+                f"Brick_code;GPC_application;Genus_species;Match_on_x\n{brick};1;Rosa;G".encode()
+            ),
         }
         return [{"drive_id": drive_id, "name": name, "content": content} for name, content in files.items()]
 
-    data.add("drive_items", *drive(1, 101, "Genus"), *drive(2, 102), *drive(3, 100, lacking="Soort"), *drive(4, 100)[:3])
+    data.add("drive_items", *drive(1, 101, "Genus"), *drive(2, 102))
+    data.add("drive_items", *drive(3, 100, lacking="Soort"), *drive(4, 100)[:3])
     data.add("catalog_drive_items", *drive(1, 103))
     products = catalog_workbook_classification(spark, data.path, store.root)
     assert values(products.where("status = 'loaded'"), "source", "drive_id", "brick_code", "matched_rule") == [
@@ -163,7 +173,8 @@ def test_drives_with_conflicting_lookups_stay_apart(spark, data, store):
     assert values(products.where("status = 'rejected'"), "row_no", "brick_code") == [(5, None)] * 3
     assert values(store.read("quarantine/drive_products"), "product_id") == ["x"] * 3
     assert values(store.read("drive_catalog/products"), "genus") == ["", "", "a;"]
-    assert values(store.read("drives_without_catalog"), "drive_id", "reason") == [(3, "missing sheet"), (4, "no bricks file")]
+    failures = values(store.read("drives_without_catalog"), "drive_id", "reason")
+    assert failures == [(3, "missing sheet"), (4, "no bricks file")]
     folder = "exports/drive_catalogs_20250630/source=drive_items/drive_id="
     assert exported_files(store, f"{folder}1") == ["101;;;;\n", "1;5;7;a\\;;101\n"]
     assert exported_files(store, f"{folder}2/file_name=C39_20250630.txt") == ["1;5;7;102\n"]

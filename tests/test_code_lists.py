@@ -52,7 +52,8 @@ def test_all_jobs_read_a_page_alike(spark, data, store):
         "FeatureValue": '{"kenmerktype_id": "1.0", "kenmerkwaarde_id": 1.50, "omschrijving": {"nl": "rood"}}',
     }
     request = {"skip_rows": 0, "page_size": 20}
-    data.add("fetched_pages", *({"list_name": name, "body": f'{{"value": [{held}]}}', **request} for name, held in records.items()))
+    for name, held in records.items():
+        data.add("fetched_pages", {"list_name": name, "body": f'{{"value": [{held}]}}', **request})
     data.add("products")
     assert values(product_api_upsert(spark, data.path, store.root), "product_id") == [7]
     assert values(store.read("quarantine/product_records"), "record_no", "reason") == [(3, "no integer product_id")]

@@ -60,7 +60,7 @@ def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_many_to_many_join_equals_a_plain_join(table, how):
     rows, others = (
-        table(((index, [None, "hot", f"key {index % cycle}"][index % 3]) for index in range(60)), f"{name} int, key string")
+        table(((at, [None, "hot", f"key {at % cycle}"][at % 3]) for at in range(60)), f"{name} int, key string")
         for name, cycle in (("id", 7), ("found", 4))
     )
     assert values(join_many(rows, others, ["key"], how, spread_by=["id"])) == values(rows.join(others, "key", how))

@@ -91,7 +91,9 @@ def test_csv_survives_a_round_trip(spark, store):
     assert len(exported_files(store, "cells")) == 2
 
 
-@pytest.mark.parametrize(("export", "file_format"), [(export_csv, "csv"), (export_json, "json"), (export_lines, "text")])
+@pytest.mark.parametrize(
+    ("export", "file_format"), [(export_csv, "csv"), (export_json, "json"), (export_lines, "text")]
+)
 def test_any_reader_finds_only_the_last_export_and_earlier_ones_are_kept_aside(spark, store, export, file_format):
     def read(path):
         return values(spark.read.load(f"{store.root}/{path}", file_format, header=True))
