@@ -17,6 +17,8 @@ from glasshouse.session import build_session
 from glasshouse.sinks.store import Store
 from glasshouse.streaming.runner import Pace
 
+Job = Callable[..., DataFrame]
+
 _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "the day to run for, as yyyy-mm-dd"},
     "cutover": {"type": date.fromisoformat, "help": "a new table is first loaded from what arrived before this day"},
@@ -31,9 +33,9 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS, program: str = "glasshouse") -> int:
     """Run one job and publish what it returns as `results/<job>`. Exits with 1 if a daily job has failed."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs, program).parse_args(arguments))
     job, data_dir, output_dir = (options.pop(name) for name in ("job", "input", "output"))
     parameters = inspect.signature(job).parameters
     if "output_dir" in parameters:
@@ -51,17 +53,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(job is back_office_run and not result.where("status = 'failed'").isEmpty())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="glasshouse", description="Spark jobs for horticultural master data.")
+def _parser(jobs: Sequence[Job], program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one Spark job and publish what it returns.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
         _add_options(commands.add_parser(job.__name__, help=summary, description=description), job)
     return parser
 
 
-def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("--input", required=True, help="the folder with the input tables")
     command.add_argument("--output", required=True, help="the folder to publish in")

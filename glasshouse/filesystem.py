@@ -16,8 +16,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The full address, which names the same place to a process that lacks the session's configuration."""
-        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        """The full address as PyArrow takes it, for a task that opens files itself."""
+        return self._fs.makeQualified(self._hadoop_path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
