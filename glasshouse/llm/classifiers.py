@@ -80,8 +80,8 @@ class TrainingSample:
     def draw(cls, documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> TrainingSample:
         """A repeatable draw of at most `max_rows` whole texts, of `max_bytes` together, from `labels` (doc_id, label).
 
-        Labels other than 0 and 1 and null ids are ignored. An id counts once, with its highest label.
-        No single text may fill more than an eighth of the sample.
+        Labels other than 0 and 1 and null ids are ignored. An id counts once, and so does a text, with
+        its highest label. No single text may fill more than an eighth of the sample.
         """
         texts = ids_and_texts(documents)
         drawn = (
@@ -94,7 +94,8 @@ class TrainingSample:
             .limit(max_rows)
         )
         labelled = texts.join(F.broadcast(drawn), "doc_id").where(F.length("text") <= max_bytes // 8)
-        rows = materialize(latest_per_key(labelled, ["draw"], ["text"]).select("draw", "label", "text"))
+        per_id = latest_per_key(labelled.withColumn("digest", F.xxhash64("text")), ["draw"], ["digest"])
+        rows = materialize(latest_per_key(per_id, ["digest"], ["label", "draw"]).select("draw", "label", "text"))
         sizes = rows.select("draw", "label", F.length("text").alias("size")).toArrow().sort_by("draw")
         fitting = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= max_bytes)
         if fitting.num_rows < sizes.num_rows:

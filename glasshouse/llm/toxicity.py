@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from glasshouse.llm.arrays import Ragged, scrambled
 from glasshouse.llm.classifiers import TrainingSample, Vocabulary, score, top_features
-from glasshouse.llm.words import BASE, FOLD, code_points, decoded, word_hashes
+from glasshouse.llm.words import BASE, FOLD, code_points, decoded, lowered, word_hashes
 
 SHORTEST_SUBWORD, LONGEST_SUBWORD = 3, 6
 
 # A small sample is gone through more often, until the model has had this many updates.
 _MIN_STEPS = 20_000
 
+# Each update leaves out this share of a text's subwords, as a misspelling would, so that no single one decides.
+_DROPOUT = 0.5
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -47,7 +50,7 @@ def fit_toxicity_model(
     dimensions: int = 16,
     epochs: int = 10,
     learning_rate: float = 0.5,
-    min_evidence: float = 15.0,
+    min_evidence: float = 10.83,
     max_subwords: int = 100_000,
     max_rows: int = 20_000,
     max_bytes: int = 64 * 2**20,
@@ -57,8 +60,8 @@ def fit_toxicity_model(
 
     It is fitted on a sample of at most `max_rows` labelled texts and `max_bytes`. It knows up to
     `max_subwords` subwords whose G statistic against the label is `min_evidence` or more; by chance,
-    one in ten thousand reaches 15. A null or empty text scores like any text without a known subword.
-    Without any labelled text, all scores are 0.5.
+    one in a thousand reaches the default. A null or empty text scores like any text without a known
+    subword. Without any labelled text, all scores are 0.5.
     """
     sample = TrainingSample.draw(documents, labels, max_rows, max_bytes, seed)
     evidence = _g_statistic(*sample.class_sizes)
@@ -79,11 +82,11 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 def subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every word, and every run of three to six characters in it, counting its two boundaries. Case is ignored."""
-    lowered = [decoded(text).lower().encode("utf-8", "surrogateescape") for text in texts]
-    words = word_hashes(lowered)
+    texts = [lowered(text) for text in texts]
+    words = word_hashes(texts)
     yield words.values, words.rows
 
-    marked = [decoded(b"\0" + text.translate(FOLD) + b"\0") for text in lowered]
+    marked = [decoded(b"\0" + text.translate(FOLD) + b"\0") for text in texts]
     characters = code_points("".join(marked)).astype(np.uint64)
     rows = np.repeat(np.arange(len(texts)), [len(text) for text in marked])
     hashes = (characters[:-1] + BASE) * BASE + characters[1:]
@@ -103,11 +106,10 @@ def train_jointly(
     random = np.random.default_rng(seed)
     embeddings = random.uniform(-1, 1, (size + 1, dimensions)) / dimensions
     output = np.zeros((dimensions, 2))
-    bags = _with_end_mark(bags, size)
     epochs = max(epochs, _MIN_STEPS // max(len(bags), 100))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for row, rate in zip(order, np.linspace(learning_rate, 0, len(order))):
-        bag = bags[row]
+        bag = np.append(bags[row][random.random(len(bags[row])) >= _DROPOUT], size)
         mean = embeddings[bag].sum(axis=0) / len(bag)
         error = _softmax(mean @ output)
         error[classes[row]] -= 1

@@ -73,3 +73,8 @@ def code_points(text: str) -> np.ndarray:
 def decoded(text: bytes) -> str:
     """The characters of a text. Bytes that are not UTF-8 stay distinct."""
     return text.decode("utf-8", "surrogateescape")
+
+
+def lowered(text: bytes) -> bytes:
+    """The text with the letters of all scripts in lower case."""
+    return decoded(text).lower().encode("utf-8", "surrogateescape")

@@ -88,11 +88,12 @@ def test_a_model_without_labels_rejects_nothing(spark):
     assert drop_toxic(documents, fit_toxicity_model(documents, labels_of(spark, []))).count() == 2
 
 
-def test_the_sample_keeps_both_bounds(spark):
-    documents, labels = corpus(spark, ["x" * 100] * 50), labels_of(spark, [0, 1] * 100)
+def test_the_sample_keeps_both_bounds_and_takes_copies_once(spark):
+    documents, labels = corpus(spark, [f"{number:100}" for number in range(50)]), labels_of(spark, [0, 1] * 100)
     assert TrainingSample.draw(documents, labels, max_rows=20, max_bytes=10_000, seed=0).rows.count() == 20
     sample = TrainingSample.draw(documents, labels, max_rows=20, max_bytes=1_050, seed=0)
     assert sample.rows.count() == sum(sample.class_sizes) == 10
+    assert TrainingSample.draw(corpus(spark, ["copy"] * 50), labels, 20, 10_000, seed=0).class_sizes == (0, 1)
 
 
 def test_coordinate_descent_reaches_the_least_hinge_loss():
