@@ -3,13 +3,14 @@
 Two texts are near duplicates if their sequences of shingles have a high edit similarity: one minus
 their edit distance over the length of the longer. A class is all documents that such links connect.
 
-Documents that agree in a sketch form a bucket. Every bucket is settled in full without pairing all
-its members, so a million copies of a page, or a million pages with one footer, cost linear work:
+Documents that agree in a sketch form a bucket. Every bucket is settled in full, but without pairing
+all its members, be they a million edited copies of a page or a million pages with one footer:
 
 1. Exact copies are set aside.
 2. Each member is aligned with the most central one of its bucket, which connects nearly all classes.
 3. Only members that are still in different classes are then compared. In a crowded bucket they must
-   also share one of their rarest shingles, as any two near duplicates do.
+   also share one of their rarest shingles, as any two near duplicates do. That leaves only texts that
+   are four fifths made of what other classes have too.
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from glasshouse.llm.arrays import Ragged, offsets_of, run_starts, scrambled
-from glasshouse.llm.words import BASE, ngram_hashes, word_hashes
+from glasshouse.llm.words import BASE, lowered, ngram_hashes, word_hashes
 
 _LOW_HALF = np.uint64(2**32 - 1)
 
@@ -28,7 +28,7 @@ class OrderMinHash:
 
     def shingles(self, texts: Sequence[bytes]) -> Ragged:
         """The shingles of each text, in order. A text that is shorter than a shingle is one."""
-        return ngram_hashes(word_hashes(texts), self.shingle_words, keep_short=True)
+        return ngram_hashes(word_hashes([lowered(text) for text in texts]), self.shingle_words, keep_short=True)
 
     def keys(self, shingles: Ragged) -> Ragged:
         """One hash per sketch for every row that has shingles."""

@@ -16,7 +16,7 @@ def plain_classes(texts):
     shingles = {
         doc_id: [tuple(found[start : start + 5]) for start in range(max(len(found) - 4, 1))] if found else [text or ""]
         for doc_id, text in texts.items()
-        for found in [words(text)]
+        for found in [words(text and text.lower())]
     }
     distinct, holders = {doc_id: set(own) for doc_id, own in shingles.items()}, defaultdict(list)
     for doc_id, own in distinct.items():
@@ -79,7 +79,7 @@ def test_a_link_is_found_though_neither_end_is_like_the_leader(spark, monkeypatc
 def test_the_threshold_itself_counts_and_a_repeated_id_counts_once(spark):
     first, second = prose(1, 54), prose(2, 54)
     texts = [first, [*first[:-10], *"abcdefghij"], second, [*second[:-11], *"abcdefghijk"]]
-    rows = [*enumerate(map(" ".join, texts)), (4, "Hi, you!"), (5, "hi you"), (6, text_of(3, 9)), (6, text_of(4, 9))]
+    rows = [*enumerate(map(" ".join, texts)), (4, "HÉ, you!"), (5, "hé you"), (6, text_of(3, 9)), (6, text_of(4, 9))]
     assert values(near_duplicate_classes(with_ids(spark, rows)), "class_id") == [0, 0, 2, 3, 4, 4, 6]
 
 
