@@ -27,7 +27,9 @@ LEADING_SHARE = 0.75
 # Bounds how many block lengths the driver holds. With more blocks, one length speaks for several.
 _MAX_MARKS = 1024
 
+# Bound the arrays of one step of the search.
 _MAX_STRIP = 512
+_QUERIES_AT_ONCE = 1024
 _NUMBERS_AT_ONCE = 2**20
 
 # Widens every bound, as a share of the product of the lengths, by far more than rounding can cost.
@@ -42,8 +44,7 @@ def top_inner_products(
     k: int = 10,
     *,
     skip_own_id: bool = True,
-    block_rows: int = 8192,
-    queries_per_task: int = 2048,
+    block_numbers: int = 2**21,
     sample_rows: int = 4096,
 ) -> DataFrame:
     """The `k` best candidates of each query: query_id, rank (from 1), vec_id, score. Ties go to the lower id.
@@ -51,25 +52,32 @@ def top_inner_products(
     Both inputs have `vec_id` and an array `vector`. If both hold integers, scores are exact longs
     that stop at the ends of that type; otherwise they are doubles. A shorter vector counts as padded
     with zeros. Rows with a null id, a null vector or a null or non-finite component take no part, and
-    a repeated id counts once, with its highest vector. The rotation is fitted on `sample_rows`
-    candidates, which affects only the speed.
+    a repeated id counts once, with its highest vector.
+
+    A task holds a block of candidates and one of queries, of about `block_numbers` components each. The
+    rotation is fitted on `sample_rows` candidates. Both affect only the speed.
     """
     kinds = [side.schema["vector"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
     queries, candidates = materialize(_usable(queries, number)), _usable(candidates, number)
     n_candidates, candidate_width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
     n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    width = max(candidate_width or 1, query_width or 1)
+    block_rows = max(block_numbers // width, 1)
 
     by_length = candidates.repartitionByRange(n_candidates // block_rows + 1, F.desc("length"), "vec_id")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
     sample = blocks.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
-    basis = leading_directions(_matrix(sample, max(candidate_width or 1, query_width or 1)))
-    queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(n_queries // queries_per_task + 1)))
+    basis = leading_directions(_matrix(sample, width))
+    queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(n_queries // block_rows + 1)))
 
     def search(block_queries: pa.Table, block: pa.Table) -> pa.Table:
-        to_beat = block_queries["to_beat"].to_numpy().copy()
         longest_first = Vectors.of(block.sort_by([("length", "descending")]), basis)
-        return search_block(Vectors.of(block_queries, basis), longest_first, to_beat, k, skip_own_id)
+        starts = range(0, block_queries.num_rows, _QUERIES_AT_ONCE)
+        return pa.concat_tables(
+            search_block(Vectors.of(some, basis), longest_first, some["to_beat"].to_numpy().copy(), k, skip_own_id)
+            for some in (block_queries.slice(start, _QUERIES_AT_ONCE) for start in starts)
+        )
 
     def searched(visits: DataFrame) -> DataFrame:
         visited = blocks.join(materialize(visits.select("group", "block").distinct()).hint("merge"), "block")

@@ -30,14 +30,13 @@ def test_the_sample_embeddings_equal_sql(spark, data_dir):
 
 def test_many_blocks_with_ties_and_a_hot_vector_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "_MAX_MARKS", 4)
+    monkeypatch.setattr(inner_products, "_QUERIES_AT_ONCE", 7)
     generator = np.random.default_rng(1)
     matrix = generator.integers(-3, 4, (600, 8)) * generator.integers(0, 30, (600, 1))
     matrix[::3] = matrix[1]
     rows = dict(enumerate(matrix.tolist(), start=-300))
     queries = {vec_id: vector for vec_id, vector in rows.items() if vec_id % 10 == 0}
-    found = top_inner_products(
-        vectors(spark, queries.items()), vectors(spark, rows.items()), 7, block_rows=50, queries_per_task=25
-    )
+    found = top_inner_products(vectors(spark, queries.items()), vectors(spark, rows.items()), 7, block_numbers=8 * 50)
     assert values(found) == plain_top(queries, rows, 7)
 
 
