@@ -143,6 +143,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("document.doc_id", "size", "source_size", "target", "taken", "document.source")
 
 
+JOBS = (
+    toxicity_scores,
+    quality_scores,
+    license_labels,
+    duplicate_classes,
+    deduplicated_lines,
+    benchmark_overlap,
+    nearest_embeddings,
+    source_mix,
+    tokenized_corpus,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the id falls into this fold. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
