@@ -163,7 +163,8 @@ def _by_group(groups: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> Da
 
 def _with_bricks(rows: DataFrame, by_name: DataFrame, scope: Sequence[str], species: str, genus: str) -> DataFrame:
     for name, bricks in ((species, "species_bricks"), (genus, "genus_bricks")):
-        rows = rows.join(_named(by_name, name, *scope, bricks), [*scope, name], "left")
+        lookup = _named(by_name, name, *scope, bricks)
+        rows = join_lookup(rows, lookup, [*scope, name], spread_by=rows.columns, stored=True)
     return rows
 
 

@@ -34,13 +34,13 @@ def api_code_list_import(spark: SparkSession, data_dir: str, output_dir: str | N
         .agg(F.date_format(F.min("fetched_at"), "yyyyMMdd").alias("fetch_date"))
     )
     leaves = record_leaves(counting_pages(pages, list(PREFIX_OF_LIST)))
-    parsed = materialize(leaves.withColumn("prefix", mapped("list_name", PREFIX_OF_LIST)), partition_by=["prefix"])
+    dated = join_lookup(leaves, fetch_dates, ["fetch_id"], spread_by=["page_id"])
+    parsed = materialize(dated.withColumn("prefix", mapped("list_name", PREFIX_OF_LIST)), partition_by=["prefix"])
     readable = F.isnull("problem")
     records = parsed.where(readable)
-    dated = join_lookup(records, fetch_dates, ["fetch_id"], spread_by=["page_id"])
 
     def export(prefix: str) -> None:
-        rows = dated.where(F.col("prefix") == prefix)
+        rows = records.where(F.col("prefix") == prefix)
         marked = rows.select("fetch_id", "fetch_date", F.map_entries("leaves").alias("fields"))
         export_with_fields(store, f"exports/code_lists/{prefix}", marked, "fields")
 
