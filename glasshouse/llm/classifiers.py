@@ -9,11 +9,19 @@ from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.llm.arrays import Ragged, run_starts, scrambled, sorted_distinct
-from glasshouse.llm.tasks import Columns, ids_and_texts, in_portions, map_partitions, map_portions, text_bytes
+from glasshouse.llm.tasks import (
+    Columns,
+    ids_and_texts,
+    in_portions,
+    map_partitions,
+    map_portions,
+    prefer_small_batches,
+    text_bytes,
+)
 from glasshouse.operators.latest import latest_per_key
 from glasshouse.scratch import materialize
 
@@ -36,6 +44,7 @@ def score(model: TextModel, text: str = "text") -> Column:
         parts = in_portions([pa.record_batch([texts], ["text"])])
         return pa.array(np.concatenate([[], *(model.scores(part["text"].to_pylist()) for part in parts)]))
 
+    prefer_small_batches(SparkSession.active())
     # This only keeps the optimizer from copying the call into every filter and column that uses the score.
     return scores.asNondeterministic()(text_bytes(text))
 

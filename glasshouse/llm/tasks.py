@@ -18,6 +18,9 @@ from glasshouse.llm.arrays import portions
 # Work on this much text makes arrays that still fit the processor's cache.
 PORTION_BYTES = 256 * 1024
 
+# Spark's default is eight times this, and both the executor and its Python worker hold several batches at a time.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -40,10 +43,12 @@ def map_partitions(
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
+        for columns in work(_releasing_memory(batches)):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
+    prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, spark_schema)
 
 
@@ -71,6 +76,24 @@ def as_rows(batch: pa.RecordBatch | pa.Table) -> Iterator[tuple]:
     return zip(*(column.to_pylist() for column in batch.columns))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the size of the batches that go to Python, unless the session has chosen one."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch
+        release_memory()
+
+
 @contextmanager
 def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files once its table is written, not at some later garbage collection."""
