@@ -113,15 +113,15 @@ def _undecided_pairs(followers: DataFrame, texts: DataFrame, threshold: float, s
     members = mixed.where(~is_crowded).unionByName(_in_mixed_buckets(_by_rarest_shingles(crowd, threshold, sketcher)))
 
     # Of two members in different classes, at least one is outside the largest class of the bucket.
-    outsiders = members.where(F.col("class_id") != F.col("largest_class")).select(
-        "bucket", F.struct("doc_id", "class_id", "length").alias("other")
-    )
-    pairs = join_many(members, outsiders, ["bucket"], "inner", spread_by=["doc_id"])
+    is_outsider = F.col("class_id") != F.col("largest_class")
+    outsiders = members.where(is_outsider).select("bucket", F.struct("doc_id", "class_id", "length").alias("other"))
     allowed = _allowed_edits(F.greatest("length", "other.length"), threshold)
     return (
-        pairs.where(F.col("class_id") != F.col("other.class_id"))
+        join_many(members, outsiders, ["bucket"], "inner", spread_by=["doc_id"])
+        .where(F.col("class_id") != F.col("other.class_id"))
+        .where(~is_outsider | (F.col("doc_id") > F.col("other.doc_id")))
         .where(F.abs(F.col("length") - F.col("other.length")) <= allowed)
-        .selectExpr("greatest(doc_id, other.doc_id) AS doc_id", "least(doc_id, other.doc_id) AS other_id")
+        .select("doc_id", F.col("other.doc_id").alias("other_id"))
     )
 
 
