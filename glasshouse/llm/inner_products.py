@@ -59,12 +59,12 @@ def top_inner_products(
     """
     kinds = [side.schema["vector"].dataType.elementType for side in (queries, candidates)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
-    queries, candidates = materialize(_usable(queries, number)), _usable(candidates, number)
-    n_candidates, candidate_width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_candidates, candidate_width = candidates.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    n_queries, query_width = queries.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     width = max(candidate_width or 1, query_width or 1)
     block_rows = max(block_numbers // width, 1)
 
+    queries, candidates = materialize(_usable(queries, number)), _usable(candidates, number)
     by_length = candidates.repartitionByRange(n_candidates // block_rows + 1, F.desc("length"), "vec_id")
     blocks = materialize(by_length.withColumn("block", F.spark_partition_id()))
     sample = blocks.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
