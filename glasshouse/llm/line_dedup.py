@@ -35,7 +35,7 @@ from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize
 
 # A task joins the keys of about this many lines.
-LINES_PER_SHARD = 50_000
+LINES_PER_SHARD = 200_000
 
 # The lines of one key are compared two tiles at a time. A tile holds about this many lines or bytes.
 TILE_LINES = 2_000
