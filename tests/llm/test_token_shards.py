@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from glasshouse.llm.jobs import tokenized_corpus
 from glasshouse.llm.seekable import DamagedFileError, SeekableReader, SeekableWriter
-from glasshouse.llm.token_shards import read_token_shards, write_token_shards
+from glasshouse.llm.token_shards import _write_shard, read_token_shards, write_token_shards
 from glasshouse.llm.tokenizing import Encoder
 from tests.llm.support import ODD_ROWS, corpus, odd_corpus, text_of
 from tests.support import table_rows, values
@@ -53,7 +53,7 @@ def test_a_full_word_memory_changes_no_id(encode, monkeypatch):
     monkeypatch.setattr("glasshouse.llm.tokenizing.MAX_KNOWN_BYTES", 100)
     encoder = Encoder(Path(tokenizer_file()).read_text())
     for text in (text_of(1, 40), text_of(1, 80), text_of(1, 80)):
-        assert encoder.encode([text.encode()])[0].tolist() == encode(text)
+        assert next(encoder.encode([text.encode()])).tolist() == encode(text)
 
 
 def test_another_kind_of_tokenizer_gets_whole_texts():
@@ -100,6 +100,19 @@ def test_only_the_requested_frames_are_read(spark, tmp_path, encode):
         read_token_shards(spark, str(tmp_path), [0]).collect()
 
 
+def test_a_lost_attempt_leaves_no_shard_and_repeated_ones_agree(tmp_path, encoder):
+    batch, shard = pa.record_batch({"doc_id": [1], "text": [b"some words"]}), tmp_path / "shard.zst"
+
+    def interrupted():
+        yield batch
+        raise ConnectionError("the executor is lost")
+
+    with pytest.raises(ConnectionError):
+        _write_shard(shard.as_uri(), interrupted(), encoder, 0)
+    assert not shard.exists()
+    assert len({(_write_shard(shard.as_uri(), [batch], encoder, 0), shard.read_bytes()) for _ in range(2)}) == 1
+
+
 def test_the_file_follows_the_seekable_format():
     stream = io.BytesIO()
     writer = SeekableWriter(stream)
