@@ -1,7 +1,8 @@
 """Operators that turn a corpus into training data for language models.
 
 A corpus is a DataFrame with a long `doc_id` and a string `text`. Every operator selects what it needs
-first, so further columns may have any name. Nothing else in the library imports this package.
+first, so further columns may have any name, and reads each text whole, however long it is. Nothing
+else in the library imports this package.
 """
 
 import sys

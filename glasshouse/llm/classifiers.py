@@ -37,7 +37,10 @@ class TextModel(Protocol):
 
 
 def score(model: TextModel, text: str = "text") -> Column:
-    """The model's score of each whole text, without any shuffle. Null is scored as the empty text."""
+    """The model's score of each whole text, however long, without any shuffle.
+
+    Null is scored as the empty text. No other column plays a part, so equal texts get equal scores.
+    """
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:

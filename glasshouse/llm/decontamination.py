@@ -100,6 +100,9 @@ def contamination(
     Returns doc_id, n_words, n_hit (words inside an exact occurrence of a window), the sorted `item_ids`
     of those windows, n_near (words inside any occurrence, given `slop`), and `contaminated`: whether
     there is a hit and at least one word in `one_in` is hit. An item without an id hits, but is not listed.
+
+    Texts of any length are searched whole. Those without words are clean, and so is every row if the
+    benchmark is empty. A repeated item counts once, a repeated document each time; none gives no rows.
     """
     matches = index.matches(benchmark, window_words, slop)
     span = F.struct("start", "end")

@@ -52,7 +52,8 @@ def top_inner_products(
     Both inputs have `vec_id` and an array `vector`. If both hold integers, scores are exact longs
     that stop at the ends of that type; otherwise they are doubles. A shorter vector counts as padded
     with zeros. Rows with a null id, a null vector or a null or non-finite component take no part, and
-    a repeated id counts once, with its highest vector.
+    a repeated id counts once, with its highest vector. Other columns are ignored. With fewer than `k`
+    candidates all are returned, so an empty input gives no rows.
 
     A task holds a block of candidates and one of queries, of about `block_numbers` components each. The
     rotation is fitted on `sample_rows` candidates. Both affect only the speed.

@@ -43,7 +43,9 @@ def scan_licenses(
     or of the span, whichever is longer, so it is 1 only for a verbatim copy. All verbatim copies are
     listed, overlapping ones too. An edited copy may gain or lose `max_shift` words at a time.
 
-    Case and ASCII punctuation don't count. A null or empty text has no words and no matches.
+    Case and ASCII punctuation don't count. A null or empty text has no words and no matches, and a long
+    one is scanned whole. Repeated rows each get their own result, other columns are ignored, and an
+    empty corpus gives no rows.
     """
     words = word_hashes([template.text.encode() for template in templates])
     if not len(words) or words.lengths.min() < gram_words or len(words.values) > MAX_TEMPLATE_WORDS:

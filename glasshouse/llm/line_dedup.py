@@ -87,6 +87,7 @@ def drop_repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) ->
     """For every row: doc_id, n_lines, how many were removed as `n_exact` and `n_near` repeats, and the text left.
 
     See `repeated_lines` for what goes. A null text stays null and has no lines; an empty one has one.
+    Lines of any length are compared whole. Other columns are ignored, and an empty corpus gives no rows.
     """
 
     def rebuild(doc_id: int | None, text: bytes | None, repeats: list[dict] | None) -> tuple:

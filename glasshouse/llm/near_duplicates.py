@@ -40,7 +40,8 @@ def near_duplicate_classes(
 
     Case and ASCII punctuation don't count. Texts without words are duplicates only if they are equal,
     and null equals empty. Rows without an id take no part. Rows that share an id are one document,
-    and if their texts differ, the one with the highest hash stands for it.
+    and if their texts differ, the one with the highest hash stands for it. Long texts are aligned whole,
+    other columns are ignored, and an empty corpus gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

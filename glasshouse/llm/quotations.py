@@ -44,7 +44,8 @@ def link_conversations(messages: DataFrame, min_share: float = 0.5) -> DataFrame
 
     Messages go by time and then by id, with null times first. A null text is empty, and a message that
     quotes nothing known begins a conversation. Rows without an id take no part; a repeated id counts
-    once, with its latest row.
+    once, with its latest row. Of two messages credited alike, the later is the parent. Long texts are
+    read whole, other columns are ignored, and no messages give no rows.
     """
     rows = messages.select(
         F.col("message_id").cast("long"),
