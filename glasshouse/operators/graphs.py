@@ -34,8 +34,9 @@ def climb(nodes: DataFrame) -> DataFrame:
     while True:
         still_open = walks.where(~has_ended)
         known = union_all([*ended, still_open])
-        for _ in range(_HOPS_WITHOUT_SHUFFLE if fits_broadcast(known) else 1):
-            still_open = _extended(still_open, known)
+        is_small = fits_broadcast(known)
+        for _ in range(_HOPS_WITHOUT_SHUFFLE if is_small else 1):
+            still_open = _extended(still_open, known, is_small)
         walks = materialize(still_open)
         ended.append(walks.where(has_ended))
         newly_ended, left = walks.agg(F.count_if(has_ended), F.count_if(~has_ended)).first()
@@ -44,7 +45,7 @@ def climb(nodes: DataFrame) -> DataFrame:
             return union_all([*ended, walks.where(~has_ended).select("node", F.lit("cycle").alias("outcome"))])
 
 
-def _extended(walks: DataFrame, known: DataFrame) -> DataFrame:
+def _extended(walks: DataFrame, known: DataFrame, is_small: bool) -> DataFrame:
     """Continue each open walk with the known walk of the node it points at."""
     onward = known.select(F.col("node").alias("parent"), F.struct(*known.columns).alias("onward"))
     continued = {
@@ -54,7 +55,10 @@ def _extended(walks: DataFrame, known: DataFrame) -> DataFrame:
         "outcome": "coalesce(outcome, if(onward IS NULL, 'dangling', onward.outcome))",
         "path": "concat_ws('/', onward.path, path)",
     }
-    joined = join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True)
+    if is_small:
+        joined = walks.join(F.broadcast(onward), "parent", "left")
+    else:
+        joined = join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True)
     return joined.selectExpr(*(f"{continued.get(name, name)} AS {name}" for name in walks.columns))
 
 
