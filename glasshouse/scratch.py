@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,12 +55,16 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def short_lived() -> Iterator[None]:
-    """Remove the tables that are materialized inside the block when it ends, so that a stream doesn't pile them up."""
+def short_lived() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are materialized inside the block when it ends, so that they don't pile up.
+
+    Gives a function that materializes a result which is to outlast the block.
+    """
+    outside = copy_context()
     folders: list[TemporaryFolder] = []
     token = _made_in_block.set(folders)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _made_in_block.reset(token)
         for folder in folders:

@@ -121,10 +121,11 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_only_the_tables_of_a_short_lived_block_are_removed(spark):
     lasting = materialize(spark.range(1))
-    with short_lived():
-        files = [file for table in materialize_all(lasting, lasting) for file in table.inputFiles()]
+    with short_lived() as keep:
+        tables = materialize_all(lasting, lasting)
+        files, result = [file for table in tables for file in table.inputFiles()], keep(tables[0])
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
-    assert lasting.count() == 1
+    assert lasting.count() == result.count() == 1
 
 
 def session_without_shared_folder(master):
