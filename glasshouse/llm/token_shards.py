@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from glasshouse.filesystem import Location
 from glasshouse.llm.arrays import offsets_of, portions
 from glasshouse.llm.seekable import SeekableReader, SeekableWriter
-from glasshouse.llm.tasks import Columns, as_rows, ids_and_texts, in_portions, map_partitions
+from glasshouse.llm.tasks import Columns, as_rows, ids_and_texts, map_partitions
 from glasshouse.llm.tokenizing import Encoder
 from glasshouse.operators.ordered import over_ordered_groups, running_sum
 from glasshouse.scratch import materialize
@@ -47,7 +47,8 @@ def write_token_shards(
 
     Every row is written, repeated ones too. A null or empty text is just the end id, and bytes that
     are not UTF-8 become U+FFFD. Rows without an id come first; rows that share one go by a hash of
-    their text. An empty corpus gives an empty manifest.
+    their text. A long text is still one frame. Other columns are ignored, and an empty corpus gives an
+    empty manifest.
     """
     spark = documents.sparkSession
     location = Location(spark, folder)
@@ -109,9 +110,9 @@ def _write_shard(uri: str, batches: Iterable[pa.RecordBatch], encoder: Encoder,
     files.create_dir(folder)
     with files.open_output_stream(draft, compression=None, buffer_size=_PORTION_BYTES) as stream:
         writer = SeekableWriter(stream)
-        for portion in in_portions(batches, _PORTION_BYTES):
-            doc_ids += portion["doc_id"].to_pylist()
-            for ids in encoder.encode(portion["text"].to_pylist()):
+        for batch in batches:
+            doc_ids += batch["doc_id"].to_pylist()
+            for ids in encoder.encode(batch["text"].to_pylist()):
                 writer.add_frame(ids.astype(id_type).tobytes() + ending)
                 n_tokens += len(ids) + 1
         writer.finish(json.dumps({"id_bytes": id_type.itemsize, "doc_ids": doc_ids}).encode())

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,14 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from glasshouse.llm.arrays import Ragged, offsets_of, portions
+from glasshouse.llm.tasks import PORTION_BYTES
 
 # Bounds the memory for words already encoded. The common words come early, so later ones are just not kept.
 MAX_KNOWN_BYTES = 32 * 2**20
 
-_CALL_BYTES = 16 * 1024
+# The library is fastest on texts of about this length.
+_CALL_BYTES = 2048
+_WORDS_AT_ONCE = 2**15
 
 # In UTF-8, white space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -37,16 +39,17 @@ class Encoder:
         self._by_word = _encodes_words_alone(self._tokenizer)
         self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._known_words = pa.array([], pa.large_binary())
+        self._known_words = pa.array([], pa.binary())
         self._known_ids = Ragged(np.empty(0, np.min_scalar_type(self.highest_id)), offsets_of([]))
 
-    def encode(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+    def encode(self, texts: Sequence[bytes]) -> Iterator[np.ndarray]:
         """The ids of each text, which must be valid UTF-8."""
         if not self._by_word:
-            return [self._ids_of([text.decode()]) for text in texts]
-        words, first_words = _words(texts)
-        words = words.dictionary_encode()
-        distinct = words.dictionary
+            yield from (self._ids_of([text.decode()]) for text in texts)
+            return
+        parts = [_words(texts[part]) for part in portions([len(text) for text in texts], PORTION_BYTES)]
+        words = pa.chunked_array([words for words, _ in parts], pa.binary()).dictionary_encode().combine_chunks()
+        distinct, first_words = words.dictionary, offsets_of([count for _, counts in parts for count in counts])
 
         # Looking the many known words up among the few at hand keeps the hash table small.
         at_hand = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
@@ -60,25 +63,28 @@ class Encoder:
         table = Ragged(np.append(known.values, new.values), offsets)
         if self._known_words.nbytes < MAX_KNOWN_BYTES:
             self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), table
-        ids = table.take(rows).take(words.indices.to_numpy())
-        return np.split(ids.values, ids.offsets[first_words[1:]])[:-1]
+        ids_of, in_order = table.take(rows), words.indices.to_numpy()
+        for part in portions(np.diff(first_words), _WORDS_AT_ONCE):
+            bounds = first_words[part.start : part.stop + 1]
+            ids = ids_of.take(in_order[bounds[0] : bounds[-1]])
+            yield from np.split(ids.values, ids.offsets[bounds[1:-1] - bounds[0]])
 
     def _encoded(self, words: pa.Array) -> Ragged:
         sizes = pc.binary_length(words).to_numpy()
-        calls = [self._ids_of(words[part].cast(pa.large_string()).to_pylist()) for part in portions(sizes, _CALL_BYTES)]
+        calls = [self._ids_of(_rejoined(words[part].to_pylist())) for part in portions(sizes, _CALL_BYTES)]
         ids = np.concatenate([self._known_ids.values[:0], *calls])
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes)))
 
     def _ids_of(self, pieces: list[str]) -> np.ndarray:
         """The ids of all pieces in a row, each encoded on its own."""
-        encodings = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), self._known_ids.values.dtype)
+        [encoding] = self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoding.ids, self._known_ids.values.dtype)
 
 
 def _words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The texts, cut wherever a space or line feed follows something that is surely not white space.
 
-    Also returns the number of the first piece of each text, and the number of all pieces.
+    Also returns how many pieces each text has.
     """
     data = b"".join(texts)
     octets = np.frombuffer(data, np.uint8)
@@ -89,9 +95,20 @@ def _words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
     is_cut[gaps] = True
     is_cut[after_wide[np.isin(octets[after_wide - 2], _WIDE_SPACE_BYTES)]] = False
     is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.searchsorted(cuts, text_offsets)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return words, np.diff(np.searchsorted(cuts, text_offsets))
+
+
+def _rejoined(words: Sequence[bytes]) -> list[str]:
+    """The words as few texts, joined only where the tokenizer will cut them apart again."""
+    texts: list[str] = []
+    for word in map(bytes.decode, words):
+        if texts and word[0] in " \n" and not texts[-1][-1].isspace():
+            texts[-1] += word
+        else:
+            texts.append(word)
+    return texts
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
