@@ -55,10 +55,7 @@ def _extended(walks: DataFrame, known: DataFrame, is_small: bool) -> DataFrame:
         "outcome": "coalesce(outcome, if(onward IS NULL, 'dangling', onward.outcome))",
         "path": "concat_ws('/', onward.path, path)",
     }
-    if is_small:
-        joined = walks.join(F.broadcast(onward), "parent", "left")
-    else:
-        joined = join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True)
+    joined = join_lookup(walks, onward, ["parent"], spread_by=["node"], stored=True, fits=is_small)
     return joined.selectExpr(*(f"{continued.get(name, name)} AS {name}" for name in walks.columns))
 
 

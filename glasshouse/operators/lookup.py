@@ -44,20 +44,22 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     stored: bool = False,
+    fits: bool = False,
     counted_in: str | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be heavily skewed, to a lookup that has few rows per key.
 
     A small lookup is broadcast, so `rows` are not shuffled at all. Estimates for aggregates are far
-    too high, so a lookup that seems large is first written, unless it is `stored` already. One that
-    really is large is cut down to the wanted keys if `rows` are few. Otherwise the join shuffles,
-    with hot keys salted by the `spread_by` columns. Finding those takes a pass over `rows`, unless
-    the lookup has them `counted_in` a column. `how` is inner, left, left_semi or left_anti.
+    too high, so a lookup that seems large is first written, unless it is `stored` already. It is then
+    measured, unless `fits_broadcast` has found that it `fits`. One that really is large is cut down to
+    the wanted keys if `rows` are few. Otherwise the join shuffles, with hot keys salted by the
+    `spread_by` columns. Finding those takes a pass over `rows`, unless the lookup has them `counted_in`
+    a column. `how` is inner, left, left_semi or left_anti.
     """
     keys = list(keys)
-    if not stored and not _seems_small(lookup):
+    if not (stored or fits or _seems_small(lookup)):
         lookup = materialize(lookup)
-    if fits_broadcast(lookup):
+    if fits or fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if fits_broadcast(rows):
         wanted = lookup.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")

@@ -9,6 +9,7 @@ from glasshouse.functions.text import none_if_blank
 from glasshouse.operators.shapes import constant_column
 from glasshouse.plans.catalog.rules import FALLBACK_RULE, LOOKUP_TABLES, BrickRules
 from glasshouse.plans.catalog.taxonomy import name_applications, taxonomy
+from glasshouse.session import concurrently
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import read_table, read_tables
 
@@ -26,8 +27,11 @@ def catalog_classify_products(spark: SparkSession, data_dir: str, output_dir: st
     """
     store = Store(spark, output_dir)
     products, plants, genera, species, groups, bricks = read_tables(spark, data_dir, "products", *LOOKUP_TABLES)
-    taxonomy(plants, genera, species).createOrReplaceTempView(TAXONOMY_VIEW)
-    rules = BrickRules(plants, genera, species, groups, bricks)
+    rules, _ = concurrently(
+        spark,
+        lambda: BrickRules(plants, genera, species, groups, bricks),
+        lambda: taxonomy(plants, genera, species).createOrReplaceTempView(TAXONOMY_VIEW),
+    )
     classified, _ = store.publish_all(
         {CLASSIFIED_PRODUCTS: rules.classify(products), "product_name_keys": name_applications(products, groups)}
     )

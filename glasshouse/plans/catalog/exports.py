@@ -160,9 +160,10 @@ def snapshot_code_list_export(
             escaped_cells(after_list_id).alias("line"),
         )
     )
+    folder = f"exports/snapshot_lists_{run_date:%Y%m%d}"
     concurrently(
         spark,
-        lambda: export_lines(store, f"exports/snapshot_lists_{run_date:%Y%m%d}", lines, ["drive_id", "file_name"]),
+        lambda: export_lines(store, folder, lines, ["drive_id", "file_name"], "record_no"),
         lambda: store.publish("skipped_snapshot_lists", missing_lists(files, numbers)),
     )
     return lines

@@ -16,15 +16,17 @@ house plant, garden plant) of the product's group. The lowest code of the first
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glasshouse.functions.text import or_empty
-from glasshouse.operators.lookup import join_lookup
+from glasshouse.operators.lookup import fits_broadcast, join_lookup
 from glasshouse.operators.shapes import union_all
 from glasshouse.plans.catalog.taxonomy import PLANT, TAXONOMY_TABLES, distinct_taxonomy, with_name_keys
-from glasshouse.scratch import materialize, materialize_all
+from glasshouse.scratch import materialize
+from glasshouse.session import concurrently
 from glasshouse.sources.tables import on_all_cores, read_tables
 
 LOOKUP_TABLES = (*TAXONOMY_TABLES, "product_groups", "bricks")
@@ -36,6 +38,27 @@ HIGH_GROUP_LIMIT, HIGH_GROUP_BRICK = 20_000_000, 10_006_679
 OTHER_GROUP_BRICK = 10_006_547
 
 
+@dataclass(frozen=True)
+class _Lookup:
+    """A stored table with one row per scope and key, which is measured once however often it is joined."""
+
+    table: DataFrame
+    scope: Sequence[str]
+    key: str
+    fits: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, scope: Sequence[str], key: str) -> _Lookup:
+        table = materialize(rows)
+        return cls(table, scope, key, fits_broadcast(table))
+
+    def added_to(self, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        """The rows with these columns, or all, of the entry that their `key` names."""
+        keys, entries = [*self.scope, key], self.table.withColumnRenamed(self.key, key)
+        wanted = entries.select(*keys, *columns) if columns else entries
+        return join_lookup(rows, wanted, keys, spread_by=["spread"], stored=True, fits=self.fits)
+
+
 class BrickRules:
     """The lookups, reduced once to a single row per plant, per group and per name.
 
@@ -57,10 +80,12 @@ class BrickRules:
     ):
         groups = groups.fillna("")
         self._scope = scope
-        self._by_name = materialize(_by_name(groups, bricks.fillna(""), scope))
-        self._by_plant, self._by_group = materialize_all(
-            _by_plant(distinct_taxonomy(plants, genera, species, scope), self._by_name, scope),
-            _by_group(groups, self._by_name, scope),
+        self._by_name = by_name = _Lookup.of(_by_name(groups, bricks.fillna(""), scope), scope, "name")
+        plant_names = distinct_taxonomy(plants, genera, species, scope)
+        self._by_plant, self._by_group = concurrently(
+            plants.sparkSession,
+            lambda: _Lookup.of(_by_plant(plant_names, by_name, scope), scope, "plant"),
+            lambda: _Lookup.of(_by_group(groups, by_name, scope), scope, "group_code"),
         )
 
     @classmethod
@@ -98,18 +123,12 @@ class BrickRules:
         )
 
     def _with_lookups(self, products: DataFrame) -> DataFrame:
-        lookups = {
-            "plant": self._by_plant,
-            "group_code": self._by_group,
-            "genus_species": _named(self._by_name, "genus_species", *self._scope, "species_codes", "name_applications"),
-            "genus": _named(self._by_name, "genus", *self._scope, "genus_codes"),
-        }
         # Packed away, the columns of a product may have any name.
         needed = [*self._scope, "group_code", "combined_product", or_empty(PLANT).alias("plant")]
-        rows = with_name_keys(products.select(F.struct("*").alias("product"), *needed))
-        for key, lookup in lookups.items():
-            rows = join_lookup(rows, lookup, [*self._scope, key], spread_by=["product"], stored=True)
-        return rows
+        rows = products.select(F.struct("*").alias("product"), F.col("product_id").alias("spread"), *needed)
+        rows = self._by_group.added_to(self._by_plant.added_to(with_name_keys(rows), "plant"), "group_code")
+        rows = self._by_name.added_to(rows, "genus_species", "species_codes", "name_applications")
+        return self._by_name.added_to(rows, "genus", "genus_codes")
 
 
 def _by_name(groups: DataFrame, bricks: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -133,9 +152,9 @@ def _by_name(groups: DataFrame, bricks: DataFrame, scope: Sequence[str]) -> Data
     )
 
 
-def _by_plant(plant_names: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _by_plant(plant_names: DataFrame, by_name: _Lookup, scope: Sequence[str]) -> DataFrame:
     return (
-        _with_bricks(plant_names, by_name, scope, "genus_species", "latin_genus_name")
+        _with_bricks(plant_names, by_name, "genus_species", "latin_genus_name")
         .groupBy(*scope, F.col(PLANT).alias("plant"))
         .agg(*(_united(F.col(bricks)).alias(bricks) for bricks in ("species_bricks", "genus_bricks")))
         .select(
@@ -147,10 +166,10 @@ def _by_plant(plant_names: DataFrame, by_name: DataFrame, scope: Sequence[str])
     )
 
 
-def _by_group(groups: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _by_group(groups: DataFrame, by_name: _Lookup, scope: Sequence[str]) -> DataFrame:
     own_application = F.col("gpc_application")
     return (
-        _with_bricks(groups, by_name, scope, "genusspecies_name", "genus_name")
+        _with_bricks(groups, by_name, "genusspecies_name", "genus_name")
         .groupBy(*scope, "group_code")
         .agg(
             F.collect_set("gpc_application").alias("applications"),
@@ -161,15 +180,9 @@ def _by_group(groups: DataFrame, by_name: DataFrame, scope: Sequence[str]) -> Da
     )
 
 
-def _with_bricks(rows: DataFrame, by_name: DataFrame, scope: Sequence[str], species: str, genus: str) -> DataFrame:
-    for name, bricks in ((species, "species_bricks"), (genus, "genus_bricks")):
-        lookup = _named(by_name, name, *scope, bricks)
-        rows = join_lookup(rows, lookup, [*scope, name], spread_by=rows.columns, stored=True)
-    return rows
-
-
-def _named(by_name: DataFrame, key: str, *columns: str) -> DataFrame:
-    return by_name.select(F.col("name").alias(key), *columns)
+def _with_bricks(rows: DataFrame, by_name: _Lookup, species_name: str, genus_name: str) -> DataFrame:
+    with_species = by_name.added_to(rows.withColumn("spread", F.xxhash64("*")), species_name, "species_bricks")
+    return by_name.added_to(with_species, genus_name, "genus_bricks")
 
 
 def _united(lists: Column) -> Column:
