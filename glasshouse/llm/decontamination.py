@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glasshouse.functions.numbers import or_zero
-from glasshouse.llm.arrays import Ragged, offsets_of, ranges, run_starts
-from glasshouse.llm.postings import Postings
+from glasshouse.llm.arrays import Ragged, ranges, run_starts
+from glasshouse.llm.postings import Phrases, Postings
 from glasshouse.llm.tasks import Columns, as_rows, ids_and_texts, in_portions, map_partitions, map_portions, text_bytes
 from glasshouse.llm.words import ngram_hashes, word_hashes
 from glasshouse.operators.lookup import join_lookup
@@ -27,8 +27,8 @@ from glasshouse.scratch import materialize
 
 SEGMENT_BYTES = 4 * 2**20
 
-# A benchmark goes to the tasks in blocks of this much text, plus at most one item.
-BLOCK_BYTES = 2 * 2**20
+# A benchmark goes to the tasks in blocks of this much text, plus at most one item. Each reads the index once.
+BLOCK_BYTES = 8 * 2**20
 
 _MATCH = "segment long, row long, doc_id long, item_id string, exact boolean, start long, end long"
 
@@ -138,25 +138,25 @@ def drop_contaminated(
     return kept.select("row.*")
 
 
-def _distinct_windows(words: Ragged, window_words: int) -> tuple[Ragged, Ragged]:
-    """The words of each distinct window, and the items that have it."""
+def _distinct_windows(words: Ragged, window_words: int) -> tuple[Phrases, Ragged]:
+    """The distinct windows, and the items that have each."""
     hashes = ngram_hashes(words, window_words, keep_short=True)
     starts, items = ranges(words.offsets[:-1], hashes.lengths), hashes.rows
     order = np.argsort(hashes.values, kind="stable")
     order = order[run_starts(hashes.values[order], items[order])]
     firsts = run_starts(hashes.values[order])
     sizes = np.minimum(words.lengths, window_words)[items[order[firsts]]]
-    windows = Ragged(words.values[ranges(starts[order[firsts]], sizes)], offsets_of(sizes))
+    windows = Phrases(*np.unique(words.values, return_inverse=True), starts[order[firsts]], sizes)
     return windows, Ragged(items[order], np.append(firsts, len(order)))
 
 
-def _spans(postings: Postings, windows: Ragged, items_of: Ragged, slop: int) -> np.ndarray:
+def _spans(postings: Postings, windows: Phrases, items_of: Ragged, slop: int) -> np.ndarray:
     """The merged occurrences in one segment, as the five rows: document, item, is exact, start, end."""
     spans = np.empty((5, 0), np.int64)
     for window, first, last in postings.find(windows, slop):
         row, items = postings.document_of(first), items_of.take(window)
         start, size = first - postings.document_offsets[row], last - first + 1
-        found = np.stack([row, window, size == windows.lengths[window], start, start + size])[:, items.rows]
+        found = np.stack([row, window, size == windows.sizes[window], start, start + size])[:, items.rows]
         found[1] = items.values
         spans = _merged(np.hstack([spans, found]))
     return spans

@@ -10,10 +10,33 @@ import zstandard
 
 from glasshouse.llm.arrays import Ragged, offsets_of, portions, ranges, run_starts, sorted_distinct
 
+_PHRASES_AT_ONCE = 2**15
 _CANDIDATES_AT_ONCE = 2**19
 _NOWHERE = 2**31
 
 
+@dataclass(frozen=True)
+class Phrases:
+    """Phrase i is `sizes[i]` of the `words`, from `starts[i]` on. A word is the number of one of the `terms`.
+
+    Phrases may overlap, and a segment has to look up each term only once.
+    """
+
+    terms: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def without(self, is_missing: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers and words of the phrases that have no missing term, in batches of one size."""
+        missing_before = offsets_of(is_missing[self.words])
+        is_possible = missing_before[self.starts + self.sizes] == missing_before[self.starts]
+        for size in sorted_distinct(self.sizes[is_possible]):
+            of_size = np.flatnonzero(is_possible & (self.sizes == size))
+            for chosen in np.array_split(of_size, len(of_size) // _PHRASES_AT_ONCE + 1):
+                yield chosen, self.words[self.starts[chosen, None] + np.arange(size)]
+
+
 @dataclass(frozen=True)
 class Postings:
     """Sorted word hashes, and for each its ascending positions. Positions run on from one document to the next."""
@@ -38,21 +61,18 @@ class Postings:
         gaps = np.diff(self.positions.values, prepend=0)
         return self.terms.astype("<u8").tobytes(), _packed(self.positions.lengths), _packed(gaps)
 
-    def find(self, phrases: Ragged, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def find(self, phrases: Phrases, slop: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Every place where a phrase's words follow in order in one document, with at most `slop` others between.
 
         Yields arrays of phrase numbers, first positions and last positions. Starts are proposed by the
         phrase's rarest word, and each list that is intersected next is the rarest one left.
         """
-        if not len(self.terms) or not len(phrases):
+        if not len(self.terms):
             return
-        numbers = np.minimum(np.searchsorted(self.terms, phrases.values), len(self.terms) - 1)
-        counts = np.where(self.terms[numbers] == phrases.values, self.positions.lengths[numbers], 0)
-        is_possible = np.minimum.reduceat(counts, phrases.offsets[:-1]) > 0
+        numbers = np.minimum(np.searchsorted(self.terms, phrases.terms), len(self.terms) - 1)
+        counts = np.where(self.terms[numbers] == phrases.terms, self.positions.lengths[numbers], 0)
         keys = np.append(self.positions.rows << 32 | self.positions.values, np.iinfo(np.int64).max)
-        for size in sorted_distinct(phrases.lengths[is_possible]):
-            chosen = np.flatnonzero(is_possible & (phrases.lengths == size))
-            words = phrases.offsets[chosen, None] + np.arange(size)
+        for chosen, words in phrases.without(counts == 0):
             for part in portions(counts[words].min(axis=1) * (slop + 1), _CANDIDATES_AT_ONCE):
                 rows, firsts, lasts = self._intersect(keys, numbers[words[part]], counts[words[part]], slop)
                 yield chosen[part][rows], firsts, lasts
