@@ -23,7 +23,7 @@ from glasshouse.llm.words import ngram_hashes, word_hashes
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.ordered import over_ordered_groups, running_sum
 from glasshouse.operators.shapes import union_all
-from glasshouse.scratch import materialize
+from glasshouse.scratch import materialize, short_lived
 
 SEGMENT_BYTES = 4 * 2**20
 
@@ -131,10 +131,11 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that are not contaminated, with all their columns. Each is judged by its text, whatever its id."""
     rows = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
-    index = PhraseIndex.build(rows.select("doc_id", "row.text"))
-    report = contamination(index, benchmark, window_words=window_words, slop=0, one_in=one_in)
-    unwanted = report.where("contaminated").groupBy("doc_id").count()
-    kept = join_lookup(rows, unwanted, ["doc_id"], "left_anti", spread_by=["doc_id"], counted_in="count")
+    with short_lived() as keep:
+        index = PhraseIndex.build(rows.select("doc_id", "row.text"))
+        report = contamination(index, benchmark, window_words=window_words, slop=0, one_in=one_in)
+        unwanted = keep(report.where("contaminated").groupBy("doc_id").count())
+    kept = join_lookup(rows, unwanted, ["doc_id"], "left_anti", spread_by=["doc_id"], stored=True, counted_in="count")
     return kept.select("row.*")
 
 

@@ -32,7 +32,7 @@ from glasshouse.llm.tasks import (
 )
 from glasshouse.llm.words import code_points, decoded
 from glasshouse.operators.lookup import join_lookup
-from glasshouse.scratch import materialize
+from glasshouse.scratch import materialize, short_lived
 
 # A task joins the keys of about this many lines.
 LINES_PER_SHARD = 200_000
@@ -63,7 +63,7 @@ def repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) -> Data
     """
     texts = ids_and_texts(documents).where(F.isnotnull("doc_id"))
     place, same_line = F.struct("doc_id", "line_no"), ["digest", "check"]
-    with dropping_shuffle_files(documents.sparkSession):
+    with dropping_shuffle_files(documents.sparkSession), short_lived() as keep:
         schema = "doc_id long, line_no int, start int, size int, digest long, check long"
         lines = materialize(map_portions(texts, _locate, schema))
         distinct = materialize(
@@ -80,7 +80,7 @@ def repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) -> Data
         links = _verified(candidates, limit)
         near = links.groupBy("doc_id", "line_no", "digest").agg(F.min("earlier").alias("earlier"))
         both = exact.distinct().withColumn("exact", F.lit(True)).unionByName(near.withColumn("exact", F.lit(False)))
-        return materialize(both.select("doc_id", "line_no", "digest", "exact", "earlier"))
+        return keep(both.select("doc_id", "line_no", "digest", "exact", "earlier"))
 
 
 def drop_repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) -> DataFrame:

@@ -27,7 +27,7 @@ from glasshouse.llm.tasks import Columns, dropping_shuffle_files, ids_and_texts,
 from glasshouse.operators.graphs import connected_components, link_to_lowest
 from glasshouse.operators.latest import latest_per_key, top_per_key
 from glasshouse.operators.lookup import join_lookup, join_many
-from glasshouse.scratch import materialize, materialize_all
+from glasshouse.scratch import materialize, materialize_all, short_lived
 
 # A bucket with more members than this is crowded. This chooses the plan; no link depends on it.
 CROWD = 16
@@ -46,7 +46,7 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     texts = ids_and_texts(documents).where(F.isnotnull("doc_id")).withColumn("version", F.xxhash64("text"))
-    with dropping_shuffle_files(documents.sparkSession):
+    with dropping_shuffle_files(documents.sparkSession), short_lived() as keep:
         sketched = materialize(latest_per_key(_sketched(texts, sketcher), ["doc_id"], ["version"]))
         members = _bucket_members(top_per_key(sketched, ["digest"], [F.col("doc_id")], 1, "rank"))
         wanted = texts.join(members.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
@@ -66,7 +66,7 @@ def near_duplicate_classes(
         classes = sketched.select("doc_id", F.col("doc_id").alias("class_id"))
         for renames in (copies, first_classes, merged_classes):
             classes = _renamed(classes, "class_id", renames)
-        return classes
+        return keep(classes)
 
 
 def drop_near_duplicates(
