@@ -8,7 +8,7 @@ fetched, and compared by banded bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from glasshouse.llm.tasks import (
     map_partitions,
     map_portions,
 )
+from glasshouse.llm.tiles import compare_tiles
 from glasshouse.llm.words import code_points, decoded
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize, short_lived
@@ -38,7 +39,7 @@ from glasshouse.scratch import materialize, short_lived
 LINES_PER_SHARD = 200_000
 
 # The lines of one key are compared two tiles at a time. A tile holds about this many lines or bytes.
-TILE_LINES = 2_000
+TILE_LINES = 20_000
 TILE_BYTES = 8 * 2**20
 
 # Keys are sorted and sent on for this much text at a time. One that is found more often there is hot.
@@ -176,7 +177,7 @@ def _dealt_out(entries: np.ndarray, shards: int) -> Columns:
 
 
 def _with_text(sharing: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first place and the text of each line that shares a key, once for every `cell` that is to compare it."""
+    """The first place and the text of each line that shares a key, with that key as its bucket."""
     placed = materialize(sharing.join(distinct.drop("check", "copies").hint("merge"), "digest"))
     tiles = F.ceil(F.greatest(F.count("*") / TILE_LINES, F.sum("size") / TILE_BYTES))
     buckets = (
@@ -196,31 +197,17 @@ def _with_text(sharing: DataFrame, distinct: DataFrame, texts: DataFrame) -> Dat
         .where(F.xxhash64("line") == F.col("digest"))
         .dropDuplicates(["doc_id", "line_no", "digest"])
     )
-    own_tile = F.pmod("digest", "tiles")
-    cell = F.xxhash64("key", F.least(own_tile, "other_tile"), F.greatest(own_tile, "other_tile"))
-    return (
-        materialize(fetched)
-        .select("*", F.inline("buckets"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(cell.alias("cell"), "doc_id", "line_no", "digest", "line")
-    )
+    tiled = materialize(fetched).select(F.inline("buckets").alias("bucket", "tiles_to_meet"), "*")
+    return tiled.withColumn("tile", F.pmod("digest", "tiles_to_meet")).drop("buckets")
 
 
 def _verified(candidates: DataFrame, limit: EditLimit) -> DataFrame:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        links = []
-        for _, rows in groupby(chain.from_iterable(map(as_rows, in_portions(batches))), key=lambda row: row[0]):
-            _, doc_ids, line_nos, digests, lines = zip(*rows)
-            for later, earlier in first_alike(list(map(decoded, lines)), limit):
-                links.append((doc_ids[later], line_nos[later], digests[later], (doc_ids[earlier], line_nos[earlier])))
-            if len(links) >= TILE_LINES:
-                yield as_columns(links)
-                links = []
-        yield as_columns(links)
-
-    in_cells = candidates.repartition("cell").sortWithinPartitions("cell", "doc_id", "line_no", "digest")
+    def verify(doc_ids: Sequence, line_nos: Sequence, digests: Sequence, lines: Sequence) -> Iterator[tuple]:
+        for later, earlier in first_alike(list(map(decoded, lines)), limit):
+            yield doc_ids[later], line_nos[later], digests[later], (doc_ids[earlier], line_nos[earlier])
+
     schema = "doc_id long, line_no int, digest long, earlier struct<doc_id: long, line_no: int>"
-    return map_partitions(in_cells, verify, schema)
+    return compare_tiles(candidates, verify, schema)
 
 
 def first_alike(lines: Sequence[str], limit: EditLimit) -> Iterator[tuple[int, int]]:
@@ -235,17 +222,32 @@ def first_alike(lines: Sequence[str], limit: EditLimit) -> Iterator[tuple[int, i
 
 
 class _Screen:
-    """Rules out pairs by their lengths and their counts of character pairs, of which an edit changes at most four."""
+    """Rules out pairs by their counts of characters and of character pairs; an edit changes two and four of those."""
 
     def __init__(self, lines: Sequence[str], limit: EditLimit):
         self._limit = limit
         self._lengths = np.array([len(line) for line in lines])
-        pairs = ((points[:-1] * 0x9E3779B1 + points[1:]) * 0x85EBCA6B >> 25 for points in map(code_points, lines))
-        # Counts may wrap around, which can only make two lines look closer than they are.
-        self._counts = np.array([np.bincount(bins, minlength=128) for bins in pairs]).astype(np.int8)
-
-    def plausible_before(self, line: int) -> list[int]:
-        edits = self._limit.edits(self._lengths[line])
-        close = np.flatnonzero(np.abs(self._lengths[:line] - self._lengths[line]) <= edits)
-        changed = np.abs(self._counts[close] - self._counts[line]).view(np.uint8).sum(axis=1, dtype=np.uint16)
-        return close[changed <= 4 * edits].tolist()
+        counts = np.array([self._counts(code_points(line)) for line in lines])
+        self._pairs, self._singles = counts[:, :128], counts[:, 128:]
+        # Whether each count is odd fits two words, and that alone rules out most pairs.
+        self._odd = np.packbits(self._pairs & 1, axis=1).view(np.uint64).T.copy()
+
+    def plausible_before(self, line: int) -> Iterator[int]:
+        """In order, and in growing steps, since the caller stops at the first line that is alike."""
+        edits, start = self._limit.edits(int(self._lengths[line])), 0
+        while start < line:
+            stop = min(8 * start + 1024, line)
+            low, high = (np.bitwise_count(odd[start:stop] ^ odd[line]) for odd in self._odd)
+            close = start + np.flatnonzero(low + high <= 4 * edits)
+            close = close[np.abs(self._lengths[close] - self._lengths[line]) <= edits]
+            for counts, per_edit in ((self._singles, 2), (self._pairs, 4)):
+                changed = np.abs(counts[close] - counts[line]).view(np.uint8).sum(axis=1, dtype=np.uint16)
+                close = close[changed <= per_edit * edits]
+            yield from close.tolist()
+            start = stop
+
+    @staticmethod
+    def _counts(points: np.ndarray) -> np.ndarray:
+        """Counts may wrap around, which can only make two lines look closer than they are."""
+        pairs = (points[:-1] * 0x9E3779B1 + points[1:]) * 0x85EBCA6B >> 25
+        return np.bincount(np.append(pairs, 128 + points % 64), minlength=192).astype(np.int8)

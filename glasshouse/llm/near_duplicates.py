@@ -9,29 +9,34 @@ all its members, be they a million edited copies of a page or a million pages wi
 1. Exact copies are set aside.
 2. Each member is aligned with the most central one of its bucket, which connects nearly all classes.
 3. Only members that are still in different classes are then compared. In a crowded bucket they must
-   also share one of their rarest shingles, as any two near duplicates do. That leaves only texts that
-   are four fifths made of what other classes have too.
+   also share one of their rarest shingles, as any two near duplicates do. Tasks screen what is left by
+   a bit set of each text's shingles, and only the pairs that pass are aligned.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from functools import partial
+
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glasshouse.llm.alignment import within_edits
 from glasshouse.llm.order_minhash import OrderMinHash, occurrence_labelled
+from glasshouse.llm.shingle_similarity import are_similar, edit_allowance, parity_bits, plausible_pairs
 from glasshouse.llm.tasks import Columns, dropping_shuffle_files, ids_and_texts, map_portions, text_bytes
+from glasshouse.llm.tiles import compare_tiles
 from glasshouse.operators.graphs import connected_components, link_to_lowest
 from glasshouse.operators.latest import latest_per_key, top_per_key
-from glasshouse.operators.lookup import join_lookup, join_many
+from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize, materialize_all, short_lived
 
 # A bucket with more members than this is crowded. This chooses the plan; no link depends on it.
 CROWD = 16
 
+# A bucket is screened two tiles at a time, each of texts with about this many shingles together.
+TILE_SHINGLES = 4_000_000
+
 
 def near_duplicate_classes(
     documents: DataFrame, threshold: float = 0.8, sketcher: OrderMinHash = OrderMinHash()
@@ -108,52 +113,61 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 def _undecided_pairs(followers: DataFrame, texts: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataFrame:
     """Pairs (doc_id, other_id) among which is every link between two classes that meet in a bucket."""
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        shingles = occurrence_labelled(sketcher.shingles(batch["text"].to_pylist()))
+        bits = [parity_bits(shingles[row]) for row in range(len(shingles))]
+        return batch["doc_id"], batch["class_id"], batch["is_crowded"], shingles.lengths, shingles.to_arrow(), bits
+
     mixed = _in_mixed_buckets(followers)
-    is_crowded = F.col("size") > CROWD
-    crowd = texts.join(mixed.where(is_crowded).select("doc_id", "class_id").distinct().hint("shuffle_hash"), "doc_id")
-    members = mixed.where(~is_crowded).unionByName(_in_mixed_buckets(_by_rarest_shingles(crowd, threshold, sketcher)))
-
-    # Of two members in different classes, at least one is outside the largest class of the bucket.
-    is_outsider = F.col("class_id") != F.col("largest_class")
-    outsiders = members.where(is_outsider).select("bucket", F.struct("doc_id", "class_id", "length").alias("other"))
-    allowed = _allowed_edits(F.greatest("length", "other.length"), threshold)
-    return (
-        join_many(members, outsiders, ["bucket"], "inner", spread_by=["doc_id"])
-        .where(F.col("class_id") != F.col("other.class_id"))
-        .where(~is_outsider | (F.col("doc_id") > F.col("other.doc_id")))
-        .where(F.abs(F.col("length") - F.col("other.length")) <= allowed)
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
+    involved = mixed.groupBy("doc_id", "class_id").agg((F.max("size") > CROWD).alias("is_crowded"))
+    schema = "doc_id long, class_id long, is_crowded boolean, length long, shingles array<long>, bits binary"
+    described = materialize(map_portions(texts.join(involved.hint("shuffle_hash"), "doc_id"), describe, schema))
+    rebucketed = _in_mixed_buckets(_by_rarest_shingles(described.where("is_crowded"), threshold))
+    members = mixed.where(F.col("size") <= CROWD).unionByName(rebucketed)
+
+    # The largest class of a bucket gets the last tiles, which need not meet each other.
+    in_largest, draw = F.col("class_id") == F.col("largest_class"), F.xxhash64("doc_id")
+    first_tiles, last_tiles = F.col("first_tiles"), F.col("last_tiles")
+    tiled = members.join(described.select("doc_id", "bits").hint("merge"), "doc_id").select(
+        "bucket",
+        F.when(in_largest, first_tiles + F.pmod(draw, last_tiles)).otherwise(F.pmod(draw, first_tiles)).alias("tile"),
+        F.when(in_largest, first_tiles).otherwise(first_tiles + last_tiles).alias("tiles_to_meet"),
+        "doc_id",
+        "class_id",
+        "length",
+        "bits",
     )
+    return compare_tiles(tiled, partial(plausible_pairs, threshold=threshold), "doc_id long, other_id long")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the `size` and `largest_class` of the bucket."""
+    """The members of buckets that hold several classes, with the bucket's size, largest class and numbers of tiles."""
     members = materialize(members.select("bucket", "doc_id", "class_id", "length"))
+    in_largest, in_others = F.max("shingles"), F.sum("shingles") - F.max("shingles")
     buckets = (
         members.groupBy("bucket", "class_id")
-        .count()
+        .agg(F.count("*").alias("texts"), F.sum("length").alias("shingles"))
         .groupBy("bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "class_id")).alias("largest"))
-        .where(F.col("largest.count") < F.col("size"))
-        .select("bucket", "size", F.col("largest.class_id").alias("largest_class"))
+        .agg(
+            F.sum("texts").alias("size"),
+            F.max_by("class_id", F.struct("shingles", "class_id")).alias("largest_class"),
+            F.ceil(in_others / TILE_SHINGLES).alias("first_tiles"),
+            F.ceil(in_largest / TILE_SHINGLES).alias("last_tiles"),
+        )
+        .where(F.col("first_tiles") > 0)
     )
     return materialize(join_lookup(members, buckets, ["bucket"], "inner", spread_by=["doc_id"]))
 
 
-def _by_rarest_shingles(texts: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataFrame:
+def _by_rarest_shingles(described: DataFrame, threshold: float) -> DataFrame:
     """New buckets, one per shingle, in which all near duplicates of different classes still meet.
 
     A text may lack only so many of its partner's shingles, so the two share one of that many plus one
     rarest. Shingles of a single class count as rarest and need no bucket. A text that merely has a
     passage in common with the others is therefore in no bucket at all.
     """
-
-    def label(batch: pa.RecordBatch) -> Columns:
-        shingles = occurrence_labelled(sketcher.shingles(batch["text"].to_pylist()))
-        return batch["doc_id"], batch["class_id"], shingles.lengths, shingles.to_arrow()
-
-    labelled = map_portions(texts, label, "doc_id long, class_id long, length long, shingles array<long>")
-    entries = materialize(labelled).select("doc_id", "class_id", "length", F.explode("shingles").alias("bucket"))
+    entries = described.select("doc_id", "class_id", "length", F.explode("shingles").alias("bucket"))
     counts = (
         entries.groupBy("bucket")
         .agg(F.count("*").alias("texts"), (F.min("class_id") != F.max("class_id")).alias("is_shared"))
@@ -162,7 +176,7 @@ def _by_rarest_shingles(texts: DataFrame, threshold: float, sketcher: OrderMinHa
     shared = join_lookup(entries, counts, ["bucket"], "inner", spread_by=["doc_id"], counted_in="texts")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("texts"), "bucket")
     ranked = shared.where("is_shared").withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where(F.col("rank") >= F.col("length") - _allowed_edits(F.col("length"), threshold))
+    return ranked.where(F.col("rank") >= F.col("length") - F.floor(edit_allowance(F.col("length"), threshold)))
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float, sketcher: OrderMinHash) -> DataFrame:
@@ -178,20 +192,6 @@ def _aligned(pairs: DataFrame, texts: DataFrame, threshold: float, sketcher: Ord
     return map_portions(halves.join(texts.hint("merge"), "doc_id"), verify, "node long, other long")
 
 
-def are_similar(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
-    """Whether two sequences of shingles have an edit similarity of at least `threshold`."""
-    allowed = int(max(len(first), len(second)) * (1 - threshold) + 1e-9)
-    ours, theirs = first.tolist(), second.tolist()
-    our_set, their_set = set(ours), set(theirs)
-    # Every shingle that the other text lacks takes an edit, which rules out most pairs without aligning them.
-    unmatched = max(len(our_set), len(their_set)) - len(our_set & their_set)
-    return unmatched <= allowed and within_edits(ours, theirs, allowed)
-
-
-def _allowed_edits(length: Column, threshold: float) -> Column:
-    return F.floor(length * (1 - threshold) + 1e-9)
-
-
 def _renamed(rows: DataFrame, column: str, renames: DataFrame) -> DataFrame:
     """Replace the ids in `column` for which the two columns of `renames` give a new one."""
     joined = join_lookup(rows, renames.toDF(column, "new_id"), [column], spread_by=rows.columns, stored=True)

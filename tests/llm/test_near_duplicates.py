@@ -6,7 +6,8 @@ import pytest
 
 from glasshouse.llm.jobs import duplicate_classes
 from glasshouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from glasshouse.llm.order_minhash import OrderMinHash
+from glasshouse.llm.order_minhash import OrderMinHash, occurrence_labelled
+from glasshouse.llm.shingle_similarity import parity_bits, plausible_pairs
 from tests.llm.support import LONG_TEXT, corpus, edit_distance, edited, odd_corpus, prose, text_of, with_ids, words
 from tests.support import table_rows, values
 
@@ -47,6 +48,22 @@ def test_sketches_see_order_and_repetition():
     assert agreement(text[:50] * 2, text[:50] * 20) < 0.01
 
 
+def test_the_screen_keeps_every_similar_pair_of_two_classes_and_few_others():
+    pages = [prose(1, 68), prose(2, 17) * 4]
+    texts = [" ".join(edited(pages[seed % 2], seed % 5, seed)).encode() for seed in range(60)]
+    shingles, classes = OrderMinHash().shingles(texts), [min(number, 40) for number in range(60)]
+    bits = [parity_bits(occurrence_labelled(shingles)[row]) for row in range(60)]
+    found = [tuple(sorted(pair)) for pair in plausible_pairs(range(60), classes, shingles.lengths, bits, 0.8)]
+    similar = {
+        (first, second)
+        for first, second in combinations(range(60), 2)
+        if classes[first] != classes[second]
+        and edit_distance(shingles[first], shingles[second]) <= max(shingles.lengths[[first, second]]) // 5
+    }
+    assert len(set(map(len, bits))) == 2
+    assert similar <= set(found) and len(set(found)) == len(found) < 1.5 * len(similar)
+
+
 def test_the_sample_corpus_equals_brute_force(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(data_dir, "documents")}
     assert values(duplicate_classes(spark, data_dir)) == plain_classes(texts)
@@ -55,6 +72,7 @@ def test_the_sample_corpus_equals_brute_force(spark, data_dir):
 @pytest.mark.usefixtures("as_if_large")
 def test_crowds_chains_and_shared_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("glasshouse.llm.near_duplicates.CROWD", 4)
+    monkeypatch.setattr("glasshouse.llm.near_duplicates.TILE_SHINGLES", 400)
     page, footer, chain = prose(1, 60), prose(2, 50), [prose(3, 70)]
     for step in range(15):
         chain.append(edited(chain[-1], 2, seed=step))
@@ -67,6 +85,7 @@ def test_crowds_chains_and_shared_passages_equal_brute_force(spark, monkeypatch)
 @pytest.mark.parametrize("crowd", [2, 1000])
 def test_a_link_is_found_though_neither_end_is_like_the_leader(spark, monkeypatch, crowd):
     monkeypatch.setattr("glasshouse.llm.near_duplicates.CROWD", crowd)
+    monkeypatch.setattr("glasshouse.llm.near_duplicates.TILE_SHINGLES", 200)
     footer, sketcher = prose(1, 100), OrderMinHash(picks=1, sketches=1)
     texts = [" ".join([*prose(10 + number // 2, 40), *footer, f"end{number}"]) for number in range(40)]
     keys = sketcher.keys(sketcher.shingles([text.encode() for text in texts])).values
