@@ -20,9 +20,20 @@ from tests.plain.formats import (
 from tests.plain.layouts import LOOKUP_FILES, REGISTRY_FORMATS, SHEET_NAMES, SNAPSHOT_LAYOUTS
 from tests.support import run_sql, table_rows
 
-_LOCATION_CELLS = ["postal_identification_code", "street_number", "expiry_date"]
-_COMPANY_CELLS = "gln_company_address_code street_name city_name chamber_registration_number fh_registration_nr".split()
-NEEDED_CELLS = {"company": _LOCATION_CELLS + _COMPANY_CELLS, "location": _LOCATION_CELLS}
+# The columns without which a registry workbook is unusable.
+NEEDED_CELLS = {
+    "company": [
+        "gln_company_address_code",
+        "street_name",
+        "street_number",
+        "postal_identification_code",
+        "city_name",
+        "chamber_registration_number",
+        "fh_registration_nr",
+        "expiry_date",
+    ],
+    "location": ["postal_identification_code", "street_number", "expiry_date"],
+}
 
 
 def _files(data_dir, pattern, table="drive_items"):

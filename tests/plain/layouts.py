@@ -1,44 +1,93 @@
 """The formats and names of the exchanged files, stated apart from the library so that a slip in either shows."""
 
 # Kind and maximum length of each registry cell.
-_FORMATS = """
-    sector_code N1, gln_code_requester N13, fh_registration_nr N7, fha_registration_nr N7, auction_registration_nr N8,
-    chamber_registration_number N8, coc_branch_number N12, phytosanitary_registration_number N10, company_role_code A1,
-    company_location_level_code N1, company_name AN70, alternative_company_name AN70, street_name AN35,
-    street_number AN9, street_number_suffix AN6, postal_identification_code AN9, city_name AN35, country_name_code AN3,
-    country_prod_code AN3, gln_company_address_code N13, gln_company_address_code_organisation N13, entry_date N8,
-    expiry_date N8, change_date_time N12, request_date_time N12
-"""
 REGISTRY_FORMATS = {
-    cell: (code.rstrip("0123456789"), int(code.lstrip("AN"))) for cell, code in map(str.split, _FORMATS.split(","))
+    "sector_code": ("N", 1),
+    "gln_code_requester": ("N", 13),
+    "fh_registration_nr": ("N", 7),
+    "fha_registration_nr": ("N", 7),
+    "auction_registration_nr": ("N", 8),
+    "chamber_registration_number": ("N", 8),
+    "coc_branch_number": ("N", 12),
+    "phytosanitary_registration_number": ("N", 10),
+    "company_role_code": ("A", 1),
+    "company_location_level_code": ("N", 1),
+    "company_name": ("AN", 70),
+    "alternative_company_name": ("AN", 70),
+    "street_name": ("AN", 35),
+    "street_number": ("AN", 9),
+    "street_number_suffix": ("AN", 6),
+    "postal_identification_code": ("AN", 9),
+    "city_name": ("AN", 35),
+    "country_name_code": ("AN", 3),
+    "country_prod_code": ("AN", 3),
+    "gln_company_address_code": ("N", 13),
+    "gln_company_address_code_organisation": ("N", 13),
+    "entry_date": ("N", 8),
+    "expiry_date": ("N", 8),
+    "change_date_time": ("N", 12),
+    "request_date_time": ("N", 12),
 }
 GLN_FEED_FORMATS = {"record_id": ("N", 3), **REGISTRY_FORMATS}
 
-# Each code list's prefix, its name, and its own columns if they are not code and omschrijving.
-_LISTS = """
-    CP Product product_id group_code plant_registration_number combined_product,
-    CT Plant plant_registration_number genus_id species_id, CG Genus genus_id latin_genus_name,
-    CS Species plant_registration_number species_id latin_species_name, CC Cultivar,
-    CE FeatureType kenmerktype_id omschrijving, CV FeatureValue kenmerkwaarde_id kenmerktype_id omschrijving,
-    CN Name, CM NameType, CO ProductGroup, CU FeatureGroup, CF ProductFeature, CY RegulatoryFeatureType,
-    CA Application, CR RegulationType, CL Language
-"""
-LIST_PREFIXES = {name: prefix for prefix, name, *_ in map(str.split, _LISTS.split(","))}
+# The prefix of each code list, and the own columns of those that have others than code and omschrijving.
+LIST_PREFIXES = {
+    "Product": "CP",
+    "Plant": "CT",
+    "Genus": "CG",
+    "Species": "CS",
+    "Cultivar": "CC",
+    "FeatureType": "CE",
+    "FeatureValue": "CV",
+    "Name": "CN",
+    "NameType": "CM",
+    "ProductGroup": "CO",
+    "FeatureGroup": "CU",
+    "ProductFeature": "CF",
+    "RegulatoryFeatureType": "CY",
+    "Application": "CA",
+    "RegulationType": "CR",
+    "Language": "CL",
+}
+_OWN_COLUMNS = {
+    "CP": ["product_id", "group_code", "plant_registration_number", "combined_product"],
+    "CT": ["plant_registration_number", "genus_id", "species_id"],
+    "CG": ["genus_id", "latin_genus_name"],
+    "CS": ["plant_registration_number", "species_id", "latin_species_name"],
+    "CE": ["kenmerktype_id", "omschrijving"],
+    "CV": ["kenmerkwaarde_id", "kenmerktype_id", "omschrijving"],
+}
+_DATES = ["entry_date", "expiry_date", "change_date_time"]
 SNAPSHOT_LAYOUTS = {
-    prefix: ["code_list_id", *(own or ["code", "omschrijving"]), "entry_date", "expiry_date", "change_date_time"]
-    for prefix, _, *own in map(str.split, _LISTS.split(","))
+    prefix: ["code_list_id", *_OWN_COLUMNS.get(prefix, ["code", "omschrijving"]), *_DATES]
+    for prefix in LIST_PREFIXES.values()
     if prefix != "CL"
 }
 
-# The mutation headers in order. A column is named after its header, up to the slash.
+# The mutation headers in order, with their column names.
 MUTATION_COLUMNS = {
-    header: header.lower().partition("/")[0].replace(" ", "_")
-    for header in (
-        "Code_list_id;GLN;Bedrijfsnaam;xxx_registration_nr;yyy_registration_number;zzz_registration_number;"
-        "company_level_code;company_role_code;entry_date;expire_date;change_date_time;"
-        "GLN_company_addres_code_organisation;KvK;Alternatieve naam/handelsnaam;Straat;Huisnr;Toevoeging;Postcode;"
-        "Plaats;Landcode;Status;Opmerking"
-    ).split(";")
+    "Code_list_id": "code_list_id",
+    "GLN": "gln",
+    "Bedrijfsnaam": "bedrijfsnaam",
+    "xxx_registration_nr": "xxx_registration_nr",
+    "yyy_registration_number": "yyy_registration_number",
+    "zzz_registration_number": "zzz_registration_number",
+    "company_level_code": "company_level_code",
+    "company_role_code": "company_role_code",
+    "entry_date": "entry_date",
+    "expire_date": "expire_date",
+    "change_date_time": "change_date_time",
+    "GLN_company_addres_code_organisation": "gln_company_addres_code_organisation",
+    "KvK": "kvk",
+    "Alternatieve naam/handelsnaam": "alternatieve_naam",
+    "Straat": "straat",
+    "Huisnr": "huisnr",
+    "Toevoeging": "toevoeging",
+    "Postcode": "postcode",
+    "Plaats": "plaats",
+    "Landcode": "landcode",
+    "Status": "status",
+    "Opmerking": "opmerking",
 }
 
 # The English names of catalogue headers, on each sheet.
@@ -62,4 +111,6 @@ SHEET_NAMES = {
     "Soort": _ON_EVERY_SHEET | {"naam": "latin_species_name", "latijnse_geslachtsnaam": "latin_species_name"},
     "Product": _ON_EVERY_SHEET | {"groepscode": "group_code", "productid": "product_id"},
 }
-LOOKUP_FILES = {f"_import_{lookup.title()}_With_Genus_Species.txt": lookup for lookup in ("groups", "bricks")}
+
+# The files of the two hand-kept lookups.
+LOOKUP_FILES = {"_import_Groups_With_Genus_Species.txt": "groups", "_import_Bricks_With_Genus_Species.txt": "bricks"}
