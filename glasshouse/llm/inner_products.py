@@ -24,7 +24,7 @@ from glasshouse.scratch import materialize
 # The leading directions are those that hold this share of the squared lengths.
 LEADING_SHARE = 0.75
 
-# Bounds how many block lengths the driver holds. With more blocks, one length speaks for several.
+# Bounds how many block lengths are collected. With more blocks, one length speaks for several.
 _MAX_MARKS = 1024
 
 # Bound the arrays of one step of the search.
