@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glasshouse.llm.arrays import Ragged, run_starts, scrambled, sorted_distinct
+from glasshouse.llm.arrays import Ragged, run_starts, scrambled
 from glasshouse.llm.tasks import (
     Columns,
     ids_and_texts,
@@ -70,14 +70,15 @@ class Vocabulary:
     def __reduce__(self) -> tuple:
         return type(self), (self.featurize, self.features)
 
-    def bags(self, texts: Sequence[bytes]) -> Ragged:
-        """The numbers of the distinct known features of each text."""
+    def bags(self, texts: Sequence[bytes], max_repeats: int = 1) -> Ragged:
+        """The numbers of the known features of each text, each as often as it occurs, up to `max_repeats`."""
         found = [np.empty(0, np.int64)]
         for features, rows in self.featurize(texts):
             maybe = np.flatnonzero(self._has_prefix[(features >> self._SHIFT).view(np.int64)])
             numbers = np.minimum(np.searchsorted(self.features, features[maybe]), len(self) - 1)
             found.append((rows[maybe] << 32 | numbers)[self.features[numbers] == features[maybe]])
-        pairs = sorted_distinct(np.concatenate(found))
+        pairs = np.sort(np.concatenate(found))
+        pairs = np.delete(pairs, max_repeats + np.flatnonzero(pairs[max_repeats:] == pairs[:-max_repeats]))
         return Ragged(pairs.astype(np.int32), np.searchsorted(pairs >> 32, np.arange(len(texts) + 1)))
 
 
@@ -129,19 +130,21 @@ class TrainingSample:
         counts = map_portions(self.rows, count, "feature long, negatives long, positives long")
         return counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("negatives", "positives")))
 
-    def fit(self, vocabulary: Vocabulary, train: Callable[[Ragged, np.ndarray], T]) -> T:
-        """Turn the texts into bags on all executors, and let one of them run `train` on the bags and labels."""
+    def fit(self, encode: Callable[[Sequence[bytes]], Sequence[Ragged]], train: Callable[..., T]) -> T:
+        """Let all executors `encode` the texts as lists of integers, and one of them run `train(labels, *lists)`."""
+        no_lists = encode([])
+        if not sum(self.class_sizes):
+            return train(np.empty(0, np.int32), *no_lists)
 
-        def bags(batch: pa.RecordBatch) -> Columns:
-            return batch["draw"], batch["label"], vocabulary.bags(batch["text"].to_pylist()).to_arrow()
+        def encoded(batch: pa.RecordBatch) -> Columns:
+            return batch["draw"], batch["label"], *(lists.to_arrow() for lists in encode(batch["text"].to_pylist()))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            examples = pa.concat_batches(list(batches))
-            yield [[pickle.dumps(train(Ragged.from_arrow(examples["bag"]), examples["label"].to_numpy()))]]
+            _, labels, *lists = pa.concat_batches(list(batches)).columns
+            yield [[pickle.dumps(train(labels.to_numpy(), *map(Ragged.from_arrow, lists)))]]
 
-        if not sum(self.class_sizes):
-            return train(vocabulary.bags([]), np.empty(0, np.int32))
-        examples = map_portions(self.rows, bags, "draw long, label int, bag array<int>")
+        list_columns = (f"list_{number} array<int>" for number in range(len(no_lists)))
+        examples = map_portions(self.rows, encoded, ", ".join(["draw long", "label int", *list_columns]))
         [row] = map_partitions(examples.repartition(1).sortWithinPartitions("draw"), run, "model binary").collect()
         return pickle.loads(row.model)
 

@@ -68,11 +68,11 @@ def fit_quality_model(
     vocabulary = top_features(sample.feature_counts(ngrams).where(texts >= min_texts), texts, max_features, ngrams)
     size = len(vocabulary)
 
-    def train(bags: Ragged, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def train(classes: np.ndarray, bags: Ragged) -> tuple[np.ndarray, np.ndarray, float]:
         ratios = log_count_ratios(bags, classes, size)
         return ratios, *dual_coordinate_descent(bags, ratios, 2.0 * classes - 1, cost, seed)
 
-    return QualityModel(vocabulary, *sample.fit(vocabulary, train))
+    return QualityModel(vocabulary, *sample.fit(lambda texts: [vocabulary.bags(texts)], train))
 
 
 def ngrams(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,46 +1,97 @@
 """A toxicity classifier: subword embeddings, averaged into a linear softmax (Joulin et al. 2017).
 
 A word is its character n-grams and itself, so a misspelt insult still shares most vectors with the
-one that was learnt. Embeddings and softmax are trained together by stochastic gradient descent.
+one that was learnt. Embeddings and softmax are trained together by gradient descent.
 
-An average over all subwords would drown three insults in a text of ten thousand words. So the
-vocabulary holds only subwords whose presence says something about the label, and each counts once.
+An average over a whole book would drown one abusive page. So a text is cut into passages, each is
+averaged on its own, and the text scores as its worst passage does, in training too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.llm.arrays import Ragged, scrambled
+from glasshouse.llm.arrays import Ragged, offsets_of, portions, scrambled
 from glasshouse.llm.classifiers import TrainingSample, Vocabulary, score, top_features
+from glasshouse.llm.tasks import PORTION_BYTES
 from glasshouse.llm.words import BASE, FOLD, code_points, decoded, lowered, word_hashes
 
 SHORTEST_SUBWORD, LONGEST_SUBWORD = 3, 6
+PASSAGE_WORDS = 200
 
-# A small sample is gone through more often, until the model has had this many updates.
-_MIN_STEPS = 20_000
+# Every passage is averaged with this many neutral words, so that one doubtful word does not condemn a short text.
+_PADDING_WORDS = 60
 
-# Each update leaves out this share of a text's subwords, as a misspelling would, so that no single one decides.
+# A subword counts up to this often in a passage, so that spam cannot make a harmless word weigh like an insult.
+_MAX_REPEATS = 4
+
+# Each update leaves out this share of the subwords, as a misspelling would, so that the rest are enough.
 _DROPOUT = 0.5
 
+# The first learning rates of the embeddings, the softmax weights and the bias.
+_STRIDES = (0.02, 0.02, 0.1)
+
+_FOLD_TO_SPACES = FOLD.replace(b"\0", b" ")
+
+
+class PassageBags(NamedTuple):
+    """Per text: its known `subwords`, passage by passage, and each passage's numbers of those and of words."""
+
+    subwords: Ragged
+    n_subwords: Ragged
+    n_words: Ragged
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], vocabulary: Vocabulary) -> PassageBags:
+        cut = [passages(text) for text in texts]
+        parts, first_parts = [part for text in cut for part in text], offsets_of(list(map(len, cut)))
+        bags = [vocabulary.bags(parts[some], _MAX_REPEATS) for some in portions(list(map(len, parts)), PORTION_BYTES)]
+        none = np.empty(0, np.int32)
+        n_subwords = np.concatenate([none, *(bag.lengths for bag in bags)], dtype=np.int32)
+        return cls(
+            Ragged(np.concatenate([none, *(bag.values for bag in bags)]), offsets_of(n_subwords)[first_parts]),
+            Ragged(n_subwords, first_parts),
+            Ragged(np.array([part.count(b" ") + bool(part) for part in parts], np.int32), first_parts),
+        )
+
+    @property
+    def shares(self) -> np.ndarray:
+        """The weight of one subword in the average of each passage, in units that make it about 1 in a full one."""
+        return PASSAGE_WORDS / (self.n_words.values + _PADDING_WORDS)
+
+    def means(self, vectors: np.ndarray) -> np.ndarray:
+        """Each passage's average, given a vector for every known subword. Unknown subwords are zero."""
+        counts = self.n_subwords.values
+        passage = np.repeat(np.arange(len(counts)), counts)
+        sums = [np.bincount(passage, column[self.subwords.values], len(counts)) for column in vectors.T]
+        return np.stack(sums, axis=1) * self.shares[:, None]
+
+    def worst(self, scores: np.ndarray) -> np.ndarray:
+        """The passage with the highest score in each text; of equal ones, the first."""
+        starts = self.n_words.offsets[:-1]
+        highest = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, starts), self.n_words.lengths))
+        return highest[np.searchsorted(highest, starts)]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The last row of `embeddings` belongs to the end of the text, which is in every bag."""
-
     vocabulary: Vocabulary
     embeddings: np.ndarray
     output: np.ndarray
+    bias: np.ndarray
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        bags = _with_end_mark(self.vocabulary.bags(texts), len(self.vocabulary))
-        means = np.add.reduceat(self.embeddings[bags.values], bags.offsets[:-1]) / bags.lengths[:, None]
-        return _softmax(np.einsum("td,dc->tc", means, self.output))[:, 1]
+        bags = PassageBags.of(texts, self.vocabulary)
+        of_passages = _softmax(np.einsum("pd,dc->pc", bags.means(self.embeddings), self.output) + self.bias)[:, 1]
+        return of_passages[bags.worst(of_passages)]
 
 
 def fit_toxicity_model(
@@ -48,9 +99,10 @@ def fit_toxicity_model(
     labels: DataFrame,
     *,
     dimensions: int = 16,
-    epochs: int = 10,
-    learning_rate: float = 0.5,
+    steps: int = 300,
+    penalty: float = 10.0,
     min_evidence: float = 10.83,
+    min_lift: float = 4.0,
     max_subwords: int = 100_000,
     max_rows: int = 20_000,
     max_bytes: int = 64 * 2**20,
@@ -59,25 +111,36 @@ def fit_toxicity_model(
     """Learn `labels` (doc_id, label 0 or 1) from the texts alone. Apply the model with `classifiers.score`.
 
     It is fitted on a sample of at most `max_rows` labelled texts and `max_bytes`. It knows up to
-    `max_subwords` subwords whose G statistic against the label is `min_evidence` or more; by chance,
-    one in a thousand reaches the default. A null or empty text scores like any text without a known
-    subword. Without any labelled text, all scores are 0.5.
+    `max_subwords` subwords that are `min_lift` times as common among toxic texts as among the others,
+    with a G statistic of `min_evidence` or more; by chance, one in a thousand reaches the default.
+    A null or empty text scores like any text without a known subword. Without any labelled text, all
+    scores are 0.5.
     """
     sample = TrainingSample.draw(documents, labels, max_rows, max_bytes, seed)
-    evidence = _g_statistic(*sample.class_sizes)
-    telling = sample.feature_counts(subwords).where(evidence >= min_evidence)
+    clean, toxic = sample.class_sizes
+    evidence = _g_statistic(clean, toxic)
+    leans_toxic = F.col("positives") * clean >= min_lift * toxic * F.col("negatives")
+    telling = sample.feature_counts(subwords).where(leans_toxic & (evidence >= min_evidence))
     vocabulary = top_features(telling, evidence, max_subwords, subwords)
-    size = len(vocabulary)
+    shape = len(vocabulary), dimensions
 
-    def train(bags: Ragged, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return train_jointly(bags, classes, size, dimensions, epochs, learning_rate, seed)
+    def train(classes: np.ndarray, *bags: Ragged) -> list[np.ndarray]:
+        return train_jointly(PassageBags(*bags), classes, shape, steps, penalty, seed)
 
-    return ToxicityModel(vocabulary, *sample.fit(vocabulary, train))
+    return ToxicityModel(vocabulary, *sample.fit(partial(PassageBags.of, vocabulary=vocabulary), train))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with all their columns. A model that has seen no label rejects none."""
-    return documents.where(score(model) < threshold) if model.output.any() else documents
+    return documents.where(score(model) < threshold) if model.bias.any() or model.output.any() else documents
+
+
+def passages(text: bytes) -> list[bytes]:
+    """All words of the text, in the fewest equal parts of at most `PASSAGE_WORDS`. No words make one empty part."""
+    words = text.translate(_FOLD_TO_SPACES).split()
+    parts = max(-(-len(words) // PASSAGE_WORDS), 1)
+    cuts = (len(words) * part // parts for part in range(parts + 1))
+    return [b" ".join(words[start:stop]) for start, stop in pairwise(cuts)]
 
 
 def subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,22 +163,40 @@ def subwords(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def train_jointly(
-    bags: Ragged, classes: np.ndarray, size: int, dimensions: int, epochs: int, learning_rate: float, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Embeddings for `size` subwords and the end mark, and the softmax weights, fitted to the log loss."""
+    bags: PassageBags, classes: np.ndarray, shape: tuple[int, int], steps: int, penalty: float, seed: int
+) -> list[np.ndarray]:
+    """Embeddings of this shape, softmax weights and bias, fitted by Adam (Kingma and Ba 2015) on all texts at once."""
     random = np.random.default_rng(seed)
-    embeddings = random.uniform(-1, 1, (size + 1, dimensions)) / dimensions
-    output = np.zeros((dimensions, 2))
-    epochs = max(epochs, _MIN_STEPS // max(len(bags), 100))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for row, rate in zip(order, np.linspace(learning_rate, 0, len(order))):
-        bag = np.append(bags[row][random.random(len(bags[row])) >= _DROPOUT], size)
-        mean = embeddings[bag].sum(axis=0) / len(bag)
-        error = _softmax(mean @ output)
-        error[classes[row]] -= 1
-        embeddings[bag] -= rate / len(bag) * (output @ error)
-        output -= rate * mean[:, None] * error
-    return embeddings, output
+    parameters = [random.uniform(-1, 1, shape) / shape[1], np.zeros((shape[1], 2)), np.zeros(2)]
+    moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
+    for step, rate in enumerate(np.linspace(1, 0, steps, endpoint=False), start=1):
+        is_used = random.random((shape[0], 1)) >= _DROPOUT
+        gradients = loss_gradients(bags, classes, parameters[0] * is_used, *parameters[1:], penalty)
+        gradients[0] *= is_used
+        for parameter, gradient, (mean, square), stride in zip(parameters, gradients, moments, _STRIDES):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            parameter -= rate * stride * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    return parameters
+
+
+def loss_gradients(
+    bags: PassageBags, classes: np.ndarray, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray, penalty: float
+) -> list[np.ndarray]:
+    """The gradients of the log loss of each text's worst passage.
+
+    The `penalty` is on half the squares of what each subword adds to the logits. It spreads the weight
+    of a word over all its subwords, so that a misspelling loses only some of it.
+    """
+    effects = embeddings @ output
+    logits = bags.means(effects) + bias
+    worst = bags.worst(logits[:, 1] - logits[:, 0])
+    errors = np.zeros_like(logits)
+    errors[worst] = _softmax(logits[worst]) - np.eye(2)[classes]
+    blame = (np.repeat(error * bags.shares, bags.n_subwords.values) for error in errors.T)
+    by_effect = np.stack([np.bincount(bags.subwords.values, part, len(effects)) for part in blame], axis=1)
+    by_effect = by_effect + penalty * effects
+    return [by_effect @ output.T, embeddings.T @ by_effect, errors.sum(axis=0)]
 
 
 def _g_statistic(all_negatives: int, all_positives: int) -> Column:
@@ -128,10 +209,6 @@ def _g_statistic(all_negatives: int, all_positives: int) -> Column:
     return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
 
 
-def _with_end_mark(bags: Ragged, mark: int) -> Ragged:
-    return Ragged(np.insert(bags.values, bags.offsets[1:], mark), bags.offsets + np.arange(len(bags) + 1))
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)

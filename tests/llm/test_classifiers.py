@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from glasshouse.llm.arrays import Ragged, offsets_of
-from glasshouse.llm.classifiers import TrainingSample, score
+from glasshouse.llm.classifiers import TrainingSample, Vocabulary, score
 from glasshouse.llm.jobs import quality_scores, toxicity_scores
 from glasshouse.llm.quality import dual_coordinate_descent, fit_quality_model, log_count_ratios
-from glasshouse.llm.toxicity import drop_toxic, fit_toxicity_model
+from glasshouse.llm.toxicity import PassageBags, drop_toxic, fit_toxicity_model, loss_gradients, passages, subwords
 from tests.llm.support import LONG_TEXT, ODD_ROWS, by_id, corpus, odd_corpus, text_of
 from tests.support import table_rows, values
 
@@ -30,7 +30,7 @@ def toxicity_model(spark):
 
 @pytest.mark.parametrize(
     ("job", "label", "fold", "least_recall"),
-    [(quality_scores, "quality", (3, 1), 0.98), (toxicity_scores, "toxic", (5, 0), 0.88)],
+    [(quality_scores, "quality", (3, 1), 0.98), (toxicity_scores, "toxic", (5, 0), 0.92)],
 )
 def test_both_classes_are_recognised_on_held_out_rows(spark, data_dir, job, label, fold, least_recall):
     folder = f"{data_dir}/../sf0.1"
@@ -62,6 +62,42 @@ def test_unseen_misspellings_are_caught_even_at_the_end_of_a_long_text(spark, to
     assert values(kept, "doc_id") == [3, 5]
 
 
+def test_a_word_with_an_innocent_use_counts_by_how_often_it_occurs(spark):
+    def with_insults(seed, length, times):
+        return " ".join(f"{text_of(seed + part, length // times)} {INSULTS[0]}" for part in range(times))
+
+    texts = [with_insults(10 * seed, 150, 6) for seed in range(40)]
+    texts += [with_insults(seed, 150, 1) for seed in range(500, 520)] + [text_of(seed, 150) for seed in range(600, 800)]
+    model = fit_toxicity_model(corpus(spark, texts), labels_of(spark, [1] * 40 + [0] * 220))
+    now_and_then, one_tirade = with_insults(3000, 30_000, 30), with_insults(4000, 400, 16)
+    kept = drop_toxic(corpus(spark, [now_and_then, f"{now_and_then} {one_tirade} {now_and_then}"]), model)
+    assert values(kept, "doc_id") == [0]
+
+
+@pytest.mark.parametrize("length", [0, 1, 200, 201, 1234])
+def test_passages_hold_every_word_in_equal_parts(length):
+    text = text_of(length, length).encode()
+    parts = passages(text)
+    sizes = [len(part.split()) for part in parts]
+    assert b" ".join(parts) == text and max(sizes) <= min(200, min(sizes) + 1)
+
+
+def test_the_gradients_are_those_of_the_loss():
+    texts, classes = [text_of(seed, 130 * seed).encode() for seed in range(5)], np.array([0, 1, 0, 1, 0])
+    vocabulary = Vocabulary(subwords, np.unique(np.concatenate([hashes for hashes, _ in subwords(texts)]))[::200])
+    bags, generator = PassageBags.of(texts, vocabulary), np.random.default_rng(5)
+    parameters = [generator.normal(size=shape) for shape in ((len(vocabulary), 3), (3, 2), 2)]
+    steps = [generator.normal(0, 1e-7, parameter.shape) for parameter in parameters]
+
+    def loss(embeddings, output, bias):
+        odds = np.maximum.reduceat((bags.means(embeddings) @ output + bias) @ [-1, 1], bags.n_words.offsets[:-1])
+        return np.logaddexp(0, (1 - 2 * classes) * odds).sum() + ((embeddings @ output) ** 2).sum() / 20
+
+    gradients = loss_gradients(bags, classes, *parameters, penalty=0.1)
+    expected = sum(map(np.vdot, gradients, steps))
+    assert loss(*map(np.add, parameters, steps)) - loss(*parameters) == pytest.approx(expected, rel=1e-4)
+
+
 def test_odd_rows_pass_the_filter_with_all_their_columns(spark, toxicity_model):
     documents = odd_corpus(spark)
     kept = drop_toxic(documents, toxicity_model)
