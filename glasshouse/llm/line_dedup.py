@@ -3,22 +3,26 @@
 Lines go by document id and then by number. Equal lines are found by a 128-bit digest. For the others,
 the keys of `line_segments` meet in a join that carries no text; only lines that share a key are
 fetched, and compared by banded bit-parallel edit distance.
+
+Lines from one template, such as those of a log, all share the segments of its fixed text. Such a crowd
+is cut anew where its lines differ and joined again, so that it is not compared pair by pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glasshouse.llm.alignment import within_edits
 from glasshouse.llm.arrays import portions, run_starts
-from glasshouse.llm.line_segments import EditLimit, SegmentKeys
+from glasshouse.llm.line_screen import first_alike
+from glasshouse.llm.line_segments import EditLimit, SegmentKeys, probes, telling_cuts
 from glasshouse.llm.tasks import (
     PORTION_BYTES,
     Columns,
@@ -31,7 +35,8 @@ from glasshouse.llm.tasks import (
     map_portions,
 )
 from glasshouse.llm.tiles import compare_tiles
-from glasshouse.llm.words import code_points, decoded
+from glasshouse.llm.words import decoded
+from glasshouse.operators.latest import top_per_key
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.scratch import materialize, short_lived
 
@@ -46,8 +51,9 @@ TILE_BYTES = 8 * 2**20
 _PACKET_BYTES = 8 * 2**20
 _HOT = 8
 
-# With fewer lines than this, comparing them is cheaper than screening them first.
-_WORTH_SCREENING = 8
+# More lines than this with one segment are cut anew, going by a sample. Both choose the plan; no link depends on them.
+CROWD = 5_000
+_SAMPLE_LINES = 64
 
 # The seed of Spark's xxhash64, so that Python and Spark give a line the same digest.
 _SPARK_SEED = 42
@@ -77,8 +83,7 @@ def repeated_lines(documents: DataFrame, limit: EditLimit = EditLimit()) -> Data
         exact = exact.where(place != F.col("earlier")).select("doc_id", "line_no", "digest", "earlier")
 
         shards = max(lines.count() // LINES_PER_SHARD, documents.sparkSession.sparkContext.defaultParallelism)
-        candidates = _with_text(materialize(_sharing_keys(texts, limit, shards)), distinct, texts)
-        links = _verified(candidates, limit)
+        links = _verified(_candidates(texts, distinct, limit, shards), limit)
         near = links.groupBy("doc_id", "line_no", "digest").agg(F.min("earlier").alias("earlier"))
         both = exact.distinct().withColumn("exact", F.lit(True)).unionByName(near.withColumn("exact", F.lit(False)))
         return keep(both.select("doc_id", "line_no", "digest", "exact", "earlier"))
@@ -129,7 +134,74 @@ def _locate(batch: pa.RecordBatch) -> Columns:
     return as_columns(found)
 
 
-def _sharing_keys(texts: DataFrame, limit: EditLimit, shards: int) -> DataFrame:
+def _candidates(texts: DataFrame, distinct: DataFrame, limit: EditLimit, shards: int) -> DataFrame:
+    """The first place and the text of each line that shares a key, once for each such key as its bucket."""
+
+    def members(lines: DataFrame) -> DataFrame:
+        return lines.select("doc_id", "line_no", "digest", F.inline("buckets"), "line")
+
+    sharing = _sharing_keys(texts, partial(_entries, keys_of=SegmentKeys(limit)), shards)
+    fetched = materialize(
+        texts.join(_with_buckets(distinct.drop("check", "copies"), sharing).hint("shuffle_hash"), "doc_id")
+        .select("doc_id", "line_no", "digest", "buckets", F.substring("text", F.col("start") + 1, "size").alias("line"))
+        .where(F.xxhash64("line") == F.col("digest"))
+        .dropDuplicates(["doc_id", "line_no", "digest"])
+    )
+    candidates, crowded = members(fetched).where("NOT is_crowded"), members(fetched).where("is_crowded")
+    if not crowded.isEmpty():
+        sharing = _sharing_keys(_with_new_cuts(crowded, limit), _recut_entries, shards)
+        recut = _with_buckets(fetched.select("digest", F.length("line").alias("size")), sharing)
+        candidates = candidates.union(members(fetched.drop("buckets").join(recut.hint("merge"), "digest")))
+    return candidates.drop("is_crowded")
+
+
+def _entries(packet: pa.RecordBatch, keys_of: SegmentKeys) -> np.ndarray:
+    lines = list({line for text in packet["text"].to_pylist() for line in text.split(b"\n") if line.strip()})
+    digests = np.array([_digest(line) for line in lines], np.int64)
+    parts = [np.empty(0, _ENTRY)]
+    for portion in portions([len(line) for line in lines], PORTION_BYTES):
+        rows, keys, is_segment = keys_of([decoded(line) for line in lines[portion]])
+        columns = [keys.view(np.int64), digests[portion][rows], is_segment, np.zeros_like(is_segment)]
+        parts.append(np.rec.fromarrays(columns, _ENTRY))
+    return np.concatenate(parts)
+
+
+def _with_new_cuts(crowded: DataFrame, limit: EditLimit) -> DataFrame:
+    """Each member of a crowded bucket, with the `cuts` of every `shorter` or equal length that a partner there has."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        return *batch.columns, [len(decoded(line)) for line in batch["line"].to_pylist()]
+
+    def choose(batch: pa.RecordBatch) -> Columns:
+        return *batch.columns[:-1], [telling_cuts(list(map(decoded, one.as_py())), limit) for one in batch["sample"]]
+
+    schema = "bucket long, digest long, is_segment boolean, line binary, length int"
+    lines = map_portions(crowded.select("bucket", "digest", "is_segment", "line"), measure, schema)
+    samples = (
+        top_per_key(lines.where("is_segment"), ["bucket", "length"], [F.col("digest")], _SAMPLE_LINES, "rank")
+        .where((F.col("rank") - 1) * F.length("line") < TILE_BYTES)
+        .groupBy("bucket", "length")
+        .agg(F.min("digest").alias("seed"), F.collect_list("line").alias("sample"))
+    )
+    cuts = materialize(map_portions(samples, choose, "bucket long, shorter int, seed long, cuts array<int>"))
+    probing = lines.withColumn("shorter", F.explode(F.sequence(F.col("length") - limit.max_edits, "length")))
+    cut = join_lookup(probing, cuts, ["bucket", "shorter"], "inner", spread_by=["digest"], stored=True)
+    return cut.select("bucket", "digest", F.expr("is_segment AND length = shorter"), "line", "seed", "cuts")
+
+
+def _recut_entries(packet: pa.RecordBatch) -> np.ndarray:
+    """Lines without cuts keep their bucket. Buckets with the same members have the same seed, and so become one."""
+    entries = set()
+    for bucket, digest, is_indexed, line, seed, cuts in as_rows(packet):
+        if not cuts:
+            entries.add((bucket, digest, is_indexed, False))
+        for segment, shift, substring in probes(decoded(line), cuts):
+            key = _digest(substring.encode(errors="surrogateescape"), (seed + segment) % 2**64)
+            entries.add((key, digest, is_indexed and not shift, False))
+    return np.array(list(entries), _ENTRY)
+
+
+def _sharing_keys(rows: DataFrame, entries_of: Callable[[pa.RecordBatch], np.ndarray], shards: int) -> DataFrame:
     """Rows (key, digest, is_segment) for, at least, every key that is a segment of one line and a substring of another.
 
     Nearly all keys are unique, so they travel in packed arrays and are weeded out before Spark sees
@@ -137,16 +209,7 @@ def _sharing_keys(texts: DataFrame, limit: EditLimit, shards: int) -> DataFrame:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        keys_of = SegmentKeys(limit)
-        for packet in in_portions(batches, _PACKET_BYTES):
-            lines = list({line for text in packet["text"].to_pylist() for line in text.split(b"\n") if line.strip()})
-            digests = np.array([_digest(line) for line in lines], np.int64)
-            parts = [np.empty(0, _ENTRY)]
-            for portion in portions([len(line) for line in lines], PORTION_BYTES):
-                rows, keys, is_segment = keys_of([decoded(line) for line in lines[portion]])
-                columns = [keys.view(np.int64), digests[portion][rows], is_segment, np.zeros_like(is_segment)]
-                parts.append(np.rec.fromarrays(columns, _ENTRY))
-            yield _dealt_out(np.concatenate(parts), shards)
+        return (_dealt_out(entries_of(packet), shards) for packet in in_portions(batches, _PACKET_BYTES))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         received = b"".join(chain.from_iterable(batch["entries"].to_pylist() for batch in batches))
@@ -156,8 +219,9 @@ def _sharing_keys(texts: DataFrame, limit: EditLimit, shards: int) -> DataFrame:
         shared = entries[np.repeat(has_several & has_segment | is_hot, counts)]
         yield [shared[name].copy() for name in ("key", "digest", "is_segment")]
 
-    packets = map_partitions(texts, pack, "shard int, entries binary").repartitionById(shards, "shard")
-    return map_partitions(packets, match, "key long, digest long, is_segment boolean").distinct()
+    packets = map_partitions(rows, pack, "shard int, entries binary").repartitionById(shards, "shard")
+    shared = map_partitions(packets, match, "key long, digest long, is_segment boolean")
+    return materialize(shared.groupBy("key", "digest").agg(F.bool_or("is_segment").alias("is_segment")))
 
 
 def _by_key(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,78 +240,39 @@ def _dealt_out(entries: np.ndarray, shards: int) -> Columns:
     return targets[order[cuts]].astype(np.int32), [part.tobytes() for part in np.split(entries.take(order), cuts)[1:]]
 
 
-def _with_text(sharing: DataFrame, distinct: DataFrame, texts: DataFrame) -> DataFrame:
-    """The first place and the text of each line that shares a key, with that key as its bucket."""
-    placed = materialize(sharing.join(distinct.drop("check", "copies").hint("merge"), "digest"))
-    tiles = F.ceil(F.greatest(F.count("*") / TILE_LINES, F.sum("size") / TILE_BYTES))
-    buckets = (
-        placed.groupBy("key")
-        .agg(F.count("*").alias("lines"), tiles.alias("tiles"), F.bool_or("is_segment").alias("is_indexed"))
-        .where(F.col("lines") > 1)
+def _with_buckets(lines: DataFrame, sharing: DataFrame) -> DataFrame:
+    """Those of the `lines` (digest, size) that share a key, each with its tile in all those `buckets`.
+
+    Lines that have the key as a segment get the first tiles. The others only probe, and need not meet each other.
+    """
+    size, is_segment, first_tiles, last_tiles = map(F.col, ("size", "is_segment", "first_tiles", "last_tiles"))
+
+    def tiles(is_counted: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(is_counted) / TILE_LINES, F.sum(F.when(is_counted, size)) / TILE_BYTES))
+
+    placed = materialize(sharing.join(lines.hint("merge"), "digest"))
+    buckets = placed.groupBy("key").agg(
+        F.count("*").alias("lines"),
+        tiles(is_segment).alias("first_tiles"),
+        tiles(~is_segment).alias("last_tiles"),
+        (F.count_if(is_segment) > CROWD).alias("is_crowded"),
     )
-    wanted = (
-        join_lookup(placed, buckets, ["key"], "inner", spread_by=["digest"], counted_in="lines")
-        .where("is_indexed")
-        .groupBy("doc_id", "line_no", "start", "size", "digest")
-        .agg(F.collect_set(F.struct("key", "tiles")).alias("buckets"))
+    tile = F.when(is_segment, F.pmod("digest", first_tiles)).otherwise(first_tiles + F.pmod("digest", last_tiles))
+    to_meet = F.when(is_segment, first_tiles + last_tiles).otherwise(first_tiles).alias("tiles_to_meet")
+    bucket = F.struct(F.col("key").alias("bucket"), tile.alias("tile"), to_meet, is_segment, "is_crowded")
+    return (
+        join_lookup(placed, buckets.where("lines > 1"), ["key"], "inner", spread_by=["digest"], counted_in="lines")
+        .where(first_tiles > 0)
+        .groupBy(lines.columns)
+        .agg(F.collect_set(bucket).alias("buckets"))
     )
-    fetched = (
-        texts.join(wanted.hint("shuffle_hash"), "doc_id")
-        .select("doc_id", "line_no", "digest", "buckets", F.substring("text", F.col("start") + 1, "size").alias("line"))
-        .where(F.xxhash64("line") == F.col("digest"))
-        .dropDuplicates(["doc_id", "line_no", "digest"])
-    )
-    tiled = materialize(fetched).select(F.inline("buckets").alias("bucket", "tiles_to_meet"), "*")
-    return tiled.withColumn("tile", F.pmod("digest", "tiles_to_meet")).drop("buckets")
 
 
 def _verified(candidates: DataFrame, limit: EditLimit) -> DataFrame:
-    def verify(doc_ids: Sequence, line_nos: Sequence, digests: Sequence, lines: Sequence) -> Iterator[tuple]:
-        for later, earlier in first_alike(list(map(decoded, lines)), limit):
+    def verify(*columns: Sequence) -> Iterator[tuple]:
+        doc_ids, line_nos, digests, is_segment, lines = columns
+        for later, earlier in first_alike(list(map(decoded, lines)), is_segment, limit):
             yield doc_ids[later], line_nos[later], digests[later], (doc_ids[earlier], line_nos[earlier])
 
     schema = "doc_id long, line_no int, digest long, earlier struct<doc_id: long, line_no: int>"
     return compare_tiles(candidates, verify, schema)
-
-
-def first_alike(lines: Sequence[str], limit: EditLimit) -> Iterator[tuple[int, int]]:
-    """For each line that is like an earlier one, its number and that of the first such line."""
-    screen = _Screen(lines, limit) if len(lines) >= _WORTH_SCREENING else None
-    for later, line in enumerate(lines):
-        for earlier in screen.plausible_before(later) if screen else range(later):
-            edits = limit.edits(min(len(line), len(lines[earlier])))
-            if abs(len(line) - len(lines[earlier])) <= edits and within_edits(line, lines[earlier], edits):
-                yield later, earlier
-                break
-
-
-class _Screen:
-    """Rules out pairs by their counts of characters and of character pairs; an edit changes two and four of those."""
-
-    def __init__(self, lines: Sequence[str], limit: EditLimit):
-        self._limit = limit
-        self._lengths = np.array([len(line) for line in lines])
-        counts = np.array([self._counts(code_points(line)) for line in lines])
-        self._pairs, self._singles = counts[:, :128], counts[:, 128:]
-        # Whether each count is odd fits two words, and that alone rules out most pairs.
-        self._odd = np.packbits(self._pairs & 1, axis=1).view(np.uint64).T.copy()
-
-    def plausible_before(self, line: int) -> Iterator[int]:
-        """In order, and in growing steps, since the caller stops at the first line that is alike."""
-        edits, start = self._limit.edits(int(self._lengths[line])), 0
-        while start < line:
-            stop = min(8 * start + 1024, line)
-            low, high = (np.bitwise_count(odd[start:stop] ^ odd[line]) for odd in self._odd)
-            close = start + np.flatnonzero(low + high <= 4 * edits)
-            close = close[np.abs(self._lengths[close] - self._lengths[line]) <= edits]
-            for counts, per_edit in ((self._singles, 2), (self._pairs, 4)):
-                changed = np.abs(counts[close] - counts[line]).view(np.uint8).sum(axis=1, dtype=np.uint16)
-                close = close[changed <= per_edit * edits]
-            yield from close.tolist()
-            start = stop
-
-    @staticmethod
-    def _counts(points: np.ndarray) -> np.ndarray:
-        """Counts may wrap around, which can only make two lines look closer than they are."""
-        pairs = (points[:-1] * 0x9E3779B1 + points[1:]) * 0x85EBCA6B >> 25
-        return np.bincount(np.append(pairs, 128 + points % 64), minlength=192).astype(np.int8)

@@ -7,14 +7,19 @@ places, so that one probe serves all the lengths that a partner may have.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from glasshouse.llm.arrays import Ragged, offsets_of, scrambled
 from glasshouse.llm.words import BASE, code_points
 
+# New cuts are worth their keys if they leave less than this share of a crowd's pairs to compare.
+_PAIRS_LEFT = 1 / 8
+
 
 @dataclass(frozen=True)
 class EditLimit:
@@ -36,8 +41,7 @@ class EditLimit:
     def substrings(self, length: int) -> list[tuple[int, int, int, bool]]:
         """What a line of this length indexes and probes: (start, size, the index it goes to, is its own segment).
 
-        It probes for partners that are no longer than itself. Segment i need only be sought after at
-        most i edits, since otherwise an earlier or later segment is untouched too.
+        It probes for partners that are no longer than itself.
         """
         found: dict[tuple[int, int, int], bool] = {}
         for shorter in range(max(length - self.max_edits, 1), length + 1):
@@ -48,8 +52,7 @@ class EditLimit:
             size = cut_length // (edits + 1)
             for segment in range(edits + 1):
                 index = (cut_length * (self.max_edits + 1) + edits) * (self.max_edits + 1) + segment
-                edits_after = edits - segment
-                for shift in range(max(-segment, extra - edits_after), min(segment, extra + edits_after) + 1):
+                for shift in _shifts(segment, edits, extra):
                     start = segment * size + shift
                     if 0 <= start <= length - size:
                         found[start, size, index] = found.get((start, size, index)) or extra == shift == 0
@@ -84,6 +87,38 @@ class SegmentKeys:
         return rows, scrambled(hashes + scrambled(indexes.astype(np.uint64))), is_segment == 1
 
 
+def telling_cuts(sample: Sequence[str], limit: EditLimit) -> list[int]:
+    """Cuts for lines of one length, from 0 to that length, such that each segment tells them apart equally well.
+
+    There are none if the sample shows that too many lines would still share a segment.
+    """
+    length, points = len(sample[0]), np.array([code_points(line) for line in sample])
+    agreement = sum((points == line).sum(axis=0) for line in points) / len(sample) ** 2
+    information = -np.log(agreement)
+    quantiles = np.linspace(0, information.sum(), limit.edits(length) + 2)[1:-1]
+    cuts = [0, *np.searchsorted(np.cumsum(information) - information / 2, quantiles).tolist(), length]
+    sharing = Counter((start, line[start:stop]) for line in sample for start, stop in pairwise(cuts))
+    pairs_left = sum(count * (count - 1) for count in sharing.values())
+    return cuts if pairs_left < _PAIRS_LEFT * len(sample) * (len(sample) - 1) else []
+
+
+def probes(line: str, cuts: Sequence[int]) -> Iterator[tuple[int, int, str]]:
+    """What the line has where a partner with these cuts may have an untouched segment: (segment, shift, substring)."""
+    for segment, (start, stop) in enumerate(pairwise(cuts)):
+        for shift in _shifts(segment, len(cuts) - 2, len(line) - cuts[-1]):
+            if -start <= shift <= len(line) - stop:
+                yield segment, shift, line[start + shift : stop + shift]
+
+
+def _shifts(segment: int, edits: int, extra: int) -> range:
+    """How far a segment may have moved in a line that is `extra` characters longer.
+
+    Segment i need only be sought after at most i edits, since otherwise an earlier or later one is untouched too.
+    """
+    edits_after = edits - segment
+    return range(max(-segment, extra - edits_after), min(segment, extra + edits_after) + 1)
+
+
 def _rounded_down(length: int) -> int:
     """The length with only its three highest bits, which is more than four fifths of it."""
     dropped = max(length.bit_length() - 3, 0)

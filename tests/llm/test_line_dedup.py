@@ -5,9 +5,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from glasshouse.llm import line_dedup
 from glasshouse.llm.jobs import deduplicated_lines
 from glasshouse.llm.line_dedup import drop_repeated_lines, repeated_lines
-from glasshouse.llm.line_segments import EditLimit, SegmentKeys
+from glasshouse.llm.line_segments import EditLimit, SegmentKeys, probes, telling_cuts
+from glasshouse.llm.tiles import compare_tiles
 from tests.llm.support import LONG_TEXT, corpus, edit_distance, edited, odd_corpus, text_of, with_ids
 from tests.support import table_rows, values
 
@@ -35,6 +37,16 @@ def plain_repeats(texts):
     return repeats
 
 
+def found_repeats(documents):
+    found = values(repeated_lines(documents), "doc_id", "line_no", "exact", "earlier")
+    return [((doc_id, line_no), (exact, tuple(earlier.values()))) for doc_id, line_no, exact, earlier in found]
+
+
+def log_line(seed):
+    """A line of a log that is made up for the test."""
+    return f"The gateway has closed the session {random.Random(seed).getrandbits(96):024x} as planned"
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=1500)
 @given(st.integers(2, 140), st.integers(1, 5), st.integers(2, 20), st.integers(0, 10**6))
 def test_lines_within_the_limit_share_a_key(length, max_edits, characters_per_edit, seed):
@@ -64,9 +76,47 @@ def test_hot_keys_in_many_tiles_equal_brute_force(spark, monkeypatch):
     originals = [text_of(seed, 20)[:length] for seed, length in enumerate((5, 16, 33, 48, 64))]
     lines = ["".join(edited(generator.choice(originals), generator.randrange(5), seed)) for seed in range(400)]
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, 400, 4)]
-    found = values(repeated_lines(corpus(spark, texts)), "doc_id", "line_no", "exact", "earlier")
-    repeats = [((doc_id, line_no), (exact, tuple(earlier.values()))) for doc_id, line_no, exact, earlier in found]
-    assert repeats == sorted(plain_repeats(dict(enumerate(texts))).items())
+    assert found_repeats(corpus(spark, texts)) == sorted(plain_repeats(dict(enumerate(texts))).items())
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=1500)
+@given(st.lists(st.integers(0, 30), min_size=1, max_size=4), st.integers(0, 10**6))
+def test_lines_within_the_limit_share_a_segment_wherever_the_cuts_are(inner_cuts, seed):
+    line = text_of(seed, 20)[:30]
+    shorter, longer = sorted([line, "".join(edited(line, len(inner_cuts), seed))], key=len)
+    cuts = [0, *sorted(min(cut, len(shorter)) for cut in inner_cuts), len(shorter)]
+    segments = {(segment, text) for segment, shift, text in probes(shorter, cuts) if not shift}
+    assert segments & {(segment, text) for segment, _, text in probes(longer, cuts)}
+
+
+def test_a_template_is_cut_inside_its_field_and_variants_of_one_line_are_not_cut():
+    assert telling_cuts([log_line(seed) for seed in range(64)], EditLimit()) == [0, 41, 47, 53, 70]
+    assert telling_cuts([f"{log_line(0)[:at]}#{log_line(0)[at + 1 :]}" for at in range(64)], EditLimit()) == []
+    assert telling_cuts([log_line(0)], EditLimit()) == []
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_crowds_that_are_cut_anew_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWD", 10)
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 12)
+    lines = [log_line(seed) for seed in range(80)]
+    lines += ["".join(edited(log_line(seed // 2), seed % 5, seed, "x漢")) for seed in range(160)]
+    lines += ["".join(edited(text_of(1, 20)[:50], seed % 4, seed)) for seed in range(80)]
+    random.Random(1).shuffle(lines)
+    assert found_repeats(corpus(spark, lines)) == sorted(plain_repeats(dict(enumerate(lines))).items())
+
+
+def test_the_lines_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    largest = []
+
+    def measuring(members, *arguments):
+        largest.append(max(values(members.groupBy("bucket").count(), "count")))
+        return compare_tiles(members, *arguments)
+
+    monkeypatch.setattr(line_dedup, "compare_tiles", measuring)
+    texts = ["\n".join(map(log_line, range(20_000))), log_line(7).replace("closed", "Closed")]
+    assert found_repeats(corpus(spark, texts)) == [((1, 0), (False, (0, 7)))]
+    assert largest[0] < 10
 
 
 def test_blank_and_short_lines_stay_and_a_very_long_line_goes(spark):
