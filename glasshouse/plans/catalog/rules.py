@@ -52,11 +52,23 @@ class _Lookup:
         table = materialize(rows)
         return cls(table, scope, key, fits_broadcast(table))
 
-    def added_to(self, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    def added_to(self, rows: DataFrame, key: str, *columns: str, keyed_like: DataFrame) -> DataFrame:
         """The rows with these columns, or all, of the entry that their `key` names."""
         keys, entries = [*self.scope, key], self.table.withColumnRenamed(self.key, key)
         wanted = entries.select(*keys, *columns) if columns else entries
-        return join_lookup(rows, wanted, keys, spread_by=["spread"], stored=True, fits=self.fits)
+        return join_lookup(rows, wanted, keys, spread_by=["spread"], stored=True, fits=self.fits, keyed_like=keyed_like)
+
+
+def _looked_up(rows: DataFrame, *steps: tuple[_Lookup, *tuple[str, ...]]) -> DataFrame:
+    """Add several lookups, each given with its key and columns.
+
+    Every lookup that is too large to broadcast has to count the keys of the rows. It does so on a stored
+    copy of them, as it would otherwise repeat all the joins before it.
+    """
+    joined = rows = rows if all(lookup.fits for lookup, *_ in steps) else materialize(rows)
+    for lookup, *columns in steps:
+        joined = lookup.added_to(joined, *columns, keyed_like=rows)
+    return joined
 
 
 class BrickRules:
@@ -126,9 +138,13 @@ class BrickRules:
         # Packed away, the columns of a product may have any name.
         needed = [*self._scope, "group_code", "combined_product", or_empty(PLANT).alias("plant")]
         rows = products.select(F.struct("*").alias("product"), F.col("product_id").alias("spread"), *needed)
-        rows = self._by_group.added_to(self._by_plant.added_to(with_name_keys(rows), "plant"), "group_code")
-        rows = self._by_name.added_to(rows, "genus_species", "species_codes", "name_applications")
-        return self._by_name.added_to(rows, "genus", "genus_codes")
+        return _looked_up(
+            with_name_keys(rows),
+            (self._by_name, "genus_species", "species_codes", "name_applications"),
+            (self._by_name, "genus", "genus_codes"),
+            (self._by_plant, "plant"),
+            (self._by_group, "group_code"),
+        )
 
 
 def _by_name(groups: DataFrame, bricks: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -181,8 +197,11 @@ def _by_group(groups: DataFrame, by_name: _Lookup, scope: Sequence[str]) -> Data
 
 
 def _with_bricks(rows: DataFrame, by_name: _Lookup, species_name: str, genus_name: str) -> DataFrame:
-    with_species = by_name.added_to(rows.withColumn("spread", F.xxhash64("*")), species_name, "species_bricks")
-    return by_name.added_to(with_species, genus_name, "genus_bricks")
+    return _looked_up(
+        rows.withColumn("spread", F.xxhash64("*")),
+        (by_name, species_name, "species_bricks"),
+        (by_name, genus_name, "genus_bricks"),
+    )
 
 
 def _united(lists: Column) -> Column:

@@ -51,12 +51,12 @@ _TAKEN_NAMES = ("", "source", "drive_id", "item_id", "row_no", "cells", "status"
 
 def catalog_rows(files: DataFrame, *carried: str) -> DataFrame:
     workbooks = files.where(matches("name", WORKBOOK_NAME)).select(*carried, "item_id", "content")
-    return sheet_rows(workbooks, list(SHEET_TABLES))
+    return sheet_rows(workbooks, list(SHEET_TABLES)).drop("kinds")
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
     """Each sheet's header row, with the English `names` of its cells."""
-    headers = rows.where(F.col("row_no") == HEADER_ROW).drop("sheet_no", "row_no", "kinds", "problem")
+    headers = rows.where(F.col("row_no") == HEADER_ROW).drop("sheet_no", "row_no", "problem")
     return with_computed(headers, names=F.transform(F.transform("cells", column_name), _in_english))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from glasshouse.functions.text import ColumnOrName, or_empty, text_array
 from glasshouse.sinks.store import Store
+from glasshouse.sinks.text_folders import TextFolders
 
 _SPECIAL = r'[;"\\\r\n]'
 
@@ -58,11 +59,11 @@ def export_lines(
 ) -> str:
     """Write the column `line` as UTF-8 text, with a subfolder for each value of the `folders` columns.
 
-    With `order`, each subfolder is a single sorted file, which one task writes.
+    Each subfolder holds a single file, which one task writes, sorted if there is an `order`.
     """
-    if order:
-        lines = lines.repartition(*folders).sortWithinPartitions(*folders, order)
-    return store.export(name, lines.select(*folders, "line").write.format("text").partitionBy(*folders))
+    if folders:
+        return store.export(name, TextFolders(lines, folders, [order] if order else []))
+    return store.export(name, lines.select("line").write.format("text"))
 
 
 def quoted_line(cells: Column, separator: str) -> Column:

@@ -10,11 +10,12 @@ from glasshouse.plans.catalog.classification import brick_rule_coverage, catalog
 from glasshouse.plans.catalog.exports import catalog_code_list_export, hierarchy_code_lists
 from glasshouse.plans.catalog.loading import catalog_header_map, catalog_lookup_load, catalog_workbook_load
 from glasshouse.plans.catalog.per_drive import catalog_workbook_classification
+from glasshouse.plans.catalog.rules import BrickRules
 from glasshouse.plans.catalog.taxonomy import plant_taxonomy
 from glasshouse.plans.catalog.updates import product_api_upsert, product_reclassification
 from glasshouse.plans.code_lists.snapshots import code_list_snapshot_load
-from glasshouse.sources.tables import column_names
-from tests.support import exported_csv, exported_files, values, workbook
+from glasshouse.sources.tables import column_names, read_table
+from tests.support import exported_csv, exported_files, physical_plan, recorded_plans, values, workbook
 
 # Products made so that each rule wins at least once: group, plant, name, and the expected brick and rule.
 PRODUCTS = [
@@ -180,6 +181,15 @@ def test_drives_with_conflicting_lookups_stay_apart(spark, data, store):
     assert exported_files(store, f"{folder}2/file_name=C39_20250630.txt") == ["1;5;7;102\n"]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_large_lookups_do_not_repeat_the_joins_before_them(spark, catalog):
+    rules = BrickRules.read(spark, catalog.path)
+    with recorded_plans(spark) as plans:
+        classified = rules.classify(read_table(spark, catalog.path, "products"))
+    assert "".join([*plans, physical_plan(classified)]).count("SortMergeJoin") == 4
+    assert values(classified, "brick_code", "matched_rule") == sorted(product[-2:] for product in PRODUCTS)
+
+
 def test_plants_without_keys_are_spread_over_tasks(spark, data):
     data.add("plants", *[{"genus_id": "r"}] * 1000)
     data.add("genera", {"genus_id": "r"})

@@ -106,6 +106,27 @@ def test_any_reader_finds_only_the_last_export_and_earlier_ones_are_kept_aside(s
     assert read("superseded/exports/list/2") == [("b",), ("b",)]
 
 
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_scattered_lines_give_one_file_per_folder(spark, store, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr("glasshouse.filesystem.Location.mounted_path", None)
+    rows = [(name, f"é {number}") for name in ("plain", "../a=b: 50%", None) for number in range(20)]
+    lines = spark.createDataFrame(rows, "name string, line string").repartition(6)
+    folder = export_lines(store, "exports/my lists", lines, ["name"])
+    assert len(exported_files(store, "exports/my lists")) == 3
+    assert values(spark.read.text(folder), "name", "value") == values(lines)
+    assert [child.name for child in Path(folder).glob("_*")] == ["_SUCCESS"]
+
+
+def test_long_files_are_written_whole_and_in_order(spark, store):
+    lines = spark.range(30_000).selectExpr("id % 2 AS parity", "-id AS place", "nullif(string(id), '2') AS line")
+    export_lines(store, "lists", lines, ["parity"], "place")
+    even, odd = ("".join(f"{number}\n" for number in range(top, -1, -2)) for top in (29_998, 29_999))
+    assert exported_files(store, "lists") == [even.replace("\n2\n", "\n\n"), odd]
+    export_lines(store, "lists", lines.where("place > 0"), ["parity"], "place")
+    assert exported_files(store, "lists") == []
+
+
 def test_exported_lines_are_escaped_and_never_quoted(spark):
     rows = spark.createDataFrame([('a;"b"\\\r\n', None, 7), (" plain ", "", -1)], "a string, b string, c int")
     assert values(rows.select(escaped_line(rows.columns).alias("line")), "line") == [
