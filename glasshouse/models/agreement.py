@@ -36,13 +36,15 @@ def pairs_per_pattern(records: DataFrame, fields: Sequence[str]) -> np.ndarray:
     patterns = np.arange(2 ** len(fields))
     size = F.col("count").cast("decimal(18,0)")
     at_least = dict(
-        pattern_keys(_with_shared_values(records, fields), fields, patterns.tolist())
+        pattern_keys(_with_shared_values(records, fields), fields, patterns[1:].tolist())
         .groupBy("pattern", F.xxhash64("key"))
         .count()
         .groupBy("pattern")
         .agg(F.sum(size * (size - 1)))
         .collect()
     )
+    total = records.count()
+    at_least[0] = total * (total - 1)
     pairs = np.array([int(at_least.get(pattern, 0)) // 2 for pattern in patterns], dtype=object)
     for bit in range(len(fields)):
         without = patterns[patterns & 2**bit == 0]
@@ -54,10 +56,11 @@ def _with_shared_values(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Hashes of the values that several records have. Each other value agrees with nothing, and halves the patterns."""
     hashes = F.array(*(F.when(F.isnotnull(field), F.xxhash64(F.lit(field), field)) for field in fields))
     numbered = records.withColumn("record", F.monotonically_increasing_id())
-    values = materialize(numbered.select("record", F.posexplode(hashes).alias("field", "value")))
-    counts = values.groupBy("value").count().where(F.col("count") > 1)
-    counted = join_lookup(values, counts, ["value"], spread_by=["record"], counted_in="count")
-    shared = (F.max(F.when(F.isnotnull("count") & (F.col("field") == at), F.col("value"))) for at in range(len(fields)))
+    values = numbered.select("record", F.posexplode(hashes).alias("field", "value"))
+    values = materialize(values.where(F.isnotnull("value")))
+    counts = materialize(values.groupBy("value").count().where(F.col("count") > 1))
+    counted = join_lookup(values, counts, ["value"], "left_semi", spread_by=["record"], stored=True, counted_in="count")
+    shared = (F.max(F.when(F.col("field") == at, F.col("value"))) for at in range(len(fields)))
     return counted.groupBy("record").agg(*shared).toDF("record", *fields)
 
 

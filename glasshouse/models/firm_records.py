@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,31 +68,34 @@ def read_firm_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparable(records: DataFrame) -> DataFrame:
     """Repair the identifiers, or null them where that is impossible, and add name, postcode and address keys."""
-    tidied = _each(_each(records, list(_REGISTRY_NAMES.values()), _plain_digits), DESCRIPTION, _meaningful)
+    tidied = _each(_each(records, list(_REGISTRY_NAMES.values()), _plain_digits), DESCRIPTION, strip, _meaningful)
     postcode = none_if_empty(F.regexp_extract(folded("postal_identification_code"), "[0-9].*", 0))
     house_number = none_if_empty(F.regexp_extract("street_number", "[0-9]+", 0))
     bare_name = folded(F.regexp_replace("company_name", _LEGAL_FORM, ""))
-    return tidied.withColumns(
+    is_ascii = F.length("name") == F.octet_length("name")
+    unaccented = F.when(is_ascii, F.col("name")).otherwise(F.translate("name", _ACCENTED, _UNACCENTED))
+    return tidied.withColumn("name", bare_name).withColumns(
         {
             **{name: F.when(has_valid_check_digit(name), F.col(name)) for name in ("gln", "owner_gln")},
             "kvk": F.when(matches("kvk", "(?=.{5,8}$)0*[1-9][0-9]{4,}"), F.lpad("kvk", KVK_LENGTH, "0")),
             "plant_health_nr": F.when(matches("plant_health_nr", "(?!0+$)[0-9]{10}"), F.col("plant_health_nr")),
-            "name": none_if_empty(F.translate(bare_name, _ACCENTED, _UNACCENTED)),
+            "name": none_if_empty(unaccented),
             "postcode": postcode,
             "address": F.concat(postcode, F.lit(" "), house_number),
         }
     )
 
 
-def _each(records: DataFrame, columns: Sequence[str], change: Callable[[Column], Column]) -> DataFrame:
+def _each(records: DataFrame, columns: Sequence[str], *changes: Callable[[Column], Column]) -> DataFrame:
     """Change several columns alike. Going through an array keeps the generated code small enough to be compiled."""
-    changed = records.withColumn("_changed", F.transform(F.array(*columns), change))
+    changed = records.withColumn("_changed", reduce(F.transform, changes, F.array(*columns)))
     return changed.withColumns({name: F.get("_changed", index) for index, name in enumerate(columns)}).drop("_changed")
 
 
 def _plain_digits(identifier: Column) -> Column:
-    return F.translate(without_float_suffix(strip(identifier)), "０１２３４５６７８９", "0123456789")
+    repaired = F.translate(without_float_suffix(strip(identifier)), "０１２３４５６７８９", "0123456789")
+    return F.when(identifier.rlike("[^0-9]"), repaired).otherwise(identifier)
 
 
 def _meaningful(cell: Column) -> Column:
-    return F.when(~strip(cell).isin("", PLACEHOLDER), strip(cell))
+    return F.when(~cell.isin("", PLACEHOLDER), cell)

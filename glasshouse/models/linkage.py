@@ -2,6 +2,9 @@
 
 A learnt model first tells which records describe the same site. The sites of a firm differ in GLN and
 address, so they are then joined by their KvK number and their owner.
+
+Records that say the same are summed up in one numbered description. All linking is done on those, so the
+records themselves are joined only once, to get their firm.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from glasshouse.operators.graphs import connected_components, link_to_lowest
 from glasshouse.operators.lookup import join_lookup
 from glasshouse.operators.shapes import union_all
 from glasshouse.plans.registry.cleaning import ADDRESS_CELLS
-from glasshouse.scratch import materialize
+from glasshouse.scratch import materialize, materialize_all
 from glasshouse.sinks.store import Store
 from glasshouse.sources.tables import on_all_cores
 
@@ -31,6 +34,12 @@ MIN_RESPELT_LENGTH = 6
 # A KvK number that more company seats share than this is a placeholder, and joins nothing.
 MAX_SEATS_PER_KVK = 5
 
+# What is compared. Equal profiles count as one.
+_PROFILE = (*COMPARED, "alone")
+
+# Long keys sort far faster behind their hash. The key itself still decides what is equal.
+_DESCRIPTION_KEY = ("description_hash", "description")
+
 
 class Linkage(NamedTuple):
     records: DataFrame
@@ -58,24 +67,35 @@ def company_record_linkage(
 
 def link_records(records: DataFrame, threshold: float) -> Linkage:
     """Give every record a firm_id: the lowest record_id among those it matches, directly or through others."""
-    tidied = materialize(comparable(records))
-    profiled = materialize(_in_usual_spelling(tidied).withColumn("profile", _profile()))
-    profiles = materialize(profiled.groupBy("profile").agg(F.min("record_id").alias("node")))
-    fields = on_all_cores(profiles).select("node", "profile.*")
+    tidied = _with_description(materialize(comparable(records)))
+    descriptions = materialize(_descriptions(tidied))
+    spelt = materialize(_in_usual_spelling(descriptions.select("node", "records", "description.*")))
+    profiles = materialize(spelt.groupBy(*_PROFILE).agg(F.min("node").alias("node"), F.count("*").alias("spellings")))
+    fields = on_all_cores(profiles)
 
     pairs = pairs_per_pattern(fields, COMPARED)
     probabilities = match_probabilities(pairs)
     keys = pattern_keys(fields, COMPARED, sufficient_patterns(probabilities, threshold))
-    site_of = _lowest_linked(profiles, keys).select("profile", F.col("lowest").alias("node"))
-    sited = materialize(join_lookup(profiled, site_of, ["profile"], spread_by=["record_id"]).drop("profile"))
-    firm_of = _lowest_linked(sited.select("node").distinct(), _firm_keys(sited)).withColumnRenamed("lowest", "firm_id")
+    # No compared value holds a '|', so the text tells keys apart as exactly as their fields do.
+    flat_keys = keys.select("node", F.concat_ws("|", F.hex(F.hash("key")), "key.*").alias("key"))
+    edges = link_to_lowest(flat_keys).unionByName(_equal_profiles(spelt, profiles))
+    labels = connected_components(edges).join(spelt.select("node", "usual_name").dropna(), "node", "full")
+    sited = materialize(_with_component(descriptions, labels).drop("node").withColumnRenamed("component", "node"))
+    named = sited.select(*_DESCRIPTION_KEY, "usual_name", "records", "node")
+    firm_of = materialize(join_lookup(named, _firms_of_sites(sited), ["node"], spread_by=["description_hash"]))
+    linked = (
+        join_lookup(tidied, firm_of, _DESCRIPTION_KEY, spread_by=["record_id"], stored=True, counted_in="records")
+        .select("*", "description.*")
+        .withColumn("name", F.coalesce("usual_name", "name"))
+        .select(*records.columns, "name", "postcode", "address", "firm_id")
+    )
 
     model = [
         ([field for bit, field in enumerate(COMPARED) if pattern & 2**bit], float(count), float(probability))
         for pattern, (count, probability) in enumerate(zip(pairs, probabilities))
     ]
     return Linkage(
-        materialize(join_lookup(sited, firm_of, ["node"], spread_by=["record_id"]).drop("node")),
+        materialize(linked),
         records.sparkSession.createDataFrame(model, "agreeing array<string>, pairs double, match_probability double"),
     )
 
@@ -92,7 +112,7 @@ def merge_firms(linked: DataFrame) -> DataFrame:
     values = ("company_name", "gln", "kvk", "plant_health_nr")
     counts = {f"{source}_records": F.count_if(F.col("source") == source) for source in SOURCES}
     return (
-        linked.groupBy("firm_id")
+        linked.groupBy(F.xxhash64("firm_id"), "firm_id")
         .agg(
             *(newest(F.col(name), F.col(name)).alias(name) for name in values),
             newest(F.struct(*ADDRESS_CELLS), F.col("address")).alias("seat"),
@@ -103,63 +123,134 @@ def merge_firms(linked: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_linked(nodes: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add the `lowest` node that each is connected to through shared keys."""
-    components = connected_components(link_to_lowest(keys.select("node", "key")))
-    labelled = nodes.join(components, "node", "left")
-    return labelled.select(*nodes.columns, F.coalesce("component", "node").alias("lowest"))
+def _with_description(records: DataFrame) -> DataFrame:
+    """Pack what a record says. One that holds too little to be surely the same firm as its equals stays `alone`."""
+    is_vague = F.coalesce("gln", "kvk", "plant_health_nr", F.concat("name", "address")).isNull()
+    description = F.struct(*COMPARED, "postcode", F.when(is_vague, F.col("record_id")).alias("alone"))
+    packed = records.withColumn("description", description).drop(*COMPARED, "postcode")
+    return packed.withColumn("description_hash", F.xxhash64("description"))
+
 
+def _descriptions(records: DataFrame) -> DataFrame:
+    """Each description once, numbered as a `node`, with all that linking needs to know of its records."""
 
-def _firm_keys(sited: DataFrame) -> DataFrame:
+    def newest(name: str) -> Column:
+        return F.max(F.when(F.isnotnull(name), F.struct("seen_at", "record_id", F.col(name).alias("value"))))
+
+    return (
+        records.groupBy(*_DESCRIPTION_KEY)
+        .agg(
+            F.count("*").alias("records"),
+            F.min("record_id").alias("first_record"),
+            (F.count_if("is_seat") > 0).alias("is_seat"),
+            newest("description.kvk").alias("newest_kvk"),
+            newest("owner_gln").alias("newest_owner"),
+        )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+
+
+def _equal_profiles(spelt: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Edges (node, other) between the descriptions that differ in nothing that is compared."""
+    key = [F.xxhash64(*_PROFILE).alias("profile_hash"), F.struct(*_PROFILE).alias("profile")]
+    shared = profiles.where(F.col("spellings") > 1).select(*key, F.col("node").alias("other"), "spellings")
+    return join_lookup(
+        spelt.select(*key, "node"),
+        shared,
+        ["profile_hash", "profile"],
+        "inner",
+        spread_by=["node"],
+        counted_in="spellings",
+    ).select("node", "other")
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the `component` of each node, which is its own if it is linked to no lower one."""
+    labelled = nodes.join(components.hint("merge"), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
+def _firms_of_sites(sited: DataFrame) -> DataFrame:
+    """The firm_id of each site (node)."""
+    sites, seats = materialize_all(
+        sited.groupBy("node").agg(
+            F.min("first_record").alias("first_record"),
+            F.max("newest_kvk")["value"].alias("kvk"),
+            F.max("newest_owner")["value"].alias("owner_gln"),
+            F.bool_or("is_seat").alias("is_seat"),
+        ),
+        sited.where("is_seat").select("node", "description.gln", "description.kvk", "is_seat").distinct(),
+    )
+    components = connected_components(link_to_lowest(_firm_keys(seats, sites.where("NOT is_seat"))))
+    members = materialize(_with_component(sites.select("node", "first_record"), components))
+    firms = members.groupBy("component").agg(F.min("first_record").alias("firm_id"), F.count("*").alias("sites"))
+    return join_lookup(
+        members, materialize(firms), ["component"], spread_by=["node"], stored=True, counted_in="sites"
+    ).select("node", "firm_id")
+
+
+def _firm_keys(seats: DataFrame, others: DataFrame) -> DataFrame:
     """The keys by which sites (node) belong together.
 
     A company seat has all its GLNs and KvK numbers. Any other site has a single key, so that a location
     that was sold cannot merge two firms: its KvK number if a seat has it, else its owner, else that number.
     """
-
-    def newest(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.struct("seen_at", "record_id"))).alias(name)
-
-    seats = sited.where("is_seat").select("node", "gln", "kvk", "is_seat").distinct()
-    others = sited.groupBy("node").agg(newest("kvk"), newest("owner_gln"), (F.count_if("is_seat") > 0).alias("is_seat"))
-    holders = seats.groupBy("kvk").agg(F.count_distinct("node").alias("seats"))
-    sites = join_lookup(union_all([seats, others.where("NOT is_seat")]), holders, ["kvk"], spread_by=["node"])
+    holders = materialize(seats.groupBy("kvk").agg(F.count_distinct("node").alias("seats")))
+    sites = join_lookup(union_all([seats, others]), holders, ["kvk"], spread_by=["node"], stored=True)
     kvk = F.when(or_zero("seats") <= MAX_SEATS_PER_KVK, F.col("kvk"))
     single_key = F.coalesce(F.when(F.col("seats") > 0, kvk), "owner_gln", kvk)
     keys = F.when(F.col("is_seat"), F.array("gln", kvk)).otherwise(F.array(single_key))
     return materialize(sites.select("node", F.explode(F.array_compact(keys)).alias("key")))
 
 
-def _profile() -> Column:
-    """What is compared. Equal records count as one, unless they hold too little to be surely the same firm."""
-    is_vague = F.coalesce("gln", "kvk", "plant_health_nr", F.concat("name", "address")).isNull()
-    return F.struct(*COMPARED, F.when(is_vague, F.col("record_id")).alias("alone"))
-
-
-def _in_usual_spelling(records: DataFrame) -> DataFrame:
+def _in_usual_spelling(descriptions: DataFrame) -> DataFrame:
     """Replace a name by the commonest one at its postcode that is at most a slip of the keyboard away.
 
     Two such names become equal when each loses at most one letter, so they meet in an equi-join.
+    Where the name changes, it is also given as usual_name.
     """
     spelling = ["postcode", "name"]
-    names = records.where(F.isnotnull("postcode") & (F.length("name") >= MIN_RESPELT_LENGTH)).groupBy(spelling).count()
-    shortened = F.overlay("name", F.lit(""), "gap", 1)
+    names = materialize(
+        descriptions.where(F.isnotnull("postcode") & (F.length("name") >= MIN_RESPELT_LENGTH))
+        .groupBy(spelling)
+        .agg(F.sum("records").alias("count"))
+    )
     variants = (
-        names.withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
-        .select(*spelling, "count", F.xxhash64("postcode", shortened).alias("variant"))
+        on_all_cores(_possibly_respelt(names))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("name") + 1)))
+        .select(*spelling, "count", F.xxhash64("postcode", _shortened(F.col("gap"))).alias("variant"))
     )
-    meeting_points = (
+    meeting_points = materialize(
         variants.groupBy("variant")
-        .agg(F.max(F.struct("count", "name")).alias("usual"), (F.min("name") != F.max("name")).alias("is_shared"))
+        .agg(
+            F.max(F.struct("count", "name")).alias("usual"),
+            (F.min("name") != F.max("name")).alias("is_shared"),
+            F.count("*").alias("names"),
+        )
         .where("is_shared")
     )
     respelt = (
-        join_lookup(variants, meeting_points, ["variant"], "inner", spread_by=["name"])
+        join_lookup(variants, meeting_points, ["variant"], "inner", spread_by=["name"], stored=True, counted_in="names")
         .groupBy(spelling)
         .agg(F.max("usual")["name"].alias("usual_name"))
+        .where(F.col("usual_name") != F.col("name"))
     )
-    return (
-        join_lookup(records, materialize(respelt), spelling, spread_by=["record_id"], stored=True)
-        .withColumn("name", F.coalesce("usual_name", "name"))
-        .drop("usual_name")
-    )
+    with_usual = join_lookup(descriptions, materialize(respelt), spelling, spread_by=["node"], stored=True)
+    return with_usual.withColumn("name", F.coalesce("usual_name", "name"))
+
+
+def _possibly_respelt(names: DataFrame) -> DataFrame:
+    """The names that, shortened, have the length and last letter of another at their postcode. No others can meet.
+
+    Every gap before the last letter gives the same length and ending, so three gaps stand for all.
+    """
+    shortened = (_shortened(gap) for gap in (F.lit(1), F.length("name"), F.length("name") + 1))
+    shapes = F.array(*(F.xxhash64("postcode", F.length(name), F.substring(name, -1, 1)) for name in shortened))
+    shaped = names.withColumn("shape", F.explode(F.array_distinct(shapes)))
+    shared = materialize(shaped.groupBy("shape").agg(F.count("*").alias("names")).where(F.col("names") > 1))
+    found = join_lookup(shaped, shared, ["shape"], "left_semi", spread_by=["name"], stored=True, counted_in="names")
+    return materialize(found.select(names.columns).distinct())
+
+
+def _shortened(gap: Column) -> Column:
+    return F.overlay("name", F.lit(""), gap, 1)

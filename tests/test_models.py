@@ -3,14 +3,16 @@
 import random
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 from statistics import mean, median
 
+import pyarrow.dataset as ds
 import pytest
 
 from glasshouse.models.agreement import pairs_per_pattern
 from glasshouse.models.bricks import BRICK_MODEL, brick_suggestions, learn_bricks, suggest_bricks
 from glasshouse.models.deliveries import delivery_anomaly_scores
-from glasshouse.models.linkage import company_record_linkage
+from glasshouse.models.linkage import _in_usual_spelling, company_record_linkage
 from glasshouse.models.prices import PRICE_MODEL, subscription_price_model, with_expected_price
 from glasshouse.plans.registry.cleaning import GLN, KVK
 from glasshouse.sources.tables import read_table
@@ -144,6 +146,34 @@ def test_damaged_records_are_linked_to_their_firm(spark, data, store):
     assert values(firms, "gln", "company_name") == [(row[GLN], row["company_name"]) for row in registry]
 
 
+def test_repeated_records_are_linked_once(spark, data, store):
+    firms = [
+        {GLN: with_check_digit(firm), KVK: str(10**7 + firm), "company_name": f"Kwekerij {firm}"} for firm in range(10)
+    ]
+    data.add("registry_rows", *firms * 100)
+    data.add("mail_messages")
+    data.add("fetched_pages")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("step-*"))
+
+    assert values(company_record_linkage(spark, data.path, store.root), "registry_records") == [100] * 10
+    sizes = [ds.dataset(table).count_rows() for table in set(shared.glob("step-*")) - earlier]
+    assert [size for size in sizes if size > 100] == [1000, 1000]
+
+
+def test_a_slip_is_found_at_any_place_in_a_name(spark):
+    def variants(name):
+        return {name[:gap] + name[gap + 1 :] for gap in range(len(name) + 1)}
+
+    usual = "kwekerij"
+    slips = {usual[:at] + new + usual[at + gone :] for at in range(9) for new in ("", "x", "xy") for gone in (0, 1, 2)}
+    slips = sorted(slips - {usual} | {"wekerijx", "xkwekeri", "kwekerji"})
+    rows = [(node, slip, *spelt) for node, slip in enumerate(slips) for spelt in ((usual, 2), (slip, 1))]
+    names = spark.createDataFrame(rows, "node long, postcode string, name string, records long")
+    found = values(_in_usual_spelling(names).where("records = 1"), "postcode", "name")
+    assert found == [(slip, usual if variants(slip) & variants(usual) else slip) for slip in slips]
+
+
 def test_locations_and_double_registrations_join_their_firm(spark, data, store):
     """Each firm has two locations, and all belong to one holding. Some are registered twice, or have a dummy number."""
     generator, rows, true_firm = random.Random(13), [], []
