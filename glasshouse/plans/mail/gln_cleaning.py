@@ -95,20 +95,28 @@ def cleaned_lines(files: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def import_header() -> Column:
-    """The columns of the file's `header`, and then those of an import file that it lacks."""
-    return F.concat("header", F.array_except(text_array(IMPORT_CELLS), "header"))
-
-
-def import_cells() -> Column:
-    """What stands under `import_header` in one of the `cleaned_lines` that carry their header and cells."""
-    cleaned = F.map_from_arrays(text_array(GLN_FEED_FORMATS), F.array(*GLN_FEED_FORMATS))
+def import_lines(files: DataFrame, *carried: str) -> DataFrame:
+    """The `cleaned_lines` that have not expired, with the array import_cells that stands under `import_header`."""
+    cleaned_names = text_array(GLN_FEED_FORMATS)
 
-    def cell(name: Column, index: Column) -> Column:
+    def source(name: Column, index: Column) -> Column:
+        """Where a column is found among the cleaned cells followed by the mailed ones."""
         is_cleaned = name.isin(*GLN_FEED_FORMATS) & ~_place(name).between(0, index - 1)
-        return F.when(is_cleaned, cleaned[name]).otherwise(F.get("cells", index))
+        return F.when(is_cleaned, F.array_position(cleaned_names, name) - 1).otherwise(index + len(GLN_FEED_FORMATS))
+
+    laid_out = with_computed(files, sources=F.transform(import_header(), source).cast("array<int>"))
+    kept = cleaned_lines(laid_out, "sources", "cells", *carried).where("NOT expired")
+    return with_computed(kept, all_cells=F.concat(F.array(*GLN_FEED_FORMATS), "cells")).select(
+        *MESSAGE_COLUMNS,
+        "line_no",
+        F.transform("sources", lambda index: F.get("all_cells", index)).alias("import_cells"),
+        *carried,
+    )
+
 
-    return F.transform(import_header(), cell)
+def import_header() -> Column:
+    """The columns of the file's `header`, and then those of an import file that it lacks."""
+    return F.concat("header", F.array_except(text_array(IMPORT_CELLS), "header"))
 
 
 def line_findings(lines: DataFrame) -> DataFrame:

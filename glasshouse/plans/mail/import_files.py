@@ -11,7 +11,8 @@ from glasshouse.functions.dates import newest_first
 from glasshouse.functions.text import text_array
 from glasshouse.layouts import DEFAULT_RUN_DATE, MUTATION_COLUMNS
 from glasshouse.operators.ordered import with_position
-from glasshouse.plans.mail.gln_cleaning import cleaned_lines, feed_files, import_cells, import_header
+from glasshouse.operators.shapes import with_computed
+from glasshouse.plans.mail.gln_cleaning import feed_files, import_header, import_lines
 from glasshouse.plans.mail.gln_feed import MAX_IMPORT_ROWS
 from glasshouse.plans.mail.mutations import merge_files
 from glasshouse.scratch import materialize
@@ -61,15 +62,15 @@ def mailbox_import_files(
 
 def _gln_lines(messages: DataFrame) -> DataFrame:
     files = feed_files(selected_messages(messages, GLN_FEED))
-    kept = cleaned_lines(files, "position", "header", "cells").where("NOT expired")
+    kept = import_lines(with_computed(files, header_line=quoted_line(import_header(), ";")), "position", "header_line")
     return materialize(
         kept.select(
             *MESSAGE_COLUMNS,
             "position",
             F.col("line_no").alias("row_no"),
             F.lit(GLN_FEED.folder).alias("feed"),
-            quoted_line(import_header(), ";").alias("header_line"),
-            quoted_line(import_cells(), ";").alias("line"),
+            "header_line",
+            quoted_line(F.col("import_cells"), ";").alias("line"),
         )
     )
 

@@ -1,6 +1,7 @@
 """The mailed feeds. All mail here, and the damage in it, is made up for the tests."""
 
 from datetime import datetime
+from pathlib import Path
 
 from glasshouse.layouts import MUTATION_COLUMNS
 from glasshouse.plans.mail.gln_feed import gln_feed_backfill, gln_feed_clean, gln_feed_report, gln_file_cells
@@ -104,6 +105,13 @@ def test_each_mailbox_gets_its_own_files_in_numbered_parts(spark, data, store, m
     assert values(store.read("mailboxes_without_import_file")) == [(1, "mutations"), (2, "gln_feed")]
 
 
+def test_a_mailbox_costs_one_file_on_disk(spark, data, store):
+    data.add("mail_messages", *(gln_mail(FIRM, OTHER_FIRM, mailbox_id=mailbox) for mailbox in range(20)))
+    assert mailbox_import_files(spark, data.path, store.root).count() == 60
+    files = list(Path(store.root, "exports").glob("*/mailbox_id=*/feed=gln_feed/part=1/*"))
+    assert [file.read_bytes().count(b"\n") for file in files] == [3] * 20
+
+
 def test_only_newer_mail_revives_a_removed_gln(spark, store, tmp_path):
     def replay(mail):
         batch = DataFolder(tmp_path / f"batch {mail['message_id']}")

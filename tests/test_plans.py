@@ -8,6 +8,7 @@ from glasshouse.plans.catalog.rules import BrickRules
 from glasshouse.plans.code_lists.snapshots import code_list_snapshot_diff, code_list_snapshot_load
 from glasshouse.plans.drives.files import drive_tabular_files, text_file_decode
 from glasshouse.plans.mail.gln_feed import gln_feed_findings
+from glasshouse.plans.mail.import_files import mailbox_import_files
 from glasshouse.plans.mail.inbox import mail_attachments, mail_triage
 from glasshouse.plans.registry.cleaning import company_raw_findings, registry_field_findings
 from glasshouse.plans.registry.daily import registry_workbook_delivery
@@ -15,6 +16,7 @@ from glasshouse.plans.registry.files import registry_latest_files, registry_rese
 from glasshouse.plans.registry.master import registry_active_by_month
 from glasshouse.plans.timesheets.hours import duration_hours
 from glasshouse.sources.tables import read_table
+from tests.samples import gln_mail
 from tests.support import physical_plan, recorded_plans
 
 
@@ -66,6 +68,15 @@ def test_the_folder_filter_reaches_the_mail_scan(spark, data_dir):
     assert plan.count("EqualTo(folder,gln_feed)") == plan.count("FileScan")
 
 
+def test_the_import_layout_is_worked_out_per_file_and_not_per_line(spark, data):
+    # The mail is made up for the test.
+    data.add("mail_messages", gln_mail("9520000000004"))
+    with recorded_plans(spark) as plans:
+        mailbox_import_files(spark, data.path)
+    [per_line] = [plan.split("posexplode(data_lines")[0] for plan in plans if "posexplode(data_lines" in plan]
+    assert "array_except" not in per_line and "array_position" not in per_line
+
+
 def test_products_are_classified_without_being_shuffled(spark, data_dir, monkeypatch):
     monkeypatch.setattr("glasshouse.plans.catalog.rules.on_all_cores", lambda rows: rows)
     plan = physical_plan(BrickRules.read(spark, data_dir).classify(read_table(spark, data_dir, "products")))
