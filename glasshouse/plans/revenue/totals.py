revenue_cube: stop shuffling customers once per subtotal

Symptom: revenue_cube shuffled 50 MB for 250,000 contracts, many times the size of the table.
Evidence: The distinct customer count inside the cube made the customer part of the shuffle key in all eight groupings, so the scan stage sent on 1,539,968 rows and 49 MB.
Fix: The cube now only adds up contracts and revenue. Customers lose their repeats, are partitioned by customer and only then copied into subtotals and counted, still exactly and without a broadcast.
Effect: at 1 GB of input CPU 256 -> 221 s, shuffle 0.54 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.04 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 302 -> 69 MB; at 6 GB of input CPU 1102 -> 714 s, shuffle 2.45 -> 0.54 GB, spill 1.36 -> 0.00 GB, read 0.15 -> 0.21 GB, longest task 68 -> 13 s, peak JVM execution memory of a task 1141 -> 134 MB; with hot keys, at 1 GB of input CPU 234 -> 225 s, shuffle 0.54 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from glasshouse.functions.dates import month_label, month_start
-from glasshouse.functions.numbers import MONEY, money_sum, to_money
+from glasshouse.functions.numbers import MONEY, money_sum, sum_or_zero, to_money
 from glasshouse.functions.text import is_blank, normalized, text_array
 from glasshouse.layouts import NO_DATE, UNKNOWN
 from glasshouse.operators.cleansing import repeats
+from glasshouse.operators.latest import top_per_key
 from glasshouse.sources.tables import read_table
 
 # The customer types that are reported on, in order: growers, traders and software suppliers.
@@ -26,19 +29,52 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "relation": F.coalesce(normalized("relatietype"), F.lit(UNKNOWN)),
         "start_year": F.coalesce(F.date_format("startdatum", "yyyy"), F.lit(NO_DATE)),
     }
-    return (
-        read_table(spark, data_dir, "subscriptions")
-        .withColumns(dimensions)
-        .cube(*dimensions)
+    contracts = read_table(spark, data_dir, "subscriptions").withColumns(dimensions)
+    totals = (
+        contracts.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.count("*").alias("contracts"),
-            F.count_distinct("relatie_gln").alias("customers"),
             money_sum("netto_prijs").alias("revenue"),
         )
         .fillna("*")
-        .select("rolled_up", *dimensions, "contracts", "customers", "revenue")
     )
+    # Each slice has one row with its totals, and one more per customer.
+    return (
+        totals.unionByName(_customers_of_slices(contracts, list(dimensions)), allowMissingColumns=True)
+        .groupBy("rolled_up", *dimensions)
+        .agg(
+            sum_or_zero("contracts").alias("contracts"),
+            F.count("relatie_gln").alias("customers"),
+            F.max("revenue").alias("revenue"),
+        )
+    )
+
+
+def _customers_of_slices(contracts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """One row for each slice and each known customer with a contract in it.
+
+    A distinct count inside a cube shuffles a customer once per slice. Here a customer's rows meet in one
+    task before they are copied into slices. Repeats are dropped first, so even the largest customer brings
+    that task only one row per combination of the dimensions.
+    """
+    # Spark sizes tasks by what goes in. These rows multiply afterwards, so it is kept from merging partitions.
+    tasks = int(contracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    combinations = contracts.where(F.isnotnull("relatie_gln")).select(*dimensions, "relatie_gln").distinct()
+    copies = _in_every_slice(combinations.repartition(tasks, "relatie_gln"), dimensions)
+    # Ranking holds the copies in one sort, where distinct() would hold them in two hash tables.
+    keys = ["relatie_gln", "rolled_up", *dimensions]
+    return top_per_key(copies, keys, [F.col("relatie_gln")], 1, "_rank").drop("_rank")
+
+
+def _in_every_slice(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the dimensions. Those left out show '*'; rolled_up is as SQL's grouping_id."""
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1))
+    shown = {
+        name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 1, "*").otherwise(F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    return rows.withColumn("rolled_up", F.explode(subsets)).withColumns(shown)
 
 
 def revenue_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:

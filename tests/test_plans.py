@@ -14,6 +14,7 @@ from glasshouse.plans.registry.cleaning import company_raw_findings, registry_fi
 from glasshouse.plans.registry.daily import registry_workbook_delivery
 from glasshouse.plans.registry.files import registry_latest_files, registry_resend_diff
 from glasshouse.plans.registry.master import registry_active_by_month
+from glasshouse.plans.revenue.totals import revenue_cube
 from glasshouse.plans.timesheets.hours import duration_hours
 from glasshouse.sources.tables import read_table
 from tests.samples import gln_mail
@@ -81,3 +82,12 @@ def test_products_are_classified_without_being_shuffled(spark, data_dir, monkeyp
     monkeypatch.setattr("glasshouse.plans.catalog.rules.on_all_cores", lambda rows: rows)
     plan = physical_plan(BrickRules.read(spark, data_dir).classify(read_table(spark, data_dir, "products")))
     assert plan.count("BroadcastHashJoin") == 4 and " Exchange" not in plan
+
+
+def test_customers_are_shuffled_without_repeats_and_before_they_are_copied_into_slices(spark, data):
+    data.add("subscriptions", {"relatie_gln": "A"})
+    plan = physical_plan(revenue_cube(spark, data.path))
+    copying, *shuffled = re.split(r"Exchange .*relatie_gln.*\n", plan)
+    assert shuffled and not re.search("Expand|Generate|netto_prijs", "".join(shuffled))
+    assert all("HashAggregate" in below.splitlines()[0] for below in shuffled)
+    assert copying.count("Sort [") == 1 and "REPARTITION_BY_NUM" in plan and "Broadcast" not in plan

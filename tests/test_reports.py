@@ -2,14 +2,26 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date, datetime
+from decimal import Decimal
 
 from glasshouse.plans.revenue.prices import price_quantiles_approx
 from glasshouse.plans.revenue.report import revenue_report
+from glasshouse.plans.revenue.totals import revenue_cube
 from glasshouse.plans.timesheets.hours import hours_per_task
 from glasshouse.plans.timesheets.report import timesheet_report
 from glasshouse.plans.timesheets.sickness import sickness_monthly_trend, sickness_spells
 from glasshouse.plans.timesheets.workbooks import timesheet_workbook_report, timesheet_workbook_rows
-from tests.support import ELAPSED, exported_json, styled, table_rows, values, workbook
+from tests.support import (
+    ELAPSED,
+    assert_same_rows,
+    exported_json,
+    records,
+    run_sql,
+    styled,
+    table_rows,
+    values,
+    workbook,
+)
 
 
 def entry(task, duration, person="Ann", **fields):
@@ -48,6 +60,55 @@ def test_the_revenue_document(spark, data, store):
     assert len(exported_json(store, "reports/revenue_box_plot_prices")) == 13
 
 
+def test_the_cube_counts_every_contract_and_a_customer_once_per_slice(spark, data):
+    def contract(customer, country, relation, year, price):
+        return {
+            "subscription_id": 1,
+            "relatie_gln": customer,
+            "landcode": country,
+            "relatietype": relation,
+            "startdatum": year and datetime(year, 1, 1),
+            "netto_prijs": price,
+        }
+
+    # The contracts are made up for the test, and all have the same id.
+    repeated = contract("A", "NL", "kweker", 2024, 10.005)
+    data.add("subscriptions", repeated, contract("A", "NL", " Kweker\xa0", 2025, 5.0), {"subscription_id": 1})
+    data.add(
+        "subscriptions",
+        repeated,
+        contract("A", "DE", "handelaar", 2024, -1.0),
+        contract("", "NL", "", 2024, float("nan")),
+        contract("B", "*", "*", None, float("inf")),
+        contract(None, "onbekend", None, None, 2.0),
+    )
+    rows = records(revenue_cube(spark, data.path))
+    assert_same_rows(rows, run_sql(data.path, "revenue_cube"))
+    assert {tuple(row.values()) for row in rows} >= {
+        (0, "NL", "kweker", "2024", 2, 1, Decimal("20.02")),
+        (0, "onbekend", "onbekend", "NaT", 2, 0, 2),
+        (1, "NL", "kweker", "*", 3, 1, Decimal("25.02")),
+        (3, "*", "*", "*", 1, 1, 0),
+        (6, "*", "*", "2024", 4, 2, Decimal("19.02")),
+        (7, "*", "*", "*", 8, 3, Decimal("26.02")),
+    }
+
+
+def test_the_cube_has_no_slices_without_contracts_and_all_of_them_without_customers(spark, data):
+    data.add("subscriptions")
+    assert values(revenue_cube(spark, data.path)) == []
+    data.add("subscriptions", {})
+    found = values(revenue_cube(spark, data.path), "rolled_up", "contracts", "customers", "revenue")
+    assert found == [(rolled_up, 1, 0, 0) for rolled_up in range(8)]
+
+
+def test_revenue_too_large_for_its_type_is_not_left_out_of_the_subtotals(spark, data):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    data.add("subscriptions", *[{"landcode": "NL", "netto_prijs": 9e15}] * 2, {"landcode": "DE", "netto_prijs": 1.0})
+    assert set(values(revenue_cube(lenient, data.path), "country", "revenue")) == {("*", None), ("NL", None), ("DE", 1)}
+
+
 def test_estimated_percentiles_stay_within_their_rank_error(spark, data_dir):
     prices = defaultdict(list)
     for row in table_rows(data_dir, "subscriptions"):
